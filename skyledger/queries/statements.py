@@ -1,4 +1,8 @@
-"""The SQL statements that say, independently of Spark, what queries return."""
+"""The DuckDB statements that say, independently of Spark, what queries return.
+
+A statement lists the relations it needs from ``sql/shared`` in a line ``-- uses: a, b``. Writing
+``a=c`` there puts relation ``c`` in the place of ``a``.
+"""
 
 import re
 from importlib.resources import files
@@ -13,20 +17,21 @@ def statement_names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A query's DuckDB statement, with the shared relations named in its ``-- uses:`` line."""
+    """A query's complete statement, over views named after the dataset's tables."""
     text = (_FOLDER / f"{name}.sql").read_text()
-    relations = _relations_behind(text)
+    relations: dict[str, str] = {}
+    _add_relations(text, relations)
     if not relations:
         return text
-    definitions = ",\n".join(f"{relation} AS (\n{body})" for relation, body in relations.items())
+    definitions = ",\n".join(f"{alias} AS MATERIALIZED (\n{sql})" for alias, sql in relations.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{text})"
 
 
-def _relations_behind(text: str) -> dict[str, str]:
-    """The shared relations that a statement needs, each after those that it needs itself."""
-    relations = {}
+def _add_relations(text: str, relations: dict[str, str]) -> None:
     for line in _USES.findall(text):
-        for name in line.split(", "):
-            body = (_FOLDER / "shared" / f"{name}.sql").read_text()
-            relations |= _relations_behind(body) | {name: body}
-    return relations
+        for entry in line.split(", "):
+            alias, _, stand_in = entry.partition("=")
+            if alias not in relations:
+                sql = (_FOLDER / "shared" / f"{stand_in or alias}.sql").read_text()
+                _add_relations(sql, relations)
+                relations[alias] = sql
