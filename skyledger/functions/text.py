@@ -1,7 +1,5 @@
 """Names and numbers written as text."""
 
-from collections.abc import Sequence
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,29 +8,6 @@ INTEGER_TEXT = r"\A[+-]?\d+\z"
 NUMBER_TEXT = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
 
-def quoted(name: str) -> str:
-    """A column name as an SQL identifier, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def sql_literal(text: str | None) -> str:
-    """A text, or null, as it is written in SQL."""
-    if text is None:
-        return "NULL"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def json_path(steps: Sequence[str | int]) -> str:
-    """Keys and list positions as a path for Spark's variant functions."""
-
-    def bracketed(step: str | int) -> str:
-        if isinstance(step, int):
-            return f"[{step}]"
-        return f"['{step}']" if '"' in step else f'["{step}"]'
-
-    return "$" + "".join(map(bracketed, steps))
-
-
 def canonical_name(name: Column) -> Column:
     """A name in composed Unicode form, trimmed and in lower case."""
 

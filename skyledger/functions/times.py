@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.sql_text import constant, sql_list
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -72,13 +74,13 @@ def epoch_to_wall_clock(epoch: Column, zone: Column) -> Column:
     return F.convert_timezone(F.lit("UTC"), zone, from_seconds(epoch))
 
 
-def known_zone(spark: SparkSession, name: Column) -> Column:
-    """A zone that Spark can convert with; null unless ``name`` is exactly an IANA zone name.
+def known_zone(spark: SparkSession, column: str) -> Column:
+    """The named column as a zone to convert with; null unless it is exactly an IANA zone name.
 
     Spark by itself also takes offsets and abbreviations, and fails the job on anything else.
     """
     jvm = spark.sparkContext._jvm
     listed = jvm.java.lang.String.join(",", jvm.java.time.ZoneId.getAvailableZoneIds()).split(",")
-    zones = [zone for zone in sorted(listed) if not zone.startswith("SystemV/")]
-    links = F.create_map(*(F.lit(zone) for link in _ZONE_LINKS.items() for zone in link))
-    return F.when(name.isin(zones), name).otherwise(F.try_element_at(links, name))
+    zones = sql_list(zone for zone in sorted(listed) if not zone.startswith("SystemV/"))
+    linked = F.try_element_at(constant(_ZONE_LINKS, "map<string, string>"), column)
+    return F.when(F.expr(f"{column} IN ({zones})"), F.col(column)).otherwise(linked)

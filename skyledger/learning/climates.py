@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import plausible
+from skyledger.functions.sql_text import constant
 from skyledger.learning.fitting import load_figures, store_figures
 from skyledger.operators.readings import readings
 from skyledger.schemas import PLACE
@@ -41,7 +42,7 @@ def train(climates: DataFrame, folder: str, groups: int = GROUPS) -> None:
 def assign(climates: DataFrame, folder: str) -> DataFrame:
     """Add each place's ``climate_group``: its nearest stored centroid, from 1 for the coldest."""
     model = load_figures(climates.sparkSession, folder)
-    centroids = F.lit(model["centroids"]).cast("array<array<double>>")
+    centroids = constant(model["centroids"], "array<array<double>>")
 
     def squared_distance(centroid: Column) -> Column:
         squares = F.zip_with("point", centroid, lambda own, other: (own - other) ** 2)

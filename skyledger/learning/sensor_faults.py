@@ -10,12 +10,11 @@ What is normal differs by feed and measure, so it is learned: a symptom scores 0
 over all days and 1 at the level that only one day in twenty exceeds.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import plausible
+from skyledger.functions.sql_text import constant
 from skyledger.functions.times import HOUR, from_seconds
 from skyledger.learning.fitting import load_figures, store_figures
 from skyledger.operators.lookback import Lookback
@@ -80,8 +79,7 @@ def train(symptoms: DataFrame, folder: str) -> None:
 
 def score(symptoms: DataFrame, folder: str) -> DataFrame:
     """One row per feed, place and day: its scores, and the measure and symptom of the worst."""
-    figures = json.dumps(load_figures(symptoms.sparkSession, folder))
-    normal = F.from_json(F.lit(figures), "map<string, array<double>>")
+    normal = constant(load_figures(symptoms.sparkSession, folder), "map<string, array<double>>")
 
     def scored(symptom: str) -> Column:
         levels = normal[F.concat_ws("/", "feed", "measure", F.lit(symptom))]

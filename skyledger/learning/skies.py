@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import sky
+from skyledger.functions.sql_text import constant
 from skyledger.functions.times import midnight
 from skyledger.learning.fitting import (
     feature_vector,
@@ -31,7 +32,7 @@ def train(raw: DataFrame, before: date, folder: str) -> None:
     with cached(_hours(raw).where(_is_training(before))) as labelled:
         commonest = labelled.groupBy("sky").count().orderBy(F.desc("count"), "sky")
         skies = [row.sky for row in commonest.take(VOCABULARY_SIZE)]
-        names = F.lit(skies).cast("array<string>")
+        names = constant(skies, "array<string>")
         examples = labelled.select(
             (F.array_position(names, F.col("sky")) - 1).alias("label"),
             feature_vector(_features()).alias("features"),
@@ -47,7 +48,7 @@ def label(raw: DataFrame, before: date, folder: str) -> DataFrame:
     examples = _hours(raw).where(~_is_training(before))
     tree = DecisionTreeClassificationModel.load(f"{folder}/tree")
     predicted = tree.transform(examples.withColumn("features", feature_vector(_features())))
-    name = F.get(F.lit(skies).cast("array<string>"), F.col("prediction").cast("int"))
+    name = F.get(constant(skies, "array<string>"), F.col("prediction").cast("int"))
     return predicted.select(*READING_KEY, "sky", name.alias("predicted_sky"))
 
 

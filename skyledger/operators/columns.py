@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.text import INTEGER_TEXT, NUMBER_TEXT, quoted
+from skyledger.functions.sql_text import quoted
+from skyledger.functions.text import INTEGER_TEXT, NUMBER_TEXT
 from skyledger.schemas import INTEGER, NUMBER, TEXT
 
 # What a value must satisfy to go from one type to another unharmed. A cast alone would drop

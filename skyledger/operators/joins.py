@@ -56,6 +56,6 @@ def _size_in_bytes(rows: DataFrame) -> int:
 
 def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
     """True for every hot key and, harmlessly, for some others."""
-    fingerprint = F.xxhash64(*keys)
-    frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    return fingerprint.isin(frequent)
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    frequent = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], _HOT_SHARE).first()[0]
+    return F.expr(f"{fingerprint} IN ({', '.join(map(str, frequent)) or 'NULL'})")

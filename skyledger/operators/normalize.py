@@ -1,8 +1,7 @@
 """Turning a list of JSON records into columns that are found in the data, not declared."""
 
 import functools
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.json_leaves import json_outline, outline_leaves
-from skyledger.functions.text import json_path, quoted, sql_literal
+from skyledger.functions.sql_text import constant, json_path, quoted, sql_literal
 
 # More leaves than this means that the keys are data, which no table can hold as columns.
 MAX_COLUMNS = 2000
@@ -61,7 +60,7 @@ class RecordList:
         steps = F.slice(leaf["path"], 2, F.size(leaf["path"]))
         first_list = F.array_position(F.transform(steps, F.isnull), True).cast("int")
         path = F.when(first_list > 0, F.slice(steps, 1, first_list - 1)).otherwise(steps)
-        scalar = _literal(_TYPE_OF_KIND, "map<string, string>")[leaf["kind"]]
+        scalar = constant(_TYPE_OF_KIND, "map<string, string>")[leaf["kind"]]
         sql_type = (
             F.when(first_list == 0, scalar)
             .when(first_list == F.size(steps), F.format_string("array<%s>", scalar))
@@ -97,7 +96,7 @@ def misfit(schema: T.StructType, ignored: Sequence[str]) -> Column:
         name: [kind for kind in _LEAF_TYPES if _widen(kind, stored) == stored]
         for name, stored in _types_by_name(schema).items()
     } | dict.fromkeys(ignored, _LEAF_TYPES)
-    types_of = _literal(accepted, "map<string, array<string>>")
+    types_of = constant(accepted, "map<string, array<string>>")
 
     def is_new(leaf: Column) -> Column:
         return ~F.map_contains_key(types_of, leaf["name"])
@@ -159,7 +158,3 @@ def _widen(left: str, right: str) -> str:
 
 def _types_by_name(schema: T.StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
-
-
-def _literal(value: Mapping, sql_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), sql_type)

@@ -1,12 +1,12 @@
 """Dense row numbers over a whole table."""
 
 import itertools
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.sql_text import constant
 from skyledger.warehouse import checkpoint
 
 # monotonically_increasing_id keeps a row's position in its lower 33 bits and the partition above.
@@ -37,6 +37,6 @@ def number_rows(
 
     sizes = dict(ranges.groupBy(range_no).count().collect())
     ordered_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    firsts = json.dumps(list(itertools.accumulate(ordered_sizes, initial=after + 1)))
-    first = F.from_json(F.lit(firsts), "array<bigint>")[range_no]
+    firsts = list(itertools.accumulate(ordered_sizes, initial=after + 1))
+    first = constant(firsts, "array<bigint>")[range_no]
     return ranges.select((first + position).alias(name), "*").drop("_slot")

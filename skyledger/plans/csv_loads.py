@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.sql_text import constant
 from skyledger.plans.quarantine import quarantine_of
 from skyledger.sources.csv_files import infer_schema, read_files, read_records
 from skyledger.warehouse import Table, writing_together
@@ -33,7 +34,7 @@ def append_from_csv(folder: str, target: Table) -> None:
     """
     schema = target.schema
     files = read_files(target.warehouse.spark, folder).withColumn(
-        "unknown_columns", F.array_except("header", F.lit(schema.names))
+        "unknown_columns", F.array_except("header", constant(schema.names, "array<string>"))
     )
     is_refused = (F.size("unknown_columns") > 0) | _repeats_a_name()
     rows, refused = read_records(files.where(~is_refused), schema)

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.sql_text import sql_list
 from skyledger.functions.times import TICK, floor_to, from_seconds, to_seconds
 from skyledger.operators.numbering import number_rows
 from skyledger.sources.polls import distinct_polls
@@ -115,7 +116,7 @@ def recorded_polls(deliveries: DataFrame) -> RecordedService:
 
 
 def _each(moments: Sequence[date], sql_type: str) -> Column:
-    listed = ", ".join(f"'{moment.isoformat()}'" for moment in moments)
+    listed = sql_list(moment.isoformat() for moment in moments)
     return F.explode(F.expr(f"CAST(array({listed}) AS array<{sql_type}>)"))
 
 

@@ -29,7 +29,7 @@ def clock_mismatches(stored_polls: DataFrame) -> DataFrame:
     clocks = stored_polls.select(
         "id",
         "tz_id",
-        known_zone(stored_polls.sparkSession, F.col("tz_id")).alias("zone"),
+        known_zone(stored_polls.sparkSession, "tz_id").alias("zone"),
         F.expr(f"stack({len(CLOCKS)}, {pairs}) AS (clock_name, stored_time, epoch)"),
     )
     local = epoch_to_wall_clock(F.col("epoch"), F.col("zone"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.measures import is_plausible
-from skyledger.functions.text import sql_literal
+from skyledger.functions.sql_text import constant
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.readings import READING_KEY, has_place, placed_hours, readings
@@ -46,7 +46,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
     """
     types = dict.fromkeys(field.dataType for field in table.schema)
     per_value = functools.reduce(DataFrame.union, (_value_counts(table, kind) for kind in types))
-    names = F.expr(f"explode(array({', '.join(map(sql_literal, table.columns))}))")
+    names = F.explode(constant(table.columns, "array<string>"))
     # An entry without rows for every column keeps them all in the profile of an empty table.
     listed = table.sparkSession.range(0, 1, 1, 1).select(names.alias("column_name"))
     rows = F.coalesce("rows", F.lit(0))

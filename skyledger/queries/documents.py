@@ -59,7 +59,7 @@ def parse_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot's two epochs as wall clocks, in UTC and in the place's own zone."""
-    zones = {"utc": F.lit("UTC"), "local": known_zone(spark, F.col("tz_id"))}
+    zones = {"utc": F.lit("UTC"), "local": known_zone(spark, "tz_id")}
     clocks = (
         epoch_to_wall_clock(F.col(f"{clock}_epoch"), zone).alias(f"{clock}_{suffix}")
         for clock in CLOCKS

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_plausible, plausible, sky
+from skyledger.functions.sql_text import constant
 from skyledger.functions.text import canonical_name
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.neighbours import nearest_neighbours
@@ -45,7 +46,7 @@ def wind_sectors(raw: DataFrame) -> DataFrame:
     )
     return sectors.select(
         *PLACE,
-        F.lit(COMPASS_POINTS)[F.col("point")].alias("sector"),
+        constant(COMPASS_POINTS, "array<string>")[F.col("point")].alias("sector"),
         "readings",
         (F.col("readings") / F.sum("readings").over(Window.partitionBy(*PLACE))).alias("share"),
         "mean_wind_kph",

@@ -32,7 +32,7 @@ def on_utc_time_line(raw: DataFrame) -> DataFrame:
     )
     return (
         readings(raw, "temp_c")
-        .withColumn("zone", known_zone(raw.sparkSession, F.col("tz_id")))
+        .withColumn("zone", known_zone(raw.sparkSession, "tz_id"))
         .withColumn("time_utc", F.convert_timezone(zone, F.lit("UTC"), local))
         .withColumn("clock_state", state)
         .withColumn("time_utc", F.when(F.col("clock_state") != "skipped", utc))

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.text import INTEGER_TEXT, NUMBER_TEXT, quoted, sql_literal
+from skyledger.functions.sql_text import constant, quoted
+from skyledger.functions.text import INTEGER_TEXT, NUMBER_TEXT
 from skyledger.operators.columns import with_column_once
 from skyledger.schemas import INTEGER, NUMBER, TEXT, columns
 
@@ -91,8 +92,8 @@ def read_records(files: DataFrame, schema: T.StructType) -> tuple[DataFrame, Dat
     """
     if unsupported := [field.name for field in schema if field.dataType not in _TYPES]:
         raise ValueError(f"columns {unsupported} are not bigint, double or text")
-    names = F.expr(f"array({', '.join(map(sql_literal, schema.names))})")
-    widths = F.expr(f"array({', '.join(str(_TYPES.index(field.dataType)) for field in schema)})")
+    names = constant(schema.names, "array<string>")
+    widths = constant([_TYPES.index(field.dataType) for field in schema], "array<int>")
 
     positions = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
     records = files.select(

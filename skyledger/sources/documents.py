@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.text import json_path
+from skyledger.functions.sql_text import json_path
 from skyledger.operators.columns import with_column_once
 from skyledger.schemas import FLAG, INTEGER, NUMBER, TEXT, columns
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.text import quoted
+from skyledger.functions.sql_text import quoted
 from skyledger.functions.times import epoch_to_wall_clock, wall_clock
 from skyledger.schemas import CONDITIONS, LOCATION, POLLUTANTS, SNAPSHOT_TEXT_LIMITS, TEXT
 from skyledger.sources.documents import OK, Section, check_bodies, nested_shape

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from skyledger.functions.text import quoted, sql_literal
+from skyledger.functions.sql_text import quoted, sql_literal
 
 
 class Catalog:
