@@ -14,6 +14,7 @@ from skyledger.functions.sql_text import constant, sql_list
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 # Current conditions are polled once per tick.
 TICK = 30 * MINUTE
 

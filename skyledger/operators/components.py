@@ -23,7 +23,9 @@ from skyledger.warehouse import checkpoint
 # Sends this module along with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EDGES_PER_TASK = 500_000
+# A task holds at most this many edges in memory, and is not worth starting for a small part of it.
+EDGES_PER_TASK = 1_000_000
+_LEAST_FILL = 0.025
 
 
 def with_components(
@@ -41,7 +43,9 @@ def with_components(
 def _label(edges: DataFrame, scope: list[str], edges_per_task: int, level: int) -> DataFrame:
     """The ``label`` of every ``node`` that has an edge."""
     edges = checkpoint(edges)
-    tasks = max(1, math.ceil(edges.count() / edges_per_task))
+    full_tasks = edges.count() / edges_per_task
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(max(1, full_tasks, min(cores, full_tasks / _LEAST_FILL)))
     parts = checkpoint(_merge_within_tasks(edges, scope, tasks, level))
     if tasks == 1:
         return parts

@@ -1,9 +1,9 @@
-"""Dense row numbers over a whole table."""
+"""Dense row numbers, over a whole table or per key, without sorting either in one task."""
 
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.sql_text import constant
@@ -40,3 +40,20 @@ def number_rows(
     firsts = list(itertools.accumulate(ordered_sizes, initial=after + 1))
     first = constant(firsts, "array<bigint>")[range_no]
     return ranges.select((first + position).alias(name), "*").drop("_slot")
+
+
+def number_per_key(
+    rows: DataFrame, keys: Sequence[str], order: str, block: Column, name: str
+) -> DataFrame:
+    """Add a column that counts each key's rows from 1 in ascending ``order``.
+
+    ``block`` must not decrease along the order. Rows are counted within their block, and only the
+    sizes of a key's blocks meet in one task.
+    """
+    blocked = checkpoint(rows.withColumn("_block", block))
+    part = [*keys, "_block"]
+    up_to_here = F.sum("count").over(Window.partitionBy(*keys).orderBy("_block"))
+    sizes = blocked.groupBy(*part).count()
+    offsets = sizes.select(*part, (up_to_here - F.col("count")).alias("_offset"))
+    number = F.col("_offset") + F.row_number().over(Window.partitionBy(*part).orderBy(order))
+    return blocked.join(offsets, part).withColumn(name, number).drop("_block", "_offset")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import wall_clock
+from skyledger.operators.columns import with_column_once
 from skyledger.operators.ranking import greatest_per_key
 from skyledger.schemas import PLACE, RAW_HOURS, SNAPSHOT_PLACE
 
@@ -24,8 +25,8 @@ def has_place() -> Column:
 
 def placed_hours(raw: DataFrame) -> DataFrame:
     """The raw rows that have a place and a valid time, with that time as ``time_recorded``."""
-    timed = raw.withColumn("time_recorded", wall_clock("time"))
-    return timed.where(has_place() & F.col("time_recorded").isNotNull())
+    timed = with_column_once(raw.where(has_place()), "time_recorded", wall_clock("time"))
+    return timed.where("time_recorded IS NOT NULL")
 
 
 def unplaced_hours(raw: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from skyledger.sources.documents import OK
 from skyledger.sources.history import check_history, hourly_rows
 from skyledger.warehouse import Warehouse, cached, writing_together
 
+BACKFILL_TABLE = "raw.weather_backfill"
 REQUEST = ("location_id", "dt")
 DAYS_PER_STEP = 31
 
@@ -25,7 +26,7 @@ class Backfill:
     between the two steps repeats no rows.
     """
 
-    def __init__(self, responses: DataFrame, warehouse: Warehouse, table: str):
+    def __init__(self, responses: DataFrame, warehouse: Warehouse, table: str = BACKFILL_TABLE):
         self.responses = responses
         self.hours = warehouse.dated_table(table, F.col("dt"))
         self.requests = warehouse.dated_table(f"{table}_requests", F.col("dt"))

@@ -32,11 +32,11 @@ def compact_hours(raw: DataFrame, target: Table) -> None:
         target.replace(whole_readings(placed_hours(raw)))
 
 
-def upsert_hours(raw: DataFrame, target: DatedTable, batch: str | None = None) -> None:
+def upsert_hours(raw: DataFrame, target: DatedTable, batch: str) -> None:
     """Merge raw rows into a table with one row per place and hour, where the latest answer wins.
 
     Only the days that the rows fall on are read and written again. The winner does not depend on
-    the order of merges, and merging the same rows twice changes nothing.
+    the order of merges, and merging a ``batch`` again changes nothing.
     """
     offered = placed_hours(raw)
     days = []
@@ -48,7 +48,7 @@ def upsert_hours(raw: DataFrame, target: DatedTable, batch: str | None = None) -
         target.replace_days(whole_readings(offered).drop("copies"), days, batch)
 
 
-def upsert_history(responses: DataFrame, target: DatedTable, batch: str | None = None) -> None:
+def upsert_history(responses: DataFrame, target: DatedTable, batch: str) -> None:
     """:func:`upsert_hours` for history responses, with the unusable ones quarantined."""
     with sorted_out(check_history(responses)) as (accepted, refused), writing_together():
         quarantine_of(target, "responses").append(refused, batch)

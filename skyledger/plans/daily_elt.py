@@ -1,14 +1,30 @@
-"""The daily job: load history, then rebuild the star schema."""
+"""The daily job: fetch and load history, then rebuild the star schema."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from skyledger.plans.history_load import RAW_TABLE, load_history
+from skyledger.plans.fetch import MAX_CONCURRENT, history_landing, land_history
+from skyledger.plans.history_load import RAW_TABLE, days_to_load, load_history
 from skyledger.plans.star import Star
+from skyledger.sources.service import Service
 from skyledger.warehouse import Warehouse
 
 
+def fetch_due_history(
+    watch_list: DataFrame,
+    service: Service,
+    warehouse: Warehouse,
+    as_of: date,
+    max_concurrent: int = MAX_CONCURRENT,
+) -> DataFrame:
+    """Fetch the days that a run as of ``as_of`` will load, and return their landed responses."""
+    days = days_to_load(as_of, warehouse.table(RAW_TABLE).exists())
+    landing = history_landing(warehouse)
+    land_history(watch_list, days, service, landing, max_concurrent)
+    return landing.read(days)
+
+
 def run_daily_elt(responses: DataFrame, warehouse: Warehouse, as_of: date) -> Star:
     """Backfill or extend the raw table and, once that load is complete, refresh the star."""
     raw = warehouse.table(RAW_TABLE)

@@ -1,9 +1,10 @@
 """A slowly changing dimension of each place's country and region."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, floor_to
+from skyledger.functions.times import WEEK, floor_to
+from skyledger.operators.numbering import number_per_key
 from skyledger.operators.ranking import greatest_per_key
 from skyledger.operators.runs import find_runs
 from skyledger.schemas import PLACE
@@ -21,13 +22,12 @@ def place_versions(raw: DataFrame) -> DataFrame:
     answer = [*PLACE, "localtime_epoch"]
     states = greatest_per_key(raw.dropna(subset=answer), answer, ["country", "region"])
     epoch = F.col("localtime_epoch")
-    runs = find_runs(
-        states, PLACE, at=epoch, block=floor_to(epoch, 30 * DAY), state=F.struct("country", "region")
-    )
-    version_no = F.row_number().over(Window.partitionBy(*PLACE).orderBy("first"))
-    return runs.select(
+    state = F.struct("country", "region")
+    runs = find_runs(states, PLACE, at=epoch, block=floor_to(epoch, WEEK), state=state)
+    versions = number_per_key(runs, PLACE, "first", floor_to(F.col("first"), WEEK), "version_no")
+    return versions.select(
         *PLACE,
-        version_no.cast("bigint").alias("version_no"),
+        "version_no",
         "state.country",
         "state.region",
         F.col("first").alias("from_epoch"),

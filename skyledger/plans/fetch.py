@@ -6,10 +6,12 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.functions.sql_text import sql_list
 from skyledger.functions.times import TICK, floor_to, from_seconds, to_seconds
 from skyledger.operators.numbering import number_rows
+from skyledger.schemas import HISTORY_RESPONSES, POLLS
 from skyledger.sources.polls import distinct_polls
 from skyledger.sources.service import RecordedService, Service
 from skyledger.warehouse import DatedTable, Table, Warehouse, checkpoint, writing_together
@@ -23,6 +25,11 @@ class Landing:
 
     responses: DatedTable
     failures: Table
+    columns: T.StructType
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The landed responses of some days or of all, as the load jobs take them."""
+        return self.responses.read(days).selectExpr(*self.columns.names)
 
     def outcomes(self) -> DataFrame:
         """Every request made so far, with whether it was ``ok`` and any body that landed."""
@@ -34,6 +41,7 @@ def history_landing(warehouse: Warehouse) -> Landing:
     return Landing(
         warehouse.dated_table("landing.history_responses", F.col("dt")),
         warehouse.table("landing.history_failures"),
+        HISTORY_RESPONSES,
     )
 
 
@@ -41,6 +49,7 @@ def poll_landing(warehouse: Warehouse) -> Landing:
     return Landing(
         warehouse.dated_table("landing.current_responses", F.col("tick")),
         warehouse.table("landing.current_failures"),
+        POLLS,
     )
 
 

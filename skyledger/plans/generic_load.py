@@ -13,6 +13,8 @@ from skyledger.sources.documents import OK
 from skyledger.sources.history import HOURS_SECTION, check_history
 from skyledger.warehouse import Table, writing_together
 
+GENERIC_TABLE = "raw.weather_daily_all_keys"
+
 
 def check_history_records(responses: DataFrame, separator: str = "_") -> DataFrame:
     """Add each response's ``verdict`` and ``location``, and its hours' ``records`` and ``leaves``."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, TICK, floor_to
+from skyledger.functions.times import TICK, WEEK, floor_to
 from skyledger.operators.readings import placed_hours
 from skyledger.operators.runs import find_runs
 from skyledger.schemas import PLACE, SNAPSHOT_PLACE
@@ -41,7 +41,7 @@ def missed_ticks(stored_polls: DataFrame) -> DataFrame:
     tick = floor_to(F.col("localtime_epoch"), TICK).alias("tick")
     filled = stored_polls.select(*SNAPSHOT_PLACE, tick).dropna().distinct()
     unbroken = find_runs(
-        filled, SNAPSHOT_PLACE, at=F.col("tick"), block=floor_to(F.col("tick"), 7 * DAY), max_gap=TICK
+        filled, SNAPSHOT_PLACE, at=F.col("tick"), block=floor_to(F.col("tick"), WEEK), max_gap=TICK
     )
     gaps = unbroken.where(F.col("next").isNotNull()).select(
         *SNAPSHOT_PLACE, (F.col("last") + TICK).alias("from_epoch"), F.col("next").alias("to_epoch")

@@ -8,7 +8,7 @@ from skyledger.operators.columns import conform
 from skyledger.plans import corrections
 from skyledger.plans.backfill import REQUEST, Backfill
 from skyledger.plans.csv_loads import CSV_TABLE, append_from_csv, replace_from_csv
-from skyledger.plans.database_loads import import_table, load_history_to_database
+from skyledger.plans.database_loads import REFUSED_TABLE, import_table, load_history_to_database
 from skyledger.plans.generic_load import load_history_generic
 from skyledger.plans.history_load import RAW_TABLE, load_history
 from skyledger.plans.snapshot_load import SNAPSHOT_TABLE, load_snapshots
@@ -65,6 +65,13 @@ def history_load_generic(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(target.read(), EXTENDED_HOURS)
 
 
+def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot table after a first load has created it and numbered the polls from 1."""
+    target = Warehouse.scratch(spark).table(SNAPSHOT_TABLE)
+    load_snapshots(read_table(spark, data_dir, "current_responses"), target)
+    return target.read()
+
+
 def current_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot table after the landed polls are inserted behind its stored rows."""
     target = Warehouse.scratch(spark).table(SNAPSHOT_TABLE)
@@ -73,6 +80,14 @@ def current_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded CSV files as one table: every column that any of them has, in inferred types."""
+    warehouse = Warehouse.scratch(spark)
+    target = warehouse.table(CSV_TABLE)
+    replace_from_csv(_unpacked(warehouse, data_dir, "upload"), target)
+    return target.read()
+
+
 def csv_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the exported CSV files replace, shown in the raw table's columns."""
     warehouse = Warehouse.scratch(spark)
@@ -103,7 +118,7 @@ def database_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A database's raw table after a backfill and the next day's run, as read back from it."""
     responses = read_table(spark, data_dir, "history_responses")
     warehouse = Warehouse.scratch(spark)
-    refused, copy = warehouse.table("quarantine.database_responses"), warehouse.table(RAW_TABLE)
+    refused, copy = warehouse.table(REFUSED_TABLE), warehouse.table(RAW_TABLE)
     with embedded_database(spark) as database:
         for as_of in (FIRST_RUN, NEXT_RUN):
             load_history_to_database(responses, database, "weather_daily", as_of, refused)
@@ -114,7 +129,7 @@ def database_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each request has stored after a backfill was stopped, finished, and run once more."""
     responses = read_table(spark, data_dir, "history_responses")
-    backfill = Backfill(responses, Warehouse.scratch(spark), RAW_TABLE)
+    backfill = Backfill(responses, Warehouse.scratch(spark))
     # The worst moment to stop: the first day is written but not yet recorded as finished.
     backfill.write_days(backfill.pending_days()[:1])
     backfill.run()
@@ -146,9 +161,10 @@ def hourly_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per place and hour, after the fetched history is merged in two batches."""
     target = corrections.hourly_table(Warehouse.scratch(spark), corrections.HOURLY_TABLE)
-    corrections.upsert_hours(read_table(spark, data_dir, "weather_daily"), target)
-    for batch in in_deliveries(read_table(spark, data_dir, "history_responses"), "fetched_at", 2):
-        corrections.upsert_history(batch, target)
+    corrections.upsert_hours(read_table(spark, data_dir, "weather_daily"), target, "stored")
+    responses = read_table(spark, data_dir, "history_responses")
+    for number, delivery in enumerate(in_deliveries(responses, "fetched_at", 2)):
+        corrections.upsert_history(delivery, target, f"delivery-{number}")
     return target.read()
 
 

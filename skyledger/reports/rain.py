@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_plausible
-from skyledger.functions.times import DAY, HOUR, floor_to, from_seconds, to_seconds
+from skyledger.functions.times import HOUR, WEEK, floor_to, from_seconds, to_seconds
 from skyledger.operators.components import with_components
 from skyledger.operators.readings import readings
 from skyledger.operators.runs import find_runs
@@ -29,7 +29,7 @@ def wet_spells(raw: DataFrame) -> DataFrame:
         "peak_precip_mm": (F.max, F.col("precip_mm")),
     }
     spells = find_runs(
-        wet_hours, PLACE, at=seconds, block=floor_to(seconds, 30 * DAY), max_gap=HOUR, totals=totals
+        wet_hours, PLACE, at=seconds, block=floor_to(seconds, WEEK), max_gap=HOUR, totals=totals
     )
     return spells.select(
         *PLACE,

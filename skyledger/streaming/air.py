@@ -47,7 +47,7 @@ class CountryDustFeed(LedgerFeed):
             .select("poll_id", "polled_at", "country", "last_updated_epoch", "pm2_5")
         )
 
-    def update(self, new_polls: DataFrame, batch: str) -> None:
+    def update(self, new_polls: DataFrame, first_day: date, batch: str) -> None:
         hour = floor_to(F.col("last_updated_epoch"), HOUR)
         starts = F.array(*(from_seconds(hour - back * HOUR) for back in range(WINDOW_HOURS)))
         added = new_polls.select(
@@ -99,10 +99,10 @@ class AirAlertFeed(LedgerFeed):
         rated = usable(check_polls(polls)).where(F.col("us_epa_index").isNotNull())
         return rated.select("poll_id", "polled_at", "location_id", "us_epa_index")
 
-    def update(self, new_polls: DataFrame, batch: str) -> None:
+    def update(self, new_polls: DataFrame, first_day: date, batch: str) -> None:
         turn, since = _turn("polled_at", "poll_id"), F.col("since")
         changes = new_polls.groupBy("location_id").agg(F.min(turn).alias("since"))
-        days = [None, *self.table.days(since=_first_day(changes))]
+        days = [None, *self.table.days(since=first_day)]
 
         stored = self.table.read(days).join(changes, "location_id", "left")
         is_open = F.col("cleared_at").isNull() | (_turn("cleared_at", "cleared_poll_id") >= since)
@@ -112,7 +112,8 @@ class AirAlertFeed(LedgerFeed):
             changes.union(raised).groupBy("location_id").agg(F.min("since").alias("since"))
         )
 
-        polls = self.ledger.read(self.ledger.days(since=_first_day(starts)))
+        start_day = starts.agg(F.min("since.polled_at").cast("date")).first()[0]
+        polls = self.ledger.read(self.ledger.days(since=start_day or first_day))
         redone = find_alerts(join_lookup(polls, starts, ["location_id"]).where(turn >= since))
         self.table.replace_days(stored.where(~in_doubt).drop("since").unionByName(redone), days, batch)
 
@@ -145,7 +146,3 @@ def find_alerts(polls: DataFrame) -> DataFrame:
 def _turn(polled_at: str, poll_id: str) -> Column:
     """A poll's place in the order of its search."""
     return F.struct(F.col(polled_at).alias("polled_at"), F.col(poll_id).alias("poll_id"))
-
-
-def _first_day(searches: DataFrame) -> date:
-    return searches.agg(F.min("since.polled_at").cast("date")).first()[0] or date.max

@@ -6,6 +6,7 @@ by day, and reads only the days that it touches.
 """
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,12 +81,15 @@ class LedgerFeed(Feed):
         """The polls that the job uses, with ``poll_id``, ``polled_at`` and what else it needs."""
 
     @abstractmethod
-    def update(self, new_polls: DataFrame, batch: str) -> None:
-        """Bring the table up to date with extracted polls, in one write named ``batch``."""
+    def update(self, new_polls: DataFrame, first_day: date, batch: str) -> None:
+        """Merge extracted polls, none before ``first_day``, into the table in one named write."""
 
     def process(self, landed: DataFrame, batch: str) -> None:
+        days = self.ledger.days_of(landed)
+        if not days:
+            return
         polls = distinct_polls(landed)
         if self.ledger.exists():
-            polls = unseen(polls, self.ledger.read(self.ledger.days_of(landed)), ["poll_id"])
+            polls = unseen(polls, self.ledger.read(days), ["poll_id"])
         self.ledger.append(self.extract(polls), batch)
-        self.update(self.ledger.read_batch(batch), batch)
+        self.update(self.ledger.read_batch(batch), min(days), batch)

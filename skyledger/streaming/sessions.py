@@ -38,7 +38,7 @@ class PollSessionFeed(LedgerFeed):
         answered = polls.where(F.col("http_status") == 200)
         return answered.select("poll_id", "polled_at", "location_id", "landed_at")
 
-    def update(self, new_polls: DataFrame, batch: str) -> None:
+    def update(self, new_polls: DataFrame, first_day: date, batch: str) -> None:
         polled_at = F.col("polled_at")
         singles = new_polls.select(
             "location_id",
@@ -48,8 +48,7 @@ class PollSessionFeed(LedgerFeed):
             (F.col("landed_at") > polled_at + LATE_AFTER).cast("int").alias("late_polls"),
             floor_to(to_seconds(polled_at), MAX_GAP.seconds).alias("stretch"),
         )
-        reach = new_polls.agg((F.min(polled_at) - MAX_GAP).cast("date")).first()[0]
-        days = self.table.days(since=reach or date.max)
+        days = self.table.days(since=first_day - timedelta(days=1))
         # The polls of one slot, as long as the gap, share a session. Summing them first leaves
         # even the busiest search only a few dozen rows a day.
         stretches = _summed(singles).unionByName(self.table.read(days).drop("q"))

@@ -36,6 +36,11 @@ class Catalog:
 
     def attach(self, name: str, path: str, schema: T.StructType) -> str:
         """Enter the Parquet files under ``path`` as a table, and return its SQL name."""
+        table = self.sql_name(name)
+        if self._is_attached(name) and self._spark.table(table).schema == schema:
+            # Other sessions never find the table missing, as they could if it were made anew.
+            self._spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_literal(path)}")
+            return table
         return self._create_table(name, path, schema, "OPTIONS (recursiveFileLookup 'true')")
 
     def attach_days(
@@ -64,11 +69,16 @@ class Catalog:
         schema, _ = name.split(".")
         self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self._prefix + schema)}")
 
+    def _is_attached(self, name: str) -> bool:
+        if not self.has(name):
+            return False
+        if self._spark.catalog.getTable(self.sql_name(name)).tableType != "EXTERNAL":
+            raise ValueError(f"{self.sql_name(name)} is taken by a view or a managed table")
+        return True
+
     def _create_table(self, name: str, path: str, schema: T.StructType, layout: str) -> str:
         table = self.sql_name(name)
-        if self.has(name):
-            if self._spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} is taken by a view or a managed table")
+        if self._is_attached(name):
             self._spark.sql(f"DROP TABLE {table}")
         self._create_schema(name)
         self._spark.sql(

@@ -8,14 +8,18 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path
+        hadoop = context._jvm.org.apache.hadoop
+        self._path = hadoop.fs.Path
+        self._paths_of = hadoop.fs.FileUtil.stat2Paths
+        self._join = getattr(context._jvm, "org.apache.commons.lang3.StringUtils").joinWith
         self._fs = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
         self.root = self._fs.makeQualified(self._path(root)).toString()
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a pattern."""
-        found = self._fs.globStatus(self._path(pattern)) or []
-        return sorted(entry.getPath().toString() for entry in found)
+        # Joining in the JVM takes one call, where walking the result would take several per path.
+        found = self._paths_of(self._fs.globStatus(self._path(pattern)))
+        return [] if found is None else sorted(self._join("\n", found).splitlines())
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))

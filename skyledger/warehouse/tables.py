@@ -12,6 +12,7 @@ metastore. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 import uuid
@@ -68,6 +69,7 @@ class Table:
         self.name = name
         self._files = warehouse.files
         self._root = warehouse.folder(*name.split("."))
+        self._read_columns = functools.lru_cache(maxsize=1)(self._files.read_text)
 
     def exists(self) -> bool:
         """Whether the table was ever created, even without rows."""
@@ -83,7 +85,7 @@ class Table:
 
     @property
     def schema(self) -> T.StructType:
-        text = self._files.read_text(f"{self.location}/{_COLUMNS_FILE}")
+        text = self._read_columns(f"{self.location}/{_COLUMNS_FILE}")
         return T.StructType.fromJson(json.loads(text))
 
     def read(self) -> DataFrame:
