@@ -4,15 +4,13 @@ Secrets come from the environment, so that they show in no process list or Spark
 """
 
 import argparse
-import importlib
 import os
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger import queries, schemas
+from skyledger import schemas
 from skyledger.functions.times import TICK
 from skyledger.plans import corrections, csv_loads, daily_elt, database_loads, fetch
 from skyledger.plans.backfill import BACKFILL_TABLE, Backfill
@@ -20,6 +18,7 @@ from skyledger.plans.generic_load import GENERIC_TABLE, load_history_generic
 from skyledger.plans.history_load import RAW_TABLE, days_to_load, load_history
 from skyledger.plans.snapshot_load import SNAPSHOT_TABLE, load_snapshots
 from skyledger.plans.star import STAR_SCHEMA, Star
+from skyledger.queries.lookup import find_query
 from skyledger.session import build_session
 from skyledger.sources.database import Database
 from skyledger.sources.service import HttpService
@@ -50,7 +49,7 @@ _OPTIONS = {
     "folder": {"help": "folder of CSV files"},
     "jdbc_url": {"help": "address of the database"},
     "max_concurrent": {"type": int, "help": "most requests in flight"},
-    "name": {"help": "a function of skyledger.queries"},
+    "name": {"type": find_query, "dest": "query", "help": "a function of skyledger.queries"},
     "output": {"help": "new folder for the result as Parquet; without it, some rows are shown"},
     "responses": {"help": "Parquet files of responses to use instead of the landed ones"},
     "schema": {"help": "schema of the star's tables"},
@@ -231,21 +230,13 @@ def _stream(run: Run) -> None:
 @command("name", "data_dir", output=None)
 def _query(run: Run) -> None:
     """Run a report, check, model or rehearsal of a job over a folder of tables."""
-    result = _find_query(run.name)(run.spark, run.data_dir)
+    result = run.query(run.spark, run.data_dir)
     if run.output:
         result.write.parquet(run.output)
     else:
         result.show()
 
 
-def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        function = getattr(importlib.import_module(found.name), name, None)
-        if getattr(function, "__module__", None) == found.name:
-            return function
-    raise SystemExit(f"there is no query {name}")
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("skyledger", description="A weather warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")

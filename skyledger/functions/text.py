@@ -4,8 +4,19 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"\A[+-]?\d+\z"
-NUMBER_TEXT = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+_INTEGER_TEXT = r"\A[+-]?\d+\z"
+_NUMBER_TEXT = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+
+
+def is_integer_sql(text: str) -> str:
+    """Whether a text spells a 64-bit integer. Unlike a cast, this forgives no spaces."""
+    in_range = f"(octet_length({text}) < 19 OR try_cast({text} AS bigint) IS NOT NULL)"
+    return f"({text} RLIKE r'{_INTEGER_TEXT}' AND {in_range})"
+
+
+def is_number_sql(text: str) -> str:
+    """Whether a text spells a number. Unlike a cast, this refuses ``NaN`` and ``1d``."""
+    return f"({text} RLIKE r'{_NUMBER_TEXT}')"
 
 
 def canonical_name(name: Column) -> Column:

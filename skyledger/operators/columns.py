@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.sql_text import quoted
-from skyledger.functions.text import INTEGER_TEXT, NUMBER_TEXT
+from skyledger.functions.text import is_integer_sql, is_number_sql
 from skyledger.schemas import INTEGER, NUMBER, TEXT
 
-# What a value must satisfy to go from one type to another unharmed. A cast alone would drop
-# fractions, forgive spaces and read ``NaN`` as a number.
+# What a value must satisfy to go from one type to another unharmed; a cast alone is more lenient.
 _LOSSLESS_IF = {
-    (NUMBER, INTEGER): "{value} = rint({value})",
-    (TEXT, INTEGER): f"{{value}} RLIKE r'{INTEGER_TEXT}'",
-    (TEXT, NUMBER): f"{{value}} RLIKE r'{NUMBER_TEXT}'",
+    (NUMBER, INTEGER): lambda value: f"{value} = rint({value})",
+    (TEXT, INTEGER): is_integer_sql,
+    (TEXT, NUMBER): is_number_sql,
 }
 
 
@@ -29,7 +28,7 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     def converted(field: T.StructField) -> str:
         value = quoted(field.name) if field.name in present else "NULL"
         if test := _LOSSLESS_IF.get((present.get(field.name), field.dataType)):
-            value = f"CASE WHEN {test.format(value=value)} THEN {value} END"
+            value = f"CASE WHEN {test(value)} THEN {value} END"
         return f"try_cast({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
 
     return rows.selectExpr(*map(converted, schema))

@@ -11,9 +11,7 @@ from pyspark.sql import types as T
 
 from skyledger.functions.json_leaves import json_outline, outline_leaves
 from skyledger.functions.sql_text import constant, json_path, quoted, sql_literal
-
-# More leaves than this means that the keys are data, which no table can hold as columns.
-MAX_COLUMNS = 2000
+from skyledger.schemas import MAX_COLUMNS
 
 _TYPE_OF_KIND = {
     "null": "void",

@@ -1,12 +1,13 @@
 """Loading folders of CSV files."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.sql_text import constant
 from skyledger.plans.quarantine import quarantine_of
-from skyledger.sources.csv_files import infer_schema, read_files, read_records
-from skyledger.warehouse import Table, writing_together
+from skyledger.sources.csv_records import read_files
+from skyledger.sources.csv_types import check_records, infer_schema, refused_records, typed_rows
+from skyledger.warehouse import Table, cached, writing_together
 
 CSV_TABLE = "raw.weather"
 
@@ -19,11 +20,11 @@ def replace_from_csv(folder: str, target: Table) -> None:
     """
     files = read_files(target.warehouse.spark, folder)
     accepted = files.where(~_repeats_a_name())
-    rows, refused = read_records(accepted, infer_schema(accepted))
-    with writing_together():
-        quarantine_of(target, "files").replace(files.where(_repeats_a_name()).drop("records"))
-        quarantine_of(target, "records").replace(refused)
-        target.replace(rows.toDF(*_storable(rows.columns)))
+    schema = infer_schema(accepted)
+    with cached(check_records(accepted, schema)) as checked, writing_together():
+        quarantine_of(target, "files").replace(_listed(files.where(_repeats_a_name())))
+        quarantine_of(target, "records").replace(refused_records(checked))
+        target.replace(typed_rows(checked, schema).toDF(*_storable(schema.names)))
 
 
 def append_from_csv(folder: str, target: Table) -> None:
@@ -37,11 +38,14 @@ def append_from_csv(folder: str, target: Table) -> None:
         "unknown_columns", F.array_except("header", constant(schema.names, "array<string>"))
     )
     is_refused = (F.size("unknown_columns") > 0) | _repeats_a_name()
-    rows, refused = read_records(files.where(~is_refused), schema)
-    with writing_together():
-        quarantine_of(target, "files").append(files.where(is_refused).drop("records"))
-        quarantine_of(target, "records").append(refused)
-        target.append(rows)
+    with cached(check_records(files.where(~is_refused), schema)) as checked, writing_together():
+        quarantine_of(target, "appended_files").append(_listed(files.where(is_refused)))
+        quarantine_of(target, "appended_records").append(refused_records(checked))
+        target.append(typed_rows(checked, schema))
+
+
+def _listed(files: DataFrame) -> DataFrame:
+    return files.drop("records").distinct()
 
 
 def _repeats_a_name() -> Column:

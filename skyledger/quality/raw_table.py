@@ -8,11 +8,9 @@ from pyspark.sql import types as T
 
 from skyledger.functions.measures import is_plausible
 from skyledger.functions.sql_text import constant
-from skyledger.operators.joins import join_lookup
-from skyledger.operators.neighbours import nearest_neighbours
-from skyledger.operators.readings import READING_KEY, has_place, placed_hours, readings
+from skyledger.operators.readings import READING_KEY, has_place, placed_hours
 from skyledger.schemas import PLACE
-from skyledger.warehouse import Table, checkpoint, writing_together
+from skyledger.warehouse import Table, writing_together
 
 RANGE_RULES = ("temp_c", "humidity", "cloud", "pressure_mb", "wind_kph", "wind_degree", "precip_mm")
 UNIT_TOLERANCE = 0.25
@@ -121,35 +119,3 @@ def revised_temperatures(raw: DataFrame) -> DataFrame:
         F.max_by("temp_c", "localtime_epoch").alias("last_temp_c"),
     )
     return hours.where(F.col("first_temp_c") != F.col("last_temp_c"))
-
-
-def neighbour_outliers(
-    raw: DataFrame, neighbours: int = 5, radius_km: float = 50, tolerance_c: float = 8
-) -> DataFrame:
-    """The readings far from the median that at least two nearby places had at the same time.
-
-    Only places in the same zone are compared, because their wall clocks show the same instant.
-    """
-    is_usable = is_plausible("temp_c") & is_plausible("lat") & is_plausible("lon")
-    temperatures = checkpoint(readings(raw, "temp_c").where(is_usable))
-    nearest = nearest_neighbours(
-        temperatures.select(*PLACE).distinct(), neighbours, radius_km, within=["tz_id"]
-    )
-    listeners = checkpoint(
-        nearest.select(*(F.col(f"near_{n}").alias(n) for n in PLACE), F.struct(*PLACE).alias("to"))
-    )
-    # Each reading is sent to the places that count its own among their nearest.
-    heard = join_lookup(temperatures, listeners, PLACE).select(
-        "to.*", "time_recorded", F.col("temp_c").alias("nearby_c")
-    )
-    compared = (
-        temperatures.unionByName(heard, allowMissingColumns=True)
-        .groupBy(*READING_KEY)
-        .agg(
-            F.max("temp_c").alias("temp_c"),
-            F.count("nearby_c").alias("neighbours"),
-            F.median("nearby_c").alias("median_c"),
-        )
-    )
-    difference = F.round(F.abs(F.col("temp_c") - F.col("median_c")), 2)
-    return compared.where((F.col("neighbours") >= 2) & (difference > tolerance_c))

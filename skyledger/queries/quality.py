@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.quality import clocks, coverage, raw_table, responses
+from skyledger.quality import clocks, coverage, neighbours, raw_table, responses
 from skyledger.schemas import PLACE
 from skyledger.sources.dataset import read_table
 from skyledger.sources.history import check_history, hourly_rows
@@ -66,7 +66,7 @@ def history_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperatures that disagree with those of the nearest places."""
-    return raw_table.neighbour_outliers(read_table(spark, data_dir, "weather_daily"))
+    return neighbours.temperature_outliers(read_table(spark, data_dir, "weather_daily"))
 
 
 def missing_day_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,11 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """A query's complete statement, over views named after the dataset's tables."""
-    text = (_FOLDER / f"{name}.sql").read_text()
+    return with_relations((_FOLDER / f"{name}.sql").read_text())
+
+
+def with_relations(text: str) -> str:
+    """Put the shared relations that a statement uses in front of it."""
     relations: dict[str, str] = {}
     _add_relations(text, relations)
     if not relations:

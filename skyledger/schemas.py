@@ -9,6 +9,9 @@ FLAG = T.BooleanType()
 DATE = T.DateType()
 WALL_CLOCK = T.TimestampNTZType()
 
+# More names than this in a source mean that they are data, which no table should take as columns.
+MAX_COLUMNS = 2000
+
 
 def columns(**types: T.DataType) -> T.StructType:
     """Declare nullable columns in the order given."""

@@ -1,33 +1,11 @@
-"""Folders of CSV files in which every file has its own header.
-
-Spark's CSV reader applies one header to all files and cannot tell a short record from a long one,
-so records and fields are cut here with Spark's string functions. Files are read side by side but
-each by one task, because only a reader that starts at the top knows which line breaks are quoted.
-"""
+"""CSV deliveries that arrive as rows of a table."""
 
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from skyledger.functions.sql_text import constant, quoted
-from skyledger.functions.text import INTEGER_TEXT, NUMBER_TEXT
-from skyledger.operators.columns import with_column_once
-from skyledger.schemas import INTEGER, NUMBER, TEXT, columns
-
-NULL_FIELDS = ("", "NA")
-
-# From narrowest to widest; each holds every value of those before it.
-_TYPES = (INTEGER, NUMBER, TEXT)
-_MAX_COLUMNS = 2000
-
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
-_FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+"|")*+),'
-_BYTE_ORDER_MARK = "\ufeff"
+from pyspark.sql import DataFrame
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
@@ -47,91 +25,3 @@ def unpack_files(files: DataFrame, folder: str) -> None:
 
     written = files.select("file_id", "content").mapInArrow(write, "file_id bigint")
     written.write.format("noop").mode("append").save()
-
-
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file that is not blank: ``file``, its ``header`` and its other ``records``."""
-    texts = spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("text"),
-    )
-    cut = with_column_once(texts, "records", F.regexp_extract_all("text", F.lit(_RECORD), 0))
-    return cut.where(F.size("records") > 0).select(
-        "file",
-        _fields(F.get("records", 0)).alias("header"),
-        F.slice("records", 2, F.size("records")).alias("records"),
-    )
-
-
-def infer_schema(files: DataFrame) -> T.StructType:
-    """Every header name, with the narrowest of bigint, double and text that holds its values.
-
-    All records count, except those with more fields than their header.
-    """
-    records = files.select("header", F.explode_outer("records").alias("record"))
-    fields = with_column_once(records, "fields", _values(F.col("record")))
-    counted = F.when(F.size("fields") <= F.size("header"), F.col("fields")).otherwise(F.array())
-    found = (
-        fields.select("header", counted.alias("fields"))
-        .select(F.posexplode(F.arrays_zip("header", "fields")).alias("position", "cell"))
-        .groupBy(F.col("cell.header").alias("name"))
-        .agg(F.min("position").alias("position"), F.max(_width(F.col("cell.fields"))).alias("width"))
-        .take(_MAX_COLUMNS + 1)
-    )
-    if len(found) > _MAX_COLUMNS:
-        raise ValueError(f"the headers hold over {_MAX_COLUMNS} names; do all files have one?")
-    ordered = sorted(found, key=lambda row: (row.position, row.name))
-    return columns(**{row.name: _TYPES[row.width] for row in ordered})
-
-
-def read_records(files: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Split the records into rows of ``schema`` and refused ones: ``file``, ``record``, ``reason``.
-
-    Fields go to the column with exactly their header's name, and a column that a file or a short
-    record lacks is null. The reasons are ``too_many_fields`` and ``wrong_type``.
-    """
-    if unsupported := [field.name for field in schema if field.dataType not in _TYPES]:
-        raise ValueError(f"columns {unsupported} are not bigint, double or text")
-    names = constant(schema.names, "array<string>")
-    widths = constant([_TYPES.index(field.dataType) for field in schema], "array<int>")
-
-    positions = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-    records = files.select(
-        "file", "records", F.size("header").alias("header_size"), positions.alias("positions")
-    ).withColumn("record", F.explode("records"))
-    cells = with_column_once(records, "fields", _values(F.col("record"))).withColumn(
-        "cells", F.transform("positions", lambda position: F.get("fields", position))
-    )
-    too_wide = F.zip_with("cells", widths, lambda cell, width: _width(cell) > width)
-    reason = F.when(F.size("fields") > F.col("header_size"), "too_many_fields").when(
-        F.array_contains(too_wide, True), "wrong_type"
-    )
-    judged = with_column_once(cells, "reason", reason)
-
-    typed = (
-        f"CAST(cells[{index}] AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-        for index, field in enumerate(schema)
-    )
-    return (
-        judged.where(F.col("reason").isNull()).selectExpr(*typed),
-        judged.where(F.col("reason").isNotNull()).select("file", "record", "reason"),
-    )
-
-
-def _fields(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inside).otherwise(field)
-
-    cut = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.contains('"'), F.transform(cut, unquoted)).otherwise(F.split(record, ","))
-
-
-def _values(record: Column) -> Column:
-    return F.transform(_fields(record), lambda field: F.when(~field.isin(*NULL_FIELDS), field))
-
-
-def _width(value: Column) -> Column:
-    """The position in ``_TYPES`` of the narrowest type that holds a value."""
-    is_integer = value.rlike(INTEGER_TEXT) & value.try_cast("bigint").isNotNull()
-    return F.when(value.isNull() | is_integer, 0).when(value.rlike(NUMBER_TEXT), 1).otherwise(2)
