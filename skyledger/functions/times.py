@@ -55,7 +55,7 @@ def midnight(day: date) -> Column:
 
 
 def to_seconds(clock: Column) -> Column:
-    """Whole seconds from 1970-01-01 00:00 to a wall clock."""
+    """Whole seconds from 1970-01-01 00:00 to a wall clock, cut toward zero."""
     return (clock - F.expr(_ORIGIN)).cast("bigint")
 
 

@@ -41,10 +41,14 @@ def daily_symptoms(raw: DataFrame, stored_polls: DataFrame) -> DataFrame:
         value, middle, first = F.col(name), *(F.lag(name, n).over(lookback.window) for n in (1, 2))
         up, down = middle - first, middle - value
         spike = F.when(up * down > 0, F.least(F.abs(up), F.abs(down))).otherwise(0.0)
+        stuck = (up == 0) & (down == 0)
+        if name == "humidity":
+            # Saturated air does stay the same for hours.
+            stuck &= value < 100
         return F.struct(
             F.lit(name).alias("measure"),
             value.alias("value"),
-            F.when(in_a_row, ((up == 0) & (down == 0)).cast("int")).alias("stuck"),
+            F.when(in_a_row, stuck.cast("int")).alias("stuck"),
             F.when(in_a_row, spike).alias("spike"),
         )
 

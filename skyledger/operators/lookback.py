@@ -75,7 +75,8 @@ def join_as_of(
         *keys, F.col(right_clock).alias("_clock"), F.struct(*payload).alias("_match")
     )
     both = lookback.spread(asking.unionByName(offering, allowMissingColumns=True), F.col("_clock"))
-    latest = both.withColumn("_match", F.last("_match", ignorenulls=True).over(lookback.window))
+    up_to_now = lookback.window.orderBy("_clock")
+    latest = both.withColumn("_match", F.last("_match", ignorenulls=True).over(up_to_now))
     age = F.col("_clock") - F.col("_match")[right_clock]
     match = F.when(age <= F.make_dt_interval(secs=F.lit(tolerance)), F.col("_match"))
     return (
