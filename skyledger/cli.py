@@ -116,8 +116,8 @@ def _daily(run: Run) -> None:
 def _fetch_history(run: Run) -> None:
     """Fetch and land some days of history for every active search."""
     landing = fetch.history_landing(run.open_warehouse())
-    service = run.open_service()
-    fetch.land_history(run.read_watch_list(), run.days, service, landing, run.max_concurrent)
+    requests = fetch.history_requests(run.read_watch_list(), run.days)
+    fetch.land_history(requests, run.open_service(), landing, run.max_concurrent)
 
 
 @command("warehouse", "watch_list", "service_url", max_concurrent=fetch.MAX_CONCURRENT)
@@ -126,7 +126,8 @@ def _poll(run: Run) -> None:
     now = datetime.now(UTC).timestamp()
     tick = datetime.fromtimestamp(now - now % TICK, UTC).replace(tzinfo=None)
     landing = fetch.poll_landing(run.open_warehouse())
-    fetch.land_polls(run.read_watch_list(), [tick], run.open_service(), landing, run.max_concurrent)
+    requests = fetch.poll_requests(run.read_watch_list(), [tick])
+    fetch.land_polls(requests, run.open_service(), landing, run.max_concurrent)
 
 
 @command("warehouse", "as_of", responses=None, table=RAW_TABLE)
@@ -185,7 +186,13 @@ def _backfill(run: Run) -> None:
     Backfill(run.read_history(None), run.open_warehouse(), run.table).run()
 
 
-@command("warehouse", "days", "table", responses=None)
+@command("warehouse", table=RAW_TABLE)
+def _file_by_day(run: Run) -> None:
+    """Rewrite a raw table by local day, which reload-days needs once."""
+    run.open_warehouse().refile(run.table, corrections.LOCAL_DAY)
+
+
+@command("warehouse", "days", responses=None, table=RAW_TABLE)
 def _reload_days(run: Run) -> None:
     """Replace each place's stored days with their latest responses."""
     target = corrections.hourly_table(run.open_warehouse(), run.table)
@@ -213,6 +220,12 @@ def _extend_star(run: Run) -> None:
     star.extend(run.read_history([run.as_of]), run.as_of.isoformat())
 
 
+@command("warehouse", "table")
+def _publish(run: Run) -> None:
+    """Enter a table in Spark's catalog, for SQL users."""
+    run.open_warehouse().table(run.table).publish()
+
+
 @command("warehouse", "feed", responses=None, watch_list=None, every=None)
 def _stream(run: Run) -> None:
     """Run a streaming job over what has landed since its last run."""

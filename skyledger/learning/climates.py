@@ -34,7 +34,7 @@ def train(climates: DataFrame, folder: str, groups: int = GROUPS) -> None:
     model = {"centres": summary.centres, "spreads": summary.spreads, "centroids": []}
     if summary.places:
         points = climates.select(array_to_vector(F.array(*_standardised(model))).alias("features"))
-        fitted = KMeans(k=groups, maxIter=100, tol=1e-3, seed=0).fit(points)
+        fitted = KMeans(k=groups, initSteps=groups - 1, maxIter=100, tol=1e-3, seed=0).fit(points)
         model["centroids"] = sorted(centroid.tolist() for centroid in fitted.clusterCenters())
     store_figures(climates.sparkSession, folder, model)
 

@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_plausible
@@ -34,7 +34,9 @@ def predict(raw: DataFrame, since: date, folder: str) -> DataFrame:
         examples.where(F.col("time_recorded") >= midnight(since))
     )
     predicted_c = F.col("day_before_c") + F.col("prediction")
-    return predicted.select(*READING_KEY, "temp_c", "day_before_c", predicted_c.alias("predicted_c"))
+    return predicted.select(
+        *READING_KEY, "temp_c", "day_before_c", predicted_c.alias("predicted_c")
+    )
 
 
 def _temperatures(raw: DataFrame) -> DataFrame:
@@ -47,14 +49,18 @@ def _with_features(temperatures: DataFrame) -> DataFrame:
     same_hour = lookback.window_by(F.pmod("seconds", F.lit(DAY)))
     past_days = same_hour.rangeBetween(-_PAST_DAYS * DAY, -DAY)
     day_mean = F.avg("temp_c").over(lookback.window.rangeBetween(1 - DAY, 0))
+
+    def days_before(name: str, days: int) -> Column:
+        return F.first(name).over(same_hour.rangeBetween(-days * DAY, -days * DAY))
+
     history = (
         lookback.spread(temperatures, F.col("time_recorded"))
         .withColumns({"day_mean": day_mean, "hour_earlier": lookback.earlier("temp_c", DAY + HOUR)})
         .withColumns(
             {
-                "day_before_c": F.first("temp_c").over(same_hour.rangeBetween(-DAY, -DAY)),
-                "two_days_before": F.first("temp_c").over(same_hour.rangeBetween(-2 * DAY, -2 * DAY)),
-                "last_day_mean": F.first("day_mean").over(same_hour.rangeBetween(-DAY, -DAY)),
+                "day_before_c": days_before("temp_c", 1),
+                "two_days_before": days_before("temp_c", 2),
+                "last_day_mean": days_before("day_mean", 1),
                 "same_hour_mean": F.avg("temp_c").over(past_days),
                 "week_mean": F.avg("day_mean").over(past_days),
             }

@@ -26,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A task holds at most this many edges in memory, and is not worth starting for a small part of it.
 EDGES_PER_TASK = 1_000_000
 _LEAST_FILL = 0.025
+_ENDS = ("source", "target")
 
 
 def with_components(
@@ -53,7 +54,7 @@ def _label(edges: DataFrame, scope: list[str], edges_per_task: int, level: int)
     lowest = F.min(F.struct(F.xxhash64("label", F.lit(level)), "label"))["label"]
     leaders = checkpoint(parts.groupBy(*scope, "node").agg(lowest.alias("label")))
     ties = parts.where(F.col("node") != F.col("label")).toDF(*scope, "source", "target")
-    for end in ("source", "target"):
+    for end in _ENDS:
         ties = _relabelled(ties, leaders, scope, end, end)
     smaller = ties.where(F.col("source") != F.col("target")).select(
         *scope,
@@ -79,7 +80,7 @@ def _merge_within_tasks(edges: DataFrame, scope: list[str], tasks: int, level: i
             yield _merge(pd.concat(parts, ignore_index=True), scope)
 
     labelled = edges.toDF(*scope, "node", "label").schema
-    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(level)) for end in ("source", "target")}
+    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(level)) for end in _ENDS}
     ranges = edges.repartitionByRange(tasks, *edges.columns)
     return ranges.withColumns(ranks).mapInPandas(merge, labelled)
 
@@ -88,7 +89,7 @@ def _merge(edges: pd.DataFrame, scope: list[str]) -> pd.DataFrame:
     """Label each node of these edges with the lowest-ranked node that they connect it to."""
     columns = ["rank", "node", *scope]
     ends = pd.concat(
-        [edges[[f"{end}_rank", end, *scope]].set_axis(columns, axis=1) for end in ("source", "target")]
+        edges[[f"{end}_rank", end, *scope]].set_axis(columns, axis=1) for end in _ENDS
     )
     numbers = ends.groupby(columns, sort=True).ngroup().to_numpy()
     nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]

@@ -47,10 +47,11 @@ class RecordList:
     def extract(self, documents: DataFrame, text: Column) -> DataFrame:
         """Add each document's ``records``, as a variant, and the ``leaves`` that occur in them."""
         outlined = documents.withColumn("leaves", json_outline(text, self.path))
+        document = F.try_parse_json(text)
         return outlined.withColumns(
             {
                 "leaves": F.transform(outline_leaves(F.col("leaves")), self._record_leaf),
-                "records": F.try_variant_get(F.try_parse_json(text), json_path(self.path), "variant"),
+                "records": F.try_variant_get(document, json_path(self.path), "variant"),
             }
         )
 

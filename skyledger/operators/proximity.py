@@ -72,7 +72,9 @@ def _boxes(located: DataFrame, scope: list[str], side: float) -> DataFrame:
 
     return (
         located.groupBy(*scope, "node", cube_of(F.col("point"), side).alias("cube"))
-        .agg(corner(F.min).alias("low"), corner(F.max).alias("high"), F.min("point").alias("sample"))
+        .agg(
+            corner(F.min).alias("low"), corner(F.max).alias("high"), F.min("point").alias("sample")
+        )
         .select(*scope, "node", F.struct("cube", "low", "high", "sample").alias("box"))
     )
 

@@ -28,8 +28,8 @@ class Backfill:
 
     def __init__(self, responses: DataFrame, warehouse: Warehouse, table: str = BACKFILL_TABLE):
         self.responses = responses
-        self.hours = warehouse.dated_table(table, F.col("dt"))
-        self.requests = warehouse.dated_table(f"{table}_requests", F.col("dt"))
+        self.hours = warehouse.dated_table(table, "dt")
+        self.requests = warehouse.dated_table(f"{table}_requests", "dt")
         self.finished = warehouse.table(f"{table}_finished_days")
         self.hours.create(joined(_REQUEST_COLUMNS, RAW_HOURS))
         self.requests.create(joined(_REQUEST_COLUMNS, columns(verdict=TEXT)))

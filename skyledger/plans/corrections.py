@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import wall_clock
+from skyledger.functions.times import wall_clock, wall_clock_sql
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.ranking import first_per_key
 from skyledger.operators.readings import has_place, placed_hours, unplaced_hours, whole_readings
@@ -13,13 +13,14 @@ from skyledger.sources.history import check_history, hourly_rows
 from skyledger.warehouse import DatedTable, Table, Warehouse, checkpoint, writing_together
 
 HOURLY_TABLE = "raw.weather_hourly"
+LOCAL_DAY = wall_clock_sql("time")
 
 _PLACE_DAY = (*PLACE, "dt")
 
 
 def hourly_table(warehouse: Warehouse, name: str) -> DatedTable:
     """A table of raw hours that is filed by their local date."""
-    return warehouse.dated_table(name, wall_clock("time"))
+    return warehouse.dated_table(name, LOCAL_DAY)
 
 
 def compact_hours(raw: DataFrame, target: Table) -> None:
@@ -65,7 +66,8 @@ def reload_days(responses: DataFrame, target: DatedTable) -> None:
         candidates = accepted.withColumns({name: F.col("location")[name] for name in PLACE}).where(
             has_place() & (F.size("hours") > 0)
         )
-        latest = first_per_key(candidates, _PLACE_DAY, [F.desc("fetched_at"), F.desc("response_id")])
+        newest_first = [F.desc("fetched_at"), F.desc("response_id")]
+        latest = first_per_key(candidates, _PLACE_DAY, newest_first)
         fresh = hourly_rows(latest, "dt").where(local_date == F.col("dt"))
 
         reloaded = checkpoint(candidates.select(*_PLACE_DAY).distinct())

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from skyledger.plans.fetch import MAX_CONCURRENT, history_landing, land_history
+from skyledger.operators.joins import unseen
+from skyledger.plans.fetch import MAX_CONCURRENT, history_landing, history_requests, land_history
 from skyledger.plans.history_load import RAW_TABLE, days_to_load, load_history
 from skyledger.plans.star import Star
 from skyledger.sources.service import Service
@@ -18,10 +19,15 @@ def fetch_due_history(
     as_of: date,
     max_concurrent: int = MAX_CONCURRENT,
 ) -> DataFrame:
-    """Fetch the days that a run as of ``as_of`` will load, and return their landed responses."""
+    """Fetch the days that a run as of ``as_of`` will load, and return their landed responses.
+
+    Requests that landed before are not sent again, so a restarted run fetches only what is missing.
+    """
     days = days_to_load(as_of, warehouse.table(RAW_TABLE).exists())
-    landing = history_landing(warehouse)
-    land_history(watch_list, days, service, landing, max_concurrent)
+    landing, requests = history_landing(warehouse), history_requests(watch_list, days)
+    if landing.responses.exists():
+        requests = unseen(requests, landing.read(days), ["location_id", "dt"])
+    land_history(requests, service, landing, max_concurrent)
     return landing.read(days)
 
 

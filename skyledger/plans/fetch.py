@@ -39,7 +39,7 @@ class Landing:
 
 def history_landing(warehouse: Warehouse) -> Landing:
     return Landing(
-        warehouse.dated_table("landing.history_responses", F.col("dt")),
+        warehouse.dated_table("landing.history_responses", "dt"),
         warehouse.table("landing.history_failures"),
         HISTORY_RESPONSES,
     )
@@ -47,7 +47,7 @@ def history_landing(warehouse: Warehouse) -> Landing:
 
 def poll_landing(warehouse: Warehouse) -> Landing:
     return Landing(
-        warehouse.dated_table("landing.current_responses", F.col("tick")),
+        warehouse.dated_table("landing.current_responses", "tick"),
         warehouse.table("landing.current_failures"),
         POLLS,
     )
@@ -60,7 +60,8 @@ def tick_of(clock: Column) -> Column:
 
 def history_requests(watch_list: DataFrame, days: Sequence[date]) -> DataFrame:
     """One request for each active search and day."""
-    requests = watch_list.where("active").select("location_id", "q", _each(days, "date").alias("dt"))
+    active = watch_list.where("active")
+    requests = active.select("location_id", "q", _each(days, "date").alias("dt"))
     parameters = F.struct("q", F.col("dt").cast("string").alias("dt"))
     return requests.withColumns({"endpoint": F.lit("history.json"), "parameters": parameters})
 
@@ -78,35 +79,23 @@ def poll_requests(watch_list: DataFrame, ticks: Sequence[datetime]) -> DataFrame
 
 
 def land_history(
-    watch_list: DataFrame,
-    days: Sequence[date],
-    service: Service,
-    landing: Landing,
-    max_concurrent: int = MAX_CONCURRENT,
+    requests: DataFrame, service: Service, landing: Landing, max_concurrent: int = MAX_CONCURRENT
 ) -> None:
-    """Fetch the history of ``days`` and land each successful body under its day."""
+    """Send :func:`history_requests` and land each successful body under its day."""
     last_id = landing.responses.last_serial("response_id")
-    requests = number_rows(
-        history_requests(watch_list, days), ["dt", "location_id"], "request_id", last_id
-    )
-    answers = _ask_twice(requests, service, max_concurrent)
+    numbered = number_rows(requests, ["dt", "location_id"], "request_id", after=last_id)
+    answers = _ask_twice(numbered, service, max_concurrent)
     renamed = answers.withColumnsRenamed({"request_id": "response_id", "answered_at": "fetched_at"})
     _land(renamed, landing, "response_id")
 
 
 def land_polls(
-    watch_list: DataFrame,
-    ticks: Sequence[datetime],
-    service: Service,
-    landing: Landing,
-    max_concurrent: int = MAX_CONCURRENT,
+    requests: DataFrame, service: Service, landing: Landing, max_concurrent: int = MAX_CONCURRENT
 ) -> None:
-    """Fetch current conditions for ``ticks`` and land each successful body."""
+    """Send :func:`poll_requests` and land each successful body."""
     last_id = landing.responses.last_serial("poll_id")
-    requests = number_rows(
-        poll_requests(watch_list, ticks), ["tick", "location_id"], "request_id", last_id
-    )
-    answers = _ask_twice(requests, service, max_concurrent)
+    numbered = number_rows(requests, ["tick", "location_id"], "request_id", after=last_id)
+    answers = _ask_twice(numbered, service, max_concurrent)
     renamed = answers.withColumnsRenamed({"request_id": "poll_id", "answered_at": "polled_at"})
     _land(renamed.withColumn("landed_at", from_seconds(F.unix_timestamp())), landing, "poll_id")
 

@@ -17,7 +17,7 @@ GENERIC_TABLE = "raw.weather_daily_all_keys"
 
 
 def check_history_records(responses: DataFrame, separator: str = "_") -> DataFrame:
-    """Add each response's ``verdict`` and ``location``, and its hours' ``records`` and ``leaves``."""
+    """Add each response's ``verdict``, ``location``, hourly ``records`` and their ``leaves``."""
     is_ok = F.col("verdict") == OK
     hours = RecordList(HOURS_SECTION.path, separator)
     extracted = hours.extract(check_history(responses).drop("hours"), F.when(is_ok, F.col("body")))

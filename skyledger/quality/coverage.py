@@ -13,7 +13,7 @@ _SKETCH_BITS = 14
 
 
 def incomplete_days(raw: DataFrame) -> DataFrame:
-    """The days between each place's first and last that lack hours, and which hours: a refetch plan."""
+    """What to fetch again: the hours that each place lacks between its first and last day."""
     hour_bit = F.expr("shiftleft(1, hour(time_recorded))")
     stored_days = (
         placed_hours(raw)

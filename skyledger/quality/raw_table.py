@@ -93,11 +93,15 @@ def reconcile_star(raw: DataFrame) -> DataFrame:
         "matched_once": facts_per_row == 1,
         "multiplied": facts_per_row > 1,
     }
+
+    def rows_where(test: Column) -> Column:
+        return F.sum(F.when(test, F.col("rows")).otherwise(0))
+
     return (
         groups.withColumn("districts", districts)
         .groupBy("country")
         .agg(
-            *(F.sum(F.when(test, F.col("rows")).otherwise(0)).alias(n) for n, test in classes.items()),
+            *(rows_where(test).alias(name) for name, test in classes.items()),
             F.sum(F.col("rows") * F.coalesce(facts_per_row, F.lit(0))).alias("fact_rows"),
         )
     )

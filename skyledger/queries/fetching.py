@@ -14,25 +14,28 @@ _OUTCOME = ("attempts", "ok", "http_status", "md5(body) AS body_md5")
 
 def trailing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of a backfill: every active search on each of the seven days before."""
-    requests = fetch.history_requests(read_table(spark, data_dir, "watch_list"), days_before(FIRST_RUN))
-    return requests.select("location_id", "parameters.*")
+    return _backfill_requests(spark, data_dir).select("location_id", "parameters.*")
 
 
 def fetch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch a week of history with one retry, and report what landed for each request."""
     service = fetch.recorded_history(read_table(spark, data_dir, "history_responses"))
     landing = fetch.history_landing(Warehouse.scratch(spark))
-    watch_list = read_table(spark, data_dir, "watch_list")
-    fetch.land_history(watch_list, days_before(FIRST_RUN), service, landing)
+    fetch.land_history(_backfill_requests(spark, data_dir), service, landing)
     return landing.outcomes().selectExpr("location_id", "string(dt) AS dt", "q", *_OUTCOME)
 
 
 def fetch_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll at every tick of the archive with one retry, and report what landed for each request."""
     deliveries = read_table(spark, data_dir, "current_responses")
+    ticks = deliveries.select(fetch.tick_of(F.col("polled_at"))).distinct()
+    watch_list = read_table(spark, data_dir, "watch_list")
     # The calendar bounds the ticks to 48 a day, however long the watch list is.
-    ticks = [row[0] for row in deliveries.select(fetch.tick_of(F.col("polled_at"))).distinct().collect()]
+    requests = fetch.poll_requests(watch_list, [row[0] for row in ticks.collect()])
     landing = fetch.poll_landing(Warehouse.scratch(spark))
-    watch_list = read_table(spark, data_dir, "watch_list")
-    fetch.land_polls(watch_list, ticks, fetch.recorded_polls(deliveries), landing)
+    fetch.land_polls(requests, fetch.recorded_polls(deliveries), landing)
     return landing.outcomes().selectExpr("location_id", "tick", "q", "aqi", *_OUTCOME)
+
+
+def _backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch.history_requests(read_table(spark, data_dir, "watch_list"), days_before(FIRST_RUN))

@@ -140,7 +140,8 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("stored_rows"), F.max("temp_c").alias("max_temp_c")
     )
     chosen = backfill.requests.read().select(*REQUEST, "response_id")
-    return asked.join(chosen, list(REQUEST)).join(stored, list(REQUEST), "left").fillna(0, "stored_rows")
+    requests = asked.join(chosen, list(REQUEST))
+    return requests.join(stored, list(REQUEST), "left").fillna(0, "stored_rows")
 
 
 def day_reload(spark: SparkSession, data_dir: str) -> DataFrame:

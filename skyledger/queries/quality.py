@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.quality import clocks, coverage, neighbours, raw_table, responses
+from skyledger.quality import clocks, coverage, neighbours, raw_table, responses, searches
 from skyledger.schemas import PLACE
 from skyledger.sources.dataset import read_table
 from skyledger.sources.history import check_history, hourly_rows
@@ -39,6 +39,22 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redundant_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active searches that only fetch a place again that another search covers."""
+    return searches.duplicates(
+        read_table(spark, data_dir, "watch_list"), read_table(spark, data_dir, "history_responses")
+    )
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each watched search's last usable answer lags behind its feed."""
+    return searches.freshness(
+        read_table(spark, data_dir, "watch_list"),
+        read_table(spark, data_dir, "history_responses"),
+        read_table(spark, data_dir, "current_responses"),
+    )
+
+
 def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the star's district join does with each country's raw rows."""
     return raw_table.reconcile_star(read_table(spark, data_dir, "weather_daily"))

@@ -4,7 +4,8 @@ WITH requests AS (
     WHERE active
 ), answers AS (
     SELECT *,
-        row_number() OVER (PARTITION BY location_id, dt ORDER BY fetched_at, response_id) AS attempts
+        row_number() OVER (PARTITION BY location_id, dt ORDER BY fetched_at, response_id)
+            AS attempts
     FROM history_responses
 ), tried AS (
     SELECT requests.*, if(answers.http_status = 200, 1, 2)::BIGINT AS attempts

@@ -1,5 +1,6 @@
 WITH clocks AS (
-    SELECT id, 'localtime' AS clock_name, tz_id, "localtime" AS stored_time, localtime_epoch AS epoch
+    SELECT id, 'localtime' AS clock_name, tz_id, "localtime" AS stored_time,
+        localtime_epoch AS epoch
     FROM weather_data
     UNION ALL
     SELECT id, 'last_updated', tz_id, last_updated, last_updated_epoch FROM weather_data

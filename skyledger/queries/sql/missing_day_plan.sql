@@ -5,7 +5,8 @@ WITH present AS (
     FROM placed_rows
     GROUP BY ALL
 ), spans AS (
-    SELECT name, lat, lon, tz_id, unnest(generate_series(min(dt), max(dt), INTERVAL 1 DAY))::DATE AS dt
+    SELECT name, lat, lon, tz_id,
+        unnest(generate_series(min(dt), max(dt), INTERVAL 1 DAY))::DATE AS dt
     FROM present
     GROUP BY name, lat, lon, tz_id
 )

@@ -3,7 +3,8 @@ WITH RECURSIVE links AS (
     SELECT place, other, row_count
     FROM place_pairs
     WHERE metres <= 2000
-        AND lower(trim(nfc_normalize(place.name), ' ')) = lower(trim(nfc_normalize(other.name), ' '))
+        AND lower(trim(nfc_normalize(place.name), ' '))
+            = lower(trim(nfc_normalize(other.name), ' '))
 ), chains AS (
     SELECT * FROM links
     UNION

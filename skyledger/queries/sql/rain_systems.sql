@@ -2,7 +2,8 @@
 WITH RECURSIVE patches AS (
     SELECT *, row_number() OVER (ORDER BY tz_id, wet_hour, cell_y, cell_x) AS patch
     FROM (
-        SELECT tz_id, date_trunc('hour', time_recorded) AS wet_hour, floor(4 * lat)::BIGINT AS cell_y,
+        SELECT tz_id, date_trunc('hour', time_recorded) AS wet_hour,
+            floor(4 * lat)::BIGINT AS cell_y,
             (floor(4 * lon)::BIGINT + 1440) % 1440 AS cell_x, max(precip_mm) AS peak
         FROM readings
         WHERE precip_mm > 0 AND abs(lat) <= 90 AND abs(lon) <= 180

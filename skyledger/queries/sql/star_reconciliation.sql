@@ -1,5 +1,7 @@
 WITH places AS (
-    SELECT name, lat, lon, tz_id, count(DISTINCT country) AS countries FROM weather_daily GROUP BY ALL
+    SELECT name, lat, lon, tz_id, count(DISTINCT country) AS countries
+    FROM weather_daily
+    GROUP BY ALL
 )
 SELECT country, count(*) AS raw_rows,
     count(*) FILTER (countries IS NULL) AS no_place,

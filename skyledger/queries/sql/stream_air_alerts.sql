@@ -8,7 +8,8 @@ WITH stretches AS (
     WHERE verdict = 'ok' AND us_epa_index IS NOT NULL
 ), alerted AS (
     SELECT * FROM stretches
-    QUALIFY 4 <= max(us_epa_index) OVER (PARTITION BY location_id, stretch ORDER BY polled_at, poll_id)
+    QUALIFY 4 <= max(us_epa_index) OVER (
+        PARTITION BY location_id, stretch ORDER BY polled_at, poll_id)
 )
 SELECT location_id, first(poll_id ORDER BY polled_at, poll_id) AS raised_poll_id,
     min(polled_at) AS raised_at, max(polled_at) FILTER (us_epa_index <= 2) AS cleared_at,

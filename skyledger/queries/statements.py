@@ -27,7 +27,7 @@ def with_relations(text: str) -> str:
     _add_relations(text, relations)
     if not relations:
         return text
-    definitions = ",\n".join(f"{alias} AS MATERIALIZED (\n{sql})" for alias, sql in relations.items())
+    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{sql})" for name, sql in relations.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{text})"
 
 

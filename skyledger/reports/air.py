@@ -64,7 +64,9 @@ def weather_correlations(stored_polls: DataFrame) -> DataFrame:
         "country", *(plausible(name).cast("double").alias(name) for name in measures)
     )
     combinations = list(itertools.product(POLLUTANTS, WEATHER_FIELDS))
-    stacked = ", ".join(f"'{x}', '{y}', nvl2({y}, {x}, NULL), nvl2({x}, {y}, NULL)" for x, y in combinations)
+    stacked = ", ".join(
+        f"'{x}', '{y}', nvl2({y}, {x}, NULL), nvl2({x}, {y}, NULL)" for x, y in combinations
+    )
     pairs = values.selectExpr(
         "country", f"stack({len(combinations)}, {stacked}) AS (pollutant, weather_field, x, y)"
     )

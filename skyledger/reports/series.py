@@ -60,7 +60,7 @@ def trailing_day(raw: DataFrame) -> DataFrame:
 
 
 def unusual_temperatures(raw: DataFrame, threshold: float = 3, min_readings: int = 12) -> DataFrame:
-    """The readings more than ``threshold`` standard deviations from normal for their hour of day."""
+    """The readings over ``threshold`` standard deviations from normal for their hour of day."""
     same_hour = Window.partitionBy(*PLACE, F.hour("time_recorded"))
     varies = F.min("temp_c").over(same_hour) < F.max("temp_c").over(same_hour)
     normals = {

@@ -18,7 +18,7 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _LINES_PER_BLOCK = 4096
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 _FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+"|")*+),'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_LEADING_BOM = r"\A\x{FEFF}"
 
 
 def read_files(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -29,7 +29,7 @@ def read_files(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_B
     is_small = F.col("_metadata.file_size") <= whole_bytes
     file = F.col("_metadata.file_path").alias("file")
     texts = spark.read.text(folder, wholetext=True).where(is_small).select(file, "value")
-    cut = with_column_once(texts, "records", _records(F.regexp_replace("value", _BYTE_ORDER_MARK, "")))
+    cut = with_column_once(texts, "records", _records(F.regexp_replace("value", _LEADING_BOM, "")))
     small_files = cut.where(F.size("records") > 0).select(
         "file",
         fields_of(F.get("records", 0)).alias("header"),
@@ -59,7 +59,8 @@ def _records(text: Column) -> Column:
 
 
 def _concatenated(order: str, text: Column) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "")
+    in_order = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
+    return F.array_join(in_order["text"], "")
 
 
 def _in_blocks(lines: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def infer_schema(files: DataFrame) -> T.StructType:
 
 
 def check_records(files: DataFrame, schema: T.StructType) -> DataFrame:
-    """Each record's ``cells`` in the order of ``schema``, or its text and the ``reason`` against it.
+    """Each record's ``cells`` in the order of ``schema``, or its text and a ``reason`` against it.
 
     Fields go to the column with exactly their header's name, and a column that a file or a short
     record lacks is null. The reasons are ``too_many_fields`` and ``wrong_type``.

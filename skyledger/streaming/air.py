@@ -27,7 +27,7 @@ class CountryDustFeed(LedgerFeed):
     """Keeps fine dust per country in three-hour windows that start at every full UTC hour."""
 
     def __init__(self, warehouse: Warehouse, table: str = "live.country_dust"):
-        super().__init__(warehouse.dated_table(table, F.col("window_start")))
+        super().__init__(warehouse.dated_table(table, "window_start"))
         self.table.create(
             columns(
                 country=TEXT,
@@ -82,7 +82,7 @@ class AirAlertFeed(LedgerFeed):
     """
 
     def __init__(self, warehouse: Warehouse, table: str = "live.air_alerts"):
-        super().__init__(warehouse.dated_table(table, F.col("cleared_at")))
+        super().__init__(warehouse.dated_table(table, "cleared_at"))
         self.table.create(
             columns(
                 location_id=INTEGER,
@@ -115,7 +115,8 @@ class AirAlertFeed(LedgerFeed):
         start_day = starts.agg(F.min("since.polled_at").cast("date")).first()[0]
         polls = self.ledger.read(self.ledger.days(since=start_day or first_day))
         redone = find_alerts(join_lookup(polls, starts, ["location_id"]).where(turn >= since))
-        self.table.replace_days(stored.where(~in_doubt).drop("since").unionByName(redone), days, batch)
+        final = stored.where(~in_doubt).drop("since")
+        self.table.replace_days(final.unionByName(redone), days, batch)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("cleared_poll_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import from_seconds
+from skyledger.functions.times import DAY, LAST_EPOCH
 from skyledger.operators.joins import unseen
 from skyledger.operators.ranking import first_per_key
 from skyledger.operators.readings import SNAPSHOT_KEY
@@ -20,7 +20,7 @@ class SnapshotFeed(Feed):
     """Appends each accepted poll once to the snapshot table, with ids that keep growing."""
 
     def __init__(self, warehouse: Warehouse, table: str = "live.weather_data"):
-        super().__init__(warehouse.dated_table(table, F.col("localtime")))
+        super().__init__(warehouse.dated_table(table, "localtime"))
         self.table.create(joined(columns(poll_id=INTEGER), SNAPSHOTS))
 
     def process(self, landed: DataFrame, batch: str) -> None:
@@ -46,7 +46,8 @@ class DistinctReadingsFeed(Feed):
     )
 
     def __init__(self, warehouse: Warehouse, table: str = "live.distinct_readings"):
-        super().__init__(warehouse.dated_table(table, from_seconds(F.col("last_updated_epoch"))))
+        epoch = f"least(greatest(last_updated_epoch, 0), {LAST_EPOCH})"
+        super().__init__(warehouse.dated_table(table, f"date_from_unix_date({epoch} DIV {DAY})"))
         self.table.create(columns(**{name: CONDITIONS[name].dataType for name in self.COLUMNS}))
 
     def process(self, landed: DataFrame, batch: str) -> None:

@@ -9,7 +9,6 @@ from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -74,7 +73,7 @@ class LedgerFeed(Feed):
 
     def __init__(self, table: DatedTable):
         super().__init__(table)
-        self.ledger = self.warehouse.dated_table(f"{table.name}_polls", F.col("polled_at"))
+        self.ledger = self.warehouse.dated_table(f"{table.name}_polls", "polled_at")
 
     @abstractmethod
     def extract(self, polls: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ class HistoryStarFeed(Feed):
     landed_columns = HISTORY_RESPONSES
 
     def __init__(self, warehouse: Warehouse, schema: str = "live"):
-        super().__init__(warehouse.dated_table(f"{schema}.fact_hours", F.col("time_recorded")))
+        super().__init__(warehouse.dated_table(f"{schema}.fact_hours", "time_recorded"))
         self.star = Star(warehouse, schema)
 
     def process(self, landed: DataFrame, batch: str) -> None:

@@ -1,23 +1,22 @@
 """Playing an archive back into a streaming job, to rehearse it or to rebuild its tables."""
 
 import itertools
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import to_seconds
+from skyledger.functions.times import from_seconds, to_seconds
 from skyledger.streaming.feed import Feed
 from skyledger.warehouse import Warehouse
 
 
 def in_deliveries(archive: DataFrame, arrived_at: str, count: int) -> list[DataFrame]:
     """Cut an archive into about equal parts, in order of arrival."""
-    arrival = to_seconds(F.col(arrived_at))
+    arrival = F.col(arrived_at)
     shares = [number / count for number in range(1, count)]
-    cuts = archive.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    spans = itertools.pairwise([-math.inf, *cuts, math.inf])
-    return [archive.where((arrival >= start) & (arrival < end)) for start, end in spans]
+    cuts = archive.select(to_seconds(arrival).alias("at")).approxQuantile("at", shares, 0.01)
+    before_cut = [F.lit(False), *(arrival < from_seconds(F.lit(int(c))) for c in cuts), F.lit(True)]
+    return [archive.where(~start & end) for start, end in itertools.pairwise(before_cut)]
 
 
 def replay(feed: Feed, archive: DataFrame, arrived_at: str, deliveries: int = 3) -> DataFrame:

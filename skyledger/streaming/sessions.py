@@ -21,7 +21,7 @@ class PollSessionFeed(LedgerFeed):
     """
 
     def __init__(self, warehouse: Warehouse, watch_list: DataFrame, table: str = "live.sessions"):
-        super().__init__(warehouse.dated_table(table, F.col("last_poll_at")))
+        super().__init__(warehouse.dated_table(table, "last_poll_at"))
         self._searches = watch_list.select("location_id", "q")
         self.table.create(
             columns(

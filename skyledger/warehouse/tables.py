@@ -20,7 +20,7 @@ from collections.abc import Collection
 from datetime import date
 from posixpath import basename, dirname
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,7 @@ from skyledger.warehouse.scratch import scratch_folder
 
 Days = Collection[date | None]
 
-_COLUMNS_FILE = "_columns.json"
+_DESCRIPTION_FILE = "_table.json"
 _BATCH_NAME = re.compile(r"[\w.-]+", re.ASCII)
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 # A load either adds to the earlier ones, or stands in for their rows of the days that it holds.
@@ -55,21 +55,36 @@ class Warehouse:
         return "/".join([self.files.root, *parts])
 
     def table(self, name: str) -> Table:
-        return Table(self, name)
+        """A table as it is stored; one that is still absent will not be filed by day."""
+        plain = Table(self, name)
+        day = plain.stored_day if plain.exists() else None
+        return DatedTable(self, name, day) if day else plain
 
-    def dated_table(self, name: str, day: Column) -> DatedTable:
-        return DatedTable(self, name, day)
+    def dated_table(self, name: str, day: str) -> DatedTable:
+        """A table that is, or will be, filed by the date of the SQL expression ``day``."""
+        table = DatedTable(self, name, day)
+        if table.exists() and table.stored_day != day:
+            raise ValueError(f"table {name} is not filed by this day; it must be refiled first")
+        return table
+
+    def refile(self, name: str, day: str) -> DatedTable:
+        """Write a whole table anew, filed by ``day``."""
+        table = DatedTable(self, name, day)
+        table.replace(self.table(name).read())
+        return table
 
 
 class Table:
     """A table that is appended to or replaced as a whole."""
 
+    day: str | None = None
+
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
         self.name = name
         self._files = warehouse.files
         self._root = warehouse.folder(*name.split("."))
-        self._read_columns = functools.lru_cache(maxsize=1)(self._files.read_text)
+        self._read_text = functools.lru_cache(maxsize=1)(self._files.read_text)
 
     def exists(self) -> bool:
         """Whether the table was ever created, even without rows."""
@@ -85,8 +100,12 @@ class Table:
 
     @property
     def schema(self) -> T.StructType:
-        text = self._read_columns(f"{self.location}/{_COLUMNS_FILE}")
-        return T.StructType.fromJson(json.loads(text))
+        return T.StructType.fromJson(self._description()["columns"])
+
+    @property
+    def stored_day(self) -> str | None:
+        """The expression that the stored rows are filed by, if any."""
+        return self._description()["day"]
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes do not change the result."""
@@ -113,8 +132,7 @@ class Table:
     def create(self, schema: T.StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            staged = self._staging_folder()
-            self._show_version(staged, schema)
+            self._show_version(self._staging_folder(), schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows, and their columns its columns."""
@@ -136,6 +154,9 @@ class Table:
         """Folders that only earlier reads still use, for a retention policy to dispose of."""
         return self._versions()[:-1]
 
+    def _description(self) -> dict:
+        return json.loads(self._read_text(f"{self.location}/{_DESCRIPTION_FILE}"))
+
     def _versions(self) -> list[str]:
         return self._files.glob(f"{self._root}/version-*")
 
@@ -163,7 +184,8 @@ class Table:
         submit(Write(self.warehouse.spark, stage, lambda: self._show_version(staged, rows.schema)))
 
     def _show_version(self, staged: str, schema: T.StructType) -> None:
-        self._files.write_text(f"{staged}/{_COLUMNS_FILE}", schema.toNullable().json())
+        description = {"columns": schema.toNullable().jsonValue(), "day": self.day}
+        self._files.write_text(f"{staged}/{_DESCRIPTION_FILE}", json.dumps(description))
         self._files.move(staged, f"{self._root}/version-{_next_number(self._versions()):08d}")
         self._update_catalog()
 
@@ -205,13 +227,14 @@ class DatedTable(Table):
     Rows whose ``day`` is null are kept too, and are addressed as the day ``None``.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, day: Column):
+    def __init__(self, warehouse: Warehouse, name: str, day: str):
         super().__init__(warehouse, name)
-        self._day = day.cast("date")
+        self.day = day
+        self._date = F.expr(f"CAST({day} AS date)")
 
     def days_of(self, rows: DataFrame) -> list[date | None]:
         """The days that ``rows`` would be filed under. The calendar bounds their number."""
-        return [row[0] for row in rows.select(self._day).distinct().collect()]
+        return [row[0] for row in rows.select(self._date).distinct().collect()]
 
     def days(self, since: date = date.min) -> list[date]:
         """The dates that the table holds, from ``since`` on."""
@@ -237,7 +260,7 @@ class DatedTable(Table):
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         # Rebalancing gathers a small day in one file and spreads a large one over many tasks.
-        filed = rows.withColumn("day", self._day).hint("rebalance", "day")
+        filed = rows.withColumn("day", self._date).hint("rebalance", "day")
         filed.write.partitionBy("day").parquet(folder)
 
     def _day_folders(self, days: Days | None) -> list[str]:

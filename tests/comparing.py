@@ -21,7 +21,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns and rows, in any order; doubles may differ in their last bits."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, f"columns are {actual.column_names}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} instead of {wanted}"

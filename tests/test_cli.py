@@ -12,8 +12,9 @@ from tests.builders import history_body, hour, poll, poll_body, response, values
 
 @pytest.fixture
 def dataset(tmp_path):
-    responses = [response(day, date(2024, 4, day), history_body(hour(temp_c=day))) for day in (10, 11)]
-    return write_dataset(tmp_path, history_responses=responses, current_responses=[poll(1, poll_body())])
+    responses = [response(n, date(2024, 4, n), history_body(hour(temp_c=n))) for n in (10, 11)]
+    polls = [poll(1, poll_body())]
+    return write_dataset(tmp_path, history_responses=responses, current_responses=polls)
 
 
 def test_loading_building_and_extending_the_star(spark, dataset, tmp_path):
@@ -22,7 +23,8 @@ def test_loading_building_and_extending_the_star(spark, dataset, tmp_path):
     cli.main(["load-history", "--warehouse", root, *inputs])
     cli.main(["refresh-star", "--warehouse", root])
     cli.main(["extend-star", "--warehouse", root, *inputs])
-    assert values(spark.table("transformed.fact_weather_data"), "id", "temp_c") == [(1, 10), (2, 11)]
+    facts = spark.table("transformed.fact_weather_data")
+    assert values(facts, "id", "temp_c") == [(1, 10), (2, 11)]
     assert Star(Warehouse(spark, root)).districts.read().count() == 1
 
 
@@ -40,6 +42,7 @@ def test_writing_a_query_result(spark, dataset, tmp_path):
 
 def test_fetching_needs_the_key_in_the_environment(spark, dataset, tmp_path, monkeypatch):
     monkeypatch.delenv(cli.SERVICE_KEY_VARIABLE, raising=False)
-    service = ["--service-url", "https://weather.invalid", "--watch-list", table_path(dataset, "watch_list")]
+    watch_list = table_path(dataset, "watch_list")
+    service = ["--service-url", "https://weather.invalid", "--watch-list", watch_list]
     with pytest.raises(SystemExit, match=cli.SERVICE_KEY_VARIABLE):
         cli.main(["poll", "--warehouse", str(tmp_path), *service])

@@ -33,18 +33,24 @@ def folder_of(tmp_path):
     return write
 
 
+def parsed(name: str, field: str):
+    return None if field in ("", "NA") else PARSERS[RAW_HOURS[name].dataType](field)
+
+
 def plain_records(content: str) -> list[list[str]]:
     return [record for record in csv.reader(io.StringIO(content, newline="")) if record]
 
 
-@pytest.mark.parametrize(("query", "folder"), [(csv_replace_load, "export"), (append_by_name, "upload")])
+@pytest.mark.parametrize(
+    ("query", "folder"), [(csv_replace_load, "export"), (append_by_name, "upload")]
+)
 def test_delivered_files_load_as_python_reads_them(spark, data_dir, query, folder):
     files = pq.read_table(table_path(data_dir, "csv_files"), filters=[("folder", "=", folder)])
     expected = []
     for content in files["content"].to_pylist():
         header, *records = plain_records(content) or [[]]
         expected += [
-            {n: PARSERS[RAW_HOURS[n].dataType](v) for n, v in zip(header, record) if v not in ("", "NA")}
+            {name: parsed(name, field) for name, field in zip(header, record)}
             for record in records
             if set(header) <= set(RAW_HOURS.names) and len(record) <= len(header)
         ]
@@ -54,7 +60,8 @@ def test_delivered_files_load_as_python_reads_them(spark, data_dir, query, folde
 
 def test_replacing_infers_types_over_all_files(spark, warehouse, folder_of):
     folder = folder_of(
-        '﻿n,ratio,text,time\r\n1,2," a,""b""\r\nc",2024-01-01 00:00\r\n\r\n2,NA\n3,x,too,many,fields',
+        "\N{ZERO WIDTH NO-BREAK SPACE}n,ratio,text,time\r\n"
+        '1,2," a,""b""\r\nc",2024-01-01 00:00\r\n\r\n2,NA\n3,x,too,many,fields',
         "\n\ntext,n,ratio,huge,N\n 7,4,1e3,9223372036854775808,x\nNA,5,,\n",
         "only,a,header\n",
         "n,n\n8,9\n",
@@ -95,7 +102,8 @@ def test_appending_refuses_whole_files_and_single_records(warehouse, folder_of):
     good = 'text,n\n"",1\nx,2.0\nx, 3\nx,4,\nshort\n'
     append_from_csv(folder_of(good, "ratio\n5\nNaN\n", "n,Text\n6,x\n", "n,n\n7,7\n"), target)
     assert values(target.read()) == [(None, None, "short"), (None, 5.0, None), (1, None, None)]
-    assert values(quarantine_of(target, "appended_files").read(), "unknown_columns") == [[], ["Text"]]
+    refused_files = quarantine_of(target, "appended_files").read()
+    assert values(refused_files, "unknown_columns") == [[], ["Text"]]
     assert values(quarantine_of(target, "appended_records").read(), "record", "reason") == [
         ("NaN", "wrong_type"),
         ("x, 3", "wrong_type"),
@@ -109,7 +117,8 @@ def test_a_large_file_is_cut_right_wherever_its_splits_fall(spark, setting, fold
     texts = ["plain", "a,b", 'say "x"', "two\nlines", '\r\n\n"\n', "long\n" * 150]
     content = io.StringIO("\n", newline="")
     content.seek(1)
-    csv.writer(content).writerows([["n", "te\nxt"], *([n, chance.choice(texts)] for n in range(60))])
+    rows = [[number, chance.choice(texts)] for number in range(60)]
+    csv.writer(content).writerows([["n", "te\nxt"], *rows])
     folder = folder_of(content.getvalue(), "a\n1", "only,a,header")
 
     with setting("spark.sql.files.maxPartitionBytes", "256"):

@@ -6,8 +6,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.quality.responses import audit_polls, key_paths
 from skyledger.plans.quarantine import quarantine_of
+from skyledger.quality.responses import audit_polls, key_paths
 from skyledger.schemas import HISTORY_RESPONSES, POLLS, RAW_HOURS
 from skyledger.sources.history import check_history, hourly_rows
 from skyledger.sources.polls import check_snapshots, check_weather
@@ -84,7 +84,8 @@ def polls(spark):
 
 
 def by_case(cases: dict, rows, number: str, *names: str) -> dict:
-    return {list(cases)[n]: rest[0] if len(rest) == 1 else rest for n, *rest in values(rows, number, *names)}
+    found = {list(cases)[index]: rest for index, *rest in values(rows, number, *names)}
+    return found if len(names) > 1 else {case: value for case, [value] in found.items()}
 
 
 def test_history_verdicts(checked):
@@ -94,7 +95,8 @@ def test_history_verdicts(checked):
 
 def test_status_comes_before_the_body(spark):
     rows = [response(1, DAY, GOOD, http_status=None), response(2, DAY, GOOD, http_status=503)]
-    verdicts = values(check_history(frame(spark, HISTORY_RESPONSES, rows)), "response_id", "verdict")
+    checked = check_history(frame(spark, HISTORY_RESPONSES, rows))
+    verdicts = values(checked, "response_id", "verdict")
     assert verdicts == [(1, "no_answer"), (2, "http_error")]
 
 

@@ -58,7 +58,7 @@ def watching(spark, *searches: str):
 def test_a_failure_is_retried_once_and_affects_no_other_request(spark, warehouse, service, calls):
     landing = fetch.history_landing(warehouse)
     watch_list = watching(spark, "A & É=1", "flaky", "refused", "silent")
-    fetch.land_history(watch_list, [DAY], service, landing)
+    fetch.land_history(fetch.history_requests(watch_list, [DAY]), service, landing)
     assert values(landing.outcomes(), "q", "attempts", "ok", "http_status") == [
         ("A & É=1", 1, True, 200),
         ("flaky", 2, True, 200),
@@ -71,18 +71,18 @@ def test_a_failure_is_retried_once_and_affects_no_other_request(spark, warehouse
 
 
 def test_no_more_requests_are_in_flight_than_allowed(spark, warehouse, service, calls):
-    watch_list = watching(spark, *map(str, range(60)))
-    fetch.land_history(watch_list, [DAY], service, fetch.history_landing(warehouse), max_concurrent=3)
-    changes = [(call[edge], step) for call in calls() for edge, step in (("started", 1), ("ended", -1))]
+    requests = fetch.history_requests(watching(spark, *map(str, range(60))), [DAY])
+    fetch.land_history(requests, service, fetch.history_landing(warehouse), max_concurrent=3)
+    changes = [change for call in calls() for change in ((call["started"], 1), (call["ended"], -1))]
     assert len(changes) == 120
     assert max(itertools.accumulate(step for _, step in sorted(changes))) <= 3
 
 
 def test_landed_polls_get_new_ids_and_reach_the_streams(spark, warehouse, service, calls):
-    landing = fetch.poll_landing(warehouse)
+    landing, watch_list = fetch.poll_landing(warehouse), watching(spark, "air", "plain")
     for minute in (0, 30):
-        tick = datetime(2024, 4, 11, 12, minute)
-        fetch.land_polls(watching(spark, "air", "plain"), [tick], service, landing)
+        requests = fetch.poll_requests(watch_list, [datetime(2024, 4, 11, 12, minute)])
+        fetch.land_polls(requests, service, landing)
     assert values(landing.read(), "poll_id") == [1, 2, 3, 4]
     assert {(call["q"], call["aqi"]) for call in calls()} == {("air", "yes"), ("plain", "no")}
 
@@ -91,7 +91,8 @@ def test_landed_polls_get_new_ids_and_reach_the_streams(spark, warehouse, servic
     assert values(feed.read(), "location_name", "temperature_c") == [("Eastwick", 9.0)]
 
 
-def test_from_the_watch_list_to_the_facts(spark, warehouse, service, calls):
-    responses = fetch_due_history(watching(spark, "home"), service, warehouse, DAY)
+def test_a_restarted_daily_job_fetches_each_day_once(spark, warehouse, service, calls):
+    for _ in range(2):
+        responses = fetch_due_history(watching(spark, "home"), service, warehouse, DAY)
     assert run_daily_elt(responses, warehouse, DAY).facts.read().count() == 7
     assert sorted(call["dt"] for call in calls()) == [f"2024-04-{day:02}" for day in range(4, 11)]

@@ -73,7 +73,7 @@ def test_only_exact_zone_names_convert(spark):
 
 
 def test_canonical_name_evens_out_case_spaces_and_accents(spark):
-    names = apply(spark, "string", ["Café", " CAFÉ "], canonical_name(F.col("value")))
+    names = apply(spark, "string", ["Café", " CAFE\u0301 "], canonical_name(F.col("value")))
     assert set(names.values()) == {"café"}
 
 

@@ -59,9 +59,10 @@ def test_nearest_neighbours_miss_nothing(spark, within):
     places = scattered(1, crowded + sparse)
     expected = []
     for place in places:
-        others = [other for other in places if other != place and (not within or other[3] == place[3])]
+        others = [p for p in places if p != place and (not within or p[3] == place[3])]
         ranked = sorted((metres_between(place, other), other[0]) for other in others)[:5]
-        expected += [(place[0], n, name) for n, (far, name) in enumerate(ranked, 1) if far <= 50_000]
+        nearest = [name for metres, name in ranked if metres <= 50_000]
+        expected += [(place[0], rank, name) for rank, name in enumerate(nearest, start=1)]
 
     found = nearest_neighbours(frame(spark, PLACES, places), 5, 50, within)
     assert values(found, "name", "near_rank", "near_name") == expected

@@ -34,7 +34,8 @@ DUST_ROWS = """
 -- uses: snapshots
 SELECT id, if(pm2_5 >= 0, pm2_5, NULL) AS pm2_5
 FROM snapshots
-WHERE greatest(co, no2, o3, so2) >= 0 AND (pm2_5 >= 0 AND last_updated_epoch < 1712707200) IS NOT TRUE
+WHERE greatest(co, no2, o3, so2) >= 0
+    AND (pm2_5 >= 0 AND last_updated_epoch < 1712707200) IS NOT TRUE
 """
 TRAINING_DUST = """
 -- uses: snapshots
@@ -93,7 +94,8 @@ def test_dust_estimates_halve_the_error_of_the_median(held_out, data_dir):
     rows = held_out(learning.pm25_estimate, DUST_ROWS)
     median = np.median(run_sql(with_relations(TRAINING_DUST), data_dir)["pm2_5"])
     assert (rows.estimated_pm2_5 >= 0).all()
-    assert (rows.estimated_pm2_5 - rows.pm2_5).abs().mean() <= (rows.pm2_5 - median).abs().mean() / 2
+    error = (rows.estimated_pm2_5 - rows.pm2_5).abs().mean()
+    assert error <= (rows.pm2_5 - median).abs().mean() / 2
 
 
 def test_most_skies_are_labelled_right(held_out):
@@ -108,7 +110,9 @@ def test_most_skies_are_labelled_right(held_out):
         (learning.rain_next_hour, "2024-04-04 06:00", "2024-04-04 06:00"),
     ],
 )
-def test_later_readings_change_no_prediction(spark, tmp_path_factory, query, changed_from, safe_until):
+def test_later_readings_change_no_prediction(
+    spark, tmp_path_factory, query, changed_from, safe_until
+):
     weather = made_up_weather(places=2, last_day=date(2024, 4, 4), days=12)
     wild = {"temp_c": 55.0, "precip_mm": 9.0}
     altered = [row | wild if row["time"] >= changed_from else row for row in weather]
@@ -122,7 +126,8 @@ def test_later_readings_change_no_prediction(spark, tmp_path_factory, query, cha
 
 
 def test_without_labelled_hours_no_sky_is_predicted(spark, tmp_path):
-    labelled = learning.condition_text_fill(spark, write_dataset(tmp_path, weather_daily=[raw_row()]))
+    unlabelled = write_dataset(tmp_path, weather_daily=[raw_row()])
+    labelled = learning.condition_text_fill(spark, unlabelled)
     assert values(labelled, "sky", "predicted_sky") == [(None, None)]
 
 
@@ -152,5 +157,7 @@ def test_planted_sensor_faults_are_the_only_suspects(spark, tmp_path):
     scores = learning.sensor_fault_scores(spark, write_dataset(tmp_path, weather_daily=weather))
     assert scores.count() == 6 * 20
     assert values(scores.dropna(subset="suspect_symptom"), "name", "dt", "suspect_symptom") == [
-        (name, date(2024, 4, 10), symptom) for name, symptom in zip(faults, ("stuck", "spike", "drift"))
+        ("place 0", date(2024, 4, 10), "stuck"),
+        ("place 1", date(2024, 4, 10), "spike"),
+        ("place 2", date(2024, 4, 10), "drift"),
     ]

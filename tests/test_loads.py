@@ -86,7 +86,8 @@ def test_generic_load_sets_aside_responses_that_do_not_fit_the_first_run(fetched
     load_history_generic(fetched(NEXT_DAY, *bodies), target, NEXT_DAY, ".")
     stored = values(target.read(), "temp_c", "`condition.text`")
     assert stored == [(1.0, "Fair"), (2.5, "Fair"), (3.0, None)]
-    assert values(quarantine_of(target, "responses").read(), "verdict") == ["new_column", "new_type"]
+    refused = quarantine_of(target, "responses").read()
+    assert values(refused, "verdict") == ["new_column", "new_type"]
 
 
 def test_generic_load_refuses_two_leaves_with_one_name(fetched, target):
@@ -158,4 +159,5 @@ def test_upserts_keep_the_latest_answer_whatever_their_order(warehouse, fetched)
     for responses, batch in ((newer, "newer"), (older, "older"), (newer, "newer")):
         corrections.upsert_history(responses, table, batch)
     assert values(table.read(), "localtime_epoch", "temp_c") == [(1, 10.5), (2, None)]
-    assert values(quarantine_of(table, "rows").read(), "time", "reason") == [("pending", "bad_time")]
+    skipped = quarantine_of(table, "rows").read()
+    assert values(skipped, "time", "reason") == [("pending", "bad_time")]

@@ -18,10 +18,10 @@ PLACES = [
     ("Dateline", -16.25, -180.0, "Pacific/Fiji"),
     ("Café", 0.0, 0.0, "Europe/Berlin"),
     ("Café", -0.0, -0.0, "Europe/Berlin"),
-    ("Café", 0.015, -0.0005, "Europe/Berlin"),
+    ("Cafe\u0301", 0.015, -0.0005, "Europe/Berlin"),
     ("café", 0.03, 0.0, "America/New_York"),
     ("\U0001f327", 0.1, 0.1, "Europe/Berlin"),
-    ("Ａ", 0.1, 0.1, "Europe/Berlin"),
+    ("\uff21", 0.1, 0.1, "Europe/Berlin"),
     ("", -31.55, 159.08, "Australia/Lord_Howe"),
     ("Off the globe", 95.0, 200.0, "Local/Unlisted"),
     (None, 1.0, 1.0, "UTC"),
@@ -84,7 +84,8 @@ def odd_snapshots(chance: random.Random) -> list[dict]:
 def odd_dir(tmp_path_factory):
     chance = random.Random(1)
     folder = tmp_path_factory.mktemp("odd")
-    return write_dataset(folder, weather_daily=odd_hours(chance), weather_data=odd_snapshots(chance))
+    hours, snapshots = odd_hours(chance), odd_snapshots(chance)
+    return write_dataset(folder, weather_daily=hours, weather_data=snapshots)
 
 
 @pytest.mark.parametrize(

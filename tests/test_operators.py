@@ -74,7 +74,7 @@ def plain_runs(points: list[tuple], max_gap: int) -> list[tuple]:
                 current["next"] = at
                 state = current["state"] if state is None else state
             if not current or state != current["state"] or at - current["last"] > max_gap:
-                current = {"key": key, "first": at, "last": at, "next": None, "state": state, "n": 0}
+                current = dict(key=key, first=at, last=at, next=None, state=state, n=0)
                 runs.append(current)
             current |= {"last": at, "next": None, "n": current["n"] + 1}
     return [tuple(run.values()) for run in runs]
@@ -112,7 +112,8 @@ def test_lookback_windows_reach_across_blocks(spark):
 
 def test_as_of_join_finds_the_latest_row_within_the_tolerance(spark):
     chance = random.Random(3)
-    offered = [(key, START + timedelta(seconds=s)) for key in "ab" for s in chance.sample(range(900), 90)]
+    moments = [START + timedelta(seconds=second) for second in range(900)]
+    offered = [(key, moment) for key in "ab" for moment in chance.sample(moments, 90)]
     asked = [(n, chance.choice("abc"), START + timedelta(seconds=n / 2)) for n in range(1800)]
     asked.append((1800, "a", None))
 

@@ -75,7 +75,8 @@ def test_a_corrected_reading_is_a_further_row(warehouse):
     feed = DistinctReadingsFeed(warehouse)
     undatable = poll_body(temp_c=None, last_updated_epoch=2**62)
     deliver(feed, [poll(1, poll_body(temp_c=0)), poll(2, undatable)])
-    deliver(feed, [poll(3, poll_body(temp_c=-0.0)), poll(4, poll_body(temp_c=2)), poll(5, undatable)])
+    repeated, corrected = poll_body(temp_c=-0.0), poll_body(temp_c=2)
+    deliver(feed, [poll(3, repeated), poll(4, corrected), poll(5, undatable)])
     assert values(feed.read(), "temperature_c") == [None, 0, 2]
 
 
@@ -105,7 +106,8 @@ def test_late_polls_split_and_move_alerts_over_several_days(warehouse):
     feed = AirAlertFeed(warehouse)
     closed_early = [air(0, 6), air(1, 1)]
     elsewhere = [air(2, 4, location_id=2), air(9, 4, location_id=3)]
-    deliver(feed, [*closed_early, air(2, 4), air(3, 3), air(5, 3), air(6, 5), air(8, 2), *elsewhere])
+    one_long_alert = [air(2, 4), air(3, 3), air(5, 3), air(6, 5), air(8, 2)]
+    deliver(feed, [*closed_early, *one_long_alert, *elsewhere])
     deliver(feed, [air(4, 1), air(6, 5), air(7, 3), air(5, 5, location_id=3)])
     assert values(feed.read(), "raised_poll_id", "cleared_at", "polls", "worst_index") == [
         (100, after_noon(DAY_MINUTES), 1, 6),
@@ -119,7 +121,8 @@ def test_late_polls_split_and_move_alerts_over_several_days(warehouse):
 def test_a_late_poll_joins_two_sessions_across_midnight(spark, warehouse):
     feed = PollSessionFeed(warehouse, frame(spark, WATCH_LIST, [(1, "home")]))
     unlisted, failed = poll(8, None, 0, location_id=2), poll(9, None, 800, http_status=500)
-    deliver(feed, [poll(1, "", 660), poll(2, "", 690), poll(4, "", 780), poll(5, "", 826), unlisted])
+    punctual = [poll(1, "", 660), poll(2, "", 690), poll(4, "", 780), poll(5, "", 826)]
+    deliver(feed, [*punctual, unlisted])
     deliver(feed, [poll(3, "", 735, landed_at=after_noon(766)), poll(4, "", 780), failed])
     assert values(feed.read()) == [
         (1, "home", after_noon(660), after_noon(780), 4, 1),

@@ -18,7 +18,7 @@ def table(spark, warehouse):
 
 @pytest.fixture
 def dated(spark, warehouse):
-    stored = warehouse.dated_table("raw.dated", F.col("dt"))
+    stored = warehouse.dated_table("raw.dated", "dt")
     stored.append(frame(spark, "n bigint, dt date", [(1, MONDAY), (2, TUESDAY), (3, None)]))
     return stored
 
@@ -102,3 +102,16 @@ def test_a_published_dated_table_shows_only_live_days(spark, dated):
     name = dated.publish()
     dated.replace_days(frame(spark, "n bigint, dt date", [(6, MONDAY)]), [MONDAY])
     assert values(spark.table(name), "n", "day") == [(2, TUESDAY), (3, None), (6, MONDAY)]
+
+
+def test_a_table_remembers_how_it_is_filed(spark, warehouse, dated):
+    dated.replace_days(frame(spark, "n bigint, dt date", []), [MONDAY])
+    assert values(warehouse.table(dated.name).read(), "n") == [2, 3]
+
+
+def test_an_undated_table_must_be_refiled_before_use_by_day(warehouse, table):
+    day = f"DATE '{MONDAY}' + int(n)"
+    with pytest.raises(ValueError, match="refiled"):
+        warehouse.dated_table(table.name, day)
+    warehouse.refile(table.name, day)
+    assert values(warehouse.dated_table(table.name, day).read([TUESDAY])) == [(1, "one")]
