@@ -14,6 +14,7 @@ from skyledger import schemas
 from skyledger.functions.times import TICK
 from skyledger.plans import corrections, csv_loads, daily_elt, database_loads, fetch
 from skyledger.plans.backfill import BACKFILL_TABLE, Backfill
+from skyledger.plans.district_history import VERSIONS_TABLE, place_versions
 from skyledger.plans.generic_load import GENERIC_TABLE, load_history_generic
 from skyledger.plans.history_load import RAW_TABLE, days_to_load, load_history
 from skyledger.plans.snapshot_load import SNAPSHOT_TABLE, load_snapshots
@@ -55,6 +56,7 @@ _OPTIONS = {
     "schema": {"help": "schema of the star's tables"},
     "separator": {"help": "joins nested keys into column names"},
     "service_url": {"help": "address of the weather service"},
+    "source": {"help": "raw table to read, as schema.table"},
     "table": {"help": "warehouse table, as schema.table"},
     "warehouse": {"help": "root folder of the warehouse"},
     "watch_list": {"help": "Parquet files of the watch list"},
@@ -199,6 +201,14 @@ def _reload_days(run: Run) -> None:
     corrections.reload_days(run.read_history(run.days), target)
 
 
+@command("warehouse", source=RAW_TABLE, table=corrections.HOURLY_TABLE)
+def _compact_hours(run: Run) -> None:
+    """Build the table with one row per place and hour from a raw table."""
+    warehouse = run.open_warehouse()
+    target = corrections.hourly_table(warehouse, run.table)
+    corrections.compact_hours(warehouse.table(run.source).read(), target)
+
+
 @command("warehouse", "as_of", responses=None, table=corrections.HOURLY_TABLE)
 def _upsert_hours(run: Run) -> None:
     """Merge one day's responses into the table with one row per place and hour."""
@@ -206,11 +216,25 @@ def _upsert_hours(run: Run) -> None:
     corrections.upsert_history(run.read_history([run.as_of]), target, run.as_of.isoformat())
 
 
-@command("warehouse", table=RAW_TABLE, schema=STAR_SCHEMA)
+@command("warehouse", source=RAW_TABLE, schema=STAR_SCHEMA)
 def _refresh_star(run: Run) -> None:
     """Rebuild the staging view, both dimensions and the facts from a raw table."""
     warehouse = run.open_warehouse()
-    Star(warehouse, run.schema).refresh(warehouse.table(run.table).publish())
+    Star(warehouse, run.schema).refresh(warehouse.table(run.source).publish())
+
+
+@command("warehouse", source=RAW_TABLE, schema=STAR_SCHEMA)
+def _refresh_wide_facts(run: Run) -> None:
+    """Rebuild both dimensions and the facts that keep every measurement."""
+    warehouse = run.open_warehouse()
+    Star(warehouse, run.schema).refresh_wide(warehouse.table(run.source).read())
+
+
+@command("warehouse", source=RAW_TABLE, table=VERSIONS_TABLE)
+def _refresh_district_versions(run: Run) -> None:
+    """Rebuild the history of each place's country and region."""
+    warehouse = run.open_warehouse()
+    warehouse.table(run.table).replace(place_versions(warehouse.table(run.source).read()))
 
 
 @command("warehouse", "as_of", responses=None, schema=STAR_SCHEMA)

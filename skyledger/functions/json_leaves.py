@@ -4,7 +4,7 @@ import functools
 import json
 import sys
 from collections import Counter
-from collections.abc import Sequence
+from typing import NoReturn
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -14,20 +14,22 @@ from pyspark.sql import functions as F
 # Sends this module along with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A leaf's kind, or a container's children as (key, shape, copies).
+Shape = str | tuple
+
 _KINDS = {str: "string", int: "integer", float: "number", bool: "boolean", type(None): "null"}
 
 
-def json_outline(text: Column, under: Sequence[str | int] = ()) -> Column:
-    """A text that is equal for JSON objects with the same leaves, and so is fit to group by.
+def json_outline(text: Column) -> Column:
+    """A text that is equal for JSON values with the same leaves, and so is fit to group by.
 
-    Only the part at path ``under`` is outlined. The outline is null if there is no such part or
-    the text is not exactly one JSON object. :func:`outline_leaves` unpacks it.
+    It is null unless the text is exactly one JSON value. :func:`outline_leaves` unpacks it.
     """
 
     @F.pandas_udf("string")
     def outlines(texts: pd.Series) -> pd.Series:
         spell_out = functools.cache(_outline)
-        return texts.map(lambda document: spell_out(_shape_at(document, under)))
+        return texts.map(lambda document: spell_out(_shape_of_text(document)))
 
     # The mark keeps Spark from calling the function again for each filter on its result.
     return outlines.asNondeterministic()(text)
@@ -42,24 +44,18 @@ def outline_leaves(outline: Column) -> Column:
     return F.from_json(outline, "array<struct<path: array<string>, kind: string, count: bigint>>")
 
 
-def _shape_at(text: str | None, path: Sequence[str | int]):
+def _shape_of_text(text: str | None) -> Shape | None:
     try:
-        value = json.loads(text, parse_constant=_refuse_constant)
-        if not isinstance(value, dict):
-            return None
-        for step in path:
-            value = value[step]
-        return _shape(value)
-    except (TypeError, ValueError, LookupError, RecursionError):
+        return _shape(json.loads(text, parse_constant=_refuse_constant))
+    except (TypeError, ValueError, RecursionError):
         return None
 
 
-def _refuse_constant(name: str):
+def _refuse_constant(name: str) -> NoReturn:
     raise ValueError(f"{name} is not JSON")
 
 
-def _shape(value):
-    """A leaf's kind, or a container's children as ``(key, shape, copies)``."""
+def _shape(value: object) -> Shape:
     kind = type(value)
     if kind is dict:
         return tuple([(key, _shape(child), 1) for key, child in value.items()])
@@ -71,7 +67,7 @@ def _shape(value):
     return _KINDS[kind]
 
 
-def _outline(shape) -> str | None:
+def _outline(shape: Shape | None) -> str | None:
     if shape is None:
         return None
     leaves = Counter()

@@ -30,11 +30,5 @@ def constant(value: list | tuple | dict, sql_type: str) -> Column:
 
 
 def json_path(steps: Sequence[str | int]) -> str:
-    """Keys and list positions as a path for Spark's variant functions."""
-
-    def bracketed(step: str | int) -> str:
-        if isinstance(step, int):
-            return f"[{step}]"
-        return f"['{step}']" if '"' in step else f'["{step}"]'
-
-    return "$" + "".join(map(bracketed, steps))
+    """Plain keys and list positions as a path for Spark's JSON and variant functions."""
+    return "$" + "".join(f"[{step}]" if isinstance(step, int) else f".{step}" for step in steps)

@@ -2,7 +2,6 @@
 
 import functools
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.json_leaves import json_outline, outline_leaves
-from skyledger.functions.sql_text import constant, json_path, quoted, sql_literal
-from skyledger.schemas import MAX_COLUMNS
+from skyledger.functions.sql_text import constant, quoted
+from skyledger.operators.columns import with_column_once
+from skyledger.schemas import FLAG, INTEGER, MAX_COLUMNS, NUMBER, TEXT, nested
 
 _TYPE_OF_KIND = {
     "null": "void",
@@ -21,8 +21,8 @@ _TYPE_OF_KIND = {
     "number": "double",
     "string": "string",
 }
-_SCALAR_TYPES = sorted(set(_TYPE_OF_KIND.values()))
-_LEAF_TYPES = [*_SCALAR_TYPES, *(f"array<{kind}>" for kind in _SCALAR_TYPES)]
+_SCALARS = (T.NullType(), FLAG, INTEGER, NUMBER, TEXT)
+_DATA_TYPES = {kind.simpleString(): kind for kind in (*_SCALARS, *map(T.ArrayType, _SCALARS))}
 
 
 class Leaf(NamedTuple):
@@ -33,40 +33,19 @@ class Leaf(NamedTuple):
     type: str
 
 
-@dataclass(frozen=True)
-class RecordList:
-    """The list of records at ``path`` in JSON documents.
+def extract_records(documents: DataFrame, text: Column, path: str, separator: str) -> DataFrame:
+    """Add the list of ``records`` at a JSON path of each document, and the ``leaves`` in them.
 
     Each leaf of a record is a column named by its keys, joined with ``separator``. A list inside
     a record is a leaf and stays whole.
     """
-
-    path: tuple[str | int, ...]
-    separator: str = "_"
-
-    def extract(self, documents: DataFrame, text: Column) -> DataFrame:
-        """Add each document's ``records``, as a variant, and the ``leaves`` that occur in them."""
-        outlined = documents.withColumn("leaves", json_outline(text, self.path))
-        document = F.try_parse_json(text)
-        return outlined.withColumns(
-            {
-                "leaves": F.transform(outline_leaves(F.col("leaves")), self._record_leaf),
-                "records": F.try_variant_get(document, json_path(self.path), "variant"),
-            }
-        )
-
-    def _record_leaf(self, leaf: Column) -> Column:
-        steps = F.slice(leaf["path"], 2, F.size(leaf["path"]))
-        first_list = F.array_position(F.transform(steps, F.isnull), True).cast("int")
-        path = F.when(first_list > 0, F.slice(steps, 1, first_list - 1)).otherwise(steps)
-        scalar = constant(_TYPE_OF_KIND, "map<string, string>")[leaf["kind"]]
-        sql_type = (
-            F.when(first_list == 0, scalar)
-            .when(first_list == F.size(steps), F.format_string("array<%s>", scalar))
-            .otherwise("array<string>")
-        )
-        name = F.array_join(path, self.separator)
-        return F.struct(name.alias("name"), path.alias("path"), sql_type.alias("type"))
+    in_records = F.filter(outline_leaves(F.col("leaves")), lambda leaf: F.size(leaf["path"]) > 1)
+    leaves = F.transform(in_records, lambda leaf: _as_column(leaf, separator))
+    return (
+        with_column_once(documents, "records", F.get_json_object(text, path))
+        .withColumn("leaves", json_outline(F.col("records")))
+        .withColumn("leaves", leaves)
+    )
 
 
 def find_leaves(extracted: DataFrame, known_types: T.StructType) -> list[Leaf]:
@@ -92,9 +71,9 @@ def find_leaves(extracted: DataFrame, known_types: T.StructType) -> list[Leaf]:
 def misfit(schema: T.StructType, ignored: Sequence[str]) -> Column:
     """Why a document's records cannot go into a table: ``new_column``, ``new_type``, or null."""
     accepted = {
-        name: [kind for kind in _LEAF_TYPES if _widen(kind, stored) == stored]
+        name: [kind for kind in _DATA_TYPES if _widen(kind, stored) == stored]
         for name, stored in _types_by_name(schema).items()
-    } | dict.fromkeys(ignored, _LEAF_TYPES)
+    } | dict.fromkeys(ignored, list(_DATA_TYPES))
     types_of = constant(accepted, "map<string, array<string>>")
 
     def is_new(leaf: Column) -> Column:
@@ -116,19 +95,40 @@ def flatten_records(extracted: DataFrame, leaves: Sequence[Leaf], parent: str) -
     inherited = extracted.schema[parent].dataType.names
     own = [leaf for leaf in leaves if leaf.name not in inherited]
     _refuse_shared_names([*own, *(Leaf(name, (parent, name), "") for name in inherited)])
-    containers = {leaf.path[:depth] for leaf in leaves for depth in range(1, len(leaf.path))}
-    values = (f"{_value(leaf, leaf.path in containers)} AS {quoted(leaf.name)}" for leaf in own)
-    records = F.explode(F.col("records").cast("array<variant>")).alias("record")
-    return extracted.select(parent, records).selectExpr(*values, f"{parent}.*")
-
+    # A key that is a leaf in some records and an object in others cannot have both types in one
+    # schema, so the leaves below it are read by a further parse. Mostly there is only one.
+    paths = {leaf.path for leaf in own}
+    parses: dict[int, dict[tuple[str, ...], T.DataType]] = {0: {}}
+    values = []
+    for leaf in own:
+        number = sum(leaf.path[:depth] in paths for depth in range(1, len(leaf.path)))
+        parses.setdefault(number, {})[leaf.path] = _DATA_TYPES[leaf.type]
+        values.append(f"{_value(leaf, number, own)} AS {quoted(leaf.name)}")
+    lists = (F.from_json("records", T.ArrayType(nested(parses[n]))).alias(f"_{n}") for n in parses)
+    records = extracted.select(parent, F.explode(F.arrays_zip(*lists)).alias("record"))
+    return records.selectExpr(*values, f"{parent}.*")
+
+
+def _as_column(leaf: Column, separator: str) -> Column:
+    """An outline's leaf as the name, path and type of the column that it goes into."""
+    steps = F.slice(leaf["path"], 2, F.size(leaf["path"]))
+    first_list = F.array_position(F.transform(steps, F.isnull), True).cast("int")
+    path = F.when(first_list > 0, F.slice(steps, 1, first_list - 1)).otherwise(steps)
+    scalar = constant(_TYPE_OF_KIND, "map<string, string>")[leaf["kind"]]
+    sql_type = (
+        F.when(first_list == 0, scalar)
+        .when(first_list == F.size(steps), F.format_string("array<%s>", scalar))
+        .otherwise("array<string>")
+    )
+    name = F.array_join(path, separator)
+    return F.struct(name.alias("name"), path.alias("path"), sql_type.alias("type"))
 
-def _value(leaf: Leaf, is_sometimes_object: bool) -> str:
-    def read_as(sql_type: str) -> str:
-        return f"try_variant_get(record, {sql_literal(json_path(leaf.path))}, '{sql_type}')"
 
-    if is_sometimes_object:
-        return f"if({read_as('map<string, variant>')} IS NULL, {read_as(leaf.type)}, NULL)"
-    return read_as(leaf.type)
+def _value(leaf: Leaf, parse: int, leaves: Sequence[Leaf]) -> str:
+    keys = ".".join(map(quoted, leaf.path))
+    if any(other.path[: len(leaf.path)] == leaf.path for other in leaves if other is not leaf):
+        return f"if(record._{parse + 1}.{keys} IS NULL, record._{parse}.{keys}, NULL)"
+    return f"record._{parse}.{keys}"
 
 
 def _refuse_shared_names(leaves: Sequence[Leaf]) -> None:

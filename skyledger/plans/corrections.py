@@ -37,13 +37,14 @@ def upsert_hours(raw: DataFrame, target: DatedTable, batch: str) -> None:
     """Merge raw rows into a table with one row per place and hour, where the latest answer wins.
 
     Only the days that the rows fall on are read and written again. The winner does not depend on
-    the order of merges, and merging a ``batch`` again changes nothing.
+    the order of merges, and merging a ``batch`` again changes nothing. In a table that
+    :func:`compact_hours` built, ``copies`` becomes null on the merged days.
     """
     offered = placed_hours(raw)
     days = []
     if target.exists():
         days = target.days_of(offered)
-        offered = offered.unionByName(target.read(days))
+        offered = offered.unionByName(target.read(days).drop("copies"))
     with writing_together():
         quarantine_of(target, "rows").append(unplaced_hours(raw), batch)
         target.replace_days(whole_readings(offered).drop("copies"), days, batch)

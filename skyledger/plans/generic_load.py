@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.normalize import RecordList, find_leaves, flatten_records, misfit
+from skyledger.functions.sql_text import json_path
+from skyledger.operators.normalize import extract_records, find_leaves, flatten_records, misfit
 from skyledger.plans.history_load import responses_due
 from skyledger.plans.quarantine import quarantine_of, sorted_out
 from skyledger.schemas import LOCATION, RAW_HOURS
@@ -19,9 +20,9 @@ GENERIC_TABLE = "raw.weather_daily_all_keys"
 def check_history_records(responses: DataFrame, separator: str = "_") -> DataFrame:
     """Add each response's ``verdict``, ``location``, hourly ``records`` and their ``leaves``."""
     is_ok = F.col("verdict") == OK
-    hours = RecordList(HOURS_SECTION.path, separator)
-    extracted = hours.extract(check_history(responses).drop("hours"), F.when(is_ok, F.col("body")))
-    unreadable = is_ok & (F.col("records").isNull() | F.col("leaves").isNull())
+    checked, body = check_history(responses).drop("hours"), F.when(is_ok, F.col("body"))
+    extracted = extract_records(checked, body, json_path(HOURS_SECTION.path), separator)
+    unreadable = is_ok & F.col("leaves").isNull()
     return extracted.withColumn(
         "verdict", F.when(unreadable, "malformed").otherwise(F.col("verdict"))
     )

@@ -50,10 +50,11 @@ def key_paths(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
         )
     )
     steps = F.transform("path", lambda key: F.coalesce(F.concat(F.lit("."), key), F.lit("[]")))
+    is_in_an_object = F.get("path", 0).isNotNull()
     leaves = (
         outlines.select("*", F.sha2("outline", 256).alias("outline_id"))
         .select("*", F.inline(outline_leaves(F.col("outline"))))
-        .where(F.col("kind") != "nothing")
+        .where(is_in_an_object & (F.col("kind") != "nothing"))
         .withColumn("key_path", F.substr(F.array_join(steps, ""), F.lit(2)))
         .withColumn("json_kind", F.replace("kind", F.lit("integer"), F.lit("number")))
     )

@@ -12,7 +12,7 @@ from skyledger.sources.dataset import read_table
 from skyledger.sources.documents import usable
 from skyledger.sources.history import check_history, hourly_rows
 from skyledger.sources.polls import CLOCKS, check_snapshots, distinct_polls
-from skyledger.warehouse import Warehouse
+from skyledger.warehouse import Warehouse, checkpoint
 
 
 def parse_json_body(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,8 @@ def unnest_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of every usable history response, with a column for each key ever sent."""
-    documents = usable(check_history_records(read_table(spark, data_dir, "history_responses")))
+    checked = check_history_records(read_table(spark, data_dir, "history_responses"))
+    documents = checkpoint(usable(checked).select("location", "records", "leaves"))
     return flatten_records(documents, find_leaves(documents, RAW_HOURS), parent="location")
 
 

@@ -1,5 +1,7 @@
 """The declared columns of the warehouse's input and raw tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -18,6 +20,14 @@ def columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
+def nested(leaves: Mapping[tuple[str, ...], T.DataType]) -> T.StructType:
+    """The struct type that holds leaves at the given paths of keys."""
+    children: dict[str, dict[tuple[str, ...], T.DataType]] = {}
+    for path, kind in leaves.items():
+        children.setdefault(path[0], {})[path[1:]] = kind
+    return columns(**{key: below.get(()) or nested(below) for key, below in children.items()})
+
+
 def joined(*schemas: T.StructType) -> T.StructType:
     """The columns of several schemas, one after the other."""
     return T.StructType([field for schema in schemas for field in schema])

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from skyledger.functions.sql_text import json_path
 from skyledger.operators.columns import with_column_once
-from skyledger.schemas import FLAG, INTEGER, NUMBER, TEXT, columns
+from skyledger.schemas import FLAG, INTEGER, NUMBER, TEXT, columns, nested
 
 OK = "ok"
 
@@ -51,11 +51,7 @@ class Section:
 
 def nested_shape(leaves: Mapping[str, T.DataType]) -> T.StructType:
     """The struct type that holds leaves at the given dotted paths."""
-    children: dict[str, dict[str, T.DataType]] = {}
-    for path, kind in leaves.items():
-        key, _, rest = path.partition(".")
-        children.setdefault(key, {})[rest] = kind
-    return columns(**{key: below.get("") or nested_shape(below) for key, below in children.items()})
+    return nested({tuple(path.split(".")): kind for path, kind in leaves.items()})
 
 
 def check_bodies(responses: DataFrame, sections: Sequence[Section]) -> DataFrame:

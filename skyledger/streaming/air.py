@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_plausible
-from skyledger.functions.times import HOUR, floor_to, from_seconds
+from skyledger.functions.times import HOUR, floor_to, from_seconds, to_seconds
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.runs import find_runs
 from skyledger.schemas import INTEGER, NUMBER, TEXT, WALL_CLOCK, columns
@@ -129,7 +129,7 @@ def find_alerts(polls: DataFrame) -> DataFrame:
         polls,
         ["location_id"],
         at=_turn("polled_at", "poll_id"),
-        block=F.col("polled_at").cast("date"),
+        block=floor_to(to_seconds(F.col("polled_at")), HOUR),
         state=F.when(index >= RAISE_AT_INDEX, True).when(index <= CLEAR_AT_INDEX, False),
         totals={"polls": (F.sum, F.lit(1)), "worst_index": (F.max, index)},
     )

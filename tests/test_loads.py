@@ -9,7 +9,7 @@ from skyledger.plans.history_load import load_history
 from skyledger.plans.quarantine import quarantine_of
 from skyledger.plans.snapshot_load import load_snapshots
 from skyledger.queries.documents import normalize_records, unnest_hourly
-from skyledger.schemas import HISTORY_RESPONSES, POLLS, RAW_HOURS, SNAPSHOTS
+from skyledger.schemas import HISTORY_RESPONSES, LOCATION, POLLS, RAW_HOURS, SNAPSHOTS
 from tests.builders import (
     failing,
     frame,
@@ -67,13 +67,15 @@ def test_a_stopped_backfill_leaves_no_table(ten_days, target):
 def test_generic_load_finds_columns_and_types(fetched, target):
     first = hour(solar={"direct": 1}, flags=[], region="overwritten", note=None, mixed=1)
     second = hour(solar={"direct": 1.5, "deep": {"er": True}}, flags=["a"], mixed={"part": "x"})
-    load_history_generic(fetched(DAY, history_body(first), history_body(second)), target, NEXT_DAY)
+    responses = fetched(DAY, history_body(first, second), history_body())
+    load_history_generic(responses, target, NEXT_DAY)
     found = ("solar_direct", "solar_deep_er", "flags", "region", "note", "mixed", "mixed_part")
     assert values(target.read(), *found) == [
         (1.0, None, [], "Lowlands", None, 1, None),
         (1.5, True, ["a"], "Lowlands", None, None, "x"),
     ]
-    assert "uv" not in target.schema.names
+    usual = ("time", "temp_c", "humidity", "condition_text")
+    assert set(target.schema.names) == {*found, *usual, *LOCATION.names}
 
 
 def test_generic_load_sets_aside_responses_that_do_not_fit_the_first_run(fetched, target):
