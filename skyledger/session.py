@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates planning of wide rows.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Together these let later batches and restarted streams reuse generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

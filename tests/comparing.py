@@ -23,8 +23,19 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns and rows, in any order; doubles may differ in their last bits."""
     assert actual.column_names == expected.column_names, f"columns are {actual.column_names}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or all(map(_is_close, got, wanted)), f"{got} instead of {wanted}"
+    surplus, missing = _without(actual, expected), _without(expected, actual)
+    for got, wanted in zip(_sorted_rows(surplus), _sorted_rows(missing), strict=True):
+        assert all(map(_is_close, got, wanted)), f"{got} instead of {wanted}"
+
+
+def _without(rows: pa.Table, others: pa.Table) -> pa.Table:
+    """The rows that have no exact copy among the others, which must have the same types."""
+    with duckdb.connect() as database:
+        database.register("these", rows)
+        database.register("those", others)
+        types = [database.table(name).types for name in ("these", "those")]
+        assert types[0] == types[1], f"the types differ: {types}"
+        return pa.table(database.sql("FROM these EXCEPT ALL FROM those"))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
