@@ -44,20 +44,14 @@ def cube_of(point: Column, side: Column | float) -> Column:
     return F.struct(*(F.floor(point[axis] / side).alias(axis) for axis in AXES))
 
 
-def cubes_near(point: Column, reach: Column | float, side: Column | float) -> Column:
-    """The array of all cubes that come within ``reach`` metres of a point along every axis."""
+def cubes_near(point: Column, reach: Column | float, side: Column | float) -> list[Column]:
+    """Columns ``x``, ``y`` and ``z`` that repeat a row for each cube within ``reach`` metres."""
 
     def span(axis: str) -> Column:
         low, high = point[axis] - reach, point[axis] + reach
         return F.sequence(F.floor(low / side), F.floor(high / side))
 
-    def row(x: Column, y: Column) -> Column:
-        return F.transform(span("z"), lambda z: F.struct(x.alias("x"), y.alias("y"), z.alias("z")))
-
-    def layer(x: Column) -> Column:
-        return F.flatten(F.transform(span("y"), lambda y: row(x, y)))
-
-    return F.flatten(F.transform(span("x"), layer))
+    return [F.explode(span(axis)).alias(axis) for axis in AXES]
 
 
 def z_order(lat: Column, lon: Column) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import cube_of, cubes_near, distance_km, position, z_order
+from skyledger.functions.geo import AXES, cube_of, cubes_near, distance_km, position, z_order
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.ranking import top_per_key
 from skyledger.warehouse import checkpoint
@@ -34,19 +34,15 @@ def nearest_neighbours(
 
     # A place is among its own site's nearest, so sites look for one more.
     shortlist = checkpoint(_nearest_to_sites(places, count + 1, radius_km, within))
-    near = [F.col("near")[name] for name in identity]
-    is_self = F.struct(*identity)
-    others = F.filter("nearest", lambda found: found["near"] != is_self)
-    return (
-        join_lookup(places, shortlist, site)
-        .select(*identity, F.posexplode(F.slice(others, 1, count)).alias("index", "found"))
-        .select(*identity, (F.col("index") + 1).cast("bigint").alias("near_rank"), "found.*")
-        .select(
-            *identity,
-            "near_rank",
-            *(column.alias(f"near_{name}") for name, column in zip(identity, near)),
-            "distance_km",
-        )
+    others = F.filter("nearest", lambda found: found["near"] != F.struct(*identity))
+    listed = join_lookup(places, shortlist, site).select(
+        *identity, F.posexplode(F.slice(others, 1, count)).alias("index", "found")
+    )
+    return listed.selectExpr(
+        *identity,
+        "bigint(index + 1) AS near_rank",
+        *(f"found.near.{name} AS near_{name}" for name in identity),
+        "found.distance_km",
     )
 
 
@@ -63,12 +59,12 @@ def _nearest_to_sites(
 
     # The extra metre takes in the places that tie once distances are in whole metres.
     reach = F.least(F.col("enough"), F.lit(radius)) + 1
+    side = F.coalesce(*(F.when(F.col("reach") <= width, width) for width in sides))
     searches = (
         _with_enough_distance(places.select(*site).distinct(), count, within)
         .withColumns({"reach": reach, "here": here})
-        .withColumn("side", F.array_min(F.filter(F.lit(sides), lambda s: s >= F.col("reach"))))
-        .withColumn("cube", F.explode(cubes_near(F.col("here"), F.col("reach"), F.col("side"))))
-        .select(*site, "side", "cube.*")
+        .withColumn("side", side)
+        .select(*site, "side", "reach", *cubes_near(F.col("here"), F.col("reach"), F.col("side")))
     )
     # Of the places at one site, only the first few can be among anybody's nearest.
     targets = (
@@ -79,11 +75,12 @@ def _nearest_to_sites(
         .select(*within, "near", "side", "cube.*")
     )
     distance = distance_km(F.col("lat"), F.col("lon"), F.col("near.lat"), F.col("near.lon"))
+    # Spark's size estimates ignore the exploded rows, so it must not pick a broadcast by them.
     pairs = (
-        searches.join(targets.hint("merge"), [*within, "side", "x", "y", "z"])
+        searches.join(targets.hint("merge"), [*within, "side", *AXES])
         .withColumn("distance_km", distance)
-        .withColumn("metres", F.round(1000 * F.col("distance_km")))
-        .where(F.col("metres") <= radius)
+        .withColumn("metres", F.floor(1000 * F.col("distance_km") + 0.5))
+        .where(F.col("metres") <= F.least("reach", F.lit(radius)))
     )
     ranked = top_per_key(pairs, site, ["metres", "near"], count, "rank")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "near", "distance_km")))

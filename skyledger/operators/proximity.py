@@ -8,7 +8,7 @@ out. The few pairs of cubes left in doubt are halved until they are settled.
 import functools
 import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +67,7 @@ def _linked_cubes(located: DataFrame, scope: list[str], side: float, limit: floa
 def _boxes(located: DataFrame, scope: list[str], side: float) -> DataFrame:
     """The ``box`` around each node's points in each cube, with one of them as its sample."""
 
-    def corner(extreme) -> Column:
+    def corner(extreme: Callable[[Column], Column]) -> Column:
         return F.struct(*(extreme(F.col("point")[axis]).alias(axis) for axis in AXES))
 
     return (
@@ -81,12 +81,13 @@ def _boxes(located: DataFrame, scope: list[str], side: float) -> DataFrame:
 
 def _nearby_boxes(boxes: DataFrame, scope: list[str], limit: float) -> DataFrame:
     """Pairs of boxes that could be linked. Only so many cubes fit around one, however full."""
+    # Two samples can each lie a cube's diagonal away from the points that link their cubes.
     reach = 3 * limit
     sample = F.col("box.sample")
-    searching = boxes.withColumn("area", F.explode(cubes_near(sample, reach, 2 * reach)))
-    found = boxes.withColumn("area", cube_of(sample, 2 * reach))
-    pairs = _as_end(searching, "source").join(_as_end(found, "target"), [*scope, "area"])
-    return pairs.where(F.col("source") < F.col("target")).drop("area")
+    searching = boxes.select("*", *cubes_near(sample, reach, 2 * reach))
+    found = boxes.withColumn("area", cube_of(sample, 2 * reach)).select(*boxes.columns, "area.*")
+    pairs = _as_end(searching, "source").join(_as_end(found, "target"), [*scope, *AXES])
+    return pairs.where(F.col("source") < F.col("target")).drop(*AXES)
 
 
 def _split_end(pairs: DataFrame, halves: DataFrame, scope: list[str], end: str) -> DataFrame:
