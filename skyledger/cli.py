@@ -4,6 +4,7 @@ Secrets come from the environment, so that they show in no process list or Spark
 """
 
 import argparse
+import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -289,5 +290,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     run = build_parser().parse_args(arguments, Run())
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
     run.spark = SparkSession.getActiveSession() or build_session()
     run.action(run)

@@ -13,9 +13,9 @@ from skyledger.sources.history import check_history, hourly_rows
 from skyledger.warehouse import Warehouse, cached, writing_together
 
 BACKFILL_TABLE = "raw.weather_backfill"
-REQUEST = ("location_id", "dt")
 DAYS_PER_STEP = 31
 
+_REQUEST = ["location_id", "dt"]
 _REQUEST_COLUMNS = columns(location_id=INTEGER, dt=DATE, response_id=INTEGER)
 
 
@@ -52,9 +52,9 @@ class Backfill:
         """Store the hours of these days, and which response each of their requests loaded."""
         checked = check_history(self.responses.where(F.col("dt").isin(days))).drop("body")
         best_first = [F.col("verdict") != OK, F.desc("fetched_at"), F.desc("response_id")]
-        with cached(first_per_key(checked, REQUEST, best_first)) as best, writing_together():
+        with cached(first_per_key(checked, _REQUEST, best_first)) as best, writing_together():
             loaded = F.when(F.col("verdict") == OK, F.col("response_id")).alias("response_id")
-            self.requests.replace_days(best.select(*REQUEST, loaded, "verdict"), days)
+            self.requests.replace_days(best.select(*_REQUEST, loaded, "verdict"), days)
             self.hours.replace_days(hourly_rows(best, *_REQUEST_COLUMNS.names), days)
 
     def mark_finished(self, days: Sequence[date]) -> None:
@@ -64,3 +64,12 @@ class Backfill:
     def unanswered_requests(self) -> DataFrame:
         """The requests without a usable response, with the verdict on their latest one."""
         return self.requests.read().where(F.col("verdict") != OK).drop("response_id")
+
+    def summary(self) -> DataFrame:
+        """Each request's number of responses, the one it loaded, and what is stored for it."""
+        asked = self.responses.groupBy(_REQUEST).agg(F.count("*").alias("responses"))
+        loaded = self.requests.read().drop("verdict")
+        figures = [F.count("*").alias("stored_rows"), F.max("temp_c").alias("max_temp_c")]
+        stored = self.hours.read().groupBy(_REQUEST).agg(*figures)
+        requests = asked.join(loaded, _REQUEST, "left")
+        return requests.join(stored, _REQUEST, "left").fillna(0, "stored_rows")

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from skyledger.operators.columns import conform
 from skyledger.plans import corrections
-from skyledger.plans.backfill import REQUEST, Backfill
+from skyledger.plans.backfill import Backfill
 from skyledger.plans.csv_loads import CSV_TABLE, append_from_csv, replace_from_csv
 from skyledger.plans.database_loads import REFUSED_TABLE, import_table, load_history_to_database
 from skyledger.plans.generic_load import load_history_generic
@@ -134,14 +134,7 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill.write_days(backfill.pending_days()[:1])
     backfill.run()
     backfill.run()
-
-    asked = responses.groupBy(*REQUEST).agg(F.count("*").alias("responses"))
-    stored = backfill.hours.read().groupBy(*REQUEST).agg(
-        F.count("*").alias("stored_rows"), F.max("temp_c").alias("max_temp_c")
-    )
-    chosen = backfill.requests.read().select(*REQUEST, "response_id")
-    requests = asked.join(chosen, list(REQUEST))
-    return requests.join(stored, list(REQUEST), "left").fillna(0, "stored_rows")
+    return backfill.summary()
 
 
 def day_reload(spark: SparkSession, data_dir: str) -> DataFrame:

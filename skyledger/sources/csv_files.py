@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -12,7 +13,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content``, byte for byte, to a file in ``folder`` named by ``file_id``."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = pyarrow.fs.FileSystem.from_uri(folder)
+        file_system, path = pyarrow.fs.FileSystem.from_uri(quote(folder, safe=":/@"))
         file_system.create_dir(path)
         for batch in batches:
             for file in batch.to_pylist():

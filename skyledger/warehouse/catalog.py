@@ -16,8 +16,9 @@ class Catalog:
     Tables are entered as external ones: replacing an entry never touches files.
     """
 
-    def __init__(self, spark: SparkSession, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self._spark = spark
+        self._root = root
         self._prefix = prefix
 
     def sql_name(self, name: str) -> str:
@@ -67,7 +68,11 @@ class Catalog:
 
     def _create_schema(self, name: str) -> None:
         schema, _ = name.split(".")
-        self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self._prefix + schema)}")
+        # Dropping a schema deletes its folder, so that lies apart from the tables.
+        folder = sql_literal(f"{self._root}/_catalog/{schema}")
+        self._spark.sql(
+            f"CREATE SCHEMA IF NOT EXISTS {quoted(self._prefix + schema)} LOCATION {folder}"
+        )
 
     def _is_attached(self, name: str) -> bool:
         if not self.has(name):

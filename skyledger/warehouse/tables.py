@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import json
+import logging
 import re
 import uuid
 from collections.abc import Collection
@@ -29,6 +30,8 @@ from skyledger.warehouse.commits import Write, submit
 from skyledger.warehouse.folders import FileSystem
 from skyledger.warehouse.scratch import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 Days = Collection[date | None]
 
 _DESCRIPTION_FILE = "_table.json"
@@ -44,7 +47,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
         self.spark = spark
         self.files = FileSystem(spark, root)
-        self.catalog = Catalog(spark, catalog_prefix)
+        self.catalog = Catalog(spark, self.files.root, catalog_prefix)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -186,8 +189,7 @@ class Table:
     def _show_version(self, staged: str, schema: T.StructType) -> None:
         description = {"columns": schema.toNullable().jsonValue(), "day": self.day}
         self._files.write_text(f"{staged}/{_DESCRIPTION_FILE}", json.dumps(description))
-        self._files.move(staged, f"{self._root}/version-{_next_number(self._versions()):08d}")
-        self._update_catalog()
+        self._show(staged, f"{self._root}/version-{_next_number(self._versions()):08d}")
 
     def _write_load(self, rows: DataFrame, batch: str | None, mode: str, days: Days = ()) -> None:
         if batch is not None and not _BATCH_NAME.fullmatch(batch):
@@ -196,6 +198,7 @@ class Table:
             self._write_version(rows, batch)
             return
         if batch is not None and self._loads(batch):
+            _log.info("table %s: batch %s is already stored", self.name, batch)
             return
         aligned = self._align(rows)
         staged = self._staging_folder()
@@ -204,8 +207,7 @@ class Table:
             for day in days:
                 self._files.make_folder(f"{staged}/{_day_folder(day)}")
             name = _load_name(_next_number(self._loads()), mode, batch)
-            self._files.move(staged, f"{self.location}/{name}")
-            self._update_catalog()
+            self._show(staged, f"{self.location}/{name}")
 
         submit(Write(self.warehouse.spark, lambda: self._save(aligned, staged), show))
 
@@ -216,7 +218,9 @@ class Table:
             raise ValueError(f"table {self.name} has no column {', '.join(unknown)}")
         return rows.to(schema)
 
-    def _update_catalog(self) -> None:
+    def _show(self, staged: str, folder: str) -> None:
+        self._files.move(staged, folder)
+        _log.info("table %s: stored %s", self.name, folder)
         if self.warehouse.catalog.has(self.name):
             self.publish()
 
