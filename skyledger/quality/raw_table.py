@@ -30,10 +30,10 @@ def failed_rules() -> Column:
 
 def split_by_rules(raw: DataFrame, clean: Table, quarantine: Table) -> None:
     """Write each raw row to exactly one table: ``quarantine``, with its rules, if it breaks any."""
-    judged = raw.withColumn("failed_rules", failed_rules())
+    marked = raw.withColumn("failed_rules", failed_rules())
     with writing_together():
-        quarantine.replace(judged.where(F.col("failed_rules").isNotNull()))
-        clean.replace(judged.where(F.col("failed_rules").isNull()).drop("failed_rules"))
+        quarantine.replace(marked.where(F.col("failed_rules").isNotNull()))
+        clean.replace(marked.where(F.col("failed_rules").isNull()).drop("failed_rules"))
 
 
 def profile_columns(table: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 FIRST_RUN = date(2024, 4, 14)
 NEXT_RUN = date(2024, 4, 15)
-# The hourly models are judged on the readings from this day on.
+# The hourly models are tested on the readings from this day on.
 HELD_OUT_FROM = date(2024, 4, 4)
-# 2024-04-10 00:00 UTC, from which the fine dust model is judged.
+# 2024-04-10 00:00 UTC, from which the fine dust model is tested.
 HELD_OUT_FROM_EPOCH = 1_712_707_200

@@ -1,7 +1,8 @@
 """The DuckDB statements that say, independently of Spark, what queries return.
 
 A statement lists the relations it needs from ``sql/shared`` in a line ``-- uses: a, b``. Writing
-``a=c`` there puts relation ``c`` in the place of ``a``.
+``a=c`` there puts relation ``c`` in the place of ``a``. The statements in ``sql/partial`` cover the
+exact part of results that are estimated or otherwise open.
 """
 
 import re
@@ -18,16 +19,12 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """A query's complete statement, over views named after the dataset's tables."""
-    return with_relations((_FOLDER / f"{name}.sql").read_text())
-
-
-def with_relations(text: str) -> str:
-    """Put the shared relations that a statement uses in front of it."""
+    text = (_FOLDER / f"{name}.sql").read_text()
     relations: dict[str, str] = {}
     _add_relations(text, relations)
     if not relations:
         return text
-    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{sql})" for name, sql in relations.items())
+    definitions = ",\n".join(f"{key} AS MATERIALIZED (\n{sql})" for key, sql in relations.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{text})"
 
 

@@ -71,8 +71,8 @@ def check_records(files: DataFrame, schema: T.StructType) -> DataFrame:
         END
     """
     split = with_column_once(records, "fields", fields_of(F.col("record")))
-    judged = split.withColumn("cells", F.expr(cells)).withColumn("reason", F.expr(reason))
-    return judged.selectExpr("file", "nvl2(reason, record, NULL) AS record", "reason", "cells")
+    marked = split.withColumn("cells", F.expr(cells)).withColumn("reason", F.expr(reason))
+    return marked.selectExpr("file", "nvl2(reason, record, NULL) AS record", "reason", "cells")
 
 
 def typed_rows(checked: DataFrame, schema: T.StructType) -> DataFrame:

@@ -83,8 +83,8 @@ def check_bodies(responses: DataFrame, sections: Sequence[Section]) -> DataFrame
         )
         for section in sections
     }
-    judged = with_column_once(parsed, "verdict", verdict)
-    return judged.withColumns(values).drop("_typed", "_fits", "_tree")
+    marked = with_column_once(parsed, "verdict", verdict)
+    return marked.withColumns(values).drop("_typed", "_fits", "_tree")
 
 
 def usable(checked: DataFrame) -> DataFrame:

@@ -8,14 +8,20 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(context._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._array_text = getattr(context._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         self._fs = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
         self.root = self._fs.makeQualified(self._path(root)).toString()
 
     def glob(self, pattern: str) -> list[str]:
-        """The sorted paths that match a pattern."""
-        found = self._fs.globStatus(self._path(pattern)) or []
-        return sorted(entry.getPath().toString() for entry in found)
+        """The sorted paths that match a pattern below the root."""
+        found = self._paths_of(self._fs.globStatus(self._path(pattern)))
+        if not found:
+            return []
+        # One text for the whole listing; walking it would take several JVM calls per path.
+        listing = self._array_text(found).removeprefix("{").removesuffix("}")
+        return sorted(self.root + rest for rest in f",{listing}".split(f",{self.root}")[1:])
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))

@@ -1,10 +1,13 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from skyledger.queries.lookup import find_query
 from skyledger.session import build_session
 from skyledger.warehouse import Warehouse
 
@@ -16,6 +19,7 @@ def spark() -> SparkSession:
         "skyledger-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.log.level": "ERROR",
@@ -47,3 +51,16 @@ def setting(spark):
             spark.conf.set(name, before)
 
     return changed
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """The queries that a module's selected tests name, running side by side to save time."""
+    names = [i.callspec.params["name"] for i in request.session.items if i.module is request.module]
+
+    def run(name: str) -> pa.Table:
+        return find_query(name)(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)

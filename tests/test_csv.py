@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.plans.csv_loads import append_from_csv, replace_from_csv
 from skyledger.plans.quarantine import quarantine_of
-from skyledger.queries.loads import append_by_name, csv_replace_load
+from skyledger.queries.loads import append_by_name, csv_replace_load, csv_scan
 from skyledger.schemas import INTEGER, NUMBER, RAW_HOURS, TEXT, columns
 from skyledger.sources.csv_files import unpack_files
 from skyledger.sources.csv_records import fields_of, read_files
@@ -58,6 +58,12 @@ def test_delivered_files_load_as_python_reads_them(spark, data_dir, query, folde
     assert_same_rows(query(spark, data_dir).toArrow(), table)
 
 
+def test_a_scan_keeps_the_columns_that_only_some_files_have(spark, data_dir):
+    types = dict(csv_scan(spark, data_dir).dtypes)
+    declared = {field.name: field.dataType.simpleString() for field in RAW_HOURS}
+    assert types == declared | {"observer_note": "string"}
+
+
 def test_replacing_infers_types_over_all_files(spark, warehouse, folder_of):
     folder = folder_of(
         "\N{ZERO WIDTH NO-BREAK SPACE}n,ratio,text,time\r\n"

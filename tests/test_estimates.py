@@ -5,25 +5,13 @@ import numpy as np
 from skyledger.functions.measures import PLAUSIBLE_RANGES
 from skyledger.queries.quality import approx_coverage_counts
 from skyledger.queries.reports import approx_measure_quantiles
-from skyledger.queries.statements import with_relations
+from skyledger.queries.statements import statement
 from tests.comparing import run_sql
 
-EXACT_COVERAGE = """
--- uses: placed_rows
-SELECT ['day', 'month', 'total'][1 + grouping(first_day) + grouping(dt)] AS grain,
-    coalesce(dt, first_day) AS period_start, count(*) AS raw_rows,
-    count(DISTINCT (name, lat, lon, tz_id)) AS places,
-    count(DISTINCT (name, lat, lon, tz_id, time_recorded)) AS place_hours
-FROM (
-    SELECT *, time_recorded::DATE AS dt, date_trunc('month', dt)::DATE AS first_day FROM placed_rows
-)
-GROUP BY ROLLUP (first_day, dt)
-"""
-
 
 def test_coverage_estimates_are_within_five_percent(spark, data_dir):
     found = {row[:2]: row for row in approx_coverage_counts(spark, data_dir).collect()}
-    exact = run_sql(with_relations(EXACT_COVERAGE), data_dir).to_pylist()
+    exact = run_sql(statement("partial/exact_coverage"), data_dir).to_pylist()
     assert len(found) == len(exact)
     for period in exact:
         estimate = found[period["grain"], period["period_start"]]

@@ -9,55 +9,20 @@ import pandas as pd
 import pytest
 
 from skyledger.queries import learning
-from skyledger.queries.statements import with_relations
+from skyledger.queries.statements import statement
 from tests.builders import raw_row, values, write_dataset
 from tests.comparing import assert_same_rows, run_sql
 
-FORECAST_ROWS = """
--- uses: readings
-WITH kept AS (FROM readings WHERE temp_c BETWEEN -90 AND 60)
-SELECT name, lat, lon, tz_id, time_recorded, kept.temp_c, earlier.temp_c AS day_before_c
-FROM kept
-JOIN (SELECT * REPLACE (time_recorded + INTERVAL 24 HOUR AS time_recorded) FROM kept) earlier
-    USING (name, lat, lon, tz_id, time_recorded)
-WHERE time_recorded >= '2024-04-04'
-"""
-RAIN_ROWS = """
--- uses: readings
-SELECT name, lat, lon, tz_id, time_recorded, precip_mm > 0 AS wet
-FROM readings
-SEMI JOIN (SELECT * REPLACE (time_recorded + INTERVAL 1 HOUR AS time_recorded) FROM readings)
-    USING (name, lat, lon, tz_id, time_recorded)
-WHERE time_recorded >= '2024-04-04' AND precip_mm >= 0
-"""
-DUST_ROWS = """
--- uses: snapshots
-SELECT id, if(pm2_5 >= 0, pm2_5, NULL) AS pm2_5
-FROM snapshots
-WHERE greatest(co, no2, o3, so2) >= 0
-    AND (pm2_5 >= 0 AND last_updated_epoch < 1712707200) IS NOT TRUE
-"""
-TRAINING_DUST = """
--- uses: snapshots
-SELECT pm2_5 FROM snapshots WHERE pm2_5 >= 0 AND last_updated_epoch < 1712707200
-"""
-SKY_ROWS = """
--- uses: readings
-SELECT name, lat, lon, tz_id, time_recorded, nullif(lower(trim(condition_text, ' ')), '') AS sky
-FROM readings
-WHERE sky IS NULL OR time_recorded >= '2024-04-04'
-"""
-
 
 @pytest.fixture
 def held_out(spark, data_dir):
     """A model's result, once its rows are known to be the right ones and all to have an answer."""
 
-    def run(query, rows_sql: str) -> pd.DataFrame:
+    def run(query, rows: str) -> pd.DataFrame:
         result = query(spark, data_dir).toArrow()
         answer = result.column_names[-1]
         assert result[answer].null_count == 0
-        assert_same_rows(result.drop_columns(answer), run_sql(with_relations(rows_sql), data_dir))
+        assert_same_rows(result.drop_columns(answer), run_sql(statement(rows), data_dir))
         return result.to_pandas()
 
     return run
@@ -79,27 +44,27 @@ def made_up_weather(places: int, last_day: date, days: int) -> list[dict]:
 
 
 def test_the_forecast_beats_repeating_the_day_before(held_out):
-    rows = held_out(learning.temperature_forecast, FORECAST_ROWS)
+    rows = held_out(learning.temperature_forecast, "partial/forecast_rows")
     errors = rows[["predicted_c", "day_before_c"]].sub(rows.temp_c, axis=0).abs().mean()
     assert errors.predicted_c <= 0.95 * errors.day_before_c
 
 
 def test_rain_probabilities_beat_the_wet_share(held_out):
-    rows = held_out(learning.rain_next_hour, RAIN_ROWS)
+    rows = held_out(learning.rain_next_hour, "partial/rain_rows")
     assert rows.probability.between(0, 1).all()
     assert ((rows.probability - rows.wet) ** 2).mean() <= 0.6 * rows.wet.var(ddof=0)
 
 
 def test_dust_estimates_halve_the_error_of_the_median(held_out, data_dir):
-    rows = held_out(learning.pm25_estimate, DUST_ROWS)
-    median = np.median(run_sql(with_relations(TRAINING_DUST), data_dir)["pm2_5"])
+    rows = held_out(learning.pm25_estimate, "partial/dust_rows")
+    median = np.median(run_sql(statement("partial/training_dust"), data_dir)["pm2_5"])
     assert (rows.estimated_pm2_5 >= 0).all()
     error = (rows.estimated_pm2_5 - rows.pm2_5).abs().mean()
     assert error <= (rows.pm2_5 - median).abs().mean() / 2
 
 
 def test_most_skies_are_labelled_right(held_out):
-    rows = held_out(learning.condition_text_fill, SKY_ROWS).dropna(subset="sky")
+    rows = held_out(learning.condition_text_fill, "partial/sky_rows").dropna(subset="sky")
     assert (rows.sky == rows.predicted_sky).mean() >= 0.7
 
 

@@ -154,6 +154,13 @@ def test_reloading_replaces_only_the_fetched_day_of_the_fetched_place(spark, war
     assert set(untouched) <= set(table.read().inputFiles())
 
 
+def test_compacting_accounts_for_every_row(spark, target):
+    raw = [raw_row(), raw_row("2024-4-11 0:0"), raw_row(None), raw_row(None, tz_id=None)]
+    corrections.compact_hours(frame(spark, RAW_HOURS, raw), target)
+    assert values(target.read(), "copies") == [2]
+    assert values(quarantine_of(target, "rows").read(), "reason") == ["bad_time", "no_place"]
+
+
 def test_upserts_keep_the_latest_answer_whatever_their_order(warehouse, fetched):
     table = corrections.hourly_table(warehouse, "raw.hours")
     newer = fetched(DAY, history_body(hour(temp_c=None), hour("pending"), localtime_epoch=2))

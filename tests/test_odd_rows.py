@@ -5,7 +5,6 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from skyledger.queries.lookup import find_query
 from skyledger.queries.statements import statement
 from skyledger.schemas import PLACE, POLLUTANTS, SNAPSHOT_PLACE
 from tests.builders import write_dataset
@@ -81,7 +80,7 @@ def odd_snapshots(chance: random.Random) -> list[dict]:
 
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
+def data_dir(tmp_path_factory):
     chance = random.Random(1)
     folder = tmp_path_factory.mktemp("odd")
     hours, snapshots = odd_hours(chance), odd_snapshots(chance)
@@ -99,5 +98,5 @@ def odd_dir(tmp_path_factory):
     star_refresh utc_hourly_series wind_rose
     """.split(),
 )
-def test_query_matches_its_statement_on_odd_rows(spark, odd_dir, name):
-    assert_same_rows(find_query(name)(spark, odd_dir).toArrow(), run_sql(statement(name), odd_dir))
+def test_query_matches_its_statement_on_odd_rows(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(statement(name), data_dir))

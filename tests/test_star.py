@@ -6,10 +6,10 @@ import pytest
 from skyledger.plans.daily_elt import run_daily_elt
 from skyledger.plans.star import Star
 from skyledger.queries.star import wide_fact
-from skyledger.queries.statements import with_relations
-from skyledger.schemas import HISTORY_RESPONSES, MEASUREMENTS, RAW_HOURS
+from skyledger.queries.statements import statement
+from skyledger.schemas import HISTORY_RESPONSES, RAW_HOURS
 from skyledger.warehouse import Warehouse
-from tests.builders import frame, history_body, hour, raw_row, response, values
+from tests.builders import failing, frame, history_body, hour, raw_row, response, values
 from tests.comparing import assert_same_rows, run_sql
 
 DAY = date(2024, 4, 11)
@@ -76,6 +76,23 @@ def test_invalid_times_are_reported(star):
     assert values(star.invalid_times.read(), "name", "time") == [("Eastwick", "pending")]
 
 
+def test_a_stopped_refresh_changes_nothing_and_a_second_gives_the_same(spark, monkeypatch):
+    star = built_star(spark)
+    tables = (star.countries, star.districts, star.facts)
+    before = [(table.location, values(table.read())) for table in tables]
+    raw = star.warehouse.catalog.sql_name("raw.hours")
+
+    replace = star.facts.replace
+    monkeypatch.setattr(star.facts, "replace", lambda rows: replace(failing(rows, "id")))
+    with pytest.raises(Exception, match="stopped"):
+        star.refresh(raw)
+    assert [table.location for table in tables] == [location for location, _ in before]
+
+    monkeypatch.undo()
+    star.refresh(raw)
+    assert [values(table.read()) for table in tables] == [rows for _, rows in before]
+
+
 def test_extending_keeps_old_facts_and_adds_a_batch_once(spark):
     star = built_star(spark)
     old_facts = values(star.facts.read())
@@ -94,8 +111,7 @@ def test_the_daily_job_builds_an_empty_star_from_nothing_usable(spark, warehouse
 
 def test_wide_facts_hold_every_measurement_in_time_order(spark, data_dir):
     facts = wide_fact(spark, data_dir).toArrow().sort_by("id")
-    select = f"SELECT district_id, time_recorded, {', '.join(MEASUREMENTS)} FROM district_rows"
-    expected = run_sql(with_relations(f"-- uses: district_rows\n{select}"), data_dir)
+    expected = run_sql(statement("partial/unnumbered_wide_facts"), data_dir)
     assert_same_rows(facts.drop_columns("id"), expected)
     assert facts["id"].to_pylist() == list(range(1, len(facts) + 1))
     assert facts["time_recorded"] == facts.sort_by("time_recorded")["time_recorded"]

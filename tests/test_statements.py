@@ -2,12 +2,10 @@
 
 import pytest
 
-from skyledger.queries.lookup import find_query
 from skyledger.queries.statements import statement, statement_names
 from tests.comparing import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("name", statement_names())
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = find_query(name)(spark, data_dir)
-    assert_same_rows(result.toArrow(), run_sql(statement(name), data_dir))
+def test_query_matches_its_statement(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(statement(name), data_dir))
