@@ -263,6 +263,8 @@ class DatedTable(Table):
         return super().superseded_folders() + swapped_out
 
     def _save(self, rows: DataFrame, folder: str) -> None:
+        if "day" in rows.columns:
+            raise ValueError(f"table {self.name} is filed by day and cannot have such a column")
         # Rebalancing gathers a small day in one file and spreads a large one over many tasks.
         filed = rows.withColumn("day", self._date).hint("rebalance", "day")
         filed.write.partitionBy("day").parquet(folder)

@@ -118,7 +118,8 @@ def test_appending_refuses_whole_files_and_single_records(warehouse, folder_of):
     ]
 
 
-def test_a_large_file_is_cut_right_wherever_its_splits_fall(spark, setting, folder_of):
+@pytest.mark.parametrize("whole_bytes", [8, 1_000_000])
+def test_a_file_is_cut_alike_whole_and_in_splits(spark, setting, folder_of, whole_bytes):
     chance = random.Random(1)
     texts = ["plain", "a,b", 'say "x"', "two\nlines", '\r\n\n"\n', "long\n" * 150]
     content = io.StringIO("\n", newline="")
@@ -128,7 +129,7 @@ def test_a_large_file_is_cut_right_wherever_its_splits_fall(spark, setting, fold
     folder = folder_of(content.getvalue(), "a\n1", "only,a,header")
 
     with setting("spark.sql.files.maxPartitionBytes", "256"):
-        files = read_files(spark, folder, whole_bytes=8)
+        files = read_files(spark, folder, whole_bytes)
     records = files.select("header", F.explode("records").alias("record"))
     header, *expected = plain_records(content.getvalue())
     assert values(records.select("header", fields_of(F.col("record")))) == sorted(

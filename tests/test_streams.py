@@ -1,16 +1,21 @@
 """Late rows, redeliveries across batches, stops and replays."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from skyledger.functions.times import from_seconds
 from skyledger.queries.statements import statement
 from skyledger.queries.streams import current_snapshot_stream
 from skyledger.schemas import POLLS, WATCH_LIST
+from skyledger.sources.dataset import read_table
 from skyledger.streaming.air import AirAlertFeed, CountryDustFeed
 from skyledger.streaming.conditions import DistinctReadingsFeed, LatestConditionsFeed, SnapshotFeed
 from skyledger.streaming.history import HistoryStarFeed
+from skyledger.streaming.replay import replay
 from skyledger.streaming.sessions import PollSessionFeed
 from tests.builders import NOON, frame, history_body, hour, poll, poll_body, response, values
 from tests.comparing import assert_same_rows, run_sql
@@ -48,6 +53,23 @@ def test_the_snapshot_stream_stores_each_accepted_poll_once(spark, data_dir):
     assert sorted(stored["id"].to_pylist()) == list(range(1, len(stored) + 1))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_air_alerts", "stream_country_air_windows", "stream_poll_sessions"]
+)
+def test_polls_delivered_twice_in_any_order_give_the_same_table(spark, data_dir, warehouse, name):
+    feed = {
+        "stream_air_alerts": AirAlertFeed,
+        "stream_country_air_windows": CountryDustFeed,
+        "stream_poll_sessions": partial(
+            PollSessionFeed, watch_list=read_table(spark, data_dir, "watch_list")
+        ),
+    }[name](warehouse)
+    twice = read_table(spark, data_dir, "current_responses").selectExpr("*", "explode(array(1, 2))")
+    scrambled = twice.withColumn("arrived_at", from_seconds(F.hash("poll_id", "col").cast("long")))
+    result = replay(feed, scrambled, "arrived_at")
+    assert_same_rows(result.toArrow(), run_sql(statement(name), data_dir))
+
+
 def test_a_replayed_batch_adds_no_snapshots_and_changes_no_ids(warehouse, monkeypatch):
     feed = SnapshotFeed(warehouse)
     stop_after(feed, "process", monkeypatch)
