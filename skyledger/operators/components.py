@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A task holds at most this many edges in memory, and is not worth starting for a small part of it.
 EDGES_PER_TASK = 1_000_000
-_LEAST_FILL = 0.025
+_LEAST_FILL = 0.05
 _ENDS = ("source", "target")
 
 

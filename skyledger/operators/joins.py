@@ -17,8 +17,8 @@ def join_lookup(
 
     The lookup is measured, and broadcast if it is within the session's broadcast threshold.
     Otherwise the rows of each hot key are salted over all tasks and the lookup's rows of those
-    keys are repeated for every salt. ``how`` is inner, left, left_semi or left_anti. Both sides
-    may be read twice, so they should be stored, cached or checkpointed.
+    keys are repeated for every salt. ``how`` is inner, left, semi or anti. Both sides may
+    be read twice, so they should be stored, cached or checkpointed.
     """
     spark = rows.sparkSession
     threshold = _broadcast_threshold(spark)

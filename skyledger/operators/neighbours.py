@@ -53,12 +53,12 @@ def _nearest_to_sites(
     site = [*within, "lat", "lon"]
     here = position(F.col("lat"), F.col("lon"))
     radius = round(1000 * radius_km)
-    sides = [_GRID_STEP]
+    sides = [1]
     while sides[-1] <= radius:
         sides.append(sides[-1] * _GRID_STEP)
 
-    # The extra metre takes in the places that tie once distances are in whole metres.
-    reach = F.least(F.col("enough"), F.lit(radius)) + 1
+    # The margin takes in every place that ties once distances are in whole metres.
+    reach = F.least(_whole_metres(F.col("enough_km")), F.lit(radius)) + 0.501
     side = F.coalesce(*(F.when(F.col("reach") <= width, width) for width in sides))
     searches = (
         _with_enough_distance(places.select(*site).distinct(), count, within)
@@ -79,8 +79,8 @@ def _nearest_to_sites(
     pairs = (
         searches.join(targets.hint("merge"), [*within, "side", *AXES])
         .withColumn("distance_km", distance)
-        .withColumn("metres", F.floor(1000 * F.col("distance_km") + 0.5))
-        .where(F.col("metres") <= F.least("reach", F.lit(radius)))
+        .withColumn("metres", _whole_metres(F.col("distance_km")))
+        .where(F.col("metres") <= F.col("reach"))
     )
     ranked = top_per_key(pairs, site, ["metres", "near"], count, "rank")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "near", "distance_km")))
@@ -88,7 +88,7 @@ def _nearest_to_sites(
 
 
 def _with_enough_distance(sites: DataFrame, count: int, within: Sequence[str]) -> DataFrame:
-    """Add ``enough``: metres within which at least ``count`` sites lie, or null if not known.
+    """Add ``enough_km``, within which at least ``count`` sites lie; null if that is not known.
 
     Any sites give a true bound, so it does not matter where the curve is cut into ranges.
     """
@@ -100,8 +100,12 @@ def _with_enough_distance(sites: DataFrame, count: int, within: Sequence[str]) -
     )
     beside = Window.partitionBy("range", *within).orderBy("curve").rowsBetween(-count, count)
 
-    def metres_to(other: Column) -> Column:
-        return 1000 * distance_km(lat, lon, other["lat"], other["lon"])
+    def distance_to(other: Column) -> Column:
+        return distance_km(lat, lon, other["lat"], other["lon"])
 
-    distances = F.transform(F.collect_list(F.struct(lat, lon)).over(beside), metres_to)
-    return ranges.withColumn("enough", F.get(F.sort_array(distances), count - 1))
+    distances = F.transform(F.collect_list(F.struct(lat, lon)).over(beside), distance_to)
+    return ranges.withColumn("enough_km", F.get(F.sort_array(distances), count - 1))
+
+
+def _whole_metres(km: Column) -> Column:
+    return F.floor(1000 * km + 0.5)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES, chord_metres, cube_of, cubes_near, position
 from skyledger.operators.components import with_components
+from skyledger.operators.joins import join_lookup
 from skyledger.warehouse import checkpoint
 
 # A cube's number takes 21 bits per axis, which is enough for cubes of this radius and above.
@@ -59,6 +60,8 @@ def _linked_cubes(located: DataFrame, scope: list[str], side: float, limit: floa
         pairs = possible.join(proven[-1], link, "left_anti")
         if pairs.isEmpty():
             return functools.reduce(DataFrame.unionByName, proven)
+        in_doubt = pairs.select(*scope, F.explode(F.array("source", "target")).alias("node"))
+        located = checkpoint(join_lookup(located, checkpoint(in_doubt), in_doubt.columns, "semi"))
         halves = _boxes(located, scope, side / 2**halvings)
         for end in ("source", "target"):
             pairs = _split_end(pairs, halves, scope, end)

@@ -22,13 +22,18 @@ def fetch_due_history(
     """Fetch the days that a run as of ``as_of`` will load, and return their landed responses.
 
     Requests that landed before are not sent again, so a restarted run fetches only what is missing.
+    Single failures are recorded and left out. If nothing at all lands, say for a wrong key, the
+    run fails rather than use up its one backfill on an empty table.
     """
     days = days_to_load(as_of, warehouse.table(RAW_TABLE).exists())
     landing, requests = history_landing(warehouse), history_requests(watch_list, days)
     if landing.responses.exists():
         requests = unseen(requests, landing.read(days), ["location_id", "dt"])
     land_history(requests, service, landing, max_concurrent)
-    return landing.read(days)
+    responses = landing.read(days)
+    if responses.isEmpty() and not requests.isEmpty():
+        raise RuntimeError(f"the service answered no request; see {landing.failures.name}")
+    return responses
 
 
 def run_daily_elt(responses: DataFrame, warehouse: Warehouse, as_of: date) -> Star:

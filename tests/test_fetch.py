@@ -96,3 +96,8 @@ def test_a_restarted_daily_job_fetches_each_day_once(spark, warehouse, service,
         responses = fetch_due_history(watching(spark, "home"), service, warehouse, DAY)
     assert run_daily_elt(responses, warehouse, DAY).facts.read().count() == 7
     assert sorted(call["dt"] for call in calls()) == [f"2024-04-{day:02}" for day in range(4, 11)]
+
+
+def test_the_daily_job_fails_if_the_service_answers_nothing(spark, warehouse, service):
+    with pytest.raises(RuntimeError, match="answered no request"):
+        fetch_due_history(watching(spark, "refused"), service, warehouse, DAY)
