@@ -214,7 +214,9 @@ def _compact_hours(run: Run) -> None:
 def _upsert_hours(run: Run) -> None:
     """Merge one day's responses into the table with one row per place and hour."""
     target = corrections.hourly_table(run.open_warehouse(), run.table)
-    corrections.upsert_history(run.read_history([run.as_of]), target, run.as_of.isoformat())
+    responses = run.read_history([run.as_of])
+    # A day that was fetched again since its last merge is a new batch.
+    corrections.upsert_history(responses, target, f"{run.as_of}-{responses.count()}")
 
 
 @command("warehouse", source=RAW_TABLE, schema=STAR_SCHEMA)

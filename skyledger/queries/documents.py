@@ -40,7 +40,10 @@ def flatten_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_current_basic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable poll without air quality, with both clocks in UTC."""
+    """Every usable poll without air quality, with both clocks in UTC.
+
+    The clocks come from the epochs, so a poll with unreadable time texts is still kept.
+    """
     target = Warehouse.scratch(spark).table("raw.current_weather")
     load_weather(read_table(spark, data_dir, "current_responses"), target)
     return target.read()

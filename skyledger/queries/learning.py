@@ -11,7 +11,10 @@ from skyledger.warehouse import checkpoint, scratch_folder
 
 
 def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out temperatures, each predicted a day ahead."""
+    """The held-out temperatures, each predicted a day ahead.
+
+    ``day_before_c`` is the naive forecast that the model has to beat.
+    """
     raw, model = read_table(spark, data_dir, "weather_daily"), scratch_folder(spark)
     # Training stops a day early, so that even the first prediction rests only on older readings.
     temperature.train(raw, HELD_OUT_FROM - timedelta(days=1), model)
@@ -19,28 +22,40 @@ def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rain_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out hours, each with its probability of being wet."""
+    """The held-out hours, each with its probability of being wet.
+
+    ``wet`` is what happened, so the probabilities can be scored.
+    """
     raw, model = read_table(spark, data_dir, "weather_daily"), scratch_folder(spark)
     rain.train(raw, HELD_OUT_FROM, model)
     return rain.predict(raw, HELD_OUT_FROM, model)
 
 
 def pm25_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated fine dust for the held-out snapshots and those that lack it."""
+    """Estimated fine dust for the held-out snapshots and those that lack it.
+
+    The model sees only gases and weather, so it is also an independent check of reported values.
+    """
     stored_polls, model = read_table(spark, data_dir, "weather_data"), scratch_folder(spark)
     fine_dust.train(stored_polls, HELD_OUT_FROM_EPOCH, model)
     return fine_dust.estimate(stored_polls, HELD_OUT_FROM_EPOCH, model)
 
 
 def condition_text_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted sky for the held-out hours and those that lack one."""
+    """A predicted sky for the held-out hours and those that lack one.
+
+    Where ``sky`` is known, it shows how often the model is right.
+    """
     raw, model = read_table(spark, data_dir, "weather_daily"), scratch_folder(spark)
     skies.train(raw, HELD_OUT_FROM, model)
     return skies.label(raw, HELD_OUT_FROM, model)
 
 
 def climate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place in one of six groups of similar weather."""
+    """Every place in one of six groups of similar weather.
+
+    Groups are numbered from the coldest to the warmest.
+    """
     places = checkpoint(climates.place_climates(read_table(spark, data_dir, "weather_daily")))
     model = scratch_folder(spark)
     climates.train(places, model)
@@ -48,7 +63,10 @@ def climate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place and day of both feeds, scored for stuck, spiking and drifting readings."""
+    """Every place and day of both feeds, scored for stuck, spiking and drifting readings.
+
+    A score of 3 or more names a suspect measure and symptom.
+    """
     raw, stored_polls = (read_table(spark, data_dir, n) for n in ("weather_daily", "weather_data"))
     symptoms = checkpoint(sensor_faults.daily_symptoms(raw, stored_polls))
     model = scratch_folder(spark)

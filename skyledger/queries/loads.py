@@ -50,7 +50,10 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_load_explicit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after a backfill and the next day's run."""
+    """The raw table after a backfill and the next day's run.
+
+    Every usable response gives one row per hour, in the 41 declared columns; repeats stay.
+    """
     target = Warehouse.scratch(spark).table(RAW_TABLE)
     for as_of in (FIRST_RUN, NEXT_RUN):
         load_history(read_table(spark, data_dir, "history_responses"), target, as_of)
@@ -58,7 +61,10 @@ def history_load_explicit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_load_generic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same two runs without a field list, shown in the columns known so far."""
+    """The same two runs without a field list, shown in the columns known so far.
+
+    Keys beyond the declared ones survive here, such as ``is_day`` and the solar figures.
+    """
     target = Warehouse.scratch(spark).table(RAW_TABLE)
     for as_of in (FIRST_RUN, NEXT_RUN):
         load_history_generic(read_table(spark, data_dir, "history_responses"), target, as_of)
@@ -73,7 +79,10 @@ def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot table after the landed polls are inserted behind its stored rows."""
+    """The snapshot table after the landed polls are inserted behind its stored rows.
+
+    Ids continue after the greatest stored one, in the order of polling.
+    """
     target = Warehouse.scratch(spark).table(SNAPSHOT_TABLE)
     target.replace(read_table(spark, data_dir, "weather_data"))
     load_snapshots(read_table(spark, data_dir, "current_responses"), target)
@@ -89,7 +98,10 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that the exported CSV files replace, shown in the raw table's columns."""
+    """The table that the exported CSV files replace, shown in the raw table's columns.
+
+    Names come from the headers and types from the values; over-long records are set aside.
+    """
     warehouse = Warehouse.scratch(spark)
     target = warehouse.table(CSV_TABLE)
     replace_from_csv(_unpacked(warehouse, data_dir, "export"), target)
@@ -97,7 +109,11 @@ def csv_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An empty raw table after the uploaded CSV files, whose columns vary, are appended."""
+    """An empty raw table after the uploaded CSV files, whose columns vary, are appended.
+
+    Missing columns become null. A file with an unknown column appends nothing, so that no data is
+    dropped unnoticed.
+    """
     warehouse = Warehouse.scratch(spark)
     target = warehouse.table(RAW_TABLE)
     target.create(RAW_HOURS)
@@ -106,7 +122,10 @@ def append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_table_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot table after it went into a database and was imported from there."""
+    """The snapshot table after it went into a database and was imported from there.
+
+    The database is an embedded one, so this query needs a local session.
+    """
     target = Warehouse.scratch(spark).table(SNAPSHOT_TABLE)
     with embedded_database(spark) as database:
         database.replace(read_table(spark, data_dir, "weather_data"), "weather_data")
@@ -115,7 +134,10 @@ def database_table_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A database's raw table after a backfill and the next day's run, as read back from it."""
+    """A database's raw table after a backfill and the next day's run, as read back from it.
+
+    The database is an embedded one, so this query needs a local session.
+    """
     responses = read_table(spark, data_dir, "history_responses")
     warehouse = Warehouse.scratch(spark)
     refused, copy = warehouse.table(REFUSED_TABLE), warehouse.table(RAW_TABLE)
@@ -127,7 +149,10 @@ def database_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each request has stored after a backfill was stopped, finished, and run once more."""
+    """What each request has stored after a backfill was stopped, finished, and run once more.
+
+    The result is that of one uninterrupted run: each request's latest usable response, once.
+    """
     responses = read_table(spark, data_dir, "history_responses")
     backfill = Backfill(responses, Warehouse.scratch(spark))
     # The worst moment to stop: the first day is written but not yet recorded as finished.
@@ -138,7 +163,10 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after each refetched day has replaced the place's stored day."""
+    """The raw table after each refetched day has replaced the place's stored day.
+
+    A plain append would keep both versions of the day and double its facts.
+    """
     target = corrections.hourly_table(Warehouse.scratch(spark), RAW_TABLE)
     target.replace(read_table(spark, data_dir, "weather_daily"))
     corrections.reload_days(read_table(spark, data_dir, "history_responses"), target)
@@ -146,14 +174,20 @@ def day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table compacted to the latest row per place and hour."""
+    """The raw table compacted to the latest row per place and hour.
+
+    ``copies`` tells how many raw rows each one stands for.
+    """
     target = Warehouse.scratch(spark).table(corrections.HOURLY_TABLE)
     corrections.compact_hours(read_table(spark, data_dir, "weather_daily"), target)
     return target.read()
 
 
 def hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per place and hour, after the fetched history is merged in two batches."""
+    """One row per place and hour, after the fetched history is merged in two batches.
+
+    The table starts from the stored raw rows, and an hour changes only for a later answer.
+    """
     target = corrections.hourly_table(Warehouse.scratch(spark), corrections.HOURLY_TABLE)
     corrections.upsert_hours(read_table(spark, data_dir, "weather_daily"), target, "stored")
     responses = read_table(spark, data_dir, "history_responses")

@@ -10,21 +10,30 @@ from skyledger.warehouse import Warehouse
 
 
 def history_response_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each history response can or cannot be loaded."""
+    """Why each history response can or cannot be loaded.
+
+    Refused responses are also quarantined with their bodies, so that they can be looked into.
+    """
     verdicts = Warehouse.scratch(spark).table("quality.history_verdicts")
     responses.audit_history(read_table(spark, data_dir, "history_responses"), verdicts)
     return verdicts.read()
 
 
 def poll_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each poll does or does not fit the snapshot table."""
+    """Why each poll does or does not fit the snapshot table.
+
+    Beyond being usable, a poll needs two valid times and texts within the declared lengths.
+    """
     verdicts = Warehouse.scratch(spark).table("quality.poll_verdicts")
     responses.audit_polls(read_table(spark, data_dir, "current_responses"), verdicts)
     return verdicts.read()
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every key path and kind of value that the service has sent, and when."""
+    """Every key path and kind of value that the service has sent, and when.
+
+    The declared loads ignore unknown keys, so this is where a change of the service shows first.
+    """
     return responses.key_paths(
         read_table(spark, data_dir, "history_responses"),
         read_table(spark, data_dir, "current_responses"),
@@ -32,7 +41,10 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calls to the service per feed and day, by outcome."""
+    """Calls to the service per feed and day, by outcome.
+
+    It tells throttling from outages, and counts the searches that were left without an answer.
+    """
     return responses.call_outcomes(
         read_table(spark, data_dir, "history_responses"),
         read_table(spark, data_dir, "current_responses"),
@@ -56,12 +68,20 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the star's district join does with each country's raw rows."""
+    """What the star's district join does with each country's raw rows.
+
+    The join silently drops rows without a place and repeats those of a place under two countries,
+    so the fact count alone proves nothing.
+    """
     return raw_table.reconcile_star(read_table(spark, data_dir, "weather_daily"))
 
 
 def measurement_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined raw rows with the rules they break."""
+    """The quarantined raw rows with the rules they break.
+
+    The rules catch impossible values and pairs of units that disagree. All other rows go to a clean
+    table.
+    """
     warehouse = Warehouse.scratch(spark)
     clean, failing = warehouse.table("clean.hours"), warehouse.table("quarantine.impossible_hours")
     raw_table.split_by_rules(read_table(spark, data_dir, "weather_daily"), clean, failing)
@@ -69,19 +89,28 @@ def measurement_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, ranges and text lengths of every raw column."""
+    """Nulls, distinct values, ranges and text lengths of every raw column.
+
+    Placeholders such as -999 and over-long texts show up as the extremes.
+    """
     return raw_table.profile_columns(read_table(spark, data_dir, "weather_daily"))
 
 
 def history_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored or freshly fetched hours whose temperature the service revised."""
+    """The stored or freshly fetched hours whose temperature the service revised.
+
+    It shows how far figures from a first fetch can be trusted.
+    """
     fetched = hourly_rows(check_history(read_table(spark, data_dir, "history_responses")))
     stored = read_table(spark, data_dir, "weather_daily")
     return raw_table.revised_temperatures(stored.unionByName(fetched))
 
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The temperatures that disagree with those of the nearest places."""
+    """The temperatures that disagree with those of the nearest places.
+
+    This catches wrong values that are plausible by themselves, which range checks let through.
+    """
     return neighbours.temperature_outliers(read_table(spark, data_dir, "weather_daily"))
 
 
@@ -91,24 +120,37 @@ def missing_day_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of half hours in which a place has no snapshot."""
+    """The runs of half hours in which a place has no snapshot.
+
+    Each row is one outage as the snapshot table saw it, whatever its cause.
+    """
     return coverage.missed_ticks(read_table(spark, data_dir, "weather_data"))
 
 
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated places and place-hours per day, month and overall, from stored daily sketches."""
+    """Estimated places and place-hours per day, month and overall, from stored daily sketches.
+
+    Distinct counts cannot be added up across days, but their sketches can be merged without reading
+    the raw table again.
+    """
     sketches = Warehouse.scratch(spark).table("quality.coverage_sketches")
     sketches.replace(coverage.daily_sketches(read_table(spark, data_dir, "weather_daily")))
     return coverage.coverage_counts(sketches.read())
 
 
 def local_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots whose local clocks disagree with their epochs."""
+    """The snapshots whose local clocks disagree with their epochs.
+
+    A drift of whole hours points to a clock written in UTC or without daylight saving.
+    """
     return clocks.clock_mismatches(read_table(spark, data_dir, "weather_data"))
 
 
 def snapshot_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each snapshot beside its place's latest hour of history."""
+    """Each snapshot beside its place's latest hour of history.
+
+    The two feeds describe the same weather, so a large difference casts doubt on one of them.
+    """
     return clocks.compare_feeds(
         read_table(spark, data_dir, "weather_data"), read_table(spark, data_dir, "weather_daily")
     )

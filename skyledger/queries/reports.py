@@ -8,94 +8,150 @@ from skyledger.warehouse import Warehouse
 
 
 def daily_place_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored summary of each place's weather per day."""
+    """The stored summary of each place's weather per day.
+
+    Dashboards read this instead of the hours; a day that was loaded twice counts once.
+    """
     summary = Warehouse.scratch(spark).table("reports.daily_weather")
     summary.replace(places.summarise_days(read_table(spark, data_dir, "weather_daily")))
     return summary.read()
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's wind by compass sector."""
+    """Each place's wind by compass sector.
+
+    ``share`` is the part of the place's readings that came from the sector.
+    """
     return places.wind_sectors(read_table(spark, data_dir, "weather_daily"))
 
 
 def nearest_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's five nearest others within 50 km."""
+    """Each place's five nearest others within 50 km.
+
+    Their readings can stand in for a place's missing ones.
+    """
     return places.fallback_places(read_table(spark, data_dir, "weather_daily"))
 
 
 def place_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place with the one that stands for its group of near copies."""
+    """Each place with the one that stands for its group of near copies.
+
+    The service shifts coordinates and spellings over time, which splits one town's history over
+    several places.
+    """
     return places.alias_groups(read_table(spark, data_dir, "weather_daily"))
 
 
 def country_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature by country and month, with subtotals and a total."""
+    """Temperature by country and month, with subtotals and a total.
+
+    It counts as the star's facts do: repeats stay, and a place under two countries is in both.
+    """
     return countries.monthly_temperatures(read_table(spark, data_dir, "weather_daily"))
 
 
 def hottest_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's three hottest districts per day."""
+    """Each country's three hottest districts per day.
+
+    Equal temperatures go by name and coordinates, so the ranking is repeatable.
+    """
     return countries.daily_heat_ranking(read_table(spark, data_dir, "weather_daily"))
 
 
 def condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each sky condition per country and week."""
+    """The share of each sky condition per country and week.
+
+    Spellings that differ only in case or outer spaces count as one.
+    """
     return countries.weekly_skies(read_table(spark, data_dir, "weather_daily"))
 
 
 def rain_chance_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The service's chance of rain against what fell, per country and band."""
+    """The service's chance of rain against what fell, per country and band.
+
+    The outlook is well calibrated where the wet share of a band is close to its mean chance.
+    """
     return countries.rain_chance_scores(read_table(spark, data_dir, "weather_daily"))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's typical and extreme temperature, humidity, pressure and wind."""
+    """Each country's typical and extreme temperature, humidity, pressure and wind.
+
+    Estimates avoid sorting a large country in one task, and are within a thousandth in rank.
+    """
     return countries.measure_quantiles(read_table(spark, data_dir, "weather_daily"))
 
 
 def utc_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The local hours of all places on one UTC time line."""
+    """The local hours of all places on one UTC time line.
+
+    The service reports 24 local hours even when clocks change, so some never happened and some
+    happened twice; both are marked.
+    """
     return series.on_utc_time_line(read_table(spark, data_dir, "weather_daily"))
 
 
 def rolling_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour with the weather of the day up to it."""
+    """Every hour with the weather of the day up to it.
+
+    The window spans 24 hours on the clock, so missing hours shrink it and never stretch it.
+    """
     return series.trailing_day(read_table(spark, data_dir, "weather_daily"))
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours far from their place's normal for that time of day."""
+    """The hours far from their place's normal for that time of day.
+
+    Far means over three standard deviations, given at least twelve readings that vary.
+    """
     return series.unusual_temperatures(read_table(spark, data_dir, "weather_daily"))
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's temperatures as a regular series, with short gaps interpolated."""
+    """Each place's temperatures as a regular series, with short gaps interpolated.
+
+    Gaps of up to six hours are filled and marked; longer ones stay open.
+    """
     return series.regular_temperatures(read_table(spark, data_dir, "weather_daily"))
 
 
 def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's unbroken spells of precipitation."""
+    """Each place's unbroken spells of precipitation.
+
+    A dry, unknown or missing hour ends a spell; midnight does not.
+    """
     return rain.wet_spells(read_table(spark, data_dir, "weather_daily"))
 
 
 def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Areas of precipitation, followed across the map and the hours."""
+    """Areas of precipitation, followed across the map and the hours.
+
+    One front that passes over many places is one row, with its duration, extent and peak.
+    """
     return rain.wet_systems(read_table(spark, data_dir, "weather_daily"))
 
 
 def daily_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored summary of each place's air per day."""
+    """The stored summary of each place's air per day.
+
+    Limits for pollutants are set on daily means, which the half-hourly polls do not give.
+    """
     summary = Warehouse.scratch(spark).table("reports.daily_air")
     summary.replace(air.summarise_air(read_table(spark, data_dir, "weather_data")))
     return summary.read()
 
 
 def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The episodes of unhealthy air that lasted three hours or more."""
+    """The episodes of unhealthy air that lasted three hours or more.
+
+    Unhealthy is a US EPA index of 3 or more. A silence of over two hours ends an episode.
+    """
     return air.unhealthy_episodes(read_table(spark, data_dir, "weather_data"))
 
 
 def air_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each pollutant moves with the weather, per country."""
+    """How each pollutant moves with the weather, per country.
+
+    Each country has 24 rows: six pollutants against temperature, humidity, wind and rain.
+    """
     return air.weather_correlations(read_table(spark, data_dir, "weather_data"))

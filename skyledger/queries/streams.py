@@ -13,38 +13,59 @@ from skyledger.warehouse import Warehouse
 
 
 def current_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot table, with each accepted poll once."""
+    """The snapshot table, with each accepted poll once.
+
+    A poll is stored however late it lands, and ids grow from batch to batch.
+    """
     return _replay_polls(SnapshotFeed(Warehouse.scratch(spark)), data_dir)
 
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading of the polled feed once."""
+    """Each reading of the polled feed once.
+
+    Polls often repeat a stale reading, and several searches may poll the same place.
+    """
     return _replay_polls(DistinctReadingsFeed(Warehouse.scratch(spark)), data_dir)
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest conditions of every place."""
+    """The newest conditions of every place.
+
+    A map of the weather right now reads this instead of searching the snapshots.
+    """
     return _replay_polls(LatestConditionsFeed(Warehouse.scratch(spark)), data_dir)
 
 
 def stream_country_air_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fine dust per country in sliding three-hour windows."""
+    """Fine dust per country in sliding three-hour windows.
+
+    A late poll corrects the three windows that it falls in.
+    """
     return _replay_polls(CountryDustFeed(Warehouse.scratch(spark)), data_dir)
 
 
 def stream_air_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts for unhealthy air, open and cleared."""
+    """The alerts for unhealthy air, open and cleared.
+
+    An index of 4 raises an alert and only one of 2 clears it, so air at the limit does not flap.
+    """
     return _replay_polls(AirAlertFeed(Warehouse.scratch(spark)), data_dir)
 
 
 def stream_poll_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which each search's feed ran without a break."""
+    """The stretches in which each search's feed ran without a break.
+
+    A pause of over 45 minutes, which is one missed tick, starts a new session.
+    """
     feed = PollSessionFeed(Warehouse.scratch(spark), read_table(spark, data_dir, "watch_list"))
     return _replay_polls(feed, data_dir)
 
 
 def stream_history_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fact per district and hour, from its latest history response."""
+    """One fact per district and hour, from its latest history response.
+
+    Unlike the daily star, it is current as soon as a response lands and holds no repeats.
+    """
     responses = read_table(spark, data_dir, "history_responses")
     return replay(HistoryStarFeed(Warehouse.scratch(spark)), responses, "fetched_at")
 

@@ -2,26 +2,38 @@
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.warehouse.folders import FileSystem
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content``, byte for byte, to a file in ``folder`` named by ``file_id``."""
+    """Write each row's ``content`` to a file of its own in a new folder that executors share.
+
+    On a mounted folder the files are exact copies. Other file systems are reached through Spark's
+    text writer, which ends a file with a line break if it has none.
+    """
+    file_system = FileSystem(files.sparkSession, folder)
+    if file_system.root.startswith("file:"):
+        file_system.make_folder(file_system.root)
+        _write_directly(files, file_system.root.removeprefix("file:"))
+    else:
+        lines = files.select("file_id", F.regexp_replace("content", r"\n\z", "").alias("content"))
+        lines.write.partitionBy("file_id").text(folder)
+
 
+def _write_directly(files: DataFrame, folder: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = pyarrow.fs.FileSystem.from_uri(quote(folder, safe=":/@"))
-        file_system.create_dir(path)
         for batch in batches:
             for file in batch.to_pylist():
                 # Readers skip the hidden name, so a task that dies leaves no half file behind.
-                hidden = f"{path}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(hidden) as stream:
-                    stream.write(file["content"].encode())
-                file_system.move(hidden, f"{path}/{file['file_id']}.csv")
+                hidden = Path(folder, f".{uuid.uuid4().hex}")
+                hidden.write_bytes(file["content"].encode())
+                hidden.replace(Path(folder, f"{file['file_id']}.csv"))
             yield batch.select(["file_id"])
 
     written = files.select("file_id", "content").mapInArrow(write, "file_id bigint")

@@ -28,7 +28,8 @@ def read_files(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_B
     """
     is_small = F.col("_metadata.file_size") <= whole_bytes
     file = F.col("_metadata.file_path").alias("file")
-    texts = spark.read.text(folder, wholetext=True).where(is_small).select(file, "value")
+    whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    texts = whole.where(is_small).select(file, "value")
     cut = with_column_once(texts, "records", _records(F.regexp_replace("value", _LEADING_BOM, "")))
     small_files = cut.where(F.size("records") > 0).select(
         "file",
@@ -36,7 +37,7 @@ def read_files(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_B
         F.slice("records", 2, F.size("records")).alias("records"),
     )
 
-    lines = spark.read.text(folder, lineSep="\n").where(~is_small)
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(~is_small)
     if lines.isEmpty():
         return small_files
     blocks = _in_blocks(lines.select(file, "_metadata.file_block_start", "value"))

@@ -143,3 +143,13 @@ def test_files_are_unpacked_byte_for_byte(spark, tmp_path):
     files = frame(spark, "file_id bigint, content string", list(contents.items()))
     unpack_files(files, tmp_path.as_uri())
     assert {int(file.stem): file.read_bytes().decode() for file in tmp_path.iterdir()} == contents
+
+
+def test_files_are_unpacked_on_any_hadoop_file_system(spark, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.tests.link./shared", tmp_path.as_uri())
+    contents = [(1, "a\r\n1\r\n"), (2, "b\n2"), (3, "")]
+    files = frame(spark, "file_id bigint, content string", contents)
+    unpack_files(files, "viewfs://tests/shared/files")
+    read_back = read_files(spark, "viewfs://tests/shared/files")
+    assert values(read_back, "header", "records") == [(["a"], ["1"]), (["b"], ["2"])]
