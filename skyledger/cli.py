@@ -21,6 +21,7 @@ from skyledger.plans.history_load import RAW_TABLE, days_to_load, load_history
 from skyledger.plans.snapshot_load import SNAPSHOT_TABLE, load_snapshots
 from skyledger.plans.star import STAR_SCHEMA, Star
 from skyledger.queries.lookup import find_query
+from skyledger.reporting import REPORTS, build_report
 from skyledger.session import build_session
 from skyledger.sources.database import Database
 from skyledger.sources.service import HttpService
@@ -53,10 +54,12 @@ _OPTIONS = {
     "max_concurrent": {"type": int, "help": "most requests in flight"},
     "name": {"type": find_query, "dest": "query", "help": "a function of skyledger.queries"},
     "output": {"help": "new folder for the result as Parquet; without it, some rows are shown"},
+    "report": {"choices": REPORTS},
     "responses": {"help": "Parquet files of responses to use instead of the landed ones"},
     "schema": {"help": "schema of the star's tables"},
     "separator": {"help": "joins nested keys into column names"},
     "service_url": {"help": "address of the weather service"},
+    "snapshots": {"help": "table of stored polls to read, as schema.table"},
     "source": {"help": "raw table to read, as schema.table"},
     "table": {"help": "warehouse table, as schema.table"},
     "warehouse": {"help": "root folder of the warehouse"},
@@ -267,6 +270,22 @@ def _stream(run: Run) -> None:
         feed.catch_up(landing)
 
 
+@command(
+    "warehouse", "report", source=RAW_TABLE, snapshots=SNAPSHOT_TABLE, watch_list=None, table=None
+)
+def _report(run: Run) -> None:
+    """Store a report or check of the warehouse's own tables, by default as reports.<name>."""
+    warehouse = run.open_warehouse()
+    readers = {
+        "raw": warehouse.table(run.source).read,
+        "stored_polls": warehouse.table(run.snapshots).read,
+        "responses": fetch.history_landing(warehouse).read,
+        "deliveries": fetch.poll_landing(warehouse).read,
+        "watch_list": run.read_watch_list,
+    }
+    warehouse.table(run.table or f"reports.{run.report}").replace(build_report(run.report, readers))
+
+
 @command("name", "data_dir", output=None)
 def _query(run: Run) -> None:
     """Run a report, check, model or rehearsal of a job over a folder of tables."""

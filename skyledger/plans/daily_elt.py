@@ -37,9 +37,12 @@ def fetch_due_history(
 
 
 def run_daily_elt(responses: DataFrame, warehouse: Warehouse, as_of: date) -> Star:
-    """Backfill or extend the raw table and, once that load is complete, refresh the star."""
+    """Backfill or extend the raw table and, once that load is complete, refresh the star.
+
+    A run that is retried after its load does not append the day again.
+    """
     raw = warehouse.table(RAW_TABLE)
-    load_history(responses, raw, as_of)
+    load_history(responses, raw, as_of, once=True)
     star = Star(warehouse)
     star.refresh(raw.publish())
     return star

@@ -31,17 +31,16 @@ def responses_due(responses: DataFrame, as_of: date, target_exists: bool) -> Dat
     return responses.where(F.col("dt").isin(days_to_load(as_of, target_exists)))
 
 
-def append_history(responses: DataFrame, target: Table, batch: str | None = None) -> None:
-    """Append the hours of all usable responses, all or nothing, and quarantine the others.
+def load_history(responses: DataFrame, target: Table, as_of: date, once: bool = False) -> None:
+    """Backfill ``target`` if it is absent, or append the day ``as_of`` if it exists, even empty.
 
-    Nothing is deduplicated: a day fetched or loaded twice is stored twice, unless the second load
-    repeats the first one's ``batch`` name.
+    The hours of all usable responses are appended, all or nothing, and the others quarantined.
+    Nothing is deduplicated: a day that was fetched twice is stored twice, and so is a day that is
+    loaded twice, unless both runs say ``once``.
     """
-    with sorted_out(check_history(responses)) as (accepted, refused), writing_together():
+    exists = target.exists()
+    batch = f"{'day' if exists else 'backfill'}-{as_of}" if once else None
+    checked = check_history(responses_due(responses, as_of, exists))
+    with sorted_out(checked) as (accepted, refused), writing_together():
         quarantine_of(target, "responses").append(refused, batch)
         target.append(hourly_rows(accepted), batch)
-
-
-def load_history(responses: DataFrame, target: Table, as_of: date) -> None:
-    """Backfill ``target`` if it is absent, or append the day ``as_of`` if it exists, even empty."""
-    append_history(responses_due(responses, as_of, target.exists()), target)

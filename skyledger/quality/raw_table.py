@@ -36,17 +36,17 @@ def split_by_rules(raw: DataFrame, clean: Table, quarantine: Table) -> None:
         clean.replace(marked.where(F.col("failed_rules").isNull()).drop("failed_rules"))
 
 
-def profile_columns(table: DataFrame) -> DataFrame:
+def profile_columns(raw: DataFrame) -> DataFrame:
     """Each column's nulls, exact number of distinct values, and range or greatest text length.
 
     Columns of one type are stacked and counted together, so every column is read once and keeps
     its exact values.
     """
-    types = dict.fromkeys(field.dataType for field in table.schema)
-    per_value = functools.reduce(DataFrame.union, (_value_counts(table, kind) for kind in types))
-    names = F.explode(constant(table.columns, "array<string>"))
+    types = dict.fromkeys(field.dataType for field in raw.schema)
+    per_value = functools.reduce(DataFrame.union, (_value_counts(raw, kind) for kind in types))
+    names = F.explode(constant(raw.columns, "array<string>"))
     # An entry without rows for every column keeps them all in the profile of an empty table.
-    listed = table.sparkSession.range(0, 1, 1, 1).select(names.alias("column_name"))
+    listed = raw.sparkSession.range(0, 1, 1, 1).select(names.alias("column_name"))
     rows = F.coalesce("rows", F.lit(0))
     return (
         per_value.unionByName(listed, allowMissingColumns=True)
@@ -62,13 +62,13 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
-def _value_counts(table: DataFrame, kind: T.DataType) -> DataFrame:
-    names = [field.name for field in table.schema if field.dataType == kind]
+def _value_counts(raw: DataFrame, kind: T.DataType) -> DataFrame:
+    names = [field.name for field in raw.schema if field.dataType == kind]
     value = F.col("value")
     number = value if isinstance(kind, T.NumericType) else F.lit(None)
     length = F.length(value) if isinstance(kind, T.StringType) else F.lit(None)
     return (
-        table.unpivot([], names, "column_name", "value")
+        raw.unpivot([], names, "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("rows"))
         .select(

@@ -1,13 +1,26 @@
+import inspect
 from datetime import date
 
 import pytest
 
 from skyledger import cli
 from skyledger.plans.star import Star
+from skyledger.reporting import REPORTS
+from skyledger.schemas import RAW_HOURS
 from skyledger.sources.dataset import table_path
 from skyledger.streaming.conditions import LatestConditionsFeed
 from skyledger.warehouse import Warehouse
-from tests.builders import history_body, hour, poll, poll_body, response, values, write_dataset
+from tests.builders import (
+    frame,
+    history_body,
+    hour,
+    poll,
+    poll_body,
+    raw_row,
+    response,
+    values,
+    write_dataset,
+)
 
 
 @pytest.fixture
@@ -28,6 +41,21 @@ def test_loading_building_and_extending_the_star(spark, dataset, tmp_path):
     assert Star(Warehouse(spark, root)).districts.read().count() == 1
 
 
+def test_storing_a_report_of_the_warehouse(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.table("raw.hours").replace(frame(spark, RAW_HOURS, [raw_row(), raw_row()]))
+    report = ["--report", "daily_place_summary", "--source", "raw.hours"]
+    cli.main(["report", "--warehouse", str(tmp_path), *report])
+    assert values(warehouse.table("reports.daily_place_summary").read(), "readings") == [1]
+
+
+def test_every_report_names_its_inputs_as_the_command_does():
+    known = {"raw", "stored_polls", "responses", "deliveries", "watch_list"}
+    for report in REPORTS.values():
+        parameters = inspect.signature(report).parameters.values()
+        assert {p.name for p in parameters if p.default is p.empty} <= known
+
+
 def test_streaming_once(spark, dataset, tmp_path):
     root, polls = str(tmp_path / "warehouse"), f"{dataset}/current_*.parquet"
     cli.main(["stream", "--warehouse", root, "--feed", "latest-conditions", "--responses", polls])

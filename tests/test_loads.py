@@ -58,6 +58,13 @@ def test_the_first_run_backfills_a_week_and_later_runs_add_their_day(ten_days, t
     assert set(values(refused, "response_id", "verdict", "body")) == {(99, "malformed", "<html>")}
 
 
+def test_a_retried_run_can_leave_its_day_alone(ten_days, target):
+    target.create(RAW_HOURS)
+    for _ in range(2):
+        load_history(ten_days, target, DAY, once=True)
+    assert values(target.read(), "temp_c") == [11]
+
+
 def test_a_stopped_backfill_leaves_no_table(ten_days, target):
     with pytest.raises(Exception, match="stopped"):
         load_history(failing(ten_days, "body"), target, DAY)
