@@ -1,11 +1,11 @@
 """Fine dust from gases and weather, to fill missing values and cross-check reported ones."""
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import plausible
-from skyledger.learning.fitting import clipped, feature_vector, fit_and_store
+from skyledger.learning.fitting import clipped, feature_vector, fit_and_store, least_squares
 from skyledger.operators.readings import snapshots
 
 GASES = ("co", "no2", "o3", "so2")
@@ -22,7 +22,7 @@ def train(stored_polls: DataFrame, before_epoch: int, folder: str) -> None:
     """
     examples = _with_features(stored_polls).where(_is_training(before_epoch))
     labelled = examples.withColumn("label", F.log1p("pm2_5"))
-    fit_and_store(LinearRegression(solver="normal"), labelled, len(_features()), folder)
+    fit_and_store(least_squares(), labelled, len(_features()), folder)
 
 
 def estimate(stored_polls: DataFrame, before_epoch: int, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,11 @@ def feature_vector(values: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(F.coalesce(v.cast("double"), F.lit(0.0)) for v in values)))
 
 
+def least_squares() -> LinearRegression:
+    """A linear fit in one pass. A slight penalty keeps it stable when inputs move together."""
+    return LinearRegression(solver="normal", regParam=1e-4)
+
+
 def fit_and_store(estimator: Estimator, examples: DataFrame, size: int, folder: str) -> None:
     """Fit on ``label`` and on ``features`` of ``size`` values, and save to a new folder.
 

@@ -2,13 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_plausible
 from skyledger.functions.times import DAY, HOUR, midnight
-from skyledger.learning.fitting import clipped, feature_vector, fit_and_store
+from skyledger.learning.fitting import clipped, feature_vector, fit_and_store, least_squares
 from skyledger.operators.lookback import Lookback
 from skyledger.operators.readings import READING_KEY, readings
 from skyledger.schemas import PLACE
@@ -22,8 +22,7 @@ def train(raw: DataFrame, before: date, folder: str) -> None:
     """Fit one linear model for all places on the readings before a date, and store it."""
     examples = _with_features(_temperatures(raw).where(F.col("time_recorded") < midnight(before)))
     change = clipped(F.col("temp_c") - F.col("day_before_c"), -_MAX_CHANGE_C, _MAX_CHANGE_C)
-    estimator = LinearRegression(solver="normal")
-    fit_and_store(estimator, examples.withColumn("label", change), len(_OLDER_VALUES), folder)
+    fit_and_store(least_squares(), examples.withColumn("label", change), len(_OLDER_VALUES), folder)
 
 
 def predict(raw: DataFrame, since: date, folder: str) -> DataFrame:

@@ -76,6 +76,7 @@ def _nearest_to_sites(
     )
     distance = distance_km(F.col("lat"), F.col("lon"), F.col("near.lat"), F.col("near.lon"))
     # Spark's size estimates ignore the exploded rows, so it must not pick a broadcast by them.
+    # Adaptive execution splits the coarse cubes that hold a whole city.
     pairs = (
         searches.join(targets.hint("merge"), [*within, "side", *AXES])
         .withColumn("distance_km", distance)

@@ -14,7 +14,7 @@ from skyledger.operators.numbering import number_rows
 from skyledger.schemas import HISTORY_RESPONSES, POLLS
 from skyledger.sources.polls import distinct_polls
 from skyledger.sources.service import RecordedService, Service
-from skyledger.warehouse import DatedTable, Table, Warehouse, checkpoint, writing_together
+from skyledger.warehouse import DatedTable, SparseTable, Warehouse, checkpoint, writing_together
 
 MAX_CONCURRENT = 16
 
@@ -24,7 +24,7 @@ class Landing:
     """Where a feed's successful responses and failed requests are kept."""
 
     responses: DatedTable
-    failures: Table
+    failures: SparseTable
     columns: T.StructType
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ class Landing:
 def history_landing(warehouse: Warehouse) -> Landing:
     return Landing(
         warehouse.dated_table("landing.history_responses", "dt"),
-        warehouse.table("landing.history_failures"),
+        SparseTable(warehouse, "landing.history_failures"),
         HISTORY_RESPONSES,
     )
 
@@ -48,7 +48,7 @@ def history_landing(warehouse: Warehouse) -> Landing:
 def poll_landing(warehouse: Warehouse) -> Landing:
     return Landing(
         warehouse.dated_table("landing.current_responses", "tick"),
-        warehouse.table("landing.current_failures"),
+        SparseTable(warehouse, "landing.current_failures"),
         POLLS,
     )
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.sources.documents import OK, usable
-from skyledger.warehouse import Table, cached
+from skyledger.warehouse import SparseTable, Table, cached
 
 
 def quarantine_of(target: Table, kind: str) -> Table:
     """The table that keeps one kind of input that did not reach ``target``."""
-    return target.warehouse.table(f"quarantine.{target.name.replace('.', '_')}_{kind}")
+    return SparseTable(target.warehouse, f"quarantine.{target.name.replace('.', '_')}_{kind}")
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.plans.quarantine import quarantine_of
 from skyledger.quality import clocks, coverage, neighbours, raw_table, responses, searches
 from skyledger.schemas import PLACE
 from skyledger.sources.dataset import read_table
@@ -82,8 +83,8 @@ def measurement_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     The rules catch impossible values and pairs of units that disagree. All other rows go to a clean
     table.
     """
-    warehouse = Warehouse.scratch(spark)
-    clean, failing = warehouse.table("clean.hours"), warehouse.table("quarantine.impossible_hours")
+    clean = Warehouse.scratch(spark).table("clean.hours")
+    failing = quarantine_of(clean, "rows")
     raw_table.split_by_rules(read_table(spark, data_dir, "weather_daily"), clean, failing)
     return failing.read().select(*PLACE, "localtime_epoch", "time", "failed_rules")
 

@@ -101,10 +101,10 @@ class AirAlertFeed(LedgerFeed):
 
     def update(self, new_polls: DataFrame, first_day: date, batch: str) -> None:
         turn, since = _turn("polled_at", "poll_id"), F.col("since")
-        changes = new_polls.groupBy("location_id").agg(F.min(turn).alias("since"))
+        changes = checkpoint(new_polls.groupBy("location_id").agg(F.min(turn).alias("since")))
         days = [None, *self.table.days(since=first_day)]
 
-        stored = self.table.read(days).join(changes, "location_id", "left")
+        stored = join_lookup(self.table.read(days), changes, ["location_id"], "left")
         is_open = F.col("cleared_at").isNull() | (_turn("cleared_at", "cleared_poll_id") >= since)
         in_doubt = since.isNotNull() & is_open
         raised = stored.where(in_doubt).select("location_id", _turn("raised_at", "raised_poll_id"))

@@ -2,10 +2,11 @@
 
 from skyledger.warehouse.commits import writing_together
 from skyledger.warehouse.scratch import cached, checkpoint, scratch_folder
-from skyledger.warehouse.tables import DatedTable, Table, Warehouse
+from skyledger.warehouse.tables import DatedTable, SparseTable, Table, Warehouse
 
 __all__ = [
     "DatedTable",
+    "SparseTable",
     "Table",
     "Warehouse",
     "cached",

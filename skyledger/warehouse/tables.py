@@ -225,6 +225,14 @@ class Table:
             self.publish()
 
 
+class SparseTable(Table):
+    """A table for the few rows that are picked from a large input, such as refused ones."""
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        # Without this, every task that read the input would write a tiny file of its own.
+        super()._save(rows.hint("rebalance"), folder)
+
+
 class DatedTable(Table):
     """A table filed by a date derived from each row, so that jobs touch only the days they need.
 
