@@ -77,8 +77,8 @@ class CountryDustFeed(LedgerFeed):
 class AirAlertFeed(LedgerFeed):
     """Keeps one alert for each time a watched search's air turned unhealthy.
 
-    A late poll can split, join or move the alerts from its own time on, so these are worked out
-    again from the ledger. Alerts that were cleared before it are final.
+    A late poll can split or move alerts, so a search's open and recently cleared ones are worked
+    out again from the ledger. Alerts cleared before a batch's first day are final and not read.
     """
 
     def __init__(self, warehouse: Warehouse, table: str = "live.air_alerts"):
@@ -88,7 +88,6 @@ class AirAlertFeed(LedgerFeed):
                 location_id=INTEGER,
                 raised_poll_id=INTEGER,
                 raised_at=WALL_CLOCK,
-                cleared_poll_id=INTEGER,
                 cleared_at=WALL_CLOCK,
                 polls=INTEGER,
                 worst_index=INTEGER,
@@ -100,26 +99,15 @@ class AirAlertFeed(LedgerFeed):
         return rated.select("poll_id", "polled_at", "location_id", "us_epa_index")
 
     def update(self, new_polls: DataFrame, first_day: date, batch: str) -> None:
-        turn, since = _turn("polled_at", "poll_id"), F.col("since")
-        changes = checkpoint(new_polls.groupBy("location_id").agg(F.min(turn).alias("since")))
         days = [None, *self.table.days(since=first_day)]
+        recent = self.table.read(days)
+        starts = checkpoint(_starting_points(new_polls, recent))
+        start_day = starts.agg(F.min("start.polled_at").cast("date")).first()[0]
 
-        stored = join_lookup(self.table.read(days), changes, ["location_id"], "left")
-        is_open = F.col("cleared_at").isNull() | (_turn("cleared_at", "cleared_poll_id") >= since)
-        in_doubt = since.isNotNull() & is_open
-        raised = stored.where(in_doubt).select("location_id", _turn("raised_at", "raised_poll_id"))
-        starts = checkpoint(
-            changes.union(raised).groupBy("location_id").agg(F.min("since").alias("since"))
-        )
-
-        start_day = starts.agg(F.min("since.polled_at").cast("date")).first()[0]
         polls = self.ledger.read(self.ledger.days(since=start_day or first_day))
-        redone = find_alerts(join_lookup(polls, starts, ["location_id"]).where(turn >= since))
-        final = stored.where(~in_doubt).drop("since")
-        self.table.replace_days(final.unionByName(redone), days, batch)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("cleared_poll_id")
+        affected = join_lookup(polls, starts, ["location_id"]).where(_turn() >= F.col("start"))
+        untouched = join_lookup(recent, starts, ["location_id"], "anti")
+        self.table.replace_days(untouched.unionByName(find_alerts(affected)), days, batch)
 
 
 def find_alerts(polls: DataFrame) -> DataFrame:
@@ -128,7 +116,7 @@ def find_alerts(polls: DataFrame) -> DataFrame:
     runs = find_runs(
         polls,
         ["location_id"],
-        at=_turn("polled_at", "poll_id"),
+        at=_turn(),
         block=floor_to(to_seconds(F.col("polled_at")), HOUR),
         state=F.when(index >= RAISE_AT_INDEX, True).when(index <= CLEAR_AT_INDEX, False),
         totals={"polls": (F.sum, F.lit(1)), "worst_index": (F.max, index)},
@@ -137,13 +125,25 @@ def find_alerts(polls: DataFrame) -> DataFrame:
         "location_id",
         "first.poll_id AS raised_poll_id",
         "first.polled_at AS raised_at",
-        "next.poll_id AS cleared_poll_id",
         "next.polled_at AS cleared_at",
         "polls",
         "worst_index",
     )
 
 
-def _turn(polled_at: str, poll_id: str) -> Column:
+def _starting_points(new_polls: DataFrame, recent: DataFrame) -> DataFrame:
+    """For each search with new polls, a poll before which no alert was open and nothing is new."""
+    added = new_polls.selectExpr("location_id", "polled_at", "poll_id", "true AS is_new")
+    raising = recent.selectExpr("location_id", "raised_at", "raised_poll_id", "false")
+    return (
+        added.union(raising)
+        .groupBy("location_id")
+        .agg(F.min(_turn()).alias("start"), F.bool_or("is_new").alias("has_news"))
+        .where("has_news")
+        .drop("has_news")
+    )
+
+
+def _turn() -> Column:
     """A poll's place in the order of its search."""
-    return F.struct(F.col(polled_at).alias("polled_at"), F.col(poll_id).alias("poll_id"))
+    return F.struct("polled_at", "poll_id")
