@@ -310,6 +310,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in the active session, or in a new one."""
     run = build_parser().parse_args(arguments, Run())
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)

@@ -55,4 +55,5 @@ def store_figures(spark: SparkSession, folder: str, figures: dict) -> None:
 
 
 def load_figures(spark: SparkSession, folder: str) -> dict:
+    """Read what :func:`store_figures` saved."""
     return json.loads(FileSystem(spark, folder).read_text(f"{folder}/{_FIGURES_FILE}"))

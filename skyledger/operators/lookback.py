@@ -26,6 +26,7 @@ class Lookback:
 
     @property
     def window(self) -> WindowSpec:
+        """One key's rows of one block, in order of time."""
         return self.window_by()
 
     def window_by(self, *more_keys: Column) -> WindowSpec:
@@ -33,11 +34,13 @@ class Lookback:
         return Window.partitionBy(*self.keys, "_block", *more_keys).orderBy("seconds")
 
     def spread(self, rows: DataFrame, clock: Column) -> DataFrame:
+        """Put each row in its block, and in the next if it can be seen from there."""
         seconds = F.col("seconds")
         blocks = F.array_distinct(F.array(self._block(seconds), self._block(seconds + self.reach)))
         return rows.withColumn("seconds", to_seconds(clock)).withColumn("_block", F.explode(blocks))
 
     def gather(self, rows: DataFrame) -> DataFrame:
+        """Keep each row only in its own block."""
         return rows.where(F.col("_block") == self._block(F.col("seconds"))).drop("_block")
 
     def earlier(self, value: Column | str, seconds: int) -> Column:

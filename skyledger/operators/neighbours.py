@@ -51,26 +51,13 @@ def _nearest_to_sites(
 ) -> DataFrame:
     """Each site with the array of its ``count`` ``nearest`` places, in order."""
     site = [*within, "lat", "lon"]
-    here = position(F.col("lat"), F.col("lon"))
     radius = round(1000 * radius_km)
-    sides = [1]
-    while sides[-1] <= radius:
-        sides.append(sides[-1] * _GRID_STEP)
-
-    # The margin takes in every place that ties once distances are in whole metres.
-    reach = F.least(_whole_metres(F.col("enough_km")), F.lit(radius)) + 0.501
-    side = F.coalesce(*(F.when(F.col("reach") <= width, width) for width in sides))
-    searches = (
-        _with_enough_distance(places.select(*site).distinct(), count, within)
-        .withColumns({"reach": reach, "here": here})
-        .withColumn("side", side)
-        .select(*site, "side", "reach", *cubes_near(F.col("here"), F.col("reach"), F.col("side")))
-    )
+    searches = _searches(places.select(*site).distinct(), count, radius, within)
     # Of the places at one site, only the first few can be among anybody's nearest.
     targets = (
         top_per_key(places, site, places.columns, count, "rank")
-        .withColumns({"near": F.struct(*places.columns), "here": here})
-        .withColumn("side", F.explode(F.lit(sides)))
+        .withColumns({"near": F.struct(*places.columns), "here": _here()})
+        .withColumn("side", F.explode(F.lit(_cube_sides(radius))))
         .withColumn("cube", cube_of(F.col("here"), F.col("side")))
         .select(*within, "near", "side", "cube.*")
     )
@@ -88,6 +75,20 @@ def _nearest_to_sites(
     return ranked.groupBy(*site).agg(in_order.alias("nearest"))
 
 
+def _searches(sites: DataFrame, count: int, radius: int, within: Sequence[str]) -> DataFrame:
+    """Each site with its ``reach`` in metres, once for every cube that it must look into."""
+    # The margin takes in every place that ties once distances are in whole metres.
+    reach = F.least(_whole_metres(F.col("enough_km")), F.lit(radius)) + 0.501
+    side = F.coalesce(*(F.when(F.col("reach") <= width, width) for width in _cube_sides(radius)))
+    cubes = cubes_near(F.col("here"), F.col("reach"), F.col("side"))
+    return (
+        _with_enough_distance(sites, count, within)
+        .withColumns({"reach": reach, "here": _here()})
+        .withColumn("side", side)
+        .select(*sites.columns, "side", "reach", *cubes)
+    )
+
+
 def _with_enough_distance(sites: DataFrame, count: int, within: Sequence[str]) -> DataFrame:
     """Add ``enough_km``, within which at least ``count`` sites lie; null if that is not known.
 
@@ -108,5 +109,17 @@ def _with_enough_distance(sites: DataFrame, count: int, within: Sequence[str]) -
     return ranges.withColumn("enough_km", F.get(F.sort_array(distances), count - 1))
 
 
+def _cube_sides(radius: int) -> list[int]:
+    """The width in metres of each grid's cubes, up to the first that spans the radius."""
+    sides = [1]
+    while sides[-1] <= radius:
+        sides.append(sides[-1] * _GRID_STEP)
+    return sides
+
+
+def _here() -> Column:
+    return position(F.col("lat"), F.col("lon"))
+
+
 def _whole_metres(km: Column) -> Column:
     return F.floor(1000 * km + 0.5)

@@ -58,6 +58,7 @@ class Backfill:
             self.hours.replace_days(hourly_rows(best, *_REQUEST_COLUMNS.names), days)
 
     def mark_finished(self, days: Sequence[date]) -> None:
+        """Record written days, so that later runs skip them even if more responses land."""
         spark = self.responses.sparkSession
         self.finished.append(spark.range(0, 1, 1, 1).select(F.explode(F.lit(days)).alias("dt")))
 

@@ -38,6 +38,7 @@ class Landing:
 
 
 def history_landing(warehouse: Warehouse) -> Landing:
+    """Where history lands, filed by the day that was asked for."""
     return Landing(
         warehouse.dated_table("landing.history_responses", "dt"),
         SparseTable(warehouse, "landing.history_failures"),
@@ -46,6 +47,7 @@ def history_landing(warehouse: Warehouse) -> Landing:
 
 
 def poll_landing(warehouse: Warehouse) -> Landing:
+    """Where polls land, filed by the UTC day of their tick."""
     return Landing(
         warehouse.dated_table("landing.current_responses", "tick"),
         SparseTable(warehouse, "landing.current_failures"),

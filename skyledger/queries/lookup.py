@@ -8,6 +8,7 @@ from skyledger.queries import documents, fetching, learning, loads, quality, rep
 
 
 def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The query of this name, whichever topic it belongs to."""
     for module in (documents, fetching, learning, loads, quality, reports, star, streams):
         function = getattr(module, name, None)
         if getattr(function, "__module__", None) == module.__name__ and not name.startswith("_"):

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_plausible
+from skyledger.functions.sql_text import constant
 from skyledger.functions.times import HOUR, WEEK, floor_to, from_seconds, to_seconds
 from skyledger.operators.components import with_components
 from skyledger.operators.readings import readings
@@ -15,6 +16,7 @@ from skyledger.warehouse import checkpoint
 
 CELLS_PER_DEGREE = 4
 _CELLS_AROUND = 360 * CELLS_PER_DEGREE
+_PATCH = ("hour", "cell_y", "cell_x")
 # Steps in hour, row and column to half of a patch's 26 neighbours; the other half step to it.
 _FORWARD_STEPS = [step for step in itertools.product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
 
@@ -45,37 +47,18 @@ def wet_systems(raw: DataFrame) -> DataFrame:
     A patch is a wet quarter-degree cell in one hour of one zone. A system is named by its first
     patch. However many places report, the grid and the calendar bound the number of patches.
     """
-    hour, row, column = F.col("hour"), F.col("cell_y"), F.col("cell_x")
-    patches = checkpoint(
-        _wet_readings(raw)
-        .where(is_plausible("lat") & is_plausible("lon"))
-        .groupBy(
-            "tz_id",
-            F.floor(to_seconds(F.col("time_recorded")) / HOUR).alias("hour"),
-            F.floor(CELLS_PER_DEGREE * F.col("lat")).alias("cell_y"),
-            F.pmod(F.floor(CELLS_PER_DEGREE * F.col("lon")), _CELLS_AROUND).alias("cell_x"),
-        )
-        .agg(F.max("precip_mm").alias("precip_mm"))
-        .withColumn("node", _patch_number(hour, row, column))
-    )
-    steps = F.expr(f"inline(array({', '.join(map(str, _FORWARD_STEPS))})) AS (later, north, east)")
-    neighbour = _patch_number(hour + F.col("later"), row + F.col("north"), column + F.col("east"))
-    touching = (
-        patches.select("*", steps)
-        .select("tz_id", F.col("node").alias("source"), neighbour.alias("target"))
-        .join(patches.select("tz_id", F.col("node").alias("target")), ["tz_id", "target"], "semi")
-    )
+    patches = checkpoint(_patches(raw))
     cells = (
-        with_components(patches, touching, scope=["tz_id"])
-        .groupBy("tz_id", "component", row, column)
+        with_components(patches, _touching(patches), scope=["tz_id"])
+        .groupBy("tz_id", "component", "cell_y", "cell_x")
         .agg(
-            F.min(hour).alias("first_hour"),
-            F.max(hour).alias("last_hour"),
+            F.min("hour").alias("first_hour"),
+            F.max("hour").alias("last_hour"),
             F.count("*").alias("patches"),
             F.max("precip_mm").alias("precip_mm"),
         )
     )
-    first = F.min(F.struct("first_hour", row, column))
+    first = F.min(F.struct("first_hour", "cell_y", "cell_x"))
     systems = cells.groupBy("tz_id", "component").agg(
         from_seconds(first["first_hour"] * HOUR).alias("first_hour"),
         first["cell_y"].alias("cell_y"),
@@ -88,6 +71,32 @@ def wet_systems(raw: DataFrame) -> DataFrame:
     return systems.drop("component")
 
 
+def _patches(raw: DataFrame) -> DataFrame:
+    return (
+        _wet_readings(raw)
+        .where(is_plausible("lat") & is_plausible("lon"))
+        .groupBy(
+            "tz_id",
+            F.floor(to_seconds(F.col("time_recorded")) / HOUR).alias("hour"),
+            F.floor(CELLS_PER_DEGREE * F.col("lat")).alias("cell_y"),
+            F.pmod(F.floor(CELLS_PER_DEGREE * F.col("lon")), _CELLS_AROUND).alias("cell_x"),
+        )
+        .agg(F.max("precip_mm").alias("precip_mm"))
+        .withColumn("node", _patch_number(*map(F.col, _PATCH)))
+    )
+
+
+def _touching(patches: DataFrame) -> DataFrame:
+    """Each pair of neighbouring patches once, as ``source`` and ``target``."""
+    step = F.explode(constant(_FORWARD_STEPS, "array<array<int>>"))
+    moved = (F.col(name) + F.col("step")[axis] for axis, name in enumerate(_PATCH))
+    return (
+        patches.withColumn("step", step)
+        .select("tz_id", F.col("node").alias("source"), _patch_number(*moved).alias("target"))
+        .join(patches.select("tz_id", F.col("node").alias("target")), ["tz_id", "target"], "semi")
+    )
+
+
 def _wet_readings(raw: DataFrame) -> DataFrame:
     return readings(raw, "precip_mm").where(F.col("precip_mm") > 0)
 

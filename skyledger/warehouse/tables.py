@@ -55,6 +55,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark), f"run_{uuid.uuid4().hex[:12]}_")
 
     def folder(self, *parts: str) -> str:
+        """A path below the warehouse's root."""
         return "/".join([self.files.root, *parts])
 
     def table(self, name: str) -> Table:
@@ -119,6 +120,7 @@ class Table:
         return self._scan(self._loads(batch))
 
     def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name was stored since the table was last replaced."""
         return self.exists() and bool(self._loads(batch))
 
     def last_serial(self, column: str) -> int:
