@@ -1,6 +1,6 @@
 """Groups of places with similar weather, by k-means."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from skyledger.schemas import PLACE
 
 GROUPS = 6
 
+_MAX_STARTS = 4
 _MEASURES = ("temp_c", "humidity", "wind_kph", "precip_mm")
 _MEANS = tuple(f"mean_{name}" for name in _MEASURES)
 
@@ -34,7 +35,8 @@ def train(climates: DataFrame, folder: str, groups: int = GROUPS) -> None:
     model = {"centres": summary.centres, "spreads": summary.spreads, "centroids": []}
     if summary.places:
         points = climates.select(array_to_vector(F.array(*_standardised(model))).alias("features"))
-        fitted = KMeans(k=groups, initSteps=groups - 1, maxIter=100, tol=1e-3, seed=0).fit(points)
+        total_variance = summary.places * sum(spread > 0 for spread in summary.spreads)
+        fitted = _cluster(points, groups, good_cost=total_variance / 2)
         model["centroids"] = sorted(centroid.tolist() for centroid in fitted.clusterCenters())
     store_figures(climates.sparkSession, folder, model)
 
@@ -56,6 +58,18 @@ def assign(climates: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _cluster(points: DataFrame, groups: int, good_cost: float) -> KMeansModel:
+    """K-means, started again if it settles on a poor result or leaves a group empty."""
+    fits = []
+    for seed in range(_MAX_STARTS):
+        fit = KMeans(k=groups, initSteps=groups - 1, maxIter=100, tol=1e-3, seed=seed).fit(points)
+        cost = fit.summary.trainingCost
+        if cost == 0 or (cost <= good_cost and all(fit.summary.clusterSizes)):
+            return fit
+        fits.append(fit)
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
 def _standardised(model: dict) -> list[Column]:
     return [
         (F.col(name) - centre) / spread if spread else F.lit(0.0)

@@ -15,20 +15,28 @@ _AMOUNTS = (*GASES, "wind_kph", "precip_mm", "humidity")
 _MAX_LOG_DUST = 12
 
 
-def train(stored_polls: DataFrame, before_epoch: int, folder: str) -> None:
+def prepare(stored_polls: DataFrame) -> DataFrame:
+    """Every snapshot with its plausible gases, weather and fine dust."""
+    measures = (*_AMOUNTS, "pm2_5")
+    return snapshots(stored_polls, *measures).select(
+        "id", "last_updated_epoch", *(plausible(name).alias(name) for name in measures)
+    )
+
+
+def train(air: DataFrame, before_epoch: int, folder: str) -> None:
     """Fit on the snapshots before an epoch that report fine dust, and store the model.
 
     Pollutants scale one another, so the model is linear in their logarithms.
     """
-    examples = _with_features(stored_polls).where(_is_training(before_epoch))
+    examples = _with_features(air).where(_is_training(before_epoch))
     labelled = examples.withColumn("label", F.log1p("pm2_5"))
     fit_and_store(least_squares(), labelled, len(_features()), folder)
 
 
-def estimate(stored_polls: DataFrame, before_epoch: int, folder: str) -> DataFrame:
+def estimate(air: DataFrame, before_epoch: int, folder: str) -> DataFrame:
     """Estimate every snapshot with a gas that the model was not fitted on."""
     has_gas = F.coalesce(*GASES).isNotNull()
-    examples = _with_features(stored_polls).where(has_gas & ~_is_training(before_epoch))
+    examples = _with_features(air).where(has_gas & ~_is_training(before_epoch))
     dust = F.expm1(clipped(F.col("prediction"), 0, _MAX_LOG_DUST))
     estimated = LinearRegressionModel.load(folder).transform(examples)
     return estimated.select("id", "pm2_5", dust.alias("estimated_pm2_5"))
@@ -43,7 +51,5 @@ def _features() -> list[Column]:
     return [value for name in _AMOUNTS for value in (F.log1p(name), F.col(name).isNull())]
 
 
-def _with_features(stored_polls: DataFrame) -> DataFrame:
-    measures = (*_AMOUNTS, "pm2_5")
-    believed = snapshots(stored_polls, *measures).withColumns({n: plausible(n) for n in measures})
-    return believed.withColumn("features", feature_vector(_features()))
+def _with_features(air: DataFrame) -> DataFrame:
+    return air.withColumn("features", feature_vector(_features()))

@@ -17,7 +17,6 @@ from skyledger.learning.fitting import (
     time_of_day,
 )
 from skyledger.operators.readings import READING_KEY, readings
-from skyledger.warehouse import cached
 
 # The service knows a few dozen conditions; rarer texts are noise that no model could predict.
 VOCABULARY_SIZE = 100
@@ -27,36 +26,36 @@ _MEASURES = ("temp_c", "wind_kph", "precip_mm", "snow_cm", "humidity", "cloud",
 _MISSING = -1000.0
 
 
-def train(raw: DataFrame, before: date, folder: str) -> None:
-    """Fit a tree on the labelled readings before a date; store it with the skies it can name."""
-    with cached(_hours(raw).where(_is_training(before))) as labelled:
-        commonest = labelled.groupBy("sky").count().orderBy(F.desc("count"), "sky")
-        skies = [row.sky for row in commonest.take(VOCABULARY_SIZE)]
-        names = constant(skies, "array<string>")
-        examples = labelled.select(
-            (F.array_position(names, F.col("sky")) - 1).alias("label"),
-            feature_vector(_features()).alias("features"),
-        ).where(F.col("label") >= 0)
-        estimator = DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=5, seed=0)
-        fit_and_store(estimator, examples, len(_features()), f"{folder}/tree")
-    store_figures(raw.sparkSession, folder, {"skies": skies})
+def prepare(raw: DataFrame) -> DataFrame:
+    """Every reading with its ``sky``, if it has one, and the measurements that the model sees."""
+    hours = readings(raw, "condition_text", *_MEASURES)
+    return hours.withColumn("sky", sky(F.col("condition_text"))).drop("condition_text")
+
+
+def train(hours: DataFrame, before: date, folder: str) -> None:
+    """Fit a tree on the labelled hours before a date; store it with the skies it can name."""
+    labelled = hours.where(_is_training(before))
+    commonest = labelled.groupBy("sky").count().orderBy(F.desc("count"), "sky")
+    skies = [row.sky for row in commonest.take(VOCABULARY_SIZE)]
+    examples = labelled.select(
+        (F.array_position(constant(skies, "array<string>"), F.col("sky")) - 1).alias("label"),
+        feature_vector(_features()).alias("features"),
+    ).where(F.col("label") >= 0)
+    estimator = DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=5, seed=0)
+    fit_and_store(estimator, examples, len(_features()), f"{folder}/tree")
+    store_figures(hours.sparkSession, folder, {"skies": skies})
 
 
-def label(raw: DataFrame, before: date, folder: str) -> DataFrame:
-    """Predict the sky of every reading that the model was not fitted on."""
-    skies = load_figures(raw.sparkSession, folder)["skies"]
-    examples = _hours(raw).where(~_is_training(before))
+def label(hours: DataFrame, before: date, folder: str) -> DataFrame:
+    """Predict the sky of every hour that the model was not fitted on."""
+    skies = load_figures(hours.sparkSession, folder)["skies"]
+    examples = hours.where(~_is_training(before))
     tree = DecisionTreeClassificationModel.load(f"{folder}/tree")
     predicted = tree.transform(examples.withColumn("features", feature_vector(_features())))
     name = F.get(constant(skies, "array<string>"), F.col("prediction").cast("int"))
     return predicted.select(*READING_KEY, "sky", name.alias("predicted_sky"))
 
 
-def _hours(raw: DataFrame) -> DataFrame:
-    hours = readings(raw, "condition_text", *_MEASURES)
-    return hours.withColumn("sky", sky(F.col("condition_text"))).drop("condition_text")
-
-
 def _is_training(before: date) -> Column:
     return F.col("sky").isNotNull() & (F.col("time_recorded") < midnight(before))
 

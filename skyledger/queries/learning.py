@@ -36,9 +36,10 @@ def pm25_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model sees only gases and weather, so it is also an independent check of reported values.
     """
-    stored_polls, model = read_table(spark, data_dir, "weather_data"), scratch_folder(spark)
-    fine_dust.train(stored_polls, HELD_OUT_FROM_EPOCH, model)
-    return fine_dust.estimate(stored_polls, HELD_OUT_FROM_EPOCH, model)
+    air = checkpoint(fine_dust.prepare(read_table(spark, data_dir, "weather_data")))
+    model = scratch_folder(spark)
+    fine_dust.train(air, HELD_OUT_FROM_EPOCH, model)
+    return fine_dust.estimate(air, HELD_OUT_FROM_EPOCH, model)
 
 
 def condition_text_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +47,10 @@ def condition_text_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Where ``sky`` is known, it shows how often the model is right.
     """
-    raw, model = read_table(spark, data_dir, "weather_daily"), scratch_folder(spark)
-    skies.train(raw, HELD_OUT_FROM, model)
-    return skies.label(raw, HELD_OUT_FROM, model)
+    hours = checkpoint(skies.prepare(read_table(spark, data_dir, "weather_daily")))
+    model = scratch_folder(spark)
+    skies.train(hours, HELD_OUT_FROM, model)
+    return skies.label(hours, HELD_OUT_FROM, model)
 
 
 def climate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,6 +108,14 @@ def test_climate_groups_are_six_tight_clusters(spark, data_dir):
     assert distances[places.index, own].sum() <= (points**2).to_numpy().sum() / 2
 
 
+@pytest.mark.parametrize(("temperatures", "groups"), [(3, 3), (6, 6), (7, 6)])
+def test_few_climates_use_as_many_groups_as_they_can(spark, tmp_path, temperatures, groups):
+    alike = {"humidity": 50, "wind_kph": 5.0, "precip_mm": 0.1}
+    raw = [raw_row(name=str(n), temp_c=float(n % temperatures), **alike) for n in range(30)]
+    places = learning.climate_groups(spark, write_dataset(tmp_path, weather_daily=raw))
+    assert set(values(places, "climate_group")) == set(range(1, groups + 1))
+
+
 def test_planted_sensor_faults_are_the_only_suspects(spark, tmp_path):
     weather = made_up_weather(places=6, last_day=date(2024, 4, 10), days=20)
     faults = {
