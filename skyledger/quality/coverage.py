@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import TICK, WEEK, floor_to
 from skyledger.operators.readings import placed_hours
 from skyledger.operators.runs import find_runs
+from skyledger.operators.sketches import in_few_parts
 from skyledger.schemas import PLACE, SNAPSHOT_PLACE
 
 # Sketches of 2**14 buckets take 8 kB and err by about 0.8 percent.
@@ -54,7 +55,7 @@ def daily_sketches(raw: DataFrame) -> DataFrame:
     place = F.xxhash64(*PLACE)
     place_hour = F.xxhash64(*PLACE, "time_recorded")
     return (
-        placed_hours(raw)
+        placed_hours(in_few_parts(raw))
         .groupBy(F.col("time_recorded").cast("date").alias("dt"))
         .agg(
             F.count("*").alias("raw_rows"),

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_plausible, plausible, sky
+from skyledger.functions.sql_text import constant
 from skyledger.operators.ranking import top_per_key
 from skyledger.operators.readings import placed_hours, readings
+from skyledger.operators.sketches import in_few_parts
 from skyledger.plans.star import locations
 from skyledger.schemas import PLACE
 
@@ -100,20 +102,26 @@ def rain_chance_scores(raw: DataFrame) -> DataFrame:
 
 def measure_quantiles(raw: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimated percentiles of each country's plausible values, from mergeable sketches."""
-    values = (
-        raw.select("country", *(plausible(n).cast("double").alias(n) for n in QUANTILE_MEASURES))
-        .unpivot("country", None, "measure_name", "value")
-        .where(F.col("value").isNotNull())
-    )
     shares = [percentile / 100 for percentile in percentiles]
-    sketches = values.groupBy("country", "measure_name").agg(
-        F.lit(list(percentiles)).cast("array<bigint>").alias("percentile"),
-        F.count("*").alias("value_count"),
-        F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("estimate"),
+
+    def summary(name: str) -> Column:
+        value = plausible(name).cast("double")
+        return F.struct(
+            F.lit(name).alias("measure_name"),
+            F.count(value).alias("value_count"),
+            F.percentile_approx(value, shares, _QUANTILE_ACCURACY).alias("estimates"),
+        )
+
+    percentile = constant(list(percentiles), "array<bigint>")[F.col("index")]
+    return (
+        in_few_parts(raw)
+        .groupBy("country")
+        .agg(F.array(*map(summary, QUANTILE_MEASURES)).alias("summaries"))
+        .select("country", F.inline("summaries"))
+        .select("*", F.posexplode("estimates").alias("index", "estimate"))
+        .withColumn("percentile", percentile)
+        .select("country", "measure_name", "percentile", "value_count", "estimate")
     )
-    return sketches.select(
-        "country", "measure_name", "value_count", F.inline(F.arrays_zip("percentile", "estimate"))
-    ).select("country", "measure_name", "percentile", "value_count", "estimate")
 
 
 def _per_district(per_place: DataFrame, raw: DataFrame) -> DataFrame:
