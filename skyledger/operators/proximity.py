@@ -89,7 +89,9 @@ def _nearby_boxes(boxes: DataFrame, scope: list[str], limit: float) -> DataFrame
     sample = F.col("box.sample")
     searching = boxes.select("*", *cubes_near(sample, reach, 2 * reach))
     found = boxes.withColumn("area", cube_of(sample, 2 * reach)).select(*boxes.columns, "area.*")
-    pairs = _as_end(searching, "source").join(_as_end(found, "target"), [*scope, *AXES])
+    # Spark's size estimates ignore the exploded rows, so it must not pick a broadcast by them.
+    targets = _as_end(found, "target").hint("merge")
+    pairs = _as_end(searching, "source").join(targets, [*scope, *AXES])
     return pairs.where(F.col("source") < F.col("target")).drop(*AXES)
 
 

@@ -25,12 +25,13 @@ def temperature_outliers(
     nearest = nearest_neighbours(days.select(*PLACE).distinct(), neighbours, radius_km, ["tz_id"])
     wanted = join_lookup(days.select(*_PLACE_DAY), checkpoint(nearest), PLACE)
     offered = days.withColumnsRenamed({name: f"near_{name}" for name in PLACE})
+    # Both joins have sides that grow with the readings, whatever size Spark estimates for them.
     around = (
-        wanted.join(offered, [*(f"near_{name}" for name in PLACE), "dt"])
+        wanted.join(offered.hint("merge"), [*(f"near_{name}" for name in PLACE), "dt"])
         .groupBy(*_PLACE_DAY)
         .agg(F.collect_list("temperatures").alias("around"))
     )
-    hours = days.join(around, _PLACE_DAY).select(
+    hours = days.join(around.hint("merge"), _PLACE_DAY).select(
         *PLACE, F.explode(F.transform_values("temperatures", _beside_others))
     )
     nearby = F.col("value.nearby")

@@ -98,4 +98,5 @@ class RecordedService:
             .where(F.col("turn") == attempt)
             .select(*self.keys, "answered_at", "http_status", "body")
         )
-        return requests.join(answers, list(self.keys), "left")
+        # Bodies compress so well that their files' size would talk Spark into broadcasting them.
+        return requests.join(answers.hint("merge"), list(self.keys), "left")
