@@ -93,11 +93,11 @@ def _merge(edges: pd.DataFrame, scope: list[str]) -> pd.DataFrame:
     )
     numbers = ends.groupby(columns, sort=True).ngroup().to_numpy()
     nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
-    roots = _lowest_reachable(*np.split(numbers, 2), len(nodes))
+    roots = lowest_reachable(*np.split(numbers, 2), len(nodes))
     return nodes[[*scope, "node"]].assign(label=nodes["node"].to_numpy()[roots])
 
 
-def _lowest_reachable(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+def lowest_reachable(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
     """Union-find on arrays: hook roots onto lower roots, then flatten, until no edge is split."""
     roots = np.arange(size)
     while (split := roots[sources] != roots[targets]).any():

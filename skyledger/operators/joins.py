@@ -55,7 +55,10 @@ def _size_in_bytes(rows: DataFrame) -> int:
 
 
 def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """True for every hot key and, harmlessly, for some others."""
+    """True for the hot keys."""
     fingerprint = f"xxhash64({', '.join(keys)})"
-    frequent = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], _HOT_SHARE).first()[0]
-    return F.expr(f"{fingerprint} IN ({', '.join(map(str, frequent)) or 'NULL'})")
+    counts = rows.selectExpr(f"{fingerprint} AS key").rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key").take(round(1 / _HOT_SHARE) + 1))
+    least = largest.pop(None, 0) * _HOT_SHARE
+    hot = [str(key) for key, count in largest.items() if count > max(least, 1)]
+    return F.expr(f"{fingerprint} IN ({', '.join(hot) or 'NULL'})")

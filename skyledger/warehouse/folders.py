@@ -33,10 +33,13 @@ class FileSystem:
             raise OSError(f"cannot move {source} to {target}; is another job writing there?")
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a small file that does not exist yet."""
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
