@@ -106,6 +106,9 @@ def tokenize(page: str) -> list[Token]:
             position = _RAW_TEXT_END[name].search(page, position).start()
         kind = name if name in BLOCK_TAGS or name in INLINE_TAGS else "other"
         tokens.append(Token(kind, "", start, parent.marking, parent.furniture is not None))
+        if (opened := elements.stack[-1]).marking > parent.marking:
+            # An article without any text still says that the rest of the page is not its content.
+            tokens.append(Token(WORDS, " ", position, opened.marking, opened.furniture is not None))
     return tokens
 
 

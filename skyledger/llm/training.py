@@ -143,7 +143,10 @@ class Calibration:
             predicted = sigmoid(inputs @ line)
             curvature = inputs.T * (weights * predicted * (1 - predicted)) @ inputs
             step = np.linalg.pinv(curvature) @ (inputs.T @ (weights * (predicted - targets)))
-            while loss(line - step) > loss(line):
+            before = loss(line)
+            while (after := loss(line - step)) > before:
                 step /= 2
             line -= step
+            if before - after < 1e-9:
+                break
         return cls(*map(float, line))
