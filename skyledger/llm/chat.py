@@ -55,11 +55,11 @@ def format_conversations(
     def segment(kind: str, content: Column, loss: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), content.alias("text"), loss.alias("loss"))
 
-    never = F.lit(False)
+    no = F.lit(False)
     segments = [
-        segment("opening", setting("opening", unknown_opening), never),
-        segment("text", _escaped(text, template), setting("loss_on_text", never)),
-        segment("closing", setting("closing", F.lit(after_text)), setting("loss_on_closing", never)),
+        segment("opening", setting("opening", unknown_opening), no),
+        segment("text", _escaped(text, template), setting("loss_on_text", no)),
+        segment("closing", setting("closing", F.lit(after_text)), setting("loss_on_closing", no)),
     ]
     number = F.col("position") * len(segments) + F.col("part")
     return (

@@ -74,10 +74,10 @@ def replicas(fingerprints: DataFrame, max_distance: int) -> DataFrame:
             continue
         word = F.shiftrightunsigned("fingerprint", 32 * half).bitwiseAND(2**CODE_LENGTH - 1)
         table = constant(_errors_by_syndrome(COVERING_RADIUS + threshold), "array<array<bigint>>")
-        errors = fingerprints.select("fingerprint", F.explode(table[_syndrome(word)]).alias("error"))
+        errors = fingerprints.withColumn("error", F.explode(table[_syndrome(word)]))
         anchor = word.bitwiseXOR(F.col("error")) + (half << CODE_LENGTH)
-        is_home = F.bit_count("error") <= COVERING_RADIUS
-        halves.append(errors.select("fingerprint", anchor.alias("anchor"), is_home.alias("resident")))
+        is_home = (F.bit_count("error") <= COVERING_RADIUS).alias("resident")
+        halves.append(errors.select("fingerprint", anchor.alias("anchor"), is_home))
     return reduce(DataFrame.union, halves)
 
 

@@ -67,7 +67,7 @@ def fit_crf(batches: Sequence[tuple[Chains, np.ndarray]], size: int, epochs: int
 
 
 def _filtered_odds(odds: np.ndarray, links: np.ndarray) -> np.ndarray:
-    """The forward recursion on odds: ``r[t] = odds[t] * (links[t] * r[t-1] + 1) / (r[t-1] + 1)``."""
+    """The forward recursion: ``r[t] = odds[t] * (links[t] * r[t-1] + 1) / (r[t-1] + 1)``."""
     return _iterate(odds * links, odds, np.ones(len(odds)))
 
 

@@ -52,7 +52,7 @@ class ExtractionModel:
     def main_text(self, page: str) -> str:
         tokens = tokenize(page)
         scores = [
-            0.0 if token.text and token.is_furniture else self.weights[zone, token.kind] * _size(token)
+            self.weights[zone, token.kind] * _size(token) if _counts_for_region(token) else 0.0
             for token, zone in zip(tokens, _zones(tokens))
         ]
         first, last = best_subsequence(scores)
@@ -127,6 +127,11 @@ def _zones(tokens: list[Token]) -> list[str]:
     return [INSIDE if token.marking >= firmest else OUTSIDE for token in tokens]
 
 
+def _counts_for_region(token: Token) -> bool:
+    """The words of furniture are never returned, so they must not draw the region towards them."""
+    return not (token.text and token.is_furniture)
+
+
 def _size(token: Token) -> int:
     """The number of words of a text, or one for a tag."""
     return len(token.text.split()) if token.text else 1

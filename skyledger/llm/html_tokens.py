@@ -14,8 +14,8 @@ WORDS, LINK_WORDS = "#words", "#link"
 # Element names of the HTML standard, by how they are laid out and parsed.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu "
-    "nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main "
+    "menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 INLINE_TAGS = frozenset(
     "a abbr b button cite code del em font i img input ins label link mark meta option q s script "
@@ -130,7 +130,8 @@ class _OpenElements:
 
         marking, furniture = _declared_purpose(name, attributes)
         if parent.furniture and not _stands_out(name, marking, parent):
-            furniture = furniture if parent.furniture == "header" and furniture else parent.furniture
+            # Furniture within a header keeps its own sort, so its headings do not stand out.
+            furniture = (parent.furniture == "header" and furniture) or parent.furniture
         block = name if is_block else parent.block
         in_link = name == "a" or (parent.in_link and name != "p")
         self.stack.append(_Element(name, block, max(marking, parent.marking), furniture, in_link))

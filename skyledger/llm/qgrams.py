@@ -72,7 +72,8 @@ class PassageIndex:
         for bands in self._promising_bands(text):
             for first in range(0, len(bands), _BANDS_AT_ONCE):
                 origins = bands[first : first + _BANDS_AT_ONCE] << self._half_band_bits
-                yield self._align(text, origins >> 32, (origins & 0xFFFFFFFF) - self._diagonal_shift)
+                diagonals = (origins & 0xFFFFFFFF) - self._diagonal_shift
+                yield self._align(text, origins >> 32, diagonals)
 
     @cached_property
     def _postings(self) -> _Postings:

@@ -1,7 +1,7 @@
 """A wavelet matrix: a sequence of integers as bit-planes that are its own index.
 
 Plane 0 holds every value's highest bit. The values are then stably sorted by that bit, plane 1
-holds their next bit in the new order, and so on (Claude, Navarro and Ordóñez, "The wavelet matrix",
+holds their next bit in the new order, and so on ("The wavelet matrix", Information Systems 47,
 2015). Reading a position, counting a value and finding its occurrences each take one rank or
 select per plane. The rank directories add a sixteenth to the bits.
 """

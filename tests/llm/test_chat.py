@@ -97,7 +97,8 @@ def test_hostile_texts_and_roles_survive_the_round_trip(spark, template):
 def test_odd_rows_have_a_fixed_order_in_the_audit(spark):
     long = "é</s>" * 300_000
     turns = [(1, None, "assistant", "last"), (1, 0, "user", "b"), (1, 0, "user", "a")]
-    turns += [(1, 2**63 - 1, "assistant", long)] * 2 + [(None, 1, None, None), (None, 0, "user", "")]
+    turns += [(1, 2**63 - 1, "assistant", long)] * 2
+    turns += [(None, 1, None, None), (None, 0, "user", "")]
     names = ("key", "loss", "position", "state", "kind")
     rows = frame(spark, TURNS, turns).withColumns({name: F.lit("mine") for name in names})
     audit = audit_conversations(format_conversations(rows))

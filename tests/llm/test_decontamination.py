@@ -75,7 +75,8 @@ def test_exact_restyled_edited_and_partial_copies_leak_and_other_texts_do_not(sp
 
 def test_a_leak_is_located_in_the_original_texts(spark):
     text = "\U0001f327 ... Quiz: " + QUESTION.replace("mill", "hill") + " Think."
-    [row] = find_leaks(docs_of(spark, [(1, text)]), frame(spark, ITEMS, [(5, f"> {QUESTION}")])).collect()
+    benchmark = frame(spark, ITEMS, [(5, f"> {QUESTION}")])
+    [row] = find_leaks(docs_of(spark, [(1, text)]), benchmark).collect()
     assert list(map(tuple, row.leaks)) == [(5, 2, 1 + len(QUESTION), 1, text.index("?"))]
 
 

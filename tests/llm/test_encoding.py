@@ -68,7 +68,7 @@ def test_the_table_tells_apart_keys_that_differ_only_at_their_end():
     table = PretokenTable(len(held))
     table.add(table_keys(pa.array(held)))
     absent = [b"", b"a\x00\x00", longest + b"x", longest[:-1] + b"y"]
-    assert table.find(table_keys(pa.array(held + absent))).tolist() == [*range(1000), -1, -1, -1, -1]
+    assert table.find(table_keys(pa.array(held + absent))).tolist() == [*range(1000), *[-1] * 4]
 
 
 def test_odd_rows_are_counted_exactly_without_a_shuffle(spark, byte_tokenizer):

@@ -94,7 +94,8 @@ def test_ftrl_without_penalties_is_gradient_descent_with_a_rate_per_weight():
     learner = Ftrl(6, FtrlSettings(alpha=0.5, beta=1.0, l1=0.0, l2=0.0))
     weights, squares = np.zeros(6), np.zeros(6)
     for _ in range(50):
-        used, inputs, label = chance.permutation(6)[:3], chance.normal(size=3), chance.random() < 0.5
+        used, inputs = chance.permutation(6)[:3], chance.normal(size=3)
+        label = chance.random() < 0.5
         learner.update(used, inputs, label, 1.0)
         gradient = (sigmoid(weights[used] @ inputs) - label) * inputs
         squares[used] += gradient**2

@@ -73,7 +73,8 @@ def test_links_connect_exactly_what_comparing_all_pairs_does(spark, distance):
         start = flipped(chance, 0, 32)
         fingerprints |= {start, flipped(chance, start, distance + chance.choice([0, 0, 1]))}
     edges = values(spanning_links(table_of(spark, fingerprints), distance, TileSize()))
-    assert clusters(fingerprints, edges) == clusters(fingerprints, all_links(fingerprints, distance))
+    links = all_links(fingerprints, distance)
+    assert clusters(fingerprints, edges) == clusters(fingerprints, links)
 
 
 def test_a_crowded_anchor_is_split_and_loses_no_link(spark, setting):
