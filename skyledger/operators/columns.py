@@ -1,18 +1,22 @@
 """Adding and reshaping columns."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.sql_text import quoted
 from skyledger.functions.text import is_integer_sql, is_number_sql
-from skyledger.schemas import INTEGER, NUMBER, TEXT
+from skyledger.schemas import FLAG, INTEGER, MAX_LENGTH, NUMBER, TEXT
 
 # What a value must satisfy to go from one type to another unharmed; a cast alone is more lenient.
 _LOSSLESS_IF = {
     (NUMBER, INTEGER): lambda value: f"{value} = rint({value})",
     (TEXT, INTEGER): is_integer_sql,
     (TEXT, NUMBER): is_number_sql,
+    (FLAG, INTEGER): lambda _: "false",
+    (FLAG, NUMBER): lambda _: "false",
 }
 
 
@@ -27,8 +31,33 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
     def converted(field: T.StructField) -> str:
         value = quoted(field.name) if field.name in present else "NULL"
+        is_list = isinstance(present.get(field.name), T.ArrayType)
+        if is_list != isinstance(field.dataType, T.ArrayType):
+            value = "NULL"
         if test := _LOSSLESS_IF.get((present.get(field.name), field.dataType)):
             value = f"CASE WHEN {test(value)} THEN {value} END"
         return f"try_cast({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
 
     return rows.selectExpr(*map(converted, schema))
+
+
+def within_lengths(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The same rows, which fail their job if a text is longer than ``schema`` declares."""
+    for field in schema:
+        if limit := field.metadata.get(MAX_LENGTH):
+            text = F.col(quoted(field.name))
+            refusal = F.raise_error(f"{field.name} is longer than {limit} characters")
+            checked = F.when(F.length(text) > limit, refusal).otherwise(text)
+            rows = rows.withColumn(field.name, checked)
+    return rows
+
+
+def distinguishable(names: Sequence[str], taken: Iterable[str] = ()) -> list[str]:
+    """Names as column names: underscores lengthen those that Spark could not tell apart."""
+    used, distinct = {"", *map(str.lower, taken)}, []
+    for name in names:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        distinct.append(name)
+    return distinct

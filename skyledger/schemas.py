@@ -11,8 +11,8 @@ FLAG = T.BooleanType()
 DATE = T.DateType()
 WALL_CLOCK = T.TimestampNTZType()
 
-# More names than this in a source mean that they are data, which no table should take as columns.
-MAX_COLUMNS = 2000
+# A text column's metadata holds its greatest length, in characters, under this key.
+MAX_LENGTH = "max_length"
 
 
 def columns(**types: T.DataType) -> T.StructType:
@@ -86,6 +86,18 @@ HOUR = columns(
     uv=NUMBER,
 )
 RAW_HOURS = joined(LOCATION, HOUR)
+# The raw columns and the further keys that the service is known to send with an hour.
+EXTENDED_HOURS = joined(
+    RAW_HOURS,
+    columns(
+        time_epoch=INTEGER,
+        is_day=INTEGER,
+        condition_code=INTEGER,
+        solar_direct=NUMBER,
+        solar_diffuse=NUMBER,
+        flags=T.ArrayType(TEXT),
+    ),
+)
 MEASUREMENTS = tuple(name for name in HOUR.names if name != "time")
 
 # What one poll of current conditions and air quality stores, in the snapshot table's order.
@@ -143,6 +155,14 @@ SNAPSHOT_TEXT_LIMITS = {
     "condition_text": 255,
     "wind_dir": 50,
 }
+DECLARED_SNAPSHOTS = T.StructType(
+    [
+        T.StructField(field.name, TEXT, metadata={MAX_LENGTH: SNAPSHOT_TEXT_LIMITS[field.name]})
+        if field.name in SNAPSHOT_TEXT_LIMITS
+        else field
+        for field in SNAPSHOTS
+    ]
+)
 
 WATCH_LIST = columns(location_id=INTEGER, q=TEXT, active=FLAG, polled=FLAG, aqi=FLAG)
 HISTORY_RESPONSES = columns(

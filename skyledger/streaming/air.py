@@ -77,7 +77,8 @@ class CountryDustFeed(LedgerFeed):
 class AirAlertFeed(LedgerFeed):
     """Keeps one alert for each time a watched search's air turned unhealthy.
 
-    A late poll can split or move alerts, so a search's open and recently cleared ones are worked
+    Polls that come in order extend an open alert from its stored count and worst index. A late one
+    can split or move alerts, so only for its search are the open and recently cleared ones worked
     out again from the ledger. Alerts cleared before a batch's first day are final and not read.
     """
 
@@ -101,17 +102,37 @@ class AirAlertFeed(LedgerFeed):
     def update(self, new_polls: DataFrame, first_day: date, batch: str) -> None:
         days = [None, *self.table.days(since=first_day)]
         recent = self.table.read(days)
-        starts = checkpoint(_starting_points(new_polls, recent))
-        start_day = starts.agg(F.min("start.polled_at").cast("date")).first()[0]
+        searches = checkpoint(_news(new_polls, self._polls_since(first_day), recent))
+        late = searches.where("is_late")
+        alerts = join_lookup(recent, searches, ["location_id"], "left")
+        is_open = F.col("cleared_at").isNull()
+
+        # An open alert acts like its raising poll, with the weight of all of its polls.
+        steps = alerts.where(is_open & ~F.col("is_late")).selectExpr(
+            "raised_poll_id AS poll_id",
+            "raised_at AS polled_at",
+            "location_id",
+            "worst_index AS us_epa_index",
+            "polls",
+        )
+        polls = new_polls
+        if replay_from := late.agg(F.min("start.polled_at").cast("date")).first()[0]:
+            earlier = join_lookup(self._polls_since(replay_from), late, ["location_id"])
+            replayed = earlier.where(_turn() >= F.col("start")).select(*new_polls.columns)
+            polls = join_lookup(new_polls, late, ["location_id"], "anti").unionByName(replayed)
+        found = find_alerts(steps.unionByName(polls.withColumn("polls", F.lit(1))))
+        final = alerts.where(F.col("is_late").isNull() | ~(is_open | F.col("is_late")))
+        self.table.replace_days(final.select(*recent.columns).unionByName(found), days, batch)
 
-        polls = self.ledger.read(self.ledger.days(since=start_day or first_day))
-        affected = join_lookup(polls, starts, ["location_id"]).where(_turn() >= F.col("start"))
-        untouched = join_lookup(recent, starts, ["location_id"], "anti")
-        self.table.replace_days(untouched.unionByName(find_alerts(affected)), days, batch)
+    def _polls_since(self, day: date) -> DataFrame:
+        return self.ledger.read(self.ledger.days(since=day))
 
 
 def find_alerts(polls: DataFrame) -> DataFrame:
-    """The alerts in each search's polls. An index between the two thresholds changes nothing."""
+    """The alerts in each search's rows, each of which stands for a number of ``polls``.
+
+    An index between the two thresholds changes nothing.
+    """
     index = F.col("us_epa_index")
     runs = find_runs(
         polls,
@@ -119,7 +140,7 @@ def find_alerts(polls: DataFrame) -> DataFrame:
         at=_turn(),
         block=floor_to(to_seconds(F.col("polled_at")), HOUR),
         state=F.when(index >= RAISE_AT_INDEX, True).when(index <= CLEAR_AT_INDEX, False),
-        totals={"polls": (F.sum, F.lit(1)), "worst_index": (F.max, index)},
+        totals={"polls": (F.sum, F.col("polls")), "worst_index": (F.max, index)},
     )
     return runs.where("state").selectExpr(
         "location_id",
@@ -131,16 +152,26 @@ def find_alerts(polls: DataFrame) -> DataFrame:
     )
 
 
-def _starting_points(new_polls: DataFrame, recent: DataFrame) -> DataFrame:
-    """For each search with new polls, a poll before which no alert was open and nothing is new."""
-    added = new_polls.selectExpr("location_id", "polled_at", "poll_id", "true AS is_new")
-    raising = recent.selectExpr("location_id", "raised_at", "raised_poll_id", "false")
+def _news(new_polls: DataFrame, latest_polls: DataFrame, recent: DataFrame) -> DataFrame:
+    """For each search with new polls, whether one ``is_late``, and where a replay can ``start``."""
+    poll = ("location_id", "polled_at", "poll_id")
+    sightings = (
+        new_polls.selectExpr(*poll, "true AS is_new", "true AS may_start")
+        .union(latest_polls.selectExpr(*poll, "false", "false"))
+        .union(recent.selectExpr("location_id", "raised_at", "raised_poll_id", "false", "true"))
+    )
+    flags = (F.bool_or(name).alias(name) for name in ("is_new", "may_start"))
+    first_new = F.min(F.when(F.col("is_new"), _turn()))
+    last_old = F.max(F.when(~F.col("is_new"), _turn()))
     return (
-        added.union(raising)
+        sightings.groupBy(*poll)
+        .agg(*flags)
         .groupBy("location_id")
-        .agg(F.min(_turn()).alias("start"), F.bool_or("is_new").alias("has_news"))
-        .where("has_news")
-        .drop("has_news")
+        .agg(
+            F.when(F.bool_or("is_new"), (first_new < last_old).eqNullSafe(True)).alias("is_late"),
+            F.min(F.when(F.col("may_start"), _turn())).alias("start"),
+        )
+        .where(F.col("is_late").isNotNull())
     )
 
 

@@ -9,7 +9,14 @@ from skyledger.operators.ranking import first_per_key
 from skyledger.operators.readings import SNAPSHOT_KEY
 from skyledger.plans.quarantine import quarantine_of, sorted_out
 from skyledger.plans.snapshot_load import number_snapshots
-from skyledger.schemas import CONDITIONS, INTEGER, SNAPSHOT_PLACE, SNAPSHOTS, columns, joined
+from skyledger.schemas import (
+    CONDITIONS,
+    DECLARED_SNAPSHOTS,
+    INTEGER,
+    SNAPSHOT_PLACE,
+    columns,
+    joined,
+)
 from skyledger.sources.documents import usable
 from skyledger.sources.polls import check_polls, check_snapshots, distinct_polls
 from skyledger.streaming.feed import Feed
@@ -21,7 +28,7 @@ class SnapshotFeed(Feed):
 
     def __init__(self, warehouse: Warehouse, table: str = "live.weather_data"):
         super().__init__(warehouse.dated_table(table, "localtime"))
-        self.table.create(joined(columns(poll_id=INTEGER), SNAPSHOTS))
+        self.table.create(joined(columns(poll_id=INTEGER), DECLARED_SNAPSHOTS))
 
     def process(self, landed: DataFrame, batch: str) -> None:
         with sorted_out(check_snapshots(distinct_polls(landed))) as (accepted, refused):
@@ -82,7 +89,7 @@ class LatestConditionsFeed(Feed):
         if self.table.exists():
             offered = offered.unionByName(self.table.read())
         newest_first = [F.desc(name) for name in ("last_updated_epoch", "polled_at", "poll_id")]
-        self.table.replace(first_per_key(offered, SNAPSHOT_PLACE, newest_first))
+        self.table.overwrite(first_per_key(offered, SNAPSHOT_PLACE, newest_first), batch)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("polled_at")

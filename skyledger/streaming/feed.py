@@ -2,7 +2,8 @@
 
 Responses land days late and must still count, so no watermark could ever release state. The jobs
 therefore keep none in Spark's state store. Each batch is merged into stored tables that are filed
-by day, and reads only the days that it touches.
+by day, and lists and reads only the days that it touches. A running job deletes the copies of those
+days that it wrote itself as soon as it has replaced them.
 """
 
 from abc import ABC, abstractmethod
@@ -55,6 +56,7 @@ class Feed(ABC):
             batch = f"{query}-{number}"
             if not self.table.has_batch(batch):
                 self.process(landed, batch)
+                self.table.shed()
 
         source = spark.readStream.schema(self.landed_columns)
         stream = source.options(recursiveFileLookup=True, **source_options).parquet(landing)
@@ -91,4 +93,4 @@ class LedgerFeed(Feed):
         if self.ledger.exists():
             polls = unseen(polls, self.ledger.read(days), ["poll_id"])
         self.ledger.append(self.extract(polls), batch)
-        self.update(self.ledger.read_batch(batch), min(days), batch)
+        self.update(self.ledger.read(days, batch), min(days), batch)

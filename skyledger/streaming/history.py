@@ -15,6 +15,8 @@ from skyledger.warehouse import Warehouse, writing_together
 
 _FACT_KEY = ("district_id", "time_recorded")
 _PRECEDENCE = ("fetched_at", "response_id", "position")
+# Every batch reads both dimensions, so they are merged once they have this many parts.
+_DIMENSION_BATCHES = 16
 
 
 class HistoryStarFeed(Feed):
@@ -44,6 +46,9 @@ class HistoryStarFeed(Feed):
             quarantine_of(self.table, "responses").append(refused, batch)
             self.star.extend_dimensions(located)
             self.table.replace_days(winners, days, batch)
+        for dimension in (self.star.countries, self.star.districts):
+            dimension.compact(_DIMENSION_BATCHES)
+            dimension.shed()
 
     def read(self) -> DataFrame:
         return self.table.read().drop("fetched_at", "position")

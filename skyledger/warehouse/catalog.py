@@ -1,13 +1,15 @@
 """Entries in Spark's catalog that let SQL users query the warehouse."""
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from skyledger.functions.sql_text import quoted, sql_literal
 
+# How a partition's folder spells null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Catalog:
     """The catalog entries of one warehouse.
@@ -44,28 +46,20 @@ class Catalog:
             return table
         return self._create_table(name, path, schema, "OPTIONS (recursiveFileLookup 'true')")
 
-    def attach_days(
-        self,
-        name: str,
-        path: str,
-        schema: T.StructType,
-        folders: Mapping[date | None, Sequence[str]],
-    ) -> str:
+    def attach_days(self, name: str, path: str, schema: T.StructType) -> str:
         """Enter a table partitioned by ``day``, so that filters on it skip whole folders."""
-        layout = "PARTITIONED BY (day DATE, day_load INT)"
-        table = self._create_table(name, path, schema, layout)
-        partitions = " ".join(
-            f"PARTITION (day = {sql_literal(day and day.isoformat())}, day_load = {number}) "
-            f"LOCATION {sql_literal(folder)}"
-            for day, loads in folders.items()
-            for number, folder in enumerate(loads, start=1)
-        )
-        # Makes the catalog track this table's partitions; it finds none by itself.
+        table = self._create_table(name, path, schema, "PARTITIONED BY (day DATE, batch STRING)")
         self._spark.catalog.recoverPartitions(table)
-        if partitions:
-            self._spark.sql(f"ALTER TABLE {table} ADD {partitions}")
         return table
 
+    def change_partitions(self, name: str, added: Sequence[str], dropped: Sequence[str]) -> None:
+        """Tell the catalog which folders, such as ``day=2024-04-15/batch=a``, came and went."""
+        alter = f"ALTER TABLE {self.sql_name(name)}"
+        if dropped:
+            self._spark.sql(f"{alter} DROP IF EXISTS {', '.join(map(_partition, dropped))}")
+        if added:
+            self._spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(map(_partition, added))}")
+
     def _create_schema(self, name: str) -> None:
         schema, _ = name.split(".")
         # Dropping a schema deletes its folder, so that lies apart from the tables.
@@ -91,3 +85,11 @@ class Catalog:
             f"LOCATION {sql_literal(path)}"
         )
         return table
+
+
+def _partition(folder: str) -> str:
+    values = (
+        f"{key} = {sql_literal(None if text == NULL_PARTITION else text)}"
+        for key, text in (step.split("=") for step in folder.split("/"))
+    )
+    return f"PARTITION ({', '.join(values)})"

@@ -1,17 +1,24 @@
-"""Writing several tables side by side and showing them in a set order."""
+"""Showing staged writes whole or not at all, also several tables' side by side."""
 
-from collections.abc import Callable, Iterator
+import json
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from skyledger.warehouse.folders import FileSystem
+
+Move = tuple[str, str]
+
 
 class Write(NamedTuple):
-    """A Spark job that fills a hidden folder, and the rename that shows it."""
+    """A Spark job that fills a hidden folder, and the renames that show it."""
 
     spark: SparkSession
     stage: Callable[[], None]
@@ -53,3 +60,37 @@ def writing_together() -> Iterator[None]:
         job.result()
     for write in writes:
         write.show()
+
+
+def move_all(files: FileSystem, root: str, moves: Sequence[Move], receipt: str) -> None:
+    """Rename several paths below ``root``, so that a stop can delay some of them but lose none.
+
+    The list is stored first. It stays as ``receipt`` once it is worked off.
+    """
+    name = f"_pending/{uuid.uuid4().hex}"
+    plan = [*moves, (f"{name}.json", receipt)]
+    files.write_text(f"{root}/{name}", json.dumps(plan))
+    _work_off(files, root, [(name, f"{name}.json"), *plan])
+
+
+def finish_moves(files: FileSystem, root: str) -> None:
+    """Complete the renames of a job that stopped in :func:`move_all`."""
+    for pending in files.glob(f"{root}/_pending/*.json"):
+        with _unless_gone(files, pending):
+            _work_off(files, root, json.loads(files.read_text(pending)))
+
+
+def _work_off(files: FileSystem, root: str, moves: Sequence[Move]) -> None:
+    for source, target in moves:
+        with _unless_gone(files, f"{root}/{source}"):
+            files.move(f"{root}/{source}", f"{root}/{target}")
+
+
+@contextmanager
+def _unless_gone(files: FileSystem, path: str) -> Iterator[None]:
+    """No source is ever named twice, so one that is gone has been moved already."""
+    try:
+        yield
+    except (OSError, Py4JJavaError):
+        if files.exists(path):
+            raise

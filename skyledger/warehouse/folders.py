@@ -1,5 +1,7 @@
 """Folder operations on any file system that the session's Hadoop settings can reach."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +15,7 @@ class FileSystem:
         self._array_text = getattr(context._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         self._fs = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
         self.root = self._fs.makeQualified(self._path(root)).toString()
+        self._own: set[str] = set()
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a pattern below the root."""
@@ -23,14 +26,31 @@ class FileSystem:
         listing = self._array_text(found).removeprefix("{").removesuffix("}")
         return sorted(self.root + rest for rest in f",{listing}".split(f",{self.root}")[1:])
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def count_files(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getFileCount()
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
-        """Rename a folder to a name that must still be free."""
+        """Rename a file or folder to a name that must still be free."""
         new_name = self._path(target)
+        self._fs.mkdirs(new_name.getParent())
         if self._fs.exists(new_name) or not self._fs.rename(self._path(source), new_name):
             raise OSError(f"cannot move {source} to {target}; is another job writing there?")
+        self.claim(target + folder.removeprefix(source) for folder in self._release(source))
+
+    def claim(self, folders: Iterable[str]) -> None:
+        """Note folders that the caller has just made. Only these can be removed."""
+        self._own.update(folders)
+
+    def remove_own(self, below: str) -> None:
+        """Delete the claimed folders that now lie at or below a path."""
+        for folder in self._release(below):
+            self._fs.delete(self._path(folder), True)
 
     def write_text(self, path: str, text: str) -> None:
         self.write_bytes(path, text.encode())
@@ -49,3 +69,8 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def _release(self, path: str) -> set[str]:
+        released = {folder for folder in set(self._own) if f"{folder}/".startswith(f"{path}/")}
+        self._own -= released
+        return released

@@ -1,13 +1,11 @@
-"""Parquet tables whose writes appear whole or not at all.
+"""Partitioned Parquet tables whose writes appear whole or not at all::
 
-Spark writes into a hidden folder, which one rename then moves into place::
+    <root>/<schema>/<table>/version-00000002/[day=2024-04-15/]batch=<name>/*.parquet
 
-    <root>/<schema>/<table>/version-00000002/load-00000017-add-<batch>/[day=2024-04-15/]*.parquet
-
-An append adds a load to the newest version, and a replacement starts a new version. Stored files
-never change, so a job may replace a table that it is reading, and a stopped job leaves the table
-as it was. The folders are the only record, so a new session finds every table without a
-metastore. A table takes one writer at a time.
+The newest version holds the table's rows and nothing else, so any reader of Parquet partitions can
+use and prune it. Spark writes into a hidden folder, from which renames bring new batches in and
+take replaced ones out. A write costs the same however many came before it, and a new session finds
+every table without a metastore. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ import json
 import logging
 import re
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
 from posixpath import basename, dirname
@@ -25,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.warehouse.catalog import Catalog
-from skyledger.warehouse.commits import Write, submit
+from skyledger.operators.columns import within_lengths
+from skyledger.warehouse.catalog import NULL_PARTITION, Catalog
+from skyledger.warehouse.commits import Move, Write, finish_moves, move_all, submit
 from skyledger.warehouse.folders import FileSystem
 from skyledger.warehouse.scratch import scratch_folder
 
@@ -36,9 +36,6 @@ Days = Collection[date | None]
 
 _DESCRIPTION_FILE = "_table.json"
 _BATCH_NAME = re.compile(r"[\w.-]+", re.ASCII)
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-# A load either adds to the earlier ones, or stands in for their rows of the days that it holds.
-_ADD, _SWAP = "add", "swap"
 
 
 class Warehouse:
@@ -82,6 +79,8 @@ class Table:
     """A table that is appended to or replaced as a whole."""
 
     day: str | None = None
+    # Matches the folders of rows within a version, and within a staged write.
+    _BATCHES = "batch=*"
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
@@ -100,7 +99,7 @@ class Table:
         versions = self._versions()
         if not versions:
             raise LookupError(f"table {self.name} does not exist")
-        return versions[-1]
+        return self._path(versions[-1])
 
     @property
     def schema(self) -> T.StructType:
@@ -112,127 +111,170 @@ class Table:
         return self._description()["day"]
 
     def read(self) -> DataFrame:
-        """The rows stored now. Later writes do not change the result."""
+        """The rows stored now. Later appends and new versions do not change the result."""
         return self._scan([self.location])
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that were written under a batch name."""
-        return self._scan(self._loads(batch))
-
     def has_batch(self, batch: str) -> bool:
-        """Whether a batch of this name was stored since the table was last replaced."""
-        return self.exists() and bool(self._loads(batch))
+        """Whether a batch of this name was ever stored, whatever replaced its files since."""
+        return self.exists() and self._files.exists(self._path(f"_batches/{batch}"))
 
     def last_serial(self, column: str) -> int:
-        """The greatest value, or 0, of a column that grows from load to load.
+        """The greatest value, or 0, that an integer column has had in this version.
 
-        Only the newest load with rows is read.
+        Only the first call reads the table. From then on, every write keeps the figure current.
         """
-        for load in reversed(self._loads() if self.exists() else []):
-            greatest = self._scan([load]).agg(F.max(column)).first()[0]
-            if greatest is not None:
-                return greatest
-        return 0
+        if not self.exists():
+            return 0
+        serials = f"{self.location}/_serials/{column}"
+        for mark in self._files.glob(f"{serials}/*"):
+            return int(basename(mark))
+        greatest = self.read().agg(F.max(column)).first()[0]
+        if greatest is not None:
+            self._files.make_folder(f"{serials}/{greatest}")
+        return greatest or 0
 
     def create(self, schema: T.StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._show_version(self._staging_folder(), schema)
+            staged = _staging_folder()
+            self._commit([self._as_version(staged, schema)], basename(staged))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only rows, and their columns its columns."""
-        self._write_version(rows, batch=None)
+        """Make ``rows`` the table's only rows, and their columns its columns, as a new version."""
+        self._write_version(rows, uuid.uuid4().hex)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows by column name, creating the table if it is absent.
 
-        Columns that the rows lack become null, and columns that the table lacks are an error.
-        A ``batch`` name makes the append safe to repeat: a name already stored adds nothing.
+        Columns that the rows lack become null. Columns that the table lacks, and text over a
+        declared length, are errors. A ``batch`` name that is already stored adds nothing.
         """
-        self._write_load(rows, batch, _ADD)
+        self._write_batch(rows, batch, replaced=None)
+
+    def overwrite(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Like :meth:`append`, but in place of all the stored rows."""
+        self._write_batch(rows, batch, replaced=[self._BATCHES])
+
+    def compact(self, least_batches: int = 2) -> None:
+        """Merge the table's batches, if it has so many, into as few files as its size needs."""
+        if len(self._files.glob(f"{self.location}/{self._BATCHES}")) >= least_batches:
+            self.overwrite(self.read().hint("rebalance"))
 
     def publish(self) -> str:
         """Make the table known to SQL and return its name there. Later writes show through."""
         return self.warehouse.catalog.attach(self.name, self.location, self.schema)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that only earlier reads still use, for a retention policy to dispose of."""
-        return self._versions()[:-1]
+        """The folders of rows that were replaced. Only reads that began earlier still use them."""
+        places = ",".join(["_superseded", *self._versions()[:-1]])
+        return self._files.glob(self._path(f"{{{places}}}/{{batch=*,day=*/batch=*}}"))
+
+    def shed(self) -> None:
+        """Delete the superseded folders that were written through this ``Warehouse`` object."""
+        for place in ("_superseded", *self._versions()[:-1]):
+            self._files.remove_own(below=self._path(place))
+
+    def _path(self, relative: str) -> str:
+        return f"{self._root}/{relative}"
+
+    def _find(self, pattern: str) -> list[str]:
+        return [path.removeprefix(self._path("")) for path in self._files.glob(self._path(pattern))]
 
     def _description(self) -> dict:
         return json.loads(self._read_text(f"{self.location}/{_DESCRIPTION_FILE}"))
 
     def _versions(self) -> list[str]:
-        return self._files.glob(f"{self._root}/version-*")
-
-    def _loads(self, batch: str | None = None) -> list[str]:
-        loads = self._files.glob(f"{self.location}/load-*{batch or ''}")
-        return [load for load in loads if batch in (None, _batch_of(load))]
+        finish_moves(self._files, self._root)
+        return self._find("version-*")
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.warehouse.spark.read.schema(self.schema)
         return reader.option("recursiveFileLookup", True).parquet(*folders)
 
-    def _staging_folder(self) -> str:
-        return f"{self._root}/_staging/{uuid.uuid4().hex}"
+    def _save(self, rows: DataFrame, folder: str, batch: str) -> None:
+        rows.write.parquet(f"{folder}/batch={batch}")
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+    def _stage(self, rows: DataFrame, staged: str, batch: str) -> None:
+        if rows.columns:
+            self._save(rows, self._path(staged), batch)
+            self._files.claim(self._files.glob(self._path(f"{staged}/{self._BATCHES}")))
 
-    def _write_version(self, rows: DataFrame, batch: str | None) -> None:
-        staged = self._staging_folder()
+    def _write_version(self, rows: DataFrame, batch: str) -> None:
+        staged = _staging_folder()
 
-        def stage() -> None:
-            if rows.columns:
-                self._save(rows, f"{staged}/{_load_name(1, _ADD, batch)}")
+        def show() -> None:
+            self._commit([self._as_version(staged, rows.schema)], batch)
+            if self.warehouse.catalog.has(self.name):
+                self.publish()
 
-        submit(Write(self.warehouse.spark, stage, lambda: self._show_version(staged, rows.schema)))
+        submit(Write(self.warehouse.spark, lambda: self._stage(rows, staged, batch), show))
 
-    def _show_version(self, staged: str, schema: T.StructType) -> None:
+    def _as_version(self, staged: str, schema: T.StructType) -> Move:
         description = {"columns": schema.toNullable().jsonValue(), "day": self.day}
-        self._files.write_text(f"{staged}/{_DESCRIPTION_FILE}", json.dumps(description))
-        self._show(staged, f"{self._root}/version-{_next_number(self._versions()):08d}")
-
-    def _write_load(self, rows: DataFrame, batch: str | None, mode: str, days: Days = ()) -> None:
-        if batch is not None and not _BATCH_NAME.fullmatch(batch):
+        self._files.write_text(self._path(f"{staged}/{_DESCRIPTION_FILE}"), json.dumps(description))
+        last = max((int(name.removeprefix("version-")) for name in self._versions()), default=0)
+        return staged, f"version-{last + 1:08d}"
+
+    def _write_batch(self, rows: DataFrame, batch: str | None, replaced: list[str] | None) -> None:
+        """Add a batch. With patterns of ``replaced`` ones, it also replaces those beside it."""
+        batch = batch or uuid.uuid4().hex
+        if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"batch name {batch!r} may hold only letters, digits and . _ -")
         if not self.exists():
             self._write_version(rows, batch)
-            return
-        if batch is not None and self._loads(batch):
+        elif self.has_batch(batch):
             _log.info("table %s: batch %s is already stored", self.name, batch)
-            return
-        aligned = self._align(rows)
-        staged = self._staging_folder()
-
-        def show() -> None:
-            for day in days:
-                self._files.make_folder(f"{staged}/{_day_folder(day)}")
-            name = _load_name(_next_number(self._loads()), mode, batch)
-            self._show(staged, f"{self.location}/{name}")
-
-        submit(Write(self.warehouse.spark, lambda: self._save(aligned, staged), show))
+        else:
+            staged = _staging_folder()
+            stage = functools.partial(self._stage, self._align(rows), staged, batch)
+            submit(Write(self.warehouse.spark, stage, lambda: self._show(staged, batch, replaced)))
 
     def _align(self, rows: DataFrame) -> DataFrame:
         schema = self.schema
         unknown = [name for name in rows.columns if name not in schema.names]
         if unknown:
             raise ValueError(f"table {self.name} has no column {', '.join(unknown)}")
-        return rows.to(schema)
-
-    def _show(self, staged: str, folder: str) -> None:
-        self._files.move(staged, folder)
-        _log.info("table %s: stored %s", self.name, folder)
+        return within_lengths(rows.to(schema), schema)
+
+    def _show(self, staged: str, batch: str, replaced: list[str] | None) -> None:
+        version = basename(self.location)
+        new = [path.removeprefix(f"{staged}/") for path in self._find(f"{staged}/{self._BATCHES}")]
+        old = []
+        if replaced is not None:
+            patterns = {*replaced, *(path.removesuffix(batch) + "*" for path in new)}
+            old = [path for pattern in patterns for path in self._find(f"{version}/{pattern}")]
+        moves = [(path, f"_superseded/{basename(path)}-{uuid.uuid4().hex}") for path in old]
+        moves += [(f"{staged}/{path}", f"{version}/{path}") for path in new]
+        self._commit(moves + self._raised_serials(version, staged), batch)
+
+        self._files.claim([self._path(staged)])
+        self._files.remove_own(below=self._path(staged))
         if self.warehouse.catalog.has(self.name):
-            self.publish()
+            self._update_catalog(new, [path.removeprefix(f"{version}/") for path in old])
+
+    def _raised_serials(self, version: str, staged: str) -> list[Move]:
+        moves = []
+        for mark in self._find(f"{version}/_serials/*/*"):
+            column, before = basename(dirname(mark)), int(basename(mark))
+            greatest = self._scan([self._path(staged)]).agg(F.max(column)).first()[0]
+            if greatest is not None and greatest > before:
+                moves.append((mark, f"{dirname(mark)}/{greatest}"))
+        return moves
+
+    def _commit(self, moves: list[Move], batch: str) -> None:
+        move_all(self._files, self._root, moves, receipt=f"_batches/{batch}")
+        _log.info("table %s: stored batch %s", self.name, batch)
+
+    def _update_catalog(self, added: list[str], dropped: list[str]) -> None:
+        self.publish()
 
 
 class SparseTable(Table):
     """A table for the few rows that are picked from a large input, such as refused ones."""
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
+    def _save(self, rows: DataFrame, folder: str, batch: str) -> None:
         # Without this, every task that read the input would write a tiny file of its own.
-        super()._save(rows.hint("rebalance"), folder)
+        super()._save(rows.hint("rebalance"), folder, batch)
 
 
 class DatedTable(Table):
@@ -241,6 +283,8 @@ class DatedTable(Table):
     Rows whose ``day`` is null are kept too, and are addressed as the day ``None``.
     """
 
+    _BATCHES = "day=*/batch=*"
+
     def __init__(self, warehouse: Warehouse, name: str, day: str):
         super().__init__(warehouse, name)
         self.day = day
@@ -251,66 +295,49 @@ class DatedTable(Table):
         return [row[0] for row in rows.select(self._date).distinct().collect()]
 
     def days(self, since: date = date.min) -> list[date]:
-        """The dates that the table holds, from ``since`` on."""
-        return sorted(day for day in self._live_folders() if day is not None and day >= since)
+        """The dates that the table has had rows for, from ``since`` on."""
+        found = map(_day_of, self._files.glob(f"{self.location}/day=*"))
+        return [day for day in found if day is not None and day >= since]
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The rows stored now, of the given days or of all."""
-        return self._scan([path for paths in self._live_folders(days).values() for path in paths])
+    def read(self, days: Days | None = None, batch: str = "*") -> DataFrame:
+        """The rows stored now: all, or those of some days, or what one batch added to these."""
+        if days is None:
+            return super().read()
+        patterns = [f"{self.location}/{_day_folder(day)}/batch={batch}" for day in set(days)]
+        return self._scan([path for pattern in patterns for path in self._files.glob(pattern)])
 
     def replace_days(self, rows: DataFrame, days: Days, batch: str | None = None) -> None:
         """Make ``rows`` the only rows of ``days``, and of any other day that they fall on."""
-        self._write_load(rows, batch, _SWAP, days)
+        self._write_batch(rows, batch, [f"{_day_folder(day)}/batch=*" for day in days])
 
-    def publish(self) -> str:
-        return self.warehouse.catalog.attach_days(
-            self.name, self.location, self.schema, self._live_folders()
-        )
+    def compact(self, least_batches: int = 2) -> None:
+        """Merge the batches of each day that has so many. Other days are not touched."""
+        batches = Counter(map(dirname, self._files.glob(f"{self.location}/{self._BATCHES}")))
+        if days := [_day_of(folder) for folder, count in batches.items() if count >= least_batches]:
+            self.replace_days(self.read(days), days)
 
-    def superseded_folders(self) -> list[str]:
-        live = {path for paths in self._live_folders().values() for path in paths}
-        swapped_out = [path for path in self._day_folders(None) if path not in live]
-        return super().superseded_folders() + swapped_out
+    def publish(self) -> str:
+        return self.warehouse.catalog.attach_days(self.name, self.location, self.schema)
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        if "day" in rows.columns:
-            raise ValueError(f"table {self.name} is filed by day and cannot have such a column")
+    def _save(self, rows: DataFrame, folder: str, batch: str) -> None:
+        if {"day", "batch"} & set(rows.columns):
+            raise ValueError(f"table {self.name} cannot have a column named day or batch")
         # Rebalancing gathers a small day in one file and spreads a large one over many tasks.
         filed = rows.withColumn("day", self._date).hint("rebalance", "day")
-        filed.write.partitionBy("day").parquet(folder)
-
-    def _day_folders(self, days: Days | None) -> list[str]:
-        wanted = "day=*" if days is None else "{" + ",".join(map(_day_folder, days)) + "}"
-        return self._files.glob(f"{self.location}/load-*/{wanted}")
-
-    def _live_folders(self, days: Days | None = None) -> dict[date | None, list[str]]:
-        live: dict[date | None, list[str]] = {}
-        for path in self._day_folders(days):
-            earlier = [] if _mode_of(dirname(path)) == _SWAP else live.get(_day_of(path), [])
-            live[_day_of(path)] = [*earlier, path]
-        return live
-
-
-def _load_name(number: int, mode: str, batch: str | None) -> str:
-    return f"load-{number:08d}-{mode}-{batch or uuid.uuid4().hex}"
-
-
-def _next_number(folders: list[str]) -> int:
-    return int(basename(folders[-1]).split("-")[1]) + 1 if folders else 1
-
+        filed.withColumn("batch", F.lit(batch)).write.partitionBy("day", "batch").parquet(folder)
 
-def _mode_of(load: str) -> str:
-    return basename(load).split("-", 3)[2]
+    def _update_catalog(self, added: list[str], dropped: list[str]) -> None:
+        self.warehouse.catalog.change_partitions(self.name, added, dropped)
 
 
-def _batch_of(load: str) -> str:
-    return basename(load).split("-", 3)[3]
+def _staging_folder() -> str:
+    return f"_staging/{uuid.uuid4().hex}"
 
 
 def _day_folder(day: date | None) -> str:
-    return f"day={day or _NO_DAY}"
+    return f"day={day or NULL_PARTITION}"
 
 
 def _day_of(folder: str) -> date | None:
     text = basename(folder).removeprefix("day=")
-    return None if text == _NO_DAY else date.fromisoformat(text)
+    return None if text == NULL_PARTITION else date.fromisoformat(text)

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from functools import partial
+from posixpath import basename, dirname
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,7 @@ from skyledger.streaming.conditions import DistinctReadingsFeed, LatestCondition
 from skyledger.streaming.history import HistoryStarFeed
 from skyledger.streaming.replay import replay
 from skyledger.streaming.sessions import PollSessionFeed
+from skyledger.warehouse import Table
 from tests.builders import NOON, frame, history_body, hour, poll, poll_body, response, values
 from tests.comparing import assert_same_rows, run_sql
 
@@ -162,3 +164,32 @@ def test_the_latest_response_wins_even_if_it_lands_first(warehouse):
     assert values(feed.read(), "response_id", "temp_c") == [(3, 3), (5, 1)]
     assert values(feed.star.countries.read(), "country") == ["Northland", "Southland"]
     assert values(feed.star.districts.read(), "district_id") == values(feed.read(), "district_id")
+
+
+@pytest.mark.parametrize("kind", [SnapshotFeed, LatestConditionsFeed, AirAlertFeed])
+def test_a_batch_lists_and_reads_no_more_as_the_table_ages(warehouse, monkeypatch, kind):
+    feed, touched = kind(warehouse), []
+    glob, scan = warehouse.files.glob, Table._scan
+
+    def counted_glob(pattern):
+        found = glob(pattern)
+        touched.extend(path for path in found if not basename(path).startswith("day="))
+        return found
+
+    def counted_scan(table, folders):
+        rows = scan(table, folders)
+        touched.extend({dirname(file) for file in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(warehouse.files, "glob", counted_glob)
+    monkeypatch.setattr(Table, "_scan", counted_scan)
+    costs = []
+    for day in range(5):
+        clock = {"localtime": f"{after_noon(day * DAY_MINUTES):%Y-%m-%d %H:%M}"}
+        body = poll_body(clock, air_quality={"us-epa-index": 5})
+        touched.clear()
+        deliver(feed, [poll(day, body, day * DAY_MINUTES)])
+        costs.append(len(touched))
+    assert costs[2] == costs[3] == costs[4] and not feed.table.superseded_folders()
+    if kind is AirAlertFeed:
+        assert values(feed.read(), "raised_poll_id", "cleared_at", "polls") == [(0, None, 5)]

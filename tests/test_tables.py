@@ -1,8 +1,10 @@
 from datetime import date
+from posixpath import dirname
 
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.schemas import DECLARED_SNAPSHOTS
 from skyledger.warehouse import Warehouse, writing_together
 from tests.builders import failing, frame, values
 
@@ -39,7 +41,9 @@ def test_a_named_batch_is_added_once(table):
     for batch in ("day-1", "day-1", "1"):
         table.append(rows, batch)
     assert table.read().count() == 3
-    assert table.read_batch("1").count() == 1
+    table.compact()
+    table.append(table.read(), "1")
+    assert table.read().count() == 3 and len(table.read().inputFiles()) == 1
 
 
 def test_a_table_can_be_replaced_from_itself_with_other_columns(table):
@@ -47,7 +51,7 @@ def test_a_table_can_be_replaced_from_itself_with_other_columns(table):
     table.replace(earlier.select((F.col("n") + 1).alias("next")))
     assert table.read().columns == ["next"] and values(table.read()) == [2]
     assert values(earlier) == [(1, "one")]
-    assert table.superseded_folders() == [first_version]
+    assert list(map(dirname, table.superseded_folders())) == [first_version]
 
 
 def test_one_failed_write_hides_all_that_were_written_together(warehouse, table):
@@ -115,3 +119,58 @@ def test_an_undated_table_must_be_refiled_before_use_by_day(warehouse, table):
         warehouse.dated_table(table.name, day)
     warehouse.refile(table.name, day)
     assert values(warehouse.dated_table(table.name, day).read([TUESDAY])) == [(1, "one")]
+
+
+def test_last_serial_is_the_greatest_of_all_loads(spark, table):
+    for number, greatest in ((3, 3), (2, 3), (7, 7), (None, 7), (1, 7)):
+        table.append(frame(spark, "n bigint", [(number,)]))
+        assert table.last_serial("n") == greatest
+    table.replace(frame(spark, "n bigint", [(-4,)]))
+    assert table.last_serial("n") == -4
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_a_stop_between_renames_leaves_all_of_a_write_or_none(spark, dated, monkeypatch, renames):
+    files, done = dated.warehouse.files, []
+    move = files.move
+
+    def move_until_stopped(source, target):
+        if len(done) == renames:
+            raise KeyboardInterrupt
+        done.append(move(source, target))
+
+    dated.last_serial("n")
+    monkeypatch.setattr(files, "move", move_until_stopped)
+    with pytest.raises(KeyboardInterrupt):
+        dated.replace_days(frame(spark, "n bigint, dt date", [(6, MONDAY), (7, FRIDAY)]), [], "x")
+
+    reopened = Warehouse(spark, files.root, "other_").table(dated.name)
+    state = values(reopened.read(), "n"), reopened.last_serial("n"), reopened.has_batch("x")
+    assert state == (([2, 3, 6, 7], 7, True) if renames else ([1, 2, 3], 3, False))
+
+
+def test_only_the_superseded_folders_of_the_same_run_are_deleted(spark, warehouse, dated):
+    later_run = Warehouse(spark, warehouse.folder(), "other_").table(dated.name)
+    for number in (6, 7):
+        later_run.replace_days(frame(spark, "n bigint, dt date", [(number, MONDAY)]), [MONDAY])
+    later_run.shed()
+    [left] = later_run.superseded_folders()
+    assert values(spark.read.parquet(left), "n") == [1]
+    assert values(later_run.read(), "n") == [2, 3, 7]
+
+
+def test_compacting_merges_only_the_days_with_several_batches(spark, dated):
+    name, untouched = dated.publish(), dated.read([TUESDAY]).inputFiles()
+    dated.append(frame(spark, "n bigint, dt date", [(1, MONDAY), (4, None)]))
+    dated.compact()
+    assert values(spark.table(name), "n") == [1, 1, 2, 3, 4]
+    assert len(dated.read().inputFiles()) == 3 and dated.read([TUESDAY]).inputFiles() == untouched
+
+
+def test_declared_lengths_hold_for_every_append(spark, warehouse):
+    warehouse.table("raw.snapshots").create(DECLARED_SNAPSHOTS)
+    table = warehouse.table("raw.snapshots")
+    table.append(frame(spark, "wind_dir string", [("N" * 50,)]))
+    with pytest.raises(Exception, match="wind_dir is longer than 50"):
+        table.append(frame(spark, "wind_dir string", [("N",), ("N" * 51,)]))
+    assert table.read().count() == 1
