@@ -1,82 +1,116 @@
-"""Listing the leaves of JSON text whose keys and depth are not known in advance."""
+"""Listing the leaves of JSON documents whose keys and depth are not known in advance.
+
+Spark unpacks each document's variant level by level. A plan has a fixed number of levels, and
+Spark's parser a limit of its own, so the rare documents that nest deeper are scanned in Python.
+"""
 
-import functools
 import json
+import re
 import sys
-from collections import Counter
-from typing import NoReturn
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Sends this module along with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A leaf's kind, or a container's children as (key, shape, copies).
-Shape = str | tuple
-
-_KINDS = {str: "string", int: "integer", float: "number", bool: "boolean", type(None): "null"}
-
-
-def json_outline(text: Column) -> Column:
-    """A text that is equal for JSON values with the same leaves, and so is fit to group by.
-
-    It is null unless the text is exactly one JSON value. :func:`outline_leaves` unpacks it.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_OR_BRACKET = re.compile(_STRING + r"|[\[\]{}]")
+_KIND_OF_TYPE = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
+_KIND_OF_VARIANT = """
+    decode(left(schema_of_variant(tree), 3), 'STR', 'string', 'BOO', 'boolean',
+        'VOI', 'null', 'ARR', 'empty list', 'OBJ', NULL, 'number')
+"""
+_CHILDREN = """
+    coalesce(
+        map_entries(try_cast(tree AS map<string, variant>)),
+        CAST(arrays_zip(array(), try_cast(tree AS array<variant>))
+            AS array<struct<key: string, value: variant>>))
+"""
+
+
+def json_leaves(documents: DataFrame, keep: Sequence[str], levels: int) -> DataFrame:
+    """A row with the ``keep`` columns, ``path`` and ``kind`` for every leaf of every document.
+
+    ``documents`` have their JSON as ``text`` and as the variant ``tree``; those that are not
+    well-formed give nothing. A path holds the keys from the top, with null for each list entered.
+    The kinds are string, number, boolean, null and empty list. ``levels`` should cover the usual
+    documents; it affects only the speed.
     """
-
+    is_shallow = F.col("text").rlike(_nested_at_most(levels))
+    leaves = _unpacked(documents.where(is_shallow), keep, levels)
+    deep = documents.where(~is_shallow)
+    return leaves if deep.isEmpty() else leaves.union(_scanned(deep, keep))
+
+
+def _nested_at_most(levels: int) -> str:
+    flat = r'[^"\[\]{}]++|' + _STRING + '|"'
+    pattern = f"(?:{flat})*+"
+    for _ in range(levels):
+        pattern = rf"(?:{flat}|[\[{{]{pattern}(?:[\]}}]|\z))*+"
+    return rf"\A{pattern}\z"
+
+
+def _unpacked(documents: DataFrame, keep: Sequence[str], levels: int) -> DataFrame:
+    nodes = documents.selectExpr(*keep, "tree", "CAST(array() AS array<string>) AS path")
+    for _ in range(levels):
+        nodes = nodes.selectExpr("*", f"inline_outer({_CHILDREN})").selectExpr(
+            *keep,
+            "coalesce(value, tree) AS tree",
+            "if(value IS NULL, path, concat(path, array(key))) AS path",
+        )
+    return nodes.selectExpr(*keep, "path", f"{_KIND_OF_VARIANT} AS kind").where(
+        "tree IS NOT NULL AND kind IS NOT NULL"
+    )
+
+
+def _scanned(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
     @F.pandas_udf("string")
-    def outlines(texts: pd.Series) -> pd.Series:
-        spell_out = functools.cache(_outline)
-        return texts.map(lambda document: spell_out(_shape_of_text(document)))
+    def listed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: json.dumps(list(_leaves(_decoded(text)))))
 
-    # The mark keeps Spark from calling the function again for each filter on its result.
-    return outlines.asNondeterministic()(text)
+    leaves = F.from_json(listed("text"), "array<struct<path: array<string>, kind: string>>")
+    return documents.select(*keep, F.inline(leaves))
 
 
-def outline_leaves(outline: Column) -> Column:
-    """An outline's distinct leaves as ``path``, ``kind`` and ``count``.
+def _decoded(text: str) -> object:
+    """``json.loads`` without recursion, innermost container first; an empty object if it fails.
 
-    A path holds the keys from the top, with null for each list entered. The kinds are string,
-    integer (of 64 bits), number, boolean and null, and ``nothing`` inside an empty list.
+    A decoded container stands in its parent's text as ``NaN``, which no JSON may hold itself.
     """
-    return F.from_json(outline, "array<struct<path: array<string>, kind: string, count: bigint>>")
 
+    def decode(pieces: list[str], children: list) -> object:
+        children.reverse()
+        return json.loads("".join(pieces), parse_int=float, parse_constant=lambda _: children.pop())
 
-def _shape_of_text(text: str | None) -> Shape | None:
+    open_containers, position = [([], [])], 0
     try:
-        return _shape(json.loads(text, parse_constant=_refuse_constant))
-    except (TypeError, ValueError, RecursionError):
-        return None
-
-
-def _refuse_constant(name: str) -> NoReturn:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _shape(value: object) -> Shape:
-    kind = type(value)
-    if kind is dict:
-        return tuple([(key, _shape(child), 1) for key, child in value.items()])
-    if kind is list:
-        elements = Counter(map(_shape, value)) or {"nothing": 1}
-        return tuple([(None, shape, copies) for shape, copies in elements.items()])
-    if kind is int and not -(2**63) <= value < 2**63:
-        return "number"
-    return _KINDS[kind]
-
-
-def _outline(shape: Shape | None) -> str | None:
-    if shape is None:
-        return None
-    leaves = Counter()
-    pending = [((), shape, 1)]
+        for token in _STRING_OR_BRACKET.finditer(text):
+            if token[0] in "[{":
+                open_containers[-1][0].extend([text[position : token.start()], " NaN "])
+                open_containers.append(([], []))
+                position = token.start()
+            elif token[0] in "]}":
+                pieces, children = open_containers.pop()
+                closed = decode([*pieces, text[position : token.end()]], children)
+                open_containers[-1][1].append(closed)
+                position = token.end()
+        [(pieces, children)] = open_containers
+        return decode([*pieces, text[position:]], children)
+    except (ValueError, IndexError):
+        return {}
+
+
+def _leaves(document: object) -> Iterator[dict]:
+    pending = [((), document)]
     while pending:
-        path, node, count = pending.pop()
-        if isinstance(node, str):
-            leaves[path, node] += count
+        path, value = pending.pop()
+        if isinstance(value, dict):
+            pending += [((*path, key), child) for key, child in value.items()]
+        elif isinstance(value, list) and value:
+            pending += [((*path, None), child) for child in value]
         else:
-            pending += [((*path, key), child, count * n) for key, child, n in reversed(node)]
-    listed = [{"path": path, "kind": kind, "count": n} for (path, kind), n in leaves.items()]
-    return json.dumps(listed, separators=(",", ":"))
+            yield {"path": path, "kind": _KIND_OF_TYPE.get(type(value), "empty list")}

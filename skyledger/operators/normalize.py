@@ -1,159 +1,192 @@
-"""Turning a list of JSON records into columns that are found in the data, not declared."""
+"""Turning a list of JSON records into columns that are found in the data, not declared.
+
+Each document is parsed once, to variants. Documents are grouped by the shapes of their records,
+and only one example of each shape is taken apart to find the leaves.
+"""
 
-import functools
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.json_leaves import json_outline, outline_leaves
-from skyledger.functions.sql_text import constant, quoted
-from skyledger.operators.columns import with_column_once
-from skyledger.schemas import FLAG, INTEGER, MAX_COLUMNS, NUMBER, TEXT, nested
-
-_TYPE_OF_KIND = {
-    "null": "void",
-    "nothing": "void",
-    "boolean": "boolean",
-    "integer": "bigint",
-    "number": "double",
-    "string": "string",
-}
-_SCALARS = (T.NullType(), FLAG, INTEGER, NUMBER, TEXT)
-_DATA_TYPES = {kind.simpleString(): kind for kind in (*_SCALARS, *map(T.ArrayType, _SCALARS))}
+from skyledger.functions.json_leaves import json_leaves
+from skyledger.functions.sql_text import quoted, sql_list, sql_literal
+from skyledger.operators.columns import distinguishable, with_column_once
+from skyledger.operators.joins import join_lookup
+from skyledger.schemas import FLAG, INTEGER, NUMBER, TEXT
+from skyledger.warehouse import checkpoint
 
+_USUAL_DEPTH = 3
+_OBJECT = "map<string, variant>"
+_TYPE_OF_KIND = {"string": TEXT, "number": NUMBER, "boolean": FLAG}
+# A column's metadata holds its leaf's name under this key, if the two differ.
+_LEAF_NAME = "leaf"
 
-class Leaf(NamedTuple):
-    """A column, the keys that lead to it within a record, and its SQL type."""
 
-    name: str
-    path: tuple[str, ...]
-    type: str
+class Form(NamedTuple):
+    """A kind of value, and within how many lists it lies."""
 
+    kind: str
+    lists: int
 
-def extract_records(documents: DataFrame, text: Column, path: str, separator: str) -> DataFrame:
-    """Add the list of ``records`` at a JSON path of each document, and the ``leaves`` in them.
 
-    Each leaf of a record is a column named by its keys, joined with ``separator``. A list inside
-    a record is a leaf and stays whole.
-    """
-    in_records = F.filter(outline_leaves(F.col("leaves")), lambda leaf: F.size(leaf["path"]) > 1)
-    leaves = F.transform(in_records, lambda leaf: _as_column(leaf, separator))
-    return (
-        with_column_once(documents, "records", F.get_json_object(text, path))
-        .withColumn("leaves", json_outline(F.col("records")))
-        .withColumn("leaves", leaves)
-    )
+class Leaf(NamedTuple):
+    """The keys that lead to a column's values within a record, and the forms that they have."""
 
+    path: tuple[str, ...]
+    forms: set[Form]
 
-def find_leaves(extracted: DataFrame, known_types: T.StructType) -> list[Leaf]:
-    """The leaves of all records, each with the narrowest type that holds all of its values.
 
-    A column of ``known_types`` keeps that type, so that ``12`` for ``12.0`` cannot narrow it.
-    """
-    found = (
-        extracted.select(F.posexplode("leaves").alias("position", "leaf"))
-        .groupBy("leaf.name", "leaf.path")
-        .agg(F.min("position").alias("position"), F.collect_set("leaf.type").alias("types"))
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} different leaves")
-    known = _types_by_name(known_types)
-    return [
-        Leaf(row.name, tuple(row.path), known.get(row.name) or _common_type(row.types))
-        for row in sorted(found, key=lambda row: (row.position, row.path))
-    ]
-
-
-def misfit(schema: T.StructType, ignored: Sequence[str]) -> Column:
-    """Why a document's records cannot go into a table: ``new_column``, ``new_type``, or null."""
-    accepted = {
-        name: [kind for kind in _DATA_TYPES if _widen(kind, stored) == stored]
-        for name, stored in _types_by_name(schema).items()
-    } | dict.fromkeys(ignored, list(_DATA_TYPES))
-    types_of = constant(accepted, "map<string, array<string>>")
-
-    def is_new(leaf: Column) -> Column:
-        return ~F.map_contains_key(types_of, leaf["name"])
-
-    def is_retyped(leaf: Column) -> Column:
-        return ~F.array_contains(types_of[leaf["name"]], leaf["type"])
-
-    return F.when(F.exists("leaves", is_new), "new_column").when(
-        F.exists("leaves", is_retyped), "new_type"
-    )
+def extract_records(documents: DataFrame, text: Column, path: str) -> DataFrame:
+    """Add the ``records`` at a JSON path of each document, and a hash of each one's shape."""
+    records = F.try_variant_get(F.try_parse_json(text), path, "array<variant>")
+    shape = r"xxhash64(regexp_replace(schema_of_variant(record), r'DECIMAL\(\d+,\d+\)', 'BIGINT'))"
+    extracted = with_column_once(documents, "records", records)
+    return extracted.withColumn("shapes", F.expr(f"transform(records, record -> {shape})"))
 
 
-def flatten_records(extracted: DataFrame, leaves: Sequence[Leaf], parent: str) -> DataFrame:
-    """One row per record: its leaves, then the fields of the document's struct column ``parent``.
+class RecordSurvey:
+    """The leaves of all records of some documents, which should be cached or checkpointed.
 
-    The parent's fields overwrite leaves of the same name. Two leaves with one name are an error.
+    A leaf is named by its keys, joined with ``separator``; a list is a leaf and stays whole. The
+    fields of the documents' struct column ``parent`` take the place of leaves with their names.
+    Two leaves with one name are an error.
     """
-    inherited = extracted.schema[parent].dataType.names
-    own = [leaf for leaf in leaves if leaf.name not in inherited]
-    _refuse_shared_names([*own, *(Leaf(name, (parent, name), "") for name in inherited)])
-    # A key that is a leaf in some records and an object in others cannot have both types in one
-    # schema, so the leaves below it are read by a further parse. Mostly there is only one.
-    paths = {leaf.path for leaf in own}
-    parses: dict[int, dict[tuple[str, ...], T.DataType]] = {0: {}}
-    values = []
-    for leaf in own:
-        number = sum(leaf.path[:depth] in paths for depth in range(1, len(leaf.path)))
-        parses.setdefault(number, {})[leaf.path] = _DATA_TYPES[leaf.type]
-        values.append(f"{_value(leaf, number, own)} AS {quoted(leaf.name)}")
-    lists = (F.from_json("records", T.ArrayType(nested(parses[n]))).alias(f"_{n}") for n in parses)
-    records = extracted.select(parent, F.explode(F.arrays_zip(*lists)).alias("record"))
-    return records.selectExpr(*values, f"{parent}.*")
-
-
-def _as_column(leaf: Column, separator: str) -> Column:
-    """An outline's leaf as the name, path and type of the column that it goes into."""
-    steps = F.slice(leaf["path"], 2, F.size(leaf["path"]))
-    first_list = F.array_position(F.transform(steps, F.isnull), True).cast("int")
-    path = F.when(first_list > 0, F.slice(steps, 1, first_list - 1)).otherwise(steps)
-    scalar = constant(_TYPE_OF_KIND, "map<string, string>")[leaf["kind"]]
-    sql_type = (
-        F.when(first_list == 0, scalar)
-        .when(first_list == F.size(steps), F.format_string("array<%s>", scalar))
-        .otherwise("array<string>")
-    )
-    name = F.array_join(path, separator)
-    return F.struct(name.alias("name"), path.alias("path"), sql_type.alias("type"))
-
-
-def _value(leaf: Leaf, parse: int, leaves: Sequence[Leaf]) -> str:
-    keys = ".".join(map(quoted, leaf.path))
-    if any(other.path[: len(leaf.path)] == leaf.path for other in leaves if other is not leaf):
-        return f"if(record._{parse + 1}.{keys} IS NULL, record._{parse}.{keys}, NULL)"
-    return f"record._{parse}.{keys}"
-
-
-def _refuse_shared_names(leaves: Sequence[Leaf]) -> None:
-    """Spark resolves columns without regard to case, so names must differ by more than that."""
-    owners: dict[str, Leaf] = {}
-    for leaf in leaves:
-        owner = owners.setdefault(leaf.name.lower(), leaf)
-        if owner is not leaf:
-            raise ValueError(f"keys {owner.path} and {leaf.path} both need column {leaf.name}")
 
-
-def _common_type(types: Sequence[str]) -> str:
-    return functools.reduce(_widen, types).replace("void", "string")
-
-
-def _widen(left: str, right: str) -> str:
-    """The narrowest type that holds both. Text holds anything."""
-    if left == right or right == "void":
-        return left
-    if left == "void":
-        return right
-    if left.startswith("array<") and right.startswith("array<"):
-        return f"array<{_widen(left[len('array<') : -1], right[len('array<') : -1])}>"
-    return "double" if {left, right} == {"bigint", "double"} else "string"
+    def __init__(self, extracted: DataFrame, parent: str, separator: str = "_"):
+        self._parent = parent
+        self._inherited = extracted.schema[parent].dataType
+        self._sightings = checkpoint(_sightings(extracted, separator))
+        self._leaves: dict[str, Leaf] = {}
+        for row in sorted(self._sightings.drop("shape").distinct().collect()):
+            if row.name not in self._inherited.names:
+                leaf = self._leaves.setdefault(row.name, Leaf(tuple(row.path), set()))
+                if leaf.path != tuple(row.path):
+                    raise ValueError(f"keys {leaf.path} and {row.path} both need column {row.name}")
+                leaf.forms.add(Form(row.kind, row.lists))
+
+    def columns(self, known: T.StructType) -> T.StructType:
+        """A column for each leaf, then the parent's fields.
+
+        A ``known`` column keeps its type if that holds the values. Other numbers are doubles, since
+        a later ``12.5`` may follow a ``12``. A name that only its case sets apart from an earlier
+        one gets underscores, because Spark would confuse the two.
+        """
+        names = [*(name for name in known.names if name in self._leaves), *self._leaves]
+        names = list(dict.fromkeys(names))
+        fields = []
+        for name, column in zip(names, distinguishable(names, taken=self._inherited.names)):
+            hint = known[name].dataType if name in known.names else None
+            kind = _type_for(self._leaves[name].forms, hint)
+            metadata = {_LEAF_NAME: name} if column != name else {}
+            fields.append(T.StructField(column, kind, metadata=metadata))
+        return T.StructType([*fields, *self._inherited])
+
+    def with_objections(self, extracted: DataFrame, schema: T.StructType) -> DataFrame:
+        """Add each document's ``objection`` to a table: ``new_column``, ``unfit_value`` or null."""
+        types = {_leaf_name(field): field.dataType for field in schema}
+        faults = {
+            f"{name}/{form.kind}/{form.lists}": "unfit_value" if name in types else "new_column"
+            for name, leaf in self._leaves.items()
+            for form in leaf.forms
+            if name not in types or not _holds(types[name], form)
+        }
+        if not faults:
+            return extracted.withColumn("objection", F.lit(None).cast("string"))
+        sighting = F.concat_ws("/", "name", "kind", "lists")
+        objection = constant(faults, "map<string, string>")[sighting]
+        of_shapes = self._sightings.groupBy("shape").agg(F.min(objection).alias("objection"))
+        outlined = extracted.withColumn("outline", F.sort_array(F.array_distinct("shapes")))
+        of_outlines = (
+            outlined.select("outline")
+            .distinct()
+            .withColumn("shape", F.explode("outline"))
+            .join(of_shapes.dropna().hint("merge"), "shape")
+            .groupBy("outline")
+            .agg(F.min("objection").alias("objection"))
+        )
+        return join_lookup(outlined, checkpoint(of_outlines), ["outline"], "left").drop("outline")
+
+    def flatten(self, extracted: DataFrame, schema: T.StructType) -> DataFrame:
+        """One row per record, in the columns of ``schema``."""
+        values = [
+            f"{_value(leaf.path, field.dataType)} AS {quoted(field.name)}"
+            for field in schema
+            if (leaf := self._leaves.get(_leaf_name(field)))
+        ]
+        records = F.explode(F.col("records").cast(f"array<{_OBJECT}>")).alias("record")
+        rows = extracted.select(self._parent, records).selectExpr(*values, f"{self._parent}.*")
+        return rows.to(schema)
+
+
+def _sightings(extracted: DataFrame, separator: str) -> DataFrame:
+    """Each ``shape`` with the ``name``, ``path`` and form of every leaf that it has."""
+    firsts = "transform(array_distinct(shapes), s -> (s, records[array_position(shapes, s) - 1]))"
+    examples = checkpoint(
+        extracted.selectExpr(f"inline({firsts}) AS (shape, tree)")
+        .groupBy("shape")
+        .agg(F.any_value("tree").alias("tree"))
+    )
+    leaves = json_leaves(examples.withColumn("text", F.to_json("tree")), ["shape"], _USUAL_DEPTH)
+    keys = "int(array_position(concat(transform(path, key -> key IS NULL), array(true)), true) - 1)"
+    return leaves.withColumn("keys", F.expr(keys)).selectExpr(
+        "shape",
+        f"array_join(slice(path, 1, keys), {sql_literal(separator)}) AS name",
+        "slice(path, 1, keys) AS path",
+        "if(kind = 'empty list', 'null', kind) AS kind",
+        "size(path) - keys + int(kind = 'empty list') AS lists",
+    )
 
 
-def _types_by_name(schema: T.StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
+def _leaf_name(field: T.StructField) -> str:
+    return field.metadata.get(_LEAF_NAME, field.name)
+
+
+def _type_for(forms: set[Form], hint: T.DataType | None) -> T.DataType:
+    """A list if any value is one, of the one kind that the values have, or else of text."""
+    deciding = {form for form in forms if form.lists} or forms
+    if hint is not None and all(_holds(hint, form) for form in deciding):
+        return hint
+    kinds = {form.kind if form.lists <= 1 else "string" for form in deciding} - {"null"}
+    element = _TYPE_OF_KIND[kinds.pop()] if len(kinds) == 1 else TEXT
+    return T.ArrayType(element) if any(form.lists for form in deciding) else element
+
+
+def _holds(column: T.DataType, form: Form) -> bool:
+    """Whether a column can take a form of value. Text takes anything, spelled as JSON."""
+    if column == TEXT or form == Form("null", 0):
+        return True
+    if isinstance(column, T.ArrayType):
+        return form.lists > 0 and _holds(column.elementType, Form(form.kind, form.lists - 1))
+    return form.lists == 0 and _TYPE_OF_KIND[form.kind] == (NUMBER if column == INTEGER else column)
+
+
+def _value(path: tuple[str, ...], column: T.DataType) -> str:
+    """The SQL for a leaf of the map ``record``; null unless it is a value that the column holds."""
+    found = f"record[{sql_literal(path[0])}]"
+    if len(path) > _USUAL_DEPTH:
+        step = f"(node, key) -> try_cast(node AS {_OBJECT})[key]"
+        return _converted(f"aggregate(array({sql_list(path[1:])}), {found}, {step})", column)
+    for key in path[1:]:
+        found = f"try_cast({found} AS {_OBJECT})[{sql_literal(key)}]"
+    return _converted(found, column)
+
+
+def _converted(variant: str, column: T.DataType) -> str:
+    """A cast alone would turn text into numbers and cut off fractions."""
+    cast = f"try_cast({variant} AS {column.simpleString()})"
+    if column == T.ArrayType(TEXT):
+        return cast
+    if isinstance(column, T.ArrayType):
+        item = _converted("item", column.elementType)
+        return f"transform(try_cast({variant} AS array<variant>), item -> {item})"
+    kind = f"schema_of_variant({variant})"
+    is_number = f"{kind} NOT IN ('STRING', 'BOOLEAN')"
+    fits = {
+        TEXT: f"{kind} NOT LIKE 'OBJECT%'",
+        FLAG: f"{kind} = 'BOOLEAN'",
+        NUMBER: is_number,
+        INTEGER: f"{is_number} AND try_cast({variant} AS double) % 1 = 0",
+    }
+    return f"if({fits[column]}, {cast}, NULL)"

@@ -1,15 +1,17 @@
 """Loading hourly history without a field list, so that new keys of the service are kept."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.sql_text import json_path
-from skyledger.operators.normalize import extract_records, find_leaves, flatten_records, misfit
+from skyledger.operators.normalize import RecordSurvey, extract_records
 from skyledger.plans.history_load import responses_due
+from skyledger.plans.loaded_inputs import LoadedInputs
 from skyledger.plans.quarantine import quarantine_of, sorted_out
-from skyledger.schemas import LOCATION, RAW_HOURS
+from skyledger.schemas import EXTENDED_HOURS
 from skyledger.sources.documents import OK
 from skyledger.sources.history import HOURS_SECTION, check_history
 from skyledger.warehouse import Table, writing_together
@@ -17,32 +19,38 @@ from skyledger.warehouse import Table, writing_together
 GENERIC_TABLE = "raw.weather_daily_all_keys"
 
 
-def check_history_records(responses: DataFrame, separator: str = "_") -> DataFrame:
-    """Add each response's ``verdict``, ``location``, hourly ``records`` and their ``leaves``."""
+def check_history_records(responses: DataFrame) -> DataFrame:
+    """Add each response's ``verdict``, ``location`` and hourly ``records``."""
     is_ok = F.col("verdict") == OK
     checked, body = check_history(responses).drop("hours"), F.when(is_ok, F.col("body"))
-    extracted = extract_records(checked, body, json_path(HOURS_SECTION.path), separator)
-    unreadable = is_ok & F.col("leaves").isNull()
+    extracted = extract_records(checked, body, json_path(HOURS_SECTION.path))
+    unreadable = is_ok & F.col("records").isNull()
     return extracted.withColumn(
         "verdict", F.when(unreadable, "malformed").otherwise(F.col("verdict"))
     )
 
 
 def load_history_generic(
-    responses: DataFrame, target: Table, as_of: date, separator: str = "_"
+    responses: DataFrame, target: Table, as_of: date, separator: str = "_", once: bool = False
 ) -> None:
     """Backfill or extend ``target`` with one column for every leaf of the hours, plus the location.
 
-    The first run fixes the table's columns. In later runs, a response that needs another column
-    or another type is quarantined whole.
+    The first run fixes the table's columns. In later runs, a response that needs another one loads
+    nothing, and its hours are quarantined as ``new_column``. A value that its column cannot hold,
+    such as text among numbers, is stored as null, and a copy of the response's hours is quarantined
+    as ``unfit_value``. With ``once``, responses that were loaded before are skipped.
     """
-    exists = target.exists()
-    schema = target.schema if exists else RAW_HOURS
-    checked = check_history_records(responses_due(responses, as_of, exists), separator)
-    if exists:
-        objection = F.when(F.col("verdict") == OK, misfit(schema, ignored=LOCATION.names))
-        checked = checked.withColumn("verdict", F.coalesce(objection, "verdict"))
-    with sorted_out(checked) as (accepted, refused), writing_together():
-        rows = flatten_records(accepted, find_leaves(accepted, schema), parent="location")
-        quarantine_of(target, "responses").append(refused)
-        target.append(rows)
+    stored = target.schema if target.exists() else None
+    due, batch = responses_due(responses, target, as_of, once), uuid.uuid4().hex
+    with sorted_out(check_history_records(due)) as (accepted, refused), writing_together():
+        survey = RecordSurvey(accepted, "location", separator)
+        schema = survey.columns(EXTENDED_HOURS) if stored is None else stored
+        marked = survey.with_objections(accepted, schema)
+        objected = marked.where(F.col("objection").isNotNull()).withColumns(
+            {"verdict": F.col("objection"), "body": F.to_json("records")}
+        )
+        fitting = marked.where(~F.col("objection").eqNullSafe("new_column"))
+
+        LoadedInputs(target).record(due, batch)
+        quarantine_of(target, "responses").append(refused.union(objected.select(*refused.columns)))
+        target.append(survey.flatten(fitting, schema), batch)

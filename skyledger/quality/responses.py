@@ -1,15 +1,20 @@
 """Audits of the landed responses of both feeds."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_leaves import json_outline, outline_leaves
+from skyledger.functions.json_leaves import json_leaves
 from skyledger.plans.quarantine import quarantine_of, sorted_out
-from skyledger.sources.documents import OK
+from skyledger.sources.documents import OK, with_tree
 from skyledger.sources.history import check_history
 from skyledger.sources.polls import check_snapshots, distinct_polls
 from skyledger.warehouse import Table, writing_together
 
+# The service's own documents are seven levels deep.
+_USUAL_DEPTH = 7
+
 
 def audit_history(responses: DataFrame, verdicts: Table) -> None:
     """Store every history response's verdict, and quarantine the refused with their bodies."""
@@ -36,37 +41,24 @@ def key_paths(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every key path and kind of value in each feed's documents, how often, and since when.
 
     A new, vanished or retyped field shows as a row whose first or last sighting stands out.
-    Documents with the same outline are counted together before their leaves are listed.
     """
-    outlines = (
-        _calls(responses, deliveries)
-        .where(F.col("http_status") == 200)
-        .withColumn("outline", json_outline(F.col("body")))
-        .groupBy("feed", "outline")
-        .agg(
-            F.count("*").alias("documents"),
-            F.min("called_at").alias("first_seen"),
-            F.max("called_at").alias("last_seen"),
-        )
-    )
-    steps = F.transform("path", lambda key: F.coalesce(F.concat(F.lit("."), key), F.lit("[]")))
+    call = ["feed", "call_id", "called_at"]
+    answered = _calls(responses, deliveries).where(F.col("http_status") == 200)
+    leaves = json_leaves(with_tree(answered).withColumnRenamed("body", "text"), call, _USUAL_DEPTH)
+    # Lists are joined in under a name that no key has, and then spelled without their dot.
+    stand_in = uuid.uuid4().hex
+    key_path = F.replace(F.array_join("path", ".", stand_in), F.lit(f".{stand_in}"), F.lit("[]"))
     is_in_an_object = F.get("path", 0).isNotNull()
-    leaves = (
-        outlines.select("*", F.sha2("outline", 256).alias("outline_id"))
-        .select("*", F.inline(outline_leaves(F.col("outline"))))
-        .where(is_in_an_object & (F.col("kind") != "nothing"))
-        .withColumn("key_path", F.substr(F.array_join(steps, ""), F.lit(2)))
-        .withColumn("json_kind", F.replace("kind", F.lit("integer"), F.lit("number")))
+    per_document = (
+        leaves.where(is_in_an_object & (F.col("kind") != "empty list"))
+        .groupBy(*call, key_path.alias("key_path"), F.col("kind").alias("json_kind"))
+        .count()
     )
-    # An outline can list one path and kind twice, say as a whole number and as a fraction.
-    per_outline = leaves.groupBy(
-        "feed", "key_path", "json_kind", "outline_id", "documents", "first_seen", "last_seen"
-    ).agg(F.sum("count").alias("count"))
-    return per_outline.groupBy("feed", "key_path", "json_kind").agg(
-        F.sum(F.col("count") * F.col("documents")).alias("leaf_count"),
-        F.sum("documents").alias("document_count"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+    return per_document.groupBy("feed", "key_path", "json_kind").agg(
+        F.sum("count").alias("leaf_count"),
+        F.count("*").alias("document_count"),
+        F.min("called_at").alias("first_seen"),
+        F.max("called_at").alias("last_seen"),
     )
 
 
@@ -95,8 +87,10 @@ def call_outcomes(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
 def _calls(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Both feeds as one row per call to the service."""
     shared = ("location_id", "http_status", "body")
-    history = responses.selectExpr("'history' AS feed", "fetched_at AS called_at", *shared)
-    current = distinct_polls(deliveries).selectExpr("'current'", "polled_at", *shared)
+    history = responses.selectExpr(
+        "'history' AS feed", "response_id AS call_id", "fetched_at AS called_at", *shared
+    )
+    current = distinct_polls(deliveries).selectExpr("'current'", "poll_id", "polled_at", *shared)
     return history.union(current)
 
 

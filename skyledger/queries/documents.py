@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import epoch_to_wall_clock, known_zone, wall_clock
-from skyledger.operators.normalize import find_leaves, flatten_records
+from skyledger.operators.normalize import RecordSurvey
 from skyledger.plans.generic_load import check_history_records
-from skyledger.plans.snapshot_load import load_weather
-from skyledger.schemas import CONDITIONS, RAW_HOURS
+from skyledger.plans.snapshot_load import WEATHER_TABLE, load_weather
+from skyledger.schemas import CONDITIONS, EXTENDED_HOURS
 from skyledger.sources.dataset import read_table
 from skyledger.sources.documents import usable
 from skyledger.sources.history import check_history, hourly_rows
@@ -29,8 +29,9 @@ def unnest_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of every usable history response, with a column for each key ever sent."""
     checked = check_history_records(read_table(spark, data_dir, "history_responses"))
-    documents = checkpoint(usable(checked).select("location", "records", "leaves"))
-    return flatten_records(documents, find_leaves(documents, RAW_HOURS), parent="location")
+    documents = checkpoint(usable(checked).select("location", "records", "shapes"))
+    survey = RecordSurvey(documents, parent="location")
+    return survey.flatten(documents, survey.columns(EXTENDED_HOURS))
 
 
 def flatten_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def flatten_current_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The clocks come from the epochs, so a poll with unreadable time texts is still kept.
     """
-    target = Warehouse.scratch(spark).table("raw.current_weather")
+    target = Warehouse.scratch(spark).table(WEATHER_TABLE)
     load_weather(read_table(spark, data_dir, "current_responses"), target)
     return target.read()
 

@@ -4,6 +4,7 @@ A body is parsed once, straight into typed columns. Only a body that does not fi
 as a variant, to tell a real fault from an oddity in a part that is not loaded.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import types as T
 
 from skyledger.functions.sql_text import json_path
 from skyledger.operators.columns import with_column_once
-from skyledger.schemas import FLAG, INTEGER, NUMBER, TEXT, columns, nested
+from skyledger.schemas import INTEGER, NUMBER, TEXT, columns, nested
 
 OK = "ok"
 
@@ -25,6 +26,10 @@ _STRICT_JSON = {
 # The variant types that a number column accepts.
 _ACCEPTED_KINDS = {INTEGER: "^(VOID|BIGINT)", NUMBER: "^(VOID|BIGINT|DECIMAL|DOUBLE)"}
 _OBJECT = "map<string, variant>"
+# Spark's parsers stop after the first value. A marker behind the body is reached only if the body
+# is exactly one value, and no body can bring along a marker that is drawn at random.
+_END_MARK = uuid.uuid4().hex
+_IS_ONE_VALUE = f"try_variant_get(_tree, '$.items[1].end_of_body', 'string') <=> '{_END_MARK}'"
 
 
 @dataclass(frozen=True)
@@ -61,10 +66,7 @@ def check_bodies(responses: DataFrame, sections: Sequence[Section]) -> DataFrame
     ``no_<section>`` and ``wrong_type``, or else ``ok``. Missing keys are null and no fault.
     """
     status = F.col("http_status")
-    # Spark's parsers stop after the first value. A marker behind the body is reached only if the
-    # body is exactly one value.
-    framed = F.concat(F.lit('{"items":['), F.col("body"), F.lit(',{"end_of_body":true}]}'))
-    answered = F.when(status == 200, framed)
+    answered = F.when(status == 200, _framed_body())
 
     typed = with_column_once(
         responses, "_typed", F.from_json(answered, _frame_type(sections), _STRICT_JSON)
@@ -92,8 +94,19 @@ def usable(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("verdict") == OK)
 
 
+def with_tree(responses: DataFrame) -> DataFrame:
+    """Add ``tree``: the ``body`` as a variant, or null unless it is exactly one JSON value."""
+    parsed = with_column_once(responses, "_tree", F.try_parse_json(_framed_body()))
+    tree = F.when(F.expr(_IS_ONE_VALUE), F.try_variant_get("_tree", "$.items[0]", "variant"))
+    return parsed.withColumn("tree", tree).drop("_tree")
+
+
+def _framed_body() -> Column:
+    return F.concat(F.lit('{"items":['), "body", F.lit(f',{{"end_of_body":"{_END_MARK}"}}]}}'))
+
+
 def _frame_type(sections: Sequence[Section]) -> T.StructType:
-    fields = list(columns(end_of_body=FLAG))
+    fields = list(columns(end_of_body=TEXT))
     for section in sections:
         kind = section.data_type
         for step in reversed(section.path):
@@ -111,7 +124,7 @@ def _typed_value(section: Section) -> str:
 
 def _fits(sections: Sequence[Section]) -> Column:
     """Whether the typed parse found everything and stumbled over nothing."""
-    tests = ["_typed.fault IS NULL", "size(_typed.items) = 2", "get(_typed.items, 1).end_of_body"]
+    tests = ["_typed.fault IS NULL", f"get(_typed.items, 1).end_of_body = '{_END_MARK}'"]
     tests += [_holds_objects(_typed_value(section), section.is_list) for section in sections]
     return F.expr(f"coalesce({' AND '.join(tests)}, false)")
 
@@ -134,8 +147,7 @@ def _diagnosis(sections: Sequence[Section]) -> Column:
     return F.expr(f"""
         CASE
             WHEN try_variant_get(_tree, '$.items[0]', '{_OBJECT}') IS NULL
-                OR try_variant_get(_tree, '$.items[1].end_of_body') IS NULL
-                OR try_variant_get(_tree, '$.items[2]') IS NOT NULL THEN 'malformed'
+                OR NOT {_IS_ONE_VALUE} THEN 'malformed'
             {" ".join(absent)}
             WHEN {" OR ".join(mistyped)} THEN 'wrong_type'
             ELSE '{OK}'

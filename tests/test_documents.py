@@ -35,6 +35,7 @@ HISTORY_CASES = {
     "cut off": (GOOD[:-1], "malformed"),
     "text behind": (GOOD + " x", "malformed"),
     "bracket behind": (GOOD + "]}", "malformed"),
+    "forged end": (GOOD + ',{"end_of_body":true}]} junk', "malformed"),
     "two objects": (GOOD + GOOD, "malformed"),
     "two with a comma": (f"{GOOD},{GOOD}", "malformed"),
     "in a list": (f"[{GOOD}]", "malformed"),
@@ -149,3 +150,18 @@ def test_key_paths_reach_any_depth_and_count_documents_once(spark):
         ("history", "a[][]", "number", 3, 2),
         ("history", "d.e", "boolean", 2, 1),
     ]
+
+
+def test_key_paths_list_documents_of_any_depth_and_no_broken_ones(spark):
+    def nested(depth: int, bottom: str = '[1, [], "]", {"b": null}, 2e3]') -> str:
+        return '{"a": ' * depth + bottom + "}" * depth
+
+    depths = [5, 6, 990, 1500]
+    broken = [nested(1500)[:-1], nested(1500) + "}", nested(1500) + " 1"]
+    broken += [nested(20, bottom) for bottom in ("NaN", "[[] []]", "-[]", "[1}", "{[]: 1}")]
+    rows = [response(n, DAY, body) for n, body in enumerate([*map(nested, depths), *broken])]
+    paths = key_paths(frame(spark, HISTORY_RESPONSES, rows), frame(spark, POLLS, []))
+    leaves = [("[]", "number", 2), ("[]", "string", 1), ("[].b", "null", 1)]
+    assert values(paths, "key_path", "json_kind", "leaf_count") == sorted(
+        (".".join("a" * depth) + end, kind, n) for depth in depths for end, kind, n in leaves
+    )

@@ -1,3 +1,4 @@
+import functools
 from datetime import date, timedelta
 
 import pytest
@@ -9,6 +10,7 @@ from skyledger.plans.history_load import load_history
 from skyledger.plans.quarantine import quarantine_of
 from skyledger.plans.snapshot_load import load_snapshots
 from skyledger.queries.documents import normalize_records, unnest_hourly
+from skyledger.queries.loads import history_load_generic
 from skyledger.schemas import HISTORY_RESPONSES, LOCATION, POLLS, RAW_HOURS, SNAPSHOTS
 from tests.builders import (
     failing,
@@ -20,6 +22,7 @@ from tests.builders import (
     raw_row,
     response,
     values,
+    write_dataset,
 )
 from tests.comparing import assert_same_rows
 
@@ -85,18 +88,49 @@ def test_generic_load_finds_columns_and_types(fetched, target):
     assert set(target.schema.names) == {*found, *usual, *LOCATION.names}
 
 
-def test_generic_load_sets_aside_responses_that_do_not_fit_the_first_run(fetched, target):
-    load_history_generic(fetched(DAY, history_body(hour(temp_c=1, odd=1))), target, NEXT_DAY, ".")
+def test_a_later_generic_load_refuses_only_responses_that_need_another_column(fetched, target):
+    load_history_generic(fetched(DAY, history_body(hour(temp_c=1, odd=0))), target, NEXT_DAY, ".")
     bodies = [
         history_body(hour(temp_c=2.5, odd=None), {"region": "overwritten", "temp_c": 3}),
         history_body(hour(), hour(pollen=3)),
-        history_body(hour(odd=0.5)),
+        history_body(hour(temp_c=4, odd=12.5)),
+        history_body(hour(temp_c=5, odd="7")),
     ]
     load_history_generic(fetched(NEXT_DAY, *bodies), target, NEXT_DAY, ".")
-    stored = values(target.read(), "temp_c", "`condition.text`")
-    assert stored == [(1.0, "Fair"), (2.5, "Fair"), (3.0, None)]
+    assert values(target.read(), "temp_c", "`condition.text`", "odd") == [
+        (1.0, "Fair", 0.0),
+        (2.5, "Fair", None),
+        (3.0, None, None),
+        (4.0, "Fair", 12.5),
+        (5.0, "Fair", None),
+    ]
     refused = quarantine_of(target, "responses").read()
-    assert values(refused, "verdict") == ["new_column", "new_type"]
+    assert values(refused, "response_id", "verdict") == [(1, "new_column"), (3, "unfit_value")]
+
+
+@pytest.mark.parametrize(
+    ("sent", "shown"),
+    [([None], [None]), (["plain"], [None]), (["plain", ["a"], None], [None, None, ["a"]])],
+)
+def test_lists_are_kept_and_other_values_in_their_place_are_null(spark, tmp_path, sent, shown):
+    rows = [response(n, DAY, history_body(hour(flags=flags))) for n, flags in enumerate(sent)]
+    loaded = history_load_generic(spark, write_dataset(tmp_path, history_responses=rows))
+    assert values(loaded, "flags") == shown
+
+
+def test_keys_that_differ_only_in_case_get_a_column_each(fetched, target):
+    for day, first in ((DAY, 1), (NEXT_DAY, 3)):
+        bodies = history_body(hour(UV=first)), history_body(hour(uv=first + 1))
+        load_history_generic(fetched(day, *bodies), target, NEXT_DAY)
+    assert values(target.read(), "uv", "UV_") == [(None, 1), (None, 3), (2, None), (4, None)]
+
+
+def test_thousands_of_keys_and_a_deep_one_all_get_columns(fetched, target):
+    wide = hour(**{f"key{number}": number for number in range(2001)})
+    deep = hour(deep=functools.reduce(lambda inner, _: {"er": inner}, range(300), "bottom"))
+    load_history_generic(fetched(DAY, history_body(wide), history_body(deep)), target, NEXT_DAY)
+    stored = values(target.read(), "key2000", "deep" + "_er" * 300)
+    assert stored == [(None, "bottom"), (2000, None)]
 
 
 def test_generic_load_refuses_two_leaves_with_one_name(fetched, target):
@@ -122,6 +156,13 @@ def test_snapshot_ids_continue_in_polling_order_and_a_failure_raises(spark, targ
     assert values(quarantine_of(target, "polls").read(), "poll_id", "verdict") == [(3, "too_long")]
 
 
+def test_snapshot_ids_continue_after_the_greatest_of_any_load(spark, target):
+    for ids in ([2, 3], [1]):
+        target.append(frame(spark, SNAPSHOTS, [{"id": number} for number in ids]))
+    load_snapshots(frame(spark, POLLS, [poll(1, poll_body())]), target)
+    assert values(target.read(), "id") == [1, 2, 3, 4]
+
+
 def test_a_backfill_resumes_after_a_stop_without_repeating_rows(ten_days, warehouse, monkeypatch):
     stopping = Backfill(ten_days, warehouse)
     record = stopping.mark_finished
