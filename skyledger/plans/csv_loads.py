@@ -1,30 +1,42 @@
 """Loading folders of CSV files."""
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.sql_text import constant
+from skyledger.operators.columns import distinguishable
 from skyledger.plans.quarantine import quarantine_of
-from skyledger.sources.csv_records import read_files
-from skyledger.sources.csv_types import check_records, infer_schema, refused_records, typed_rows
+from skyledger.plans.targets import Target
+from skyledger.schemas import columns
+from skyledger.sources.csv_records import read_records
+from skyledger.sources.csv_types import (
+    CsvFiles,
+    Heading,
+    check_types,
+    infer_types,
+    refused_records,
+    typed_rows,
+)
 from skyledger.warehouse import Table, cached, writing_together
 
 CSV_TABLE = "raw.weather"
 
 
-def replace_from_csv(folder: str, target: Table) -> None:
+def replace_from_csv(folder: str, target: Target) -> None:
     """Replace the rows and columns of ``target`` with those of the files, inferring the types.
 
-    Records with more fields than their header, and files whose header repeats a name, are
-    quarantined. If the read fails, the earlier table stays in place.
+    Every heading gets a column. One that is empty, repeated, or set apart from another only by its
+    case is lengthened by underscores; lower-case names come first in that. Records with more fields
+    than their header are quarantined. If the read fails, the earlier table stays in place.
     """
-    files = read_files(target.warehouse.spark, folder)
-    accepted = files.where(~_repeats_a_name())
-    schema = infer_schema(accepted)
-    with cached(check_records(accepted, schema)) as checked, writing_together():
-        quarantine_of(target, "files").replace(_listed(files.where(_repeats_a_name())))
-        quarantine_of(target, "records").replace(refused_records(checked))
-        target.replace(typed_rows(checked, schema).toDF(*_storable(schema.names)))
+    files = CsvFiles(read_records(target.warehouse.spark, folder))
+    headings = files.headings()
+    by_claim = sorted(headings, key=lambda h: (h.repeat, h.name != h.name.lower()))
+    stored_name = dict(zip(by_claim, distinguishable([heading.name for heading in by_claim])))
+    with cached(files.cells(headings)) as cells, writing_together():
+        types = infer_types(cells, len(headings))
+        schema = columns(**dict(zip(map(stored_name.get, headings), types)))
+        quarantine_of(target, "records").replace(refused_records(cells))
+        target.replace(typed_rows(cells, schema))
 
 
 def append_from_csv(folder: str, target: Table) -> None:
@@ -34,30 +46,14 @@ def append_from_csv(folder: str, target: Table) -> None:
     record that is too long or holds a value of the wrong type is quarantined alone.
     """
     schema = target.schema
-    files = read_files(target.warehouse.spark, folder).withColumn(
-        "unknown_columns", F.array_except("header", constant(schema.names, "array<string>"))
+    files = CsvFiles(read_records(target.warehouse.spark, folder))
+    unknown = F.array_except("names", constant(schema.names, "array<string>"))
+    is_refused = (F.size(unknown) > 0) | (F.size(F.array_distinct("names")) < F.size("names"))
+    refused_files = files.rows.where(is_refused).select(
+        "file", F.col("names").alias("header"), unknown.alias("unknown_columns")
     )
-    is_refused = (F.size("unknown_columns") > 0) | _repeats_a_name()
-    with cached(check_records(files.where(~is_refused), schema)) as checked, writing_together():
-        quarantine_of(target, "appended_files").append(_listed(files.where(is_refused)))
-        quarantine_of(target, "appended_records").append(refused_records(checked))
-        target.append(typed_rows(checked, schema))
-
-
-def _listed(files: DataFrame) -> DataFrame:
-    return files.drop("records").distinct()
-
-
-def _repeats_a_name() -> Column:
-    return F.size(F.array_distinct("header")) < F.size("header")
-
-
-def _storable(names: list[str]) -> list[str]:
-    """Header names as column names: underscores lengthen those that Spark cannot tell apart."""
-    taken, stored = {""}, []
-    for name in names:
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        stored.append(name)
-    return stored
+    offered = files.cells(list(map(Heading, schema.names)), wanted=~is_refused)
+    with cached(check_types(offered, schema)) as cells, writing_together():
+        quarantine_of(target, "appended_files").append(refused_files.distinct())
+        quarantine_of(target, "appended_records").append(refused_records(cells))
+        target.append(typed_rows(cells, schema))

@@ -12,21 +12,21 @@ from skyledger.warehouse.folders import FileSystem
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` to a file of its own in a new folder that executors share.
+    """Write each row's ``content``, byte for byte, to a file of its own in a new folder.
 
-    On a mounted folder the files are exact copies. Other file systems are reached through Spark's
-    text writer, which ends a file with a line break if it has none.
+    A ``file:`` folder must be a mount that all executors share; the job fails if it is not.
     """
     file_system = FileSystem(files.sparkSession, folder)
+    file_system.make_folder(file_system.root)
     if file_system.root.startswith("file:"):
-        file_system.make_folder(file_system.root)
-        _write_directly(files, file_system.root.removeprefix("file:"))
+        written = _write_to_mount(files, file_system.root.removeprefix("file:"))
+        if file_system.count_files(file_system.root) < written:
+            raise OSError(f"{folder} is not the same folder on all executors")
     else:
-        lines = files.select("file_id", F.regexp_replace("content", r"\n\z", "").alias("content"))
-        lines.write.partitionBy("file_id").text(folder)
+        _write_through_spark(files, file_system)
 
 
-def _write_directly(files: DataFrame, folder: str) -> None:
+def _write_to_mount(files: DataFrame, folder: str) -> int:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
@@ -36,5 +36,17 @@ def _write_directly(files: DataFrame, folder: str) -> None:
                 hidden.replace(Path(folder, f"{file['file_id']}.csv"))
             yield batch.select(["file_id"])
 
-    written = files.select("file_id", "content").mapInArrow(write, "file_id bigint")
-    written.write.format("noop").mode("append").save()
+    return files.select("file_id", "content").mapInArrow(write, "file_id bigint").count()
+
+
+def _write_through_spark(files: DataFrame, file_system: FileSystem) -> None:
+    """Spark's text writer ends a row with a separator, so each file's last character is that."""
+    ending = F.right("content", F.lit(1))
+    for (last,) in files.select(ending).distinct().collect():
+        alike = files.where(ending == last)
+        if last:
+            writer = alike.select(F.left("content", F.length("content") - 1)).write.mode("append")
+            writer.option("maxRecordsPerFile", 1).text(file_system.root, "none", lineSep=last)
+        else:
+            for (file_id,) in alike.select("file_id").toLocalIterator():
+                file_system.write_text(f"{file_system.root}/{file_id}.csv", "")

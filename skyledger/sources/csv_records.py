@@ -1,121 +1,125 @@
-"""Cutting CSV files into records and fields.
+"""Cutting CSV files of any size into records, in parallel and without shuffling them.
 
-Spark's CSV reader applies one header to all files, cannot tell a short record from a long one, and
-reads a file with quoted line breaks in one task however large it is. So files are read as text and
-cut with Spark's string functions.
+Spark's CSV reader applies one header to all files, and reads a file with quoted line breaks in one
+task however large it is. So Spark reads lines, split by split, and each task joins those that lie
+within quotes. A first pass counts the quotes before each split.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import sys
+from collections.abc import Collection, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.columns import with_column_once
 from skyledger.operators.joins import join_lookup
 from skyledger.warehouse import checkpoint
 
-# Files up to this size are read whole, which needs no shuffle; larger ones by many tasks.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+# Sends this module along with its tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LINES_PER_BLOCK = 4096
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+"|")*+),'
-_LEADING_BOM = r"\A\x{FEFF}"
+# A piece is a list of whole records, or the part of one record that lies in a split.
+_WHOLE, _OPENING, _CONTINUING = range(3)
+_PIECE = "file string, split long, number long, kind long, header string, records array<string>"
+_PIECE_TYPES = {
+    "file": pa.string(),
+    **dict.fromkeys(["split", "number", "kind"], pa.int64()),
+    "header": pa.string(),
+    "records": pa.list_(pa.string()),
+}
 
 
-def read_files(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Rows of a ``file``, the fields of its ``header``, and some of its other ``records``.
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of a ``file``, its ``header`` record, and a list of some of its other ``records``.
 
-    A small file gives one row and a large one many. Blank lines and blank files give nothing.
+    Records end in LF or CRLF, and a file's last one also in CR or nothing. Blank lines and blank
+    files give nothing. The result is stored, so it may be read several times.
     """
-    is_small = F.col("_metadata.file_size") <= whole_bytes
-    file = F.col("_metadata.file_path").alias("file")
-    whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    texts = whole.where(is_small).select(file, "value")
-    cut = with_column_once(texts, "records", _records(F.regexp_replace("value", _LEADING_BOM, "")))
-    small_files = cut.where(F.size("records") > 0).select(
-        "file",
-        fields_of(F.get("records", 0)).alias("header"),
-        F.slice("records", 2, F.size("records")).alias("records"),
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "value AS line",
+        "_metadata.file_block_length < _metadata.file_size AS is_divided",
     )
-
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    if lines.isEmpty():
-        return small_files
-    blocks = _in_blocks(lines.select(file, "_metadata.file_block_start", "value"))
-    return small_files.unionByName(_under_their_headers(_whole_records(blocks)))
-
-
-def fields_of(record: Column) -> Column:
-    """A record's fields, without the quotes around them and with doubled quotes undone."""
-
-    def unquoted(field: Column) -> Column:
-        inside = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
-        return F.when(field.like('"%"'), inside).otherwise(field)
-
-    cut = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.contains('"'), F.transform(cut, unquoted)).otherwise(F.split(record, ","))
-
-
-def _records(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
-
-
-def _concatenated(order: str, text: Column) -> Column:
-    in_order = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
-    return F.array_join(in_order["text"], "")
-
-
-def _in_blocks(lines: DataFrame) -> DataFrame:
-    """Each file's ``text`` in blocks of lines, and whether each starts and ends within quotes."""
-    block = F.struct("file_block_start", F.expr(f"line DIV {_LINES_PER_BLOCK}")).alias("block")
-    blocks = checkpoint(
-        lines.withColumn("line", F.monotonically_increasing_id())
-        .groupBy("file", block)
-        .agg(_concatenated("line", F.concat("value", F.lit("\n"))).alias("text"))
-    )
-    quotes = blocks.select("file", "block", F.regexp_count("text", F.lit('"')).alias("quotes"))
-    so_far = F.sum("quotes").over(Window.partitionBy("file").orderBy("block"))
-    states = quotes.select(
-        "file",
-        "block",
-        ((so_far - F.col("quotes")) % 2 == 1).alias("starts_quoted"),
-        (so_far % 2 == 1).alias("ends_quoted"),
-    )
-    return blocks.join(states, ["file", "block"])
-
-
-def _whole_records(blocks: DataFrame) -> DataFrame:
-    """Each ``record`` with its ``start`` in its file. Those that span blocks are put together."""
-    reopened = F.concat(F.when(F.col("starts_quoted"), '"').otherwise(""), "text")
-    continues = F.col("starts_quoted") & (F.col("number") == 0)
-    is_unfinished = F.col("ends_quoted") & (F.col("number") == F.col("last_number"))
-    parts = checkpoint(
-        with_column_once(blocks, "parts", _records(reopened))
-        .withColumn("last_number", F.size("parts") - 1)
-        .select("*", F.posexplode("parts").alias("number", "part"))
-        .select(
-            "file",
-            F.struct("block", "number").alias("start"),
-            F.substr("part", F.when(continues, 2).otherwise(1)).alias("record"),
-            continues.alias("continues"),
-            (continues | is_unfinished).alias("is_fragment"),
-        )
-    )
-    in_file = Window.partitionBy("file").orderBy("start")
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    divided = lines.where("is_divided")
+    per_split = divided.groupBy("file", "split").agg(F.sum(quotes).alias("quotes"))
+    before = F.sum("quotes").over(Window.partitionBy("file").orderBy("split")) - F.col("quotes")
+    # Only files that span several tasks have rows here, one for each of those tasks.
+    splits = per_split.select("file", "split", before % 2 == 1).collect()
+    within_quotes = {(file, split) for file, split, is_quoted in splits if is_quoted}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pieces(batches, within_quotes)
+
+    pieces = checkpoint(lines.drop("is_divided").mapInArrow(cut, _PIECE))
+    pieces = pieces.withColumn("has_header", F.col("number") == 0)
+    if splits:
+        is_divided = F.col("file").isin({row.file for row in splits})
+        pieces = pieces.where(~is_divided).unionByName(_across_splits(pieces.where(is_divided)))
+    records = F.slice("records", F.col("has_header").cast("int") + 1, F.size("records"))
+    return pieces.select("file", "header", records.alias("records"))
+
+
+def _pieces(
+    batches: Iterator[pa.RecordBatch], within_quotes: Collection[tuple[str, int]]
+) -> Iterator[pa.RecordBatch]:
+    for split, parts in groupby(_lines_by_split(batches), itemgetter(0)):
+        header = None
+        found = _records(map(itemgetter(1), parts), split in within_quotes)
+        for number, (kind, records) in enumerate(piece for piece in found if len(piece[1])):
+            header = header or records[0].as_py()
+            listed = pa.ListArray.from_arrays([0, len(records)], records)
+            columns = [[value] for value in (*split, number, kind, header)]
+            yield pa.record_batch([*columns, listed], pa.schema(_PIECE_TYPES))
+
+
+def _lines_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Array]]:
+    for files, splits, lines in (batch.columns for batch in batches if len(batch)):
+        changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(splits[1:], splits[:-1]))
+        starts = [0, *np.flatnonzero(changes) + 1]
+        for start, end in zip(starts, [*starts[1:], len(lines)]):
+            yield (files[start].as_py(), splits[start].as_py()), lines[start:end].cast(pa.string())
+
+
+def _records(parts: Iterable[pa.Array], is_quoted: bool) -> Iterator[tuple[int, pa.Array]]:
+    """The pieces of one split. A line ends a record if the quotes up to its end are balanced."""
+    continues, unfinished = is_quoted, pa.array([], pa.string())
+    for part in parts:
+        quoted_after = (is_quoted + np.cumsum(pc.count_substring(part, '"'))) % 2
+        ends = np.append(0, len(unfinished) + np.flatnonzero(quoted_after == 0) + 1)
+        lines = pa.concat_arrays([unfinished, part])
+        is_quoted, unfinished = quoted_after[-1], lines[ends[-1] :]
+        records = pc.binary_join(pa.ListArray.from_arrays(ends, lines), "\n")
+        ends_in_cr = pc.ends_with(records, "\r")
+        records = pc.if_else(ends_in_cr, pc.utf8_slice_codeunits(records, 0, -1), records)
+        if continues and len(records):
+            yield _CONTINUING, records[:1]
+            continues, records = False, records[1:]
+        yield _WHOLE, records.filter(pc.not_equal(records, ""))
+    if len(unfinished):
+        yield _CONTINUING if continues else _OPENING, pa.array(["\n".join(unfinished.to_pylist())])
+
+
+def _across_splits(pieces: DataFrame) -> DataFrame:
+    """Put together the records that span splits, and give each piece its file's header."""
+    place, is_whole = F.struct("split", "number"), F.col("kind") == _WHOLE
+    in_file = Window.partitionBy("file").orderBy(place)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "number", "records")))["records"]
     mended = (
-        parts.where("is_fragment")
-        .withColumn("opened", F.max(F.when(~F.col("continues"), F.col("start"))).over(in_file))
+        pieces.where(~is_whole)
+        .withColumn("opened", F.max(F.when(F.col("kind") == _OPENING, place)).over(in_file))
         .groupBy("file", "opened")
-        .agg(_concatenated("start", F.col("record")))
-    )
-    return parts.where("NOT is_fragment").select("file", "start", "record").union(mended)
-
-
-def _under_their_headers(records: DataFrame) -> DataFrame:
-    first = F.min(F.struct("start", "record"))
-    headers = records.groupBy("file").agg(
-        first["start"].alias("header_start"), fields_of(first["record"]).alias("header")
-    )
-    below_header = F.when(F.col("start") > F.col("header_start"), F.array("record"))
-    return join_lookup(records, checkpoint(headers), ["file"]).select(
-        "file", "header", below_header.otherwise(F.array()).alias("records")
+        .agg(F.array(F.array_join(F.flatten(in_order), "\n")).alias("records"))
+        .select("file", "opened.*", F.lit(_WHOLE).alias("kind"), "records")
     )
+    whole = pieces.where(is_whole).select(*mended.columns).union(checkpoint(mended))
+    first = F.min(F.struct(place.alias("place"), F.col("records")[0].alias("header")))
+    headers = checkpoint(whole.groupBy("file").agg(first.alias("first")).select("file", "first.*"))
+    headed = join_lookup(whole, headers, ["file"])
+    return headed.withColumn("has_header", place == F.col("place")).drop("place")

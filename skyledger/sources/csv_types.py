@@ -1,89 +1,135 @@
-"""Typed rows from the CSV records of :func:`skyledger.sources.csv_records.read_files`."""
+"""Typed rows from the records of :func:`skyledger.sources.csv_records.read_records`.
 
-from pyspark.sql import DataFrame
+Spark's CSV parser reads the fields as text. Its own typing would take ``1d``, ``NaN`` and padded
+digits for numbers, so the types are decided here.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.sql_text import constant, quoted, sql_list
 from skyledger.functions.text import is_integer_sql, is_number_sql
 from skyledger.operators.columns import with_column_once
-from skyledger.schemas import INTEGER, MAX_COLUMNS, NUMBER, TEXT, columns
-from skyledger.sources.csv_records import fields_of
+from skyledger.schemas import INTEGER, NUMBER, TEXT
 
 NULL_FIELDS = ("", "NA")
 
 # From narrowest to widest; each holds every value of those before it.
 _TYPES = (INTEGER, NUMBER, TEXT)
+_SPELLS = {INTEGER: is_integer_sql, NUMBER: is_number_sql}
 _NULLS = sql_list(NULL_FIELDS)
+_HEADINGS = "array<struct<name: string, repeat: int>>"
+
+
+class Heading(NamedTuple):
+    """A header's exact name for a field, and how many fields before it have the same."""
+
+    name: str
+    repeat: int = 0
+
+
+class CsvFiles:
+    """Files with the ``names`` in their headers, which may differ from file to file."""
+
+    def __init__(self, records: DataFrame):
+        self._width = records.agg(F.max(_field_count("header"))).first()[0] or 0
+        names = F.slice(self._fields("header"), 1, _field_count("header"))
+        self.rows = with_column_once(records, "names", F.transform(names, _or_empty))
+
+    def headings(self) -> list[Heading]:
+        """Every heading of any file, by the first position that it has in one."""
+        repeat = "size(filter(slice(names, 1, position), other -> other = name)) AS repeat"
+        found = (
+            self.rows.select("names")
+            .distinct()
+            .selectExpr("names", "posexplode(names) AS (position, name)")
+            .selectExpr("position", "name", repeat)
+            .groupBy("name", "repeat")
+            .agg(F.min("position").alias("position"))
+        )
+        ordered = sorted(found.select("position", "name", "repeat").collect())
+        return [Heading(name, repeat) for _, name, repeat in ordered]
+
+    def cells(self, headings: Sequence[Heading], wanted: Column | None = None) -> DataFrame:
+        """Each ``record`` of the wanted files with its text ``cells`` in the order of ``headings``.
+
+        A cell that a file or a short record lacks is null. A record with more fields than its
+        header has no cells, but the ``reason`` ``too_many_fields``.
+        """
+        listed = constant([heading._asdict() for heading in headings], _HEADINGS)
+
+        def position(heading: Column) -> Column:
+            every = F.sequence(F.lit(0), F.size("names") - 1)
+            same = F.filter(every, lambda at: F.col("names")[at] == heading["name"])
+            return F.get(same, heading["repeat"])
+
+        files = self.rows if wanted is None else self.rows.where(wanted)
+        layout = {"size": F.size("names"), "at": F.transform(listed, position)}
+        records = files.withColumns(layout).withColumn("record", F.explode("records"))
+        fields = F.when(_field_count("record") <= F.col("size"), self._fields("record"))
+        picked = (f"get(fields, at[{index}])" for index in range(len(headings)))
+        cells = ", ".join(f"if({cell} IN ({_NULLS}), NULL, {cell})" for cell in picked)
+        return with_column_once(records, "fields", fields).selectExpr(
+            "file",
+            "record",
+            "if(fields IS NULL, 'too_many_fields', NULL) AS reason",
+            f"CAST(array({cells}) AS array<string>) AS cells",
+        )
+
+    def _fields(self, record: str) -> Column:
+        """A record's fields, padded with nulls to one more than the widest header has."""
+        names = [f"field{number}" for number in range(self._width + 1)]
+        padded = F.concat(record, F.repeat(F.lit(","), len(names) - _field_count(record)))
+        options = {"escape": '"', "maxColumns": str(2 * len(names))}
+        parsed = F.from_csv(padded, ", ".join(f"{name} string" for name in names), options)
+        return F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
+
+
+def infer_types(cells: DataFrame, count: int) -> list[T.DataType]:
+    """For each of the cells, the narrowest of bigint, double and text that holds all its values."""
+    widths = (
+        f"max(CASE WHEN {is_integer_sql(cell)} THEN 0 WHEN {is_number_sql(cell)} THEN 1 "
+        f"WHEN {cell} IS NOT NULL THEN 2 END)"
+        for cell in (f"cells[{index}]" for index in range(count))
+    )
+    return [_TYPES[width or 0] for width in cells.selectExpr(*widths).first()] if count else []
 
 
-def infer_schema(files: DataFrame) -> T.StructType:
-    """Every header name, with the narrowest of bigint, double and text that holds its values.
-
-    All records count, except those with more fields than their header.
-    """
-    records = files.select("header", F.explode_outer("records").alias("record"))
-    cells = (
-        with_column_once(records, "fields", fields_of(F.col("record")))
-        .selectExpr("header AS name", "if(size(fields) <= size(header), fields, array()) AS cell")
-        .selectExpr("posexplode(arrays_zip(name, cell)) AS (position, pair)")
-        .select("position", "pair.*")
-    )
-    width = F.expr(f"""
-        CASE
-            WHEN cell IS NULL OR cell IN ({_NULLS}) OR {is_integer_sql("cell")} THEN 0
-            WHEN {is_number_sql("cell")} THEN 1
-            ELSE 2
-        END
-    """)
-    names = cells.groupBy("name").agg(F.min("position"), F.max(width))
-    found = names.take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the headers hold over {MAX_COLUMNS} names; does every file have one?")
-    ordered = sorted((position, name, width) for name, position, width in found)
-    return columns(**{name: _TYPES[width] for _, name, width in ordered})
-
-
-def check_records(files: DataFrame, schema: T.StructType) -> DataFrame:
-    """Each record's ``cells`` in the order of ``schema``, or its text and a ``reason`` against it.
-
-    Fields go to the column with exactly their header's name, and a column that a file or a short
-    record lacks is null. The reasons are ``too_many_fields`` and ``wrong_type``.
-    """
+def check_types(cells: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give the ``reason`` ``wrong_type`` to records with a cell that its column cannot hold."""
     if unsupported := [field.name for field in schema if field.dataType not in _TYPES]:
         raise ValueError(f"columns {unsupported} are not bigint, double or text")
+    misfits = [
+        f"NOT {_SPELLS[field.dataType](f'cells[{index}]')}"
+        for index, field in enumerate(schema)
+        if field.dataType in _SPELLS
+    ]
+    is_wrong = F.expr(f"array_contains(array({', '.join(['false', *misfits])}), true)")
+    return cells.withColumn("reason", F.coalesce("reason", F.when(is_wrong, "wrong_type")))
 
-    def any_fails(kind: T.DataType, test: str) -> str:
-        indexes = ", ".join(str(n) for n, field in enumerate(schema) if field.dataType == kind)
-        return f"exists(array({indexes}), n -> NOT {test})"
-
-    names = constant(schema.names, "array<string>")
-    positions = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-    records = files.select(
-        "file", "records", F.size("header").alias("header_size"), positions.alias("positions")
-    ).withColumn("record", F.explode("records"))
-    cells = f"transform(positions, p -> if(get(fields, p) IN ({_NULLS}), NULL, get(fields, p)))"
-    reason = f"""
-        CASE
-            WHEN size(fields) > header_size THEN 'too_many_fields'
-            WHEN {any_fails(INTEGER, is_integer_sql("cells[n]"))}
-                OR {any_fails(NUMBER, is_number_sql("cells[n]"))} THEN 'wrong_type'
-        END
-    """
-    split = with_column_once(records, "fields", fields_of(F.col("record")))
-    marked = split.withColumn("cells", F.expr(cells)).withColumn("reason", F.expr(reason))
-    return marked.selectExpr("file", "nvl2(reason, record, NULL) AS record", "reason", "cells")
-
-
-def typed_rows(checked: DataFrame, schema: T.StructType) -> DataFrame:
-    """The records that :func:`check_records` found no reason against, as rows of ``schema``."""
+
+def typed_rows(cells: DataFrame, schema: T.StructType) -> DataFrame:
+    """The records without a reason against them, as rows of ``schema``."""
     values = (
         f"CAST(cells[{index}] AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
         for index, field in enumerate(schema)
     )
-    return checked.where("reason IS NULL").selectExpr(*values)
+    return cells.where("reason IS NULL").selectExpr(*values)
 
 
-def refused_records(checked: DataFrame) -> DataFrame:
+def refused_records(cells: DataFrame) -> DataFrame:
     """The other records: ``file``, ``record`` and ``reason``."""
-    return checked.where("reason IS NOT NULL").drop("cells")
+    return cells.where("reason IS NOT NULL").drop("cells")
+
+
+def _field_count(record: str) -> Column:
+    unquoted = F.regexp_replace(record, '"[^"]*+"', "")
+    return F.size(F.split(unquoted, ","))
+
+
+def _or_empty(text: Column) -> Column:
+    return F.coalesce(text, F.lit(""))

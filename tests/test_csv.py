@@ -7,7 +7,6 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.plans.csv_loads import append_from_csv, replace_from_csv
@@ -15,7 +14,6 @@ from skyledger.plans.quarantine import quarantine_of
 from skyledger.queries.loads import append_by_name, csv_replace_load, csv_scan
 from skyledger.schemas import INTEGER, NUMBER, RAW_HOURS, TEXT, columns
 from skyledger.sources.csv_files import unpack_files
-from skyledger.sources.csv_records import fields_of, read_files
 from skyledger.sources.dataset import table_path
 from tests.builders import frame, values
 from tests.comparing import assert_same_rows
@@ -82,10 +80,17 @@ def test_replacing_infers_types_over_all_files(spark, warehouse, folder_of):
         (2, None, None, None, None, None, None),
         (4, 1000.0, " 7", None, 2.0**63, "x", None),
         (5, None, None, None, None, None, None),
+        (8, None, None, None, None, None, None),
     ]
     assert [dict(stored.dtypes)[name] for name in ("n", "ratio")] == ["bigint", "double"]
     assert values(quarantine_of(target, "records").read(), "record") == ["3,x,too,many,fields"]
-    assert values(quarantine_of(target, "files").read(), "header") == [["n", "n"]]
+
+
+def test_no_value_is_lost_to_names_that_repeat_are_empty_or_differ_in_case(warehouse, folder_of):
+    target = warehouse.table("raw.weather")
+    replace_from_csv(folder_of("Name,t\nA,1\n", "name,t,,,t\nB,2,x,y,3\n"), target)
+    assert target.schema.names == ["Name_", "name", "t", "_", "__", "t_"]
+    assert values(target.read()) == [(None, "B", 2, "x", "y", 3), ("A", None, 1, None, None, None)]
 
 
 def test_a_failed_read_leaves_the_earlier_table(spark, warehouse, tmp_path):
@@ -118,24 +123,29 @@ def test_appending_refuses_whole_files_and_single_records(warehouse, folder_of):
     ]
 
 
-@pytest.mark.parametrize("whole_bytes", [8, 1_000_000])
-def test_a_file_is_cut_alike_whole_and_in_splits(spark, setting, folder_of, whole_bytes):
+@pytest.mark.parametrize(("split_bytes", "batch_lines"), [(300, 10_000), (2**20, 7)])
+def test_files_load_alike_however_they_are_split(
+    warehouse, setting, folder_of, split_bytes, batch_lines
+):
     chance = random.Random(1)
-    texts = ["plain", "a,b", 'say "x"', "two\nlines", '\r\n\n"\n', "long\n" * 150]
-    content = io.StringIO("\n", newline="")
-    content.seek(1)
-    rows = [[number, chance.choice(texts)] for number in range(60)]
-    csv.writer(content).writerows([["n", "te\nxt"], *rows])
-    folder = folder_of(content.getvalue(), "a\n1", "only,a,header")
-
-    with setting("spark.sql.files.maxPartitionBytes", "256"):
-        files = read_files(spark, folder, whole_bytes)
-    records = files.select("header", F.explode("records").alias("record"))
-    header, *expected = plain_records(content.getvalue())
-    assert values(records.select("header", fields_of(F.col("record")))) == sorted(
-        [(["a"], ["1"]), *((header, record) for record in expected)]
-    )
-    assert ["only", "a", "header"] in values(files, "header")
+    content = io.StringIO("\n" * 400, newline="")
+    content.seek(400)
+    texts = ["".join(chance.choices('a,"\\# \r\né', k=chance.randint(1, 9))) for _ in range(300)]
+    rows = list(enumerate([*texts, "long\n" * 150, "last"]))
+    heading = "te\nxt" * 70
+    csv.writer(content).writerows([["n", heading], *rows])
+    folder = folder_of(content.getvalue(), "n,b\n-1,x\r", "only,a,header")
+
+    target = warehouse.table("raw.weather")
+    with (
+        setting("spark.sql.files.maxPartitionBytes", str(split_bytes)),
+        setting("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_lines)),
+    ):
+        replace_from_csv(folder, target)
+    assert set(target.schema.names) == {"n", heading, "b", "only", "a", "header"}
+    assert values(target.read(), "n", heading) == [(-1, None), *rows]
+    assert values(target.read().where("n < 0"), "b") == ["x"]
+    assert len(target.read().inputFiles()) > 10 or split_bytes > len(content.getvalue())
 
 
 def test_files_are_unpacked_byte_for_byte(spark, tmp_path):
@@ -148,8 +158,8 @@ def test_files_are_unpacked_byte_for_byte(spark, tmp_path):
 def test_files_are_unpacked_on_any_hadoop_file_system(spark, tmp_path):
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
     hadoop.set("fs.viewfs.mounttable.tests.link./shared", tmp_path.as_uri())
-    contents = [(1, "a\r\n1\r\n"), (2, "b\n2"), (3, "")]
-    files = frame(spark, "file_id bigint, content string", contents)
+    contents = ["", "\n", "a\r\n1\r\n", "a\r\n1\r\n", "b\n2", "c\né", "d\r"]
+    files = frame(spark, "file_id bigint, content string", list(enumerate(contents)))
     unpack_files(files, "viewfs://tests/shared/files")
-    read_back = read_files(spark, "viewfs://tests/shared/files")
-    assert values(read_back, "header", "records") == [(["a"], ["1"]), (["b"], ["2"])]
+    written = [file.read_bytes().decode() for file in (tmp_path / "files").glob("[!._]*")]
+    assert sorted(filter(None, written)) == contents[1:] and "" in written
