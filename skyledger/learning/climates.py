@@ -1,5 +1,7 @@
 """Groups of places with similar weather, by k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,8 @@ from skyledger.learning.fitting import load_figures, store_figures
 from skyledger.operators.readings import readings
 from skyledger.schemas import PLACE
 
+_log = logging.getLogger(__name__)
+
 GROUPS = 6
 
 _MAX_STARTS = 4
@@ -67,6 +71,7 @@ def _cluster(points: DataFrame, groups: int, good_cost: float) -> KMeansModel:
         if cost == 0 or (cost <= good_cost and all(fit.summary.clusterSizes)):
             return fit
         fits.append(fit)
+    _log.warning("no start of k-means filled %d groups and halved the variance", groups)
     return min(fits, key=lambda fit: fit.summary.trainingCost)
 
 

@@ -42,7 +42,8 @@ def fit_and_store(estimator: Estimator, examples: DataFrame, size: int, folder:
 
     Without any examples, the model learns to answer zero.
     """
-    with cached(examples.select(F.col("label").cast("double"), "features")) as training:
+    label = F.col("label").cast("double").alias("label", metadata=examples.schema["label"].metadata)
+    with cached(examples.select(label, "features")) as training:
         if training.isEmpty():
             nothing = {"label": F.lit(0.0), "features": feature_vector([F.lit(0)] * size)}
             training = training.sparkSession.range(0, 1, 1, 1).withColumns(nothing)

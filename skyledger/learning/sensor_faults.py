@@ -4,10 +4,11 @@ Three symptoms are measured for each feed, place, day and measure:
 
 - stuck: the share of readings that equal both of the two before them;
 - spike: the furthest that one reading sticks out from both of its neighbours in time;
-- drift: how far the day's mean lies from that of the place's two weeks before.
+- drift: how far the day's readings lie, on average, from the same hours of the two weeks before.
 
 What is normal differs by feed and measure, so it is learned: a symptom scores 0 at its median
-over all days and 1 at the level that only one day in twenty exceeds.
+over all days and 1 at the level that only one day in twenty exceeds. Every day is scored on the
+readings that it has; a symptom that they cannot show is null.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,8 +29,10 @@ SUSPECT_SCORE = 3
 _LEAST_SPREAD = {"stuck": 0.05, "spike": 1.0, "drift": 1.0}
 _SERIES = ("feed", *PLACE)
 _BASELINE_DAYS = 14
-# Days with fewer readings say too little about being stuck, and their mean is not the day's.
-_MIN_READINGS = 12
+_SHAPE = """
+    struct<measure: string, slot: struct<dt: date, hour: int>, readings: int,
+        value: double, stuck: int, spike: double>
+"""
 
 
 def daily_symptoms(raw: DataFrame, stored_polls: DataFrame) -> DataFrame:
@@ -37,37 +40,49 @@ def daily_symptoms(raw: DataFrame, stored_polls: DataFrame) -> DataFrame:
     lookback = Lookback(_SERIES, 3 * HOUR)
     in_a_row = F.col("seconds") - F.lag("seconds", 2).over(lookback.window) <= lookback.reach
 
-    def shape(name: str) -> Column:
+    slot = F.struct("dt", F.hour("clock").alias("hour"))
+
+    def shapes(name: str) -> Column:
         value, middle, first = F.col(name), *(F.lag(name, n).over(lookback.window) for n in (1, 2))
         up, down = middle - first, middle - value
-        spike = F.when(up * down > 0, F.least(F.abs(up), F.abs(down))).otherwise(0.0)
-        stuck = (up == 0) & (down == 0)
+        spike = F.when(up * down > 0, F.least(F.abs(up), F.abs(down))).when(up * down <= 0, 0.0)
+        stuck = (F.abs(up) + F.abs(down) == 0).cast("int")
         if name == "humidity":
             # Saturated air does stay the same for hours.
-            stuck &= value < 100
-        return F.struct(
-            F.lit(name).alias("measure"),
-            value.alias("value"),
-            F.when(in_a_row, stuck.cast("int")).alias("stuck"),
-            F.when(in_a_row, spike).alias("spike"),
-        )
+            stuck *= (value < 100).cast("int")
+        # A spike shows only with the reading after it, but belongs to the hour of the middle one.
+        own = (slot, F.lit(1), value, F.when(in_a_row, stuck), None)
+        before = (F.lag(slot).over(lookback.window), F.lit(0), None, None, F.when(in_a_row, spike))
+        rows = (F.struct(F.lit(name), *map(F.lit, row)).cast(_SHAPE) for row in (own, before))
+        return F.array(*rows)
 
     series = lookback.spread(_both_feeds(raw, stored_polls), F.col("clock"))
-    shaped = lookback.gather(series.withColumn("shapes", F.array(*map(shape, MEASURES))))
-    is_full_day = F.count("value") >= _MIN_READINGS
-    days = (
-        shaped.select(*_SERIES, "dt", F.inline("shapes"))
+    shaped = lookback.gather(series.withColumn("shapes", F.concat(*map(shapes, MEASURES))))
+    hours = (
+        shaped.select(*_SERIES, F.inline("shapes"))
+        .where((F.col("readings") > 0) | F.col("spike").isNotNull())
+        .groupBy(*_SERIES, "measure", "slot.dt", "slot.hour")
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.avg("stuck").alias("stuck"),
+            F.max("spike").alias("spike"),
+            F.avg("value").alias("level"),
+        )
+    )
+    same_hour = Window.partitionBy(*_SERIES, "measure", "hour").orderBy(F.unix_date("dt"))
+    baseline = F.avg("level").over(same_hour.rangeBetween(-_BASELINE_DAYS, -1))
+    # The mean of a few hours strays further by chance than that of a whole day.
+    drift = F.abs(F.avg("offset")) * F.sqrt(F.count("offset") / 24)
+    return (
+        hours.withColumn("offset", F.col("level") - baseline)
         .groupBy(*_SERIES, "dt", "measure")
         .agg(
-            F.count("*").alias("readings"),
-            F.when(is_full_day, F.avg("stuck")).alias("stuck"),
+            F.sum("readings").alias("readings"),
+            F.avg("stuck").alias("stuck"),
             F.max("spike").alias("spike"),
-            F.when(is_full_day, F.avg("value")).alias("level"),
+            drift.alias("drift"),
         )
     )
-    by_day = Window.partitionBy(*_SERIES, "measure").orderBy(F.unix_date("dt"))
-    baseline = F.avg("level").over(by_day.rangeBetween(-_BASELINE_DAYS, -1))
-    return days.withColumn("drift", F.abs(F.col("level") - baseline)).drop("level")
 
 
 def train(symptoms: DataFrame, folder: str) -> None:
@@ -88,7 +103,8 @@ def score(symptoms: DataFrame, folder: str) -> DataFrame:
     def scored(symptom: str) -> Column:
         levels = normal[F.concat_ws("/", "feed", "measure", F.lit(symptom))]
         spread = F.greatest(levels[1] - levels[0], F.lit(_LEAST_SPREAD[symptom]))
-        return F.greatest((F.col(symptom) - levels[0]) / spread, F.lit(0.0))
+        points = (F.col(symptom) - levels[0]) / spread
+        return F.when(points < 0, 0.0).otherwise(points)
 
     findings = (
         F.struct(F.col(symptom).alias("score"), "measure", F.lit(symptom).alias("symptom"))

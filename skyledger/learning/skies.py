@@ -1,8 +1,10 @@
 """The sky condition from an hour's measurements, to label hours whose text is missing."""
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,8 @@ from skyledger.learning.fitting import (
 )
 from skyledger.operators.readings import READING_KEY, readings
 
-# The service knows a few dozen conditions; rarer texts are noise that no model could predict.
-VOCABULARY_SIZE = 100
-
+# A tree node counts every sky in every bin of a measure, in at most this many counters.
+_COUNTERS_PER_MEASURE = 2**20
 _MEASURES = ("temp_c", "wind_kph", "precip_mm", "snow_cm", "humidity", "cloud", "vis_km", "uv")
 # Below every real value, so that the tree can set missing ones apart.
 _MISSING = -1000.0
@@ -33,15 +34,24 @@ def prepare(raw: DataFrame) -> DataFrame:
 
 
 def train(hours: DataFrame, before: date, folder: str) -> None:
-    """Fit a tree on the labelled hours before a date; store it with the skies it can name."""
+    """Fit a tree on the labelled hours before a date; store it with all of their skies.
+
+    The tree is as deep, and its bins as fine, as the number of skies needs.
+    """
     labelled = hours.where(_is_training(before))
-    commonest = labelled.groupBy("sky").count().orderBy(F.desc("count"), "sky")
-    skies = [row.sky for row in commonest.take(VOCABULARY_SIZE)]
-    examples = labelled.select(
-        (F.array_position(constant(skies, "array<string>"), F.col("sky")) - 1).alias("label"),
-        feature_vector(_features()).alias("features"),
-    ).where(F.col("label") >= 0)
-    estimator = DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=5, seed=0)
+    skies, examples = [], labelled.withColumn("label", F.lit(0.0))
+    if not labelled.isEmpty():
+        index = StringIndexer(inputCol="sky", outputCol="label").fit(labelled)
+        skies, examples = index.labelsArray[0], index.transform(labelled)
+    examples = examples.withColumn("features", feature_vector(_features()))
+    count = max(len(skies), 2)
+    estimator = DecisionTreeClassifier(
+        impurity="entropy",
+        maxDepth=min(math.ceil(math.log2(count)) + 4, 30),
+        maxBins=max(min(4 * count, _COUNTERS_PER_MEASURE // count), 64),
+        minInstancesPerNode=2,
+        seed=0,
+    )
     fit_and_store(estimator, examples, len(_features()), f"{folder}/tree")
     store_figures(hours.sparkSession, folder, {"skies": skies})
 

@@ -96,6 +96,16 @@ def test_without_labelled_hours_no_sky_is_predicted(spark, tmp_path):
     assert values(labelled, "sky", "predicted_sky") == [(None, None)]
 
 
+def test_every_sky_is_learned_however_many_there_are(spark, tmp_path):
+    raw = [
+        raw_row(f"2024-04-{day:02} 12:00", name=str(n), vis_km=n / 10, condition_text=f"Sky {n}")
+        for n in range(160)
+        for day in range(1, 5)
+    ]
+    labelled = learning.condition_text_fill(spark, write_dataset(tmp_path, weather_daily=raw))
+    assert labelled.where("sky = predicted_sky").count() == 160
+
+
 def test_climate_groups_are_six_tight_clusters(spark, data_dir):
     places = learning.climate_groups(spark, data_dir).toArrow().to_pandas()
     means = places.filter(like="mean_")
@@ -134,3 +144,28 @@ def test_planted_sensor_faults_are_the_only_suspects(spark, tmp_path):
         ("place 1", date(2024, 4, 10), "spike"),
         ("place 2", date(2024, 4, 10), "drift"),
     ]
+
+
+def test_faults_are_found_on_short_days_at_midnight_and_among_the_snapshots(spark, tmp_path):
+    weather = made_up_weather(places=6, last_day=date(2024, 4, 10), days=20)
+    for row in weather:
+        row["temp_c"] += 25 * ((row["name"], row["time"]) == ("place 0", "2024-04-05 23:00"))
+    stuck = [raw_row(f"2024-04-10 {hour}:00", name="brief") for hour in range(11)]
+    snapshots = [
+        row
+        | {"id": number, "location_name": row["name"], "temperature_c": row["temp_c"]}
+        | {"last_updated": datetime.fromisoformat(row["time"]), "localtime": None}
+        | {"last_updated_epoch": int(datetime.fromisoformat(row["time"] + "Z").timestamp())}
+        for number, row in enumerate(weather)
+    ]
+    raw = [*weather, *stuck, raw_row(name="lone")]
+    scores = learning.sensor_fault_scores(
+        spark, write_dataset(tmp_path, weather_daily=raw, weather_data=snapshots)
+    )
+    suspects = scores.dropna(subset="suspect_symptom")
+    assert values(suspects, "feed", "name", "dt", "suspect_symptom") == [
+        ("current", "place 0", date(2024, 4, 5), "spike"),
+        ("history", "brief", date(2024, 4, 10), "stuck"),
+        ("history", "place 0", date(2024, 4, 5), "spike"),
+    ]
+    assert values(scores.where("name = 'lone'"), "readings", "fault_score") == [(1, None)]
