@@ -11,21 +11,28 @@ _HOT_SHARE = 0.001
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows`` to ``lookup`` without gathering the rows of any key in one task.
 
     The lookup is measured, and broadcast if it is within the session's broadcast threshold.
     Otherwise the rows of each hot key are salted over all tasks and the lookup's rows of those
     keys are repeated for every salt. ``how`` is inner, left, semi or anti. Both sides may
-    be read twice, so they should be stored, cached or checkpointed.
+    be read twice, so they should be stored, cached or checkpointed. If ``key_counts`` already has
+    the keys of the rows with their ``count``, the rows are read only once.
     """
     spark = rows.sparkSession
     threshold = _broadcast_threshold(spark)
     if threshold > 0 and _size_in_bytes(lookup) <= threshold:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    is_hot = _hot_key_test(rows, keys)
+    if key_counts is None:
+        key_counts = rows.select(*keys, F.lit(1).alias("count"))
+    is_hot = _hot_key_test(key_counts, keys)
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A row's partition, unlike a random number, is the same when its task runs again.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -54,10 +61,11 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _hot_key_test(key_counts: DataFrame, keys: Sequence[str]) -> Column:
     """True for the hot keys."""
     fingerprint = f"xxhash64({', '.join(keys)})"
-    counts = rows.selectExpr(f"{fingerprint} AS key").rollup("key").count()
+    groups = key_counts.selectExpr(f"{fingerprint} AS key", "count").rollup("key")
+    counts = groups.agg(F.sum("count").alias("count"))
     largest = dict(counts.orderBy(F.desc("count"), "key").take(round(1 / _HOT_SHARE) + 1))
     least = largest.pop(None, 0) * _HOT_SHARE
     hot = [str(key) for key, count in largest.items() if count > max(least, 1)]

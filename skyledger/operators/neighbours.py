@@ -2,7 +2,8 @@
 
 A fixed search radius would pair up all the places of a city. Instead each site, a distinct pair
 of coordinates, first gets a radius of its own that is sure to hold enough places, from the sites
-beside it on a space-filling curve. It then searches a grid whose cubes match that radius.
+beside it on a space-filling curve. It then searches a grid whose cubes match that radius. The
+few cubes still crowded, by ties within a metre or by a city seen from afar, are shortlisted.
 """
 
 from collections.abc import Sequence
@@ -11,12 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES, cube_of, cubes_near, distance_km, position, z_order
+from skyledger.operators import crowds
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.ranking import top_per_key
 from skyledger.warehouse import checkpoint
 
 # Each grid's cubes are this many times as wide as those of the next finer one.
 _GRID_STEP = 4
+# A cube with more pairs of a searching site and a place than this is not joined pair by pair.
+CROWDED_PAIRS = 50_000
 
 
 def nearest_neighbours(
@@ -52,7 +56,7 @@ def _nearest_to_sites(
     """Each site with the array of its ``count`` ``nearest`` places, in order."""
     site = [*within, "lat", "lon"]
     radius = round(1000 * radius_km)
-    searches = _searches(places.select(*site).distinct(), count, radius, within)
+    searches = checkpoint(_searches(places.select(*site).distinct(), count, radius, within))
     # Of the places at one site, only the first few can be among anybody's nearest.
     targets = (
         top_per_key(places, site, places.columns, count, "rank")
@@ -62,10 +66,8 @@ def _nearest_to_sites(
         .select(*within, "near", "side", "cube.*")
     )
     distance = distance_km(F.col("lat"), F.col("lon"), F.col("near.lat"), F.col("near.lon"))
-    # Spark's size estimates ignore the exploded rows, so it must not pick a broadcast by them.
-    # Adaptive execution splits the coarse cubes that hold a whole city.
     pairs = (
-        searches.join(targets.hint("merge"), [*within, "side", *AXES])
+        _candidates(searches, targets, [*within, "side", *AXES], count)
         .withColumn("distance_km", distance)
         .withColumn("metres", _whole_metres(F.col("distance_km")))
         .where(F.col("metres") <= F.col("reach"))
@@ -75,6 +77,23 @@ def _nearest_to_sites(
     return ranked.groupBy(*site).agg(in_order.alias("nearest"))
 
 
+def _candidates(searches: DataFrame, targets: DataFrame, cube: list[str], count: int) -> DataFrame:
+    """Each search with the places of its cube, or with the nearest of them if it is crowded."""
+    crowded = checkpoint(
+        searches.selectExpr(*cube, "true AS is_site")
+        .union(targets.selectExpr(*cube, "false"))
+        .groupBy(*cube)
+        .agg(F.count_if("is_site").alias("sites"), F.count_if(~F.col("is_site")).alias("places"))
+        .where(F.col("sites") * F.col("places") > CROWDED_PAIRS)
+    )
+    # Spark's size estimates ignore the exploded rows, so it must not pick a broadcast by them.
+    if crowded.isEmpty():
+        return searches.join(targets.hint("merge"), cube)
+    paired = join_lookup(searches, crowded, cube, "anti").join(targets.hint("merge"), cube)
+    in_crowds = (join_lookup(side, crowded, cube) for side in (searches, targets))
+    return paired.unionByName(crowds.shortlist(*in_crowds, cube, count))
+
+
 def _searches(sites: DataFrame, count: int, radius: int, within: Sequence[str]) -> DataFrame:
     """Each site with its ``reach`` in metres, once for every cube that it must look into."""
     # The margin takes in every place that ties once distances are in whole metres.

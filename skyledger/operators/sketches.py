@@ -1,14 +1,15 @@
-"""Preparing rows for aggregates that are sketches."""
+"""Aggregating to sketches in two levels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_SHARDS = 512
 
-def in_few_parts(rows: DataFrame) -> DataFrame:
-    """The same rows in about one partition per core, without a shuffle.
 
-    A single task merges all partial sketches of a group. This ties their number to the size of the
-    cluster instead of the size of the table.
+def sketch_shard() -> Column:
+    """A further grouping key for the first level.
+
+    Every task of a scan sends one partial sketch per group. With this key, no task merges more than
+    a small share of those, and the second level merges a fixed number.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions))
+    return (F.spark_partition_id() % _SHARDS).alias("shard")

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import TICK, WEEK, floor_to
 from skyledger.operators.readings import placed_hours
 from skyledger.operators.runs import find_runs
-from skyledger.operators.sketches import in_few_parts
+from skyledger.operators.sketches import sketch_shard
 from skyledger.schemas import PLACE, SNAPSHOT_PLACE
 
 # Sketches of 2**14 buckets take 8 kB and err by about 0.8 percent.
 _SKETCH_BITS = 14
+# A gap is dealt out to tasks in stretches of this many days; a mistyped year makes a long one.
+_STRETCH_DAYS = 64
 
 
 def incomplete_days(raw: DataFrame) -> DataFrame:
@@ -22,9 +24,15 @@ def incomplete_days(raw: DataFrame) -> DataFrame:
         .agg(F.bit_or(hour_bit).alias("hour_bits"))
     )
     next_stored = F.lead("stored_dt").over(Window.partitionBy(*PLACE).orderBy("stored_dt"))
+    last = F.coalesce(F.datediff(next_stored, "stored_dt") - 1, F.lit(0))
+    end = F.least(F.col("first") + _STRETCH_DAYS - 1, F.col("last"))
+    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     all_days = (
-        stored_days.withColumn("until", F.coalesce(F.date_sub(next_stored, 1), "stored_dt"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("until", "stored_dt"))))
+        stored_days.withColumn("last", last)
+        .where((F.col("last") > 0) | (F.bit_count("hour_bits") < 24))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_STRETCH_DAYS))))
+        .repartition(tasks, *PLACE, "stored_dt", "first")
+        .withColumn("offset", F.explode(F.sequence("first", end)))
         .withColumn("hour_bits", F.when(F.col("offset") == 0, F.col("hour_bits")).otherwise(0))
     )
     hours = F.sequence(F.lit(0), F.lit(23))
@@ -55,13 +63,19 @@ def daily_sketches(raw: DataFrame) -> DataFrame:
     place = F.xxhash64(*PLACE)
     place_hour = F.xxhash64(*PLACE, "time_recorded")
     return (
-        placed_hours(in_few_parts(raw))
-        .groupBy(F.col("time_recorded").cast("date").alias("dt"))
+        placed_hours(raw)
+        .select("*", sketch_shard())
+        .groupBy(F.col("time_recorded").cast("date").alias("dt"), "shard")
         .agg(
             F.count("*").alias("raw_rows"),
             F.hll_sketch_agg(place, _SKETCH_BITS).alias("places"),
             F.hll_sketch_agg(place_hour, _SKETCH_BITS).alias("place_hours"),
         )
+        .groupBy("dt")
+        .agg(
+            F.sum("raw_rows").alias("raw_rows"),
+            *(F.hll_union_agg(name).alias(name) for name in ("places", "place_hours")),
+        )
     )
 
 

@@ -23,11 +23,11 @@ def temperature_outliers(
     """
     days = checkpoint(_temperatures_by_day(raw))
     nearest = nearest_neighbours(days.select(*PLACE).distinct(), neighbours, radius_km, ["tz_id"])
-    wanted = join_lookup(days.select(*_PLACE_DAY), checkpoint(nearest), PLACE)
+    wanted = checkpoint(join_lookup(days.select(*_PLACE_DAY), checkpoint(nearest), PLACE))
     offered = days.withColumnsRenamed({name: f"near_{name}" for name in PLACE})
-    # Both joins have sides that grow with the readings, whatever size Spark estimates for them.
+    # All the places on one point want the same few neighbours, so these keys can be hot.
     around = (
-        wanted.join(offered.hint("merge"), [*(f"near_{name}" for name in PLACE), "dt"])
+        join_lookup(wanted, offered, [*(f"near_{name}" for name in PLACE), "dt"])
         .groupBy(*_PLACE_DAY)
         .agg(F.collect_list("temperatures").alias("around"))
     )

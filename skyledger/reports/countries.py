@@ -9,14 +9,14 @@ from skyledger.functions.measures import is_plausible, plausible, sky
 from skyledger.functions.sql_text import constant
 from skyledger.operators.ranking import top_per_key
 from skyledger.operators.readings import placed_hours, readings
-from skyledger.operators.sketches import in_few_parts
+from skyledger.operators.sketches import sketch_shard
 from skyledger.plans.star import locations
 from skyledger.schemas import PLACE
 
 QUANTILE_MEASURES = ("temp_c", "humidity", "pressure_mb", "wind_kph")
 PERCENTILES = (1, 5, 50, 95, 99)
-# An estimate's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 1000
+# With KLL sketches of this size, an estimate's rank is off by about one part in a thousand.
+_SKETCH_SIZE = 2048
 
 
 def monthly_temperatures(raw: DataFrame) -> DataFrame:
@@ -109,16 +109,23 @@ def measure_quantiles(raw: DataFrame, percentiles: Sequence[int] = PERCENTILES)
         return F.struct(
             F.lit(name).alias("measure_name"),
             F.count(value).alias("value_count"),
-            F.percentile_approx(value, shares, _QUANTILE_ACCURACY).alias("estimates"),
+            F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias("sketch"),
         )
 
     percentile = constant(list(percentiles), "array<bigint>")[F.col("index")]
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(shares))
     return (
-        in_few_parts(raw)
-        .groupBy("country")
+        raw.select("*", sketch_shard())
+        .groupBy("country", "shard")
         .agg(F.array(*map(summary, QUANTILE_MEASURES)).alias("summaries"))
         .select("country", F.inline("summaries"))
-        .select("*", F.posexplode("estimates").alias("index", "estimate"))
+        .where(F.col("value_count") > 0)
+        .groupBy("country", "measure_name")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"),
+        )
+        .select("*", F.posexplode(estimates).alias("index", "estimate"))
         .withColumn("percentile", percentile)
         .select("country", "measure_name", "percentile", "value_count", "estimate")
     )

@@ -4,8 +4,10 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 
+from skyledger.operators import crowds, neighbours
 from skyledger.operators.components import with_components
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.proximity import with_proximity_groups
@@ -52,9 +54,11 @@ def found_groups(labelled: list[tuple]) -> set[frozenset]:
     return {frozenset((scope, member) for scope, _, member in rows) for _, rows in groups}
 
 
-@pytest.mark.parametrize("within", [(), ("zone",)])
-def test_nearest_neighbours_miss_nothing(spark, within):
-    crowded = [(48, 11, 0.002, 120), (48, 11, 0, 15), (48.0001, 11, 0.000002, 12)]
+@pytest.mark.parametrize(("within", "crowded_pairs"), [((), 10**9), ((), 200), (("zone",), 200)])
+def test_nearest_neighbours_miss_nothing(spark, monkeypatch, within, crowded_pairs):
+    monkeypatch.setattr(neighbours, "CROWDED_PAIRS", crowded_pairs)
+    monkeypatch.setattr(crowds, "TILE_ROWS", 100)
+    crowded = [(48, 11, 0.002, 120), (48, 11, 0, 15), (48.0001, 11, 0.000006, 400)]
     sparse = [(48, 11, 1.5, 120), (-17, 180, 0.4, 40), (0, 0, 0.3, 20), (10, 90, 40, 30)]
     places = scattered(1, crowded + sparse)
     expected = []
@@ -68,6 +72,23 @@ def test_nearest_neighbours_miss_nothing(spark, within):
     assert values(found, "name", "near_rank", "near_name") == expected
 
 
+@pytest.mark.parametrize("is_sorted", [False, True])
+def test_four_times_the_crowd_takes_about_four_times_the_distances(monkeypatch, is_sorted):
+    measure, measured = crowds._whole_metres, []
+
+    def counted(offsets):
+        measured[-1] += offsets.size // 3
+        return measure(offsets)
+
+    monkeypatch.setattr(crowds, "_whole_metres", counted)
+    for size in (1_500, 6_000):
+        points = np.random.default_rng(1).random((size, 3)) * [1, 0.2, 0]
+        points = points[np.argsort(points[:, 0])] if is_sorted else points
+        measured.append(0)
+        crowds._nearest(points, points, 6)
+    assert measured[1] < 5 * measured[0]
+
+
 def test_proximity_groups_follow_every_chain(spark):
     chance = random.Random(2)
     clumps = [(chance.uniform(5, 5.2), chance.uniform(5, 5.2), 0.004, 12) for _ in range(40)]
