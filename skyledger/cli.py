@@ -12,14 +12,21 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
-from skyledger.functions.times import TICK
 from skyledger.plans import corrections, csv_loads, daily_elt, database_loads, fetch
 from skyledger.plans.backfill import BACKFILL_TABLE, Backfill
 from skyledger.plans.district_history import VERSIONS_TABLE, place_versions
 from skyledger.plans.generic_load import GENERIC_TABLE, load_history_generic
+from skyledger.plans.half_hourly import run_half_hourly_job
 from skyledger.plans.history_load import RAW_TABLE, days_to_load, load_history
-from skyledger.plans.snapshot_load import SNAPSHOT_TABLE, load_snapshots
+from skyledger.plans.maintenance import compact_table
+from skyledger.plans.snapshot_load import (
+    SNAPSHOT_TABLE,
+    WEATHER_TABLE,
+    load_snapshots,
+    load_weather,
+)
 from skyledger.plans.star import STAR_SCHEMA, Star
+from skyledger.plans.targets import DatabaseTarget, Target
 from skyledger.queries.lookup import find_query
 from skyledger.reporting import REPORTS, build_report
 from skyledger.session import build_session
@@ -42,6 +49,7 @@ _FEEDS = {
 }
 
 _OPTIONS = {
+    "all_keys": {"action": "store_true", "help": "give the raw table a column for every key"},
     "as_of": {"type": date.fromisoformat, "help": "the run's date, as YYYY-MM-DD"},
     "connections": {"type": int, "help": "most database connections at a time"},
     "data_dir": {"help": "folder with one Parquet table per input"},
@@ -62,10 +70,15 @@ _OPTIONS = {
     "snapshots": {"help": "table of stored polls to read, as schema.table"},
     "source": {"help": "raw table to read, as schema.table"},
     "table": {"help": "warehouse table, as schema.table"},
+    "tables": {"nargs": "+", "help": "warehouse tables, as schema.table"},
     "warehouse": {"help": "root folder of the warehouse"},
     "watch_list": {"help": "Parquet files of the watch list"},
+    "zone": {"help": "time zone in which the clocks are shown"},
 }
 
+_FETCHING = {"max_concurrent": fetch.MAX_CONCURRENT}
+_OR_TO_DATABASE = {"jdbc_url": None, "database_table": None, "connections": 8}
+
 _COMMANDS: list[tuple[Callable, Sequence[str], dict]] = []
 
 
@@ -86,6 +99,17 @@ class Run(argparse.Namespace):
         login = {key: os.environ[n] for key, n in DATABASE_VARIABLES.items() if n in os.environ}
         return Database(self.spark, self.jdbc_url, login, self.connections)
 
+    def open_target(self) -> Target:
+        """The warehouse table to fill, or the database's table if the options name one."""
+        if bool(self.jdbc_url) != bool(self.database_table):
+            raise SystemExit("--jdbc-url and --database-table go together")
+        if self.jdbc_url:
+            return DatabaseTarget(self.open_database(), self.database_table, self.open_warehouse())
+        return self.open_warehouse().table(self.table)
+
+    def current_tick(self) -> DataFrame:
+        return fetch.ticks_at(self.spark, [datetime.now(UTC).replace(tzinfo=None)])
+
     def read_watch_list(self) -> DataFrame:
         if not self.watch_list:
             raise SystemExit("this needs --watch-list")
@@ -108,17 +132,23 @@ def command(*required: str, **defaults) -> Callable:
     return register
 
 
-@command("warehouse", "as_of", "watch_list", "service_url", max_concurrent=fetch.MAX_CONCURRENT)
+@command("warehouse", "as_of", "watch_list", "service_url", all_keys=False, **_FETCHING)
 def _daily(run: Run) -> None:
     """Fetch the due history, load it, and rebuild the star."""
-    warehouse = run.open_warehouse()
-    responses = daily_elt.fetch_due_history(
-        run.read_watch_list(), run.open_service(), warehouse, run.as_of, run.max_concurrent
-    )
-    daily_elt.run_daily_elt(responses, warehouse, run.as_of)
+    inputs = run.read_watch_list(), run.open_service(), run.open_warehouse()
+    daily_elt.run_daily_job(*inputs, run.as_of, run.all_keys, run.max_concurrent)
 
 
-@command("warehouse", "days", "watch_list", "service_url", max_concurrent=fetch.MAX_CONCURRENT)
+@command(
+    "warehouse", "watch_list", "service_url", table=SNAPSHOT_TABLE, **_FETCHING, **_OR_TO_DATABASE
+)
+def _half_hourly(run: Run) -> None:
+    """Poll current conditions and insert them into the snapshot table."""
+    inputs = run.read_watch_list(), run.open_service(), run.open_target()
+    run_half_hourly_job(*inputs, run.current_tick(), run.max_concurrent)
+
+
+@command("warehouse", "days", "watch_list", "service_url", **_FETCHING)
 def _fetch_history(run: Run) -> None:
     """Fetch and land some days of history for every active search."""
     landing = fetch.history_landing(run.open_warehouse())
@@ -126,20 +156,18 @@ def _fetch_history(run: Run) -> None:
     fetch.land_history(requests, run.open_service(), landing, run.max_concurrent)
 
 
-@command("warehouse", "watch_list", "service_url", max_concurrent=fetch.MAX_CONCURRENT)
+@command("warehouse", "watch_list", "service_url", **_FETCHING)
 def _poll(run: Run) -> None:
     """Fetch and land the current conditions of every polled search."""
-    now = datetime.now(UTC).timestamp()
-    tick = datetime.fromtimestamp(now - now % TICK, UTC).replace(tzinfo=None)
     landing = fetch.poll_landing(run.open_warehouse())
-    requests = fetch.poll_requests(run.read_watch_list(), [tick])
+    requests = fetch.poll_requests(run.read_watch_list(), run.current_tick())
     fetch.land_polls(requests, run.open_service(), landing, run.max_concurrent)
 
 
-@command("warehouse", "as_of", responses=None, table=RAW_TABLE)
+@command("warehouse", "as_of", responses=None, table=RAW_TABLE, **_OR_TO_DATABASE)
 def _load_history(run: Run) -> None:
     """Backfill the raw table if it is absent, or else append one day."""
-    target = run.open_warehouse().table(run.table)
+    target = run.open_target()
     load_history(run.read_history(days_to_load(run.as_of, target.exists())), target, run.as_of)
 
 
@@ -151,26 +179,23 @@ def _load_history_generic(run: Run) -> None:
     load_history_generic(responses, target, run.as_of, run.separator)
 
 
-@command("warehouse", "as_of", "jdbc_url", "database_table", responses=None, connections=8)
-def _load_history_to_database(run: Run) -> None:
-    """Load history into a table of a relational database."""
-    database, table = run.open_database(), run.database_table
-    responses = run.read_history(days_to_load(run.as_of, database.has_table(table)))
-    refused = run.open_warehouse().table(database_loads.REFUSED_TABLE)
-    database_loads.load_history_to_database(responses, database, table, run.as_of, refused)
-
-
-@command("warehouse", "responses", table=SNAPSHOT_TABLE)
+@command("warehouse", "responses", table=SNAPSHOT_TABLE, **_OR_TO_DATABASE)
 def _load_snapshots(run: Run) -> None:
     """Insert files of polls into the snapshot table."""
+    load_snapshots(run.spark.read.schema(schemas.POLLS).parquet(run.responses), run.open_target())
+
+
+@command("warehouse", "responses", table=WEATHER_TABLE, zone="UTC", **_OR_TO_DATABASE)
+def _load_weather(run: Run) -> None:
+    """Append files of polls without air quality, with both clocks taken from their epochs."""
     deliveries = run.spark.read.schema(schemas.POLLS).parquet(run.responses)
-    load_snapshots(deliveries, run.open_warehouse().table(run.table))
+    load_weather(deliveries, run.open_target(), run.zone)
 
 
-@command("warehouse", "folder", table=csv_loads.CSV_TABLE)
+@command("warehouse", "folder", table=csv_loads.CSV_TABLE, **_OR_TO_DATABASE)
 def _replace_from_csv(run: Run) -> None:
     """Replace a table's rows and columns with those of CSV files."""
-    csv_loads.replace_from_csv(run.folder, run.open_warehouse().table(run.table))
+    csv_loads.replace_from_csv(run.folder, run.open_target())
 
 
 @command("warehouse", "folder", table=RAW_TABLE)
@@ -186,6 +211,25 @@ def _import_table(run: Run) -> None:
     database_loads.import_table(run.open_database(), run.database_table, target)
 
 
+@command("warehouse", "jdbc_url", "tables", connections=8)
+def _export_tables(run: Run) -> None:
+    """Replace the namesakes of warehouse tables in a database."""
+    database_loads.publish_tables(map(run.open_warehouse().table, run.tables), run.open_database())
+
+
+@command("warehouse", table=RAW_TABLE)
+def _compact(run: Run) -> None:
+    """Merge a table's small batches, by day where it has days."""
+    compact_table(run.open_warehouse(), run.table)
+
+
+@command("warehouse", "table")
+def _superseded(run: Run) -> None:
+    """Print a table's replaced folders, one to a line, for a retention policy to dispose of."""
+    for folder in run.open_warehouse().table(run.table).superseded_folders():
+        print(folder)
+
+
 @command("warehouse", responses=None, table=BACKFILL_TABLE)
 def _backfill(run: Run) -> None:
     """Load every landed day that is not finished yet, once per search."""
@@ -217,9 +261,7 @@ def _compact_hours(run: Run) -> None:
 def _upsert_hours(run: Run) -> None:
     """Merge one day's responses into the table with one row per place and hour."""
     target = corrections.hourly_table(run.open_warehouse(), run.table)
-    responses = run.read_history([run.as_of])
-    # A day that was fetched again since its last merge is a new batch.
-    corrections.upsert_history(responses, target, f"{run.as_of}-{responses.count()}")
+    corrections.upsert_history(run.read_history([run.as_of]), target)
 
 
 @command("warehouse", source=RAW_TABLE, schema=STAR_SCHEMA)
@@ -247,7 +289,7 @@ def _refresh_district_versions(run: Run) -> None:
 def _extend_star(run: Run) -> None:
     """Add one day's responses to the star without rebuilding it."""
     star = Star(run.open_warehouse(), run.schema)
-    star.extend(run.read_history([run.as_of]), run.as_of.isoformat())
+    star.extend(run.read_history([run.as_of]))
 
 
 @command("warehouse", "table")

@@ -6,12 +6,26 @@ from pyspark.sql import DataFrame
 
 from skyledger.operators.joins import unseen
 from skyledger.plans.fetch import MAX_CONCURRENT, history_landing, history_requests, land_history
+from skyledger.plans.generic_load import load_history_generic
 from skyledger.plans.history_load import RAW_TABLE, days_to_load, load_history
 from skyledger.plans.star import Star
 from skyledger.sources.service import Service
 from skyledger.warehouse import Warehouse
 
 
+def run_daily_job(
+    watch_list: DataFrame,
+    service: Service,
+    warehouse: Warehouse,
+    as_of: date,
+    all_keys: bool = False,
+    max_concurrent: int = MAX_CONCURRENT,
+) -> Star:
+    """From the watch list to the star. Running it again recovers the requests that failed."""
+    responses = fetch_due_history(watch_list, service, warehouse, as_of, max_concurrent)
+    return run_daily_elt(responses, warehouse, as_of, all_keys)
+
+
 def fetch_due_history(
     watch_list: DataFrame,
     service: Service,
@@ -22,8 +36,8 @@ def fetch_due_history(
     """Fetch the days that a run as of ``as_of`` will load, and return their landed responses.
 
     Requests that landed before are not sent again, so a restarted run fetches only what is missing.
-    Single failures are recorded and left out. If nothing at all lands, say for a wrong key, the
-    run fails rather than use up its one backfill on an empty table.
+    Single failures are recorded and left out. If a live service answers nothing at all, say for a
+    wrong key, the run fails rather than use up its one backfill on an empty table.
     """
     days = days_to_load(as_of, warehouse.table(RAW_TABLE).exists())
     landing, requests = history_landing(warehouse), history_requests(watch_list, days)
@@ -31,18 +45,22 @@ def fetch_due_history(
         requests = unseen(requests, landing.read(days), ["location_id", "dt"])
     land_history(requests, service, landing, max_concurrent)
     responses = landing.read(days)
-    if responses.isEmpty() and not requests.isEmpty():
+    if service.is_live and responses.isEmpty() and not requests.isEmpty():
         raise RuntimeError(f"the service answered no request; see {landing.failures.name}")
     return responses
 
 
-def run_daily_elt(responses: DataFrame, warehouse: Warehouse, as_of: date) -> Star:
+def run_daily_elt(
+    responses: DataFrame, warehouse: Warehouse, as_of: date, all_keys: bool = False
+) -> Star:
     """Backfill or extend the raw table and, once that load is complete, refresh the star.
 
-    A run that is retried after its load does not append the day again.
+    The raw table has the declared columns or, with ``all_keys``, one for every key of the hours.
+    A run that is repeated loads only the responses that have landed since.
     """
     raw = warehouse.table(RAW_TABLE)
-    load_history(responses, raw, as_of, once=True)
+    load = load_history_generic if all_keys else load_history
+    load(responses, raw, as_of, once=True)
     star = Star(warehouse)
     star.refresh(raw.publish())
     return star

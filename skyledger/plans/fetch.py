@@ -1,10 +1,10 @@
 """Fetching from the weather service for the whole watch list, and landing what comes back."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,9 +14,11 @@ from skyledger.operators.numbering import number_rows
 from skyledger.schemas import HISTORY_RESPONSES, POLLS
 from skyledger.sources.polls import distinct_polls
 from skyledger.sources.service import RecordedService, Service
-from skyledger.warehouse import DatedTable, SparseTable, Warehouse, checkpoint, writing_together
+from skyledger.warehouse import DatedTable, Warehouse, checkpoint, writing_together
 
 MAX_CONCURRENT = 16
+# Answers land after so many requests, which is the most that a stop can lose.
+REQUESTS_PER_SLICE = 250_000
 
 
 @dataclass(frozen=True)
@@ -24,24 +26,24 @@ class Landing:
     """Where a feed's successful responses and failed requests are kept."""
 
     responses: DatedTable
-    failures: SparseTable
+    failures: DatedTable
     columns: T.StructType
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The landed responses of some days or of all, as the load jobs take them."""
         return self.responses.read(days).selectExpr(*self.columns.names)
 
-    def outcomes(self) -> DataFrame:
-        """Every request made so far, with whether it was ``ok`` and any body that landed."""
-        both = self.responses.read().unionByName(self.failures.read(), allowMissingColumns=True)
-        return both.withColumn("ok", _succeeded())
+    def outcomes(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The requests made so far, with whether each was ``ok`` and any body that landed."""
+        landed, failed = self.responses.read(days), self.failures.read(days)
+        return landed.unionByName(failed, allowMissingColumns=True).withColumn("ok", _succeeded())
 
 
 def history_landing(warehouse: Warehouse) -> Landing:
     """Where history lands, filed by the day that was asked for."""
     return Landing(
         warehouse.dated_table("landing.history_responses", "dt"),
-        SparseTable(warehouse, "landing.history_failures"),
+        warehouse.dated_table("landing.history_failures", "dt"),
         HISTORY_RESPONSES,
     )
 
@@ -50,7 +52,7 @@ def poll_landing(warehouse: Warehouse) -> Landing:
     """Where polls land, filed by the UTC day of their tick."""
     return Landing(
         warehouse.dated_table("landing.current_responses", "tick"),
-        SparseTable(warehouse, "landing.current_failures"),
+        warehouse.dated_table("landing.current_failures", "tick"),
         POLLS,
     )
 
@@ -68,14 +70,21 @@ def history_requests(watch_list: DataFrame, days: Sequence[date]) -> DataFrame:
     return requests.withColumns({"endpoint": F.lit("history.json"), "parameters": parameters})
 
 
-def poll_requests(watch_list: DataFrame, ticks: Sequence[datetime]) -> DataFrame:
+def ticks_at(spark: SparkSession, moments: Sequence[datetime]) -> DataFrame:
+    """The distinct ``tick`` of a few UTC wall clocks."""
+    clocks = spark.range(0, 1, 1, 1).select(_each(moments, "timestamp_ntz").alias("clock"))
+    return ticks_of(clocks, "clock")
+
+
+def ticks_of(rows: DataFrame, clock: str) -> DataFrame:
+    """The distinct ``tick`` that a column's times fall in."""
+    return rows.select(tick_of(F.col(clock)).alias("tick")).distinct()
+
+
+def poll_requests(watch_list: DataFrame, ticks: DataFrame) -> DataFrame:
     """One request for each polled search and tick, asking for air quality where it is wanted."""
-    requests = watch_list.where("polled").select(
-        "location_id",
-        "q",
-        F.when(F.col("aqi"), "yes").otherwise("no").alias("aqi"),
-        _each(ticks, "timestamp_ntz").alias("tick"),
-    )
+    aqi = F.when(F.col("aqi"), "yes").otherwise("no").alias("aqi")
+    requests = watch_list.where("polled").select("location_id", "q", aqi).crossJoin(ticks)
     parameters = F.struct("q", "aqi")
     return requests.withColumns({"endpoint": F.lit("current.json"), "parameters": parameters})
 
@@ -85,10 +94,10 @@ def land_history(
 ) -> None:
     """Send :func:`history_requests` and land each successful body under its day."""
     last_id = landing.responses.last_serial("response_id")
-    numbered = number_rows(requests, ["dt", "location_id"], "request_id", after=last_id)
-    answers = _ask_twice(numbered, service, max_concurrent)
-    renamed = answers.withColumnsRenamed({"request_id": "response_id", "answered_at": "fetched_at"})
-    _land(renamed, landing, "response_id")
+    names = {"request_id": "response_id", "answered_at": "fetched_at"}
+    for numbered in _in_slices(requests, ["dt", "location_id"], last_id):
+        answers = _ask_twice(numbered, service, max_concurrent)
+        _land(answers.withColumnsRenamed(names), landing, "response_id")
 
 
 def land_polls(
@@ -96,10 +105,10 @@ def land_polls(
 ) -> None:
     """Send :func:`poll_requests` and land each successful body."""
     last_id = landing.responses.last_serial("poll_id")
-    numbered = number_rows(requests, ["tick", "location_id"], "request_id", after=last_id)
-    answers = _ask_twice(numbered, service, max_concurrent)
-    renamed = answers.withColumnsRenamed({"request_id": "poll_id", "answered_at": "polled_at"})
-    _land(renamed.withColumn("landed_at", from_seconds(F.unix_timestamp())), landing, "poll_id")
+    names = {"request_id": "poll_id", "answered_at": "polled_at"}
+    for numbered in _in_slices(requests, ["tick", "location_id"], last_id):
+        answers = _ask_twice(numbered, service, max_concurrent).withColumnsRenamed(names)
+        _land(answers.withColumn("landed_at", from_seconds(F.unix_timestamp())), landing, "poll_id")
 
 
 def recorded_history(responses: DataFrame) -> RecordedService:
@@ -124,6 +133,13 @@ def _succeeded() -> Column:
     return F.col("http_status").eqNullSafe(200)
 
 
+def _in_slices(requests: DataFrame, order: list[str], last_id: int) -> Iterator[DataFrame]:
+    """Give the requests the next ids, and cut them into at least one slice."""
+    numbered = number_rows(requests, order, "request_id", after=last_id)
+    for before in range(last_id, last_id + max(numbered.count(), 1), REQUESTS_PER_SLICE):
+        yield numbered.where(F.col("request_id").between(before + 1, before + REQUESTS_PER_SLICE))
+
+
 def _ask_twice(requests: DataFrame, service: Service, max_concurrent: int) -> DataFrame:
     """Each request with its last answer and its number of ``attempts``; a failure is retried once.
 

@@ -1,13 +1,16 @@
 """Loading hourly history into the append-only raw table."""
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.plans.loaded_inputs import LoadedInputs
 from skyledger.plans.quarantine import quarantine_of, sorted_out
+from skyledger.plans.targets import Target
 from skyledger.sources.history import check_history, hourly_rows
-from skyledger.warehouse import Table, writing_together
+from skyledger.warehouse import writing_together
 
 RAW_TABLE = "raw.weather_daily"
 BACKFILL_DAYS = 7
@@ -26,21 +29,28 @@ def days_to_load(as_of: date, target_exists: bool) -> list[date]:
     return [as_of] if target_exists else days_before(as_of)
 
 
-def responses_due(responses: DataFrame, as_of: date, target_exists: bool) -> DataFrame:
-    """The responses for the days that a run loads."""
-    return responses.where(F.col("dt").isin(days_to_load(as_of, target_exists)))
+def responses_due(
+    responses: DataFrame, target: Target, as_of: date, once: bool = False
+) -> DataFrame:
+    """The responses for the days that a run loads; with ``once``, only those not loaded before."""
+    days = days_to_load(as_of, target.exists())
+    due = responses.where(F.col("dt").isin(days))
+    return LoadedInputs(target).remaining(due, days) if once else due
 
 
-def load_history(responses: DataFrame, target: Table, as_of: date, once: bool = False) -> None:
+def load_history(responses: DataFrame, target: Target, as_of: date, once: bool = False) -> None:
     """Backfill ``target`` if it is absent, or append the day ``as_of`` if it exists, even empty.
 
-    The hours of all usable responses are appended, all or nothing, and the others quarantined.
-    Nothing is deduplicated: a day that was fetched twice is stored twice, and so is a day that is
-    loaded twice, unless both runs say ``once``.
+    Nothing is deduplicated: a day that was fetched twice is stored twice. So is a response that is
+    offered twice, unless the later run says ``once``.
     """
-    exists = target.exists()
-    batch = f"{'day' if exists else 'backfill'}-{as_of}" if once else None
-    checked = check_history(responses_due(responses, as_of, exists))
-    with sorted_out(checked) as (accepted, refused), writing_together():
-        quarantine_of(target, "responses").append(refused, batch)
+    append_history(responses_due(responses, target, as_of, once), target)
+
+
+def append_history(responses: DataFrame, target: Target) -> None:
+    """Append the hours of all usable responses, all or nothing, and quarantine the others."""
+    batch = uuid.uuid4().hex
+    with sorted_out(check_history(responses)) as (accepted, refused), writing_together():
+        LoadedInputs(target).record(responses, batch)
+        quarantine_of(target, "responses").append(refused)
         target.append(hourly_rows(accepted), batch)

@@ -6,11 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.plans.targets import Target
 from skyledger.sources.documents import OK, usable
 from skyledger.warehouse import SparseTable, Table, cached
 
 
-def quarantine_of(target: Table, kind: str) -> Table:
+def quarantine_of(target: Target, kind: str) -> Table:
     """The table that keeps one kind of input that did not reach ``target``."""
     return SparseTable(target.warehouse, f"quarantine.{target.name.replace('.', '_')}_{kind}")
 

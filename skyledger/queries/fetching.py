@@ -1,13 +1,15 @@
 """Requests to the service, answered from the archived responses."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.plans import fetch
+from skyledger.plans.half_hourly import run_half_hourly_job
 from skyledger.plans.history_load import days_before
+from skyledger.plans.snapshot_load import SNAPSHOT_TABLE
 from skyledger.queries.dates import FIRST_RUN
 from skyledger.sources.dataset import read_table
-from skyledger.warehouse import Warehouse
+from skyledger.streaming.replay import in_deliveries
+from skyledger.warehouse import Warehouse, checkpoint
 
 _OUTCOME = ("attempts", "ok", "http_status", "md5(body) AS body_md5")
 
@@ -28,14 +30,25 @@ def fetch_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll at every tick of the archive with one retry, and report what landed for each request."""
     deliveries = read_table(spark, data_dir, "current_responses")
-    ticks = deliveries.select(fetch.tick_of(F.col("polled_at"))).distinct()
-    watch_list = read_table(spark, data_dir, "watch_list")
-    # The calendar bounds the ticks to 48 a day, however long the watch list is.
-    requests = fetch.poll_requests(watch_list, [row[0] for row in ticks.collect()])
+    ticks = fetch.ticks_of(deliveries, "polled_at")
+    requests = fetch.poll_requests(read_table(spark, data_dir, "watch_list"), ticks)
     landing = fetch.poll_landing(Warehouse.scratch(spark))
     fetch.land_polls(requests, fetch.recorded_polls(deliveries), landing)
     return landing.outcomes().selectExpr("location_id", "tick", "q", "aqi", *_OUTCOME)
 
 
+def watch_list_to_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot table after the half-hourly job has worked through the archive's ticks.
+
+    Ids run on by tick and search, however the ticks are divided between runs.
+    """
+    deliveries = read_table(spark, data_dir, "current_responses")
+    watch_list = read_table(spark, data_dir, "watch_list")
+    target = Warehouse.scratch(spark).table(SNAPSHOT_TABLE)
+    for ticks in in_deliveries(checkpoint(fetch.ticks_of(deliveries, "polled_at")), "tick", 2):
+        run_half_hourly_job(watch_list, fetch.recorded_polls(deliveries), target, ticks)
+    return target.read()
+
+
 def _backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.history_requests(read_table(spark, data_dir, "watch_list"), days_before(FIRST_RUN))

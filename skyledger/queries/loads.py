@@ -2,37 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from skyledger.functions.times import midnight
 from skyledger.operators.columns import conform
 from skyledger.plans import corrections
 from skyledger.plans.backfill import Backfill
 from skyledger.plans.csv_loads import CSV_TABLE, append_from_csv, replace_from_csv
-from skyledger.plans.database_loads import REFUSED_TABLE, import_table, load_history_to_database
+from skyledger.plans.database_loads import import_table
 from skyledger.plans.generic_load import load_history_generic
-from skyledger.plans.history_load import RAW_TABLE, load_history
+from skyledger.plans.history_load import RAW_TABLE, append_history, load_history
+from skyledger.plans.loaded_inputs import LoadedInputs
+from skyledger.plans.maintenance import compact_table
 from skyledger.plans.snapshot_load import SNAPSHOT_TABLE, load_snapshots
+from skyledger.plans.targets import DatabaseTarget
 from skyledger.queries.dates import FIRST_RUN, NEXT_RUN
-from skyledger.schemas import INTEGER, NUMBER, RAW_HOURS, TEXT, columns, joined
+from skyledger.schemas import EXTENDED_HOURS, RAW_HOURS
 from skyledger.sources.csv_files import unpack_files
 from skyledger.sources.database import embedded_database
 from skyledger.sources.dataset import read_table
 from skyledger.streaming.replay import in_deliveries
 from skyledger.warehouse import Warehouse
 
-# The raw columns and the further keys that the service is known to send with an hour.
-EXTENDED_HOURS = joined(
-    RAW_HOURS,
-    columns(
-        time_epoch=INTEGER,
-        is_day=INTEGER,
-        condition_code=INTEGER,
-        solar_direct=NUMBER,
-        solar_diffuse=NUMBER,
-        flags=T.ArrayType(TEXT),
-    ),
-)
-
 
 def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after a first run, which loads the seven days before."""
@@ -140,10 +130,10 @@ def database_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = read_table(spark, data_dir, "history_responses")
     warehouse = Warehouse.scratch(spark)
-    refused, copy = warehouse.table(REFUSED_TABLE), warehouse.table(RAW_TABLE)
+    copy = warehouse.table(RAW_TABLE)
     with embedded_database(spark) as database:
         for as_of in (FIRST_RUN, NEXT_RUN):
-            load_history_to_database(responses, database, "weather_daily", as_of, refused)
+            load_history(responses, DatabaseTarget(database, "weather_daily", warehouse), as_of)
         import_table(database, "weather_daily", copy)
     return copy.read()
 
@@ -162,6 +152,23 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.summary()
 
 
+def raw_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after small loads and two compactions, with the date each row is filed under.
+
+    The last load is offered every response again, and appends only those that are new.
+    """
+    warehouse = Warehouse.scratch(spark)
+    raw = warehouse.table(RAW_TABLE)
+    raw.replace(read_table(spark, data_dir, "weather_daily"))
+    responses = read_table(spark, data_dir, "history_responses")
+    early = responses.where(F.col("fetched_at") < midnight(FIRST_RUN))
+    for offers in (in_deliveries(early, "fetched_at", 2), [responses]):
+        for offered in offers:
+            append_history(LoadedInputs(raw).remaining(offered), raw)
+        raw = compact_table(warehouse, RAW_TABLE)
+    return spark.table(raw.publish()).selectExpr(*RAW_HOURS.names, "day AS local_date")
+
+
 def day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after each refetched day has replaced the place's stored day.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.reports import air, countries, places, rain, series
+from skyledger.reports import air, countries, grid, places, rain, series
 from skyledger.sources.dataset import read_table
 from skyledger.warehouse import Warehouse
 
@@ -33,6 +33,14 @@ def nearest_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.fallback_places(read_table(spark, data_dir, "weather_daily"))
 
 
+def temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean temperatures on a quarter-degree grid, from the places within 50 km.
+
+    Nearer places weigh more, and a point without any place in reach has no row.
+    """
+    return grid.gridded_temperatures(read_table(spark, data_dir, "weather_daily"))
+
+
 def place_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place with the one that stands for its group of near copies.
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from skyledger.quality import clocks, coverage, neighbours, raw_table, responses, searches
-from skyledger.reports import air, countries, places, rain, series
+from skyledger.reports import air, countries, grid, places, rain, series
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     "air_weather_correlation": air.weather_correlations,
@@ -37,6 +37,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "snapshot_vs_history": clocks.compare_feeds,
     "star_reconciliation": raw_table.reconcile_star,
     "temperature_anomalies": series.unusual_temperatures,
+    "temperature_grid": grid.gridded_temperatures,
     "utc_hourly_series": series.on_utc_time_line,
     "wind_rose": places.wind_sectors,
 }

@@ -28,6 +28,7 @@ _KEYS = {
 }
 
 WEATHER_COLUMNS = tuple(name for name, key in _KEYS.items() if ".air_quality." not in key)
+AIR_COLUMNS = tuple(name for name in _KEYS if name not in WEATHER_COLUMNS)
 
 
 def distinct_polls(deliveries: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """The weather service: live over HTTP, or replayed from its recorded answers."""
 
+import base64
 import sys
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from http.client import HTTPException
-from typing import Protocol
+from typing import ClassVar, Protocol
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -28,6 +29,8 @@ _REQUESTS_PER_BATCH = 500
 class Service(Protocol):
     """Something that answers rows with a ``request_id``, an ``endpoint`` and ``parameters``."""
 
+    is_live: ClassVar[bool]
+
     def answer(self, requests: DataFrame, attempt: int, max_concurrent: int) -> DataFrame:
         """Add ``answered_at``, ``http_status`` and ``body``; the last two are null if none came."""
 
@@ -36,6 +39,8 @@ class Service(Protocol):
 class HttpService:
     """The live service, called from the executors. The key is used in request URLs alone."""
 
+    is_live: ClassVar[bool] = True
+
     base_url: str
     key: str = field(repr=False)
     timeout_seconds: float = 30
@@ -72,7 +77,7 @@ class HttpService:
         # Error messages and error pages may quote the URL, so a failure keeps only its status.
         try:
             with self.open_url(url, timeout=self.timeout_seconds) as response:
-                status, body = response.status, response.read().decode(errors="replace")
+                status, body = response.status, _as_text(response.read())
         except HTTPError as error:
             status, body = error.code, None
         except (OSError, HTTPException):
@@ -88,15 +93,32 @@ class RecordedService:
     ``recording_id``. When none is left, no answer comes.
     """
 
+    is_live: ClassVar[bool] = False
+
     recordings: DataFrame
     keys: Sequence[str]
 
     def answer(self, requests: DataFrame, attempt: int, max_concurrent: int) -> DataFrame:
-        in_turn = Window.partitionBy(*self.keys).orderBy("answered_at", "recording_id")
-        answers = (
-            self.recordings.withColumn("turn", F.row_number().over(in_turn))
-            .where(F.col("turn") == attempt)
-            .select(*self.keys, "answered_at", "http_status", "body")
-        )
+        answers = self._in_turn().where(F.col("turn") == attempt)
+        answers = answers.select(*self.keys, "answered_at", "http_status", "body")
         # Bodies compress so well that their files' size would talk Spark into broadcasting them.
         return requests.join(answers.hint("merge"), list(self.keys), "left")
+
+    def after(self, failures: DataFrame) -> "RecordedService":
+        """The service for a later run: without the recordings that failed ``attempts`` used up."""
+        used = failures.groupBy(*self.keys).agg(F.sum("attempts").alias("used"))
+        joined = self._in_turn().join(used.hint("merge"), list(self.keys), "left")
+        unused = joined.where(F.col("turn") > F.coalesce("used", F.lit(0))).drop("turn", "used")
+        return replace(self, recordings=unused)
+
+    def _in_turn(self) -> DataFrame:
+        in_order = Window.partitionBy(*self.keys).orderBy("answered_at", "recording_id")
+        return self.recordings.withColumn("turn", F.row_number().over(in_order))
+
+
+def _as_text(body: bytes) -> str:
+    """A body that is not UTF-8 lands whole as a data URL, which loads set aside as malformed."""
+    try:
+        return body.decode()
+    except UnicodeDecodeError:
+        return f"data:application/octet-stream;base64,{base64.b64encode(body).decode()}"

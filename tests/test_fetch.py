@@ -12,9 +12,13 @@ from urllib.response import addinfourl
 
 import pytest
 
+from skyledger import cli
 from skyledger.plans import fetch
 from skyledger.plans.daily_elt import fetch_due_history, run_daily_elt
+from skyledger.plans.half_hourly import run_half_hourly_job
+from skyledger.plans.targets import DatabaseTarget
 from skyledger.schemas import WATCH_LIST
+from skyledger.sources.database import DatabaseError, embedded_database
 from skyledger.sources.service import HttpService
 from skyledger.streaming.conditions import LatestConditionsFeed
 from tests.builders import frame, history_body, hour, poll_body, values
@@ -22,12 +26,13 @@ from tests.builders import frame, history_body, hour, poll_body, values
 # Made up for the test; it opens nothing.
 KEY = "made-up-key"
 DAY = date(2024, 4, 11)
+DUSTY = poll_body(air_quality={"pm2_5": 40})
 
 
 @pytest.fixture
 def service(tmp_path):
     """Searches named ``flaky`` fail once, ``refused`` always, and ``silent`` ones get no answer."""
-    bodies = {"/v1/history.json": history_body(hour()), "/v1/current.json": poll_body()}
+    bodies = {"/v1/history.json": history_body(hour()), "/v1/current.json": DUSTY}
 
     def open_url(url, timeout):
         path, asked = urlsplit(url).path, dict(parse_qsl(urlsplit(url).query))
@@ -40,7 +45,8 @@ def service(tmp_path):
             raise URLError(f"timed out: {url}")
         if asked["q"] == "refused" or (asked["q"] == "flaky" and is_first):
             raise HTTPError(url, 503, url, {}, io.BytesIO(url.encode()))
-        return addinfourl(io.BytesIO(bodies[path].encode()), {}, url, 200)
+        body = b"\xff" if asked["q"] == "binary" else bodies[path].encode()
+        return addinfourl(io.BytesIO(body), {}, url, 200)
 
     return HttpService("https://weather.invalid/v1/", KEY, retry_pause_seconds=0, open_url=open_url)
 
@@ -81,8 +87,8 @@ def test_no_more_requests_are_in_flight_than_allowed(spark, warehouse, service,
 def test_landed_polls_get_new_ids_and_reach_the_streams(spark, warehouse, service, calls):
     landing, watch_list = fetch.poll_landing(warehouse), watching(spark, "air", "plain")
     for minute in (0, 30):
-        requests = fetch.poll_requests(watch_list, [datetime(2024, 4, 11, 12, minute)])
-        fetch.land_polls(requests, service, landing)
+        ticks = fetch.ticks_at(spark, [datetime(2024, 4, 11, 12, minute)])
+        fetch.land_polls(fetch.poll_requests(watch_list, ticks), service, landing)
     assert values(landing.read(), "poll_id") == [1, 2, 3, 4]
     assert {(call["q"], call["aqi"]) for call in calls()} == {("air", "yes"), ("plain", "no")}
 
@@ -101,3 +107,48 @@ def test_a_restarted_daily_job_fetches_each_day_once(spark, warehouse, service,
 def test_the_daily_job_fails_if_the_service_answers_nothing(spark, warehouse, service):
     with pytest.raises(RuntimeError, match="answered no request"):
         fetch_due_history(watching(spark, "refused"), service, warehouse, DAY)
+
+
+def test_a_stop_loses_only_the_slice_under_way(spark, warehouse, service, calls, monkeypatch):
+    land = fetch._land
+
+    def land_then_stop(*arguments):
+        land(*arguments)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(fetch, "REQUESTS_PER_SLICE", 4)
+    monkeypatch.setattr(fetch, "_land", land_then_stop)
+    with pytest.raises(KeyboardInterrupt):
+        fetch_due_history(watching(spark, "home"), service, warehouse, DAY)
+    monkeypatch.undo()
+    responses = fetch_due_history(watching(spark, "home"), service, warehouse, DAY)
+    assert values(responses, "response_id") == list(range(1, 8)) and len(calls()) == 7
+
+
+def test_a_body_that_is_not_utf8_lands_marked_and_whole(spark, warehouse, service):
+    landing = fetch.history_landing(warehouse)
+    fetch.land_history(fetch.history_requests(watching(spark, "binary"), [DAY]), service, landing)
+    assert values(landing.read(), "body") == ["data:application/octet-stream;base64,/w=="]
+
+
+def test_one_command_polls_into_the_table_that_reports_read(spark, warehouse, service, monkeypatch):
+    watching(spark, "air", "plain").write.parquet(warehouse.folder("watch_list"))
+    monkeypatch.setattr(cli.Run, "open_service", lambda _: service)
+    root = ["--warehouse", warehouse.folder()]
+    inputs = ["--watch-list", warehouse.folder("watch_list"), "--service-url", service.base_url]
+    cli.main(["half-hourly", *root, *inputs])
+    assert values(warehouse.table("raw.weather_data").read(), "id", "pm2_5") == [(1, 40), (2, None)]
+    cli.main(["report", *root, "--report", "daily_air_quality"])
+    assert warehouse.table("reports.daily_air_quality").exists()
+
+
+def test_a_repeated_tick_adds_nothing_to_a_database(spark, warehouse, service, calls):
+    with embedded_database(spark) as database:
+        target = DatabaseTarget(database, "weather_data", warehouse)
+        for minutes in ([0], [10, 30]):
+            ticks = fetch.ticks_at(spark, [datetime(2024, 4, 11, 12, minute) for minute in minutes])
+            run_half_hourly_job(watching(spark, "air", "refused", "plain"), service, target, ticks)
+        with pytest.raises(DatabaseError, match="check constraint"):
+            target.append(frame(spark, "wind_dir string", [("N" * 51,)]))
+        stored = values(database.read("weather_data"), "id", "pm2_5")
+    assert stored == [(1, 40), (2, None), (3, 40), (4, None)] and len(calls()) == 8

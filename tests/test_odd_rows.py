@@ -95,7 +95,7 @@ def data_dir(tmp_path_factory):
     measurement_checks missing_day_plan nearest_places neighbour_temperature_check
     place_alias_groups poll_gaps pollution_episodes rain_chance_calibration rain_spells
     rain_systems raw_column_profile rolling_day_weather snapshot_vs_history star_reconciliation
-    star_refresh utc_hourly_series wind_rose
+    star_refresh temperature_grid utc_hourly_series wind_rose
     """.split(),
 )
 def test_query_matches_its_statement_on_odd_rows(results, data_dir, name):

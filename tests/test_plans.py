@@ -22,9 +22,10 @@ def plan_of(spark, data_dir, capsys):
     """
     air_weather_correlation approx_measure_quantiles condition_mix country_month_rollup
     fetch_health flatten_current history_revisions hottest_districts hourly_gap_fill
-    local_clock_audit missing_day_plan poll_gaps pollution_episodes rain_chance_calibration
-    rain_spells raw_column_profile rolling_day_weather snapshot_vs_history star_reconciliation
-    temperature_anomalies unnest_hourly utc_hourly_series wind_rose
+    local_clock_audit missing_day_plan payload_schema_drift poll_gaps pollution_episodes
+    rain_chance_calibration rain_spells raw_column_profile rolling_day_weather snapshot_vs_history
+    star_reconciliation temperature_anomalies temperature_grid unnest_hourly utc_hourly_series
+    wind_rose
     """.split(),
 )
 def test_reports_stay_parallel_and_in_the_jvm(plan_of, name):

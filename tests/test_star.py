@@ -4,7 +4,10 @@ from datetime import date
 import pytest
 
 from skyledger.plans.daily_elt import run_daily_elt
-from skyledger.plans.star import Star
+from skyledger.plans.history_load import RAW_TABLE
+from skyledger.plans.loaded_inputs import LoadedInputs
+from skyledger.plans.maintenance import compact_table
+from skyledger.plans.star import Star, staged
 from skyledger.queries.star import wide_fact
 from skyledger.queries.statements import statement
 from skyledger.schemas import HISTORY_RESPONSES, RAW_HOURS
@@ -93,16 +96,61 @@ def test_a_stopped_refresh_changes_nothing_and_a_second_gives_the_same(spark, mo
     assert [values(table.read()) for table in tables] == [rows for _, rows in before]
 
 
-def test_extending_keeps_old_facts_and_adds_a_batch_once(spark):
+def test_extending_keeps_old_facts_and_adds_each_response_once(spark):
     star = built_star(spark)
     old_facts = values(star.facts.read())
     body = history_body(hour("2024-01-01 00:00", temp_c=9), country="Southland")
     for _ in range(2):
-        star.extend(frame(spark, HISTORY_RESPONSES, [response(1, DAY, body)]), "batch")
+        star.extend(frame(spark, HISTORY_RESPONSES, [response(1, DAY, body)]))
     assert values(star.facts.read().where("id <= 9")) == old_facts
     assert values(star.facts.read().where("id > 9"), "id", "temp_c") == [(10, 9.0), (11, 9.0)]
     assert (star.countries.read().count(), star.districts.read().count()) == (4, 5)
 
+    both = [response(1, DAY, body), response(2, DAY, history_body(hour(temp_c=0), name="New"))]
+    star.extend(frame(spark, HISTORY_RESPONSES, both))
+    assert values(star.facts.read().where("id > 11"), "id", "temp_c") == [(12, 0.0)]
+
+
+@pytest.mark.parametrize("all_keys", [False, True])
+def test_a_rerun_of_the_daily_job_loses_and_doubles_no_response(spark, warehouse, all_keys):
+    def run(*numbers: int) -> list[float]:
+        rows = [response(number, DAY, history_body(hour(temp_c=number))) for number in numbers]
+        star = run_daily_elt(frame(spark, HISTORY_RESPONSES, rows), warehouse, DAY, all_keys)
+        return values(star.facts.read(), "temp_c")
+
+    warehouse.table(RAW_TABLE).create(RAW_HOURS)
+    assert run(1) == [1]
+    assert run(1, 2) == [1, 2]
+    compact_table(warehouse, RAW_TABLE)
+    assert run(1, 2, 3) == [1, 2, 3]
+
+
+def test_responses_count_as_loaded_only_once_their_rows_are_stored(spark, warehouse):
+    raw, responses = warehouse.table(RAW_TABLE), [response(1, DAY, history_body(hour()))]
+    raw.create(RAW_HOURS)
+    LoadedInputs(raw).record(frame(spark, HISTORY_RESPONSES, responses), "stopped")
+    assert LoadedInputs(raw).remaining(frame(spark, HISTORY_RESPONSES, responses)).count() == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_a_refresh_takes_at_most_three_raw_scans(spark, warehouse, setting, broadcast_bytes):
+    scans = spark.sparkContext.accumulator(0)
+
+    def count_scan(batches):
+        scans.add(1)
+        yield from batches
+
+    stored = warehouse.table("raw.hours")
+    stored.replace(frame(spark, RAW_HOURS, RAW).coalesce(1))
+    raw, star = stored.read().mapInArrow(count_scan, RAW_HOURS), Star(warehouse)
+    raw.createOrReplaceTempView("counted_raw")
+    staged(raw).createOrReplaceTempView("counted_staging")
+    star.publish_staging = lambda _: "counted_staging"
+    with setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes):
+        star.refresh("counted_raw")
+    assert scans.value <= 3
+    assert (star.facts.read().count(), star.invalid_times.read().count()) == (9, 1)
+
 
 def test_the_daily_job_builds_an_empty_star_from_nothing_usable(spark, warehouse):
     responses = frame(spark, HISTORY_RESPONSES, [response(1, DAY, None, http_status=500)])
