@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from functools import lru_cache
+from itertools import takewhile
 from typing import NamedTuple
 
 # How firmly a page's own markup says that a token belongs to its main content.
@@ -51,6 +52,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # Words after which a class describes a layout or a topic, as in "has-sidebar" or "tag-cookies".
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# Last words that make a class a setting of the content, as in "comments-open" or "sidebar-layout".
+_SETTINGS = frozenset("closed enabled free layout open".split())
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
@@ -173,13 +176,22 @@ def _declared_purpose(name: str, attributes: str) -> tuple[int, str | None]:
         return UNMARKED, "hidden"
     if name in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
         return UNMARKED, name
-    # A heading's id is usually made from its own words.
-    labels = values.get("class", "") + " " + ("" if name in _HEADINGS else values.get("id", ""))
-    for label in labels.split():
-        for word in map(str.lower, _NAME_PART.findall(label)):
-            if word in _QUALIFIERS or (word == "header" and name in _HEADINGS):
-                break
-            if word in _FURNITURE_WORDS:
-                return UNMARKED, word
+    if word := _furniture_word(name, values):
+        return UNMARKED, word
     is_article = "article" in (name, role) or values.get("itemprop") == "articleBody"
     return (IN_ARTICLE if is_article else UNMARKED), None
+
+
+def _furniture_word(name: str, attributes: dict[str, str]) -> str | None:
+    """The word by which an element's classes or id call it furniture."""
+    labels = attributes.get("class", "").split()
+    # A heading's id is usually made from its own words.
+    if name not in _HEADINGS:
+        labels.append(attributes.get("id", ""))
+    for label in labels:
+        words = [word.lower() for word in _NAME_PART.findall(label)]
+        if _SETTINGS.isdisjoint(words[-1:]):
+            for word in takewhile(lambda word: word not in _QUALIFIERS, words):
+                if word in _FURNITURE_WORDS and not (word == "header" and name in _HEADINGS):
+                    return word
+    return None

@@ -67,6 +67,7 @@ def test_words_never_weigh_less_than_zero_and_tags_always(model):
         ("<header><h1>T</h1><p>By me</p></header><p>A</p><footer>Tags</footer>", "T\nA"),
         ("<h2 id=social-life>T</h2><p class='shadow tag-cookies'>A</p><p hidden>B</p>", "T\nA"),
         ("<table><tr><td>1<td>2</table><script>x</script></span></div>3", "1\n2\n3"),
+        ("<div class=comments-open><p>A<div id=readerComments>B</div></div>", "A"),
         ("", ""),
     ],
 )
