@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.json_leaves import json_leaves
-from skyledger.functions.sql_text import quoted, sql_list, sql_literal
+from skyledger.functions.sql_text import constant, quoted, sql_list, sql_literal
 from skyledger.operators.columns import distinguishable, with_column_once
 from skyledger.operators.joins import join_lookup
 from skyledger.schemas import FLAG, INTEGER, NUMBER, TEXT
