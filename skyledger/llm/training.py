@@ -18,8 +18,8 @@ CERTAIN = 30.0
 class SampleBound:
     """The most that a fit reads of each of the two classes, whatever the size of the corpus."""
 
-    rows: int = 4_000
-    text_bytes: int = 12 * 2**20
+    rows: int = 3_000
+    text_bytes: int = 5 * 2**20
 
 
 @dataclass(frozen=True)
