@@ -2,7 +2,7 @@
 
 import sys
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,9 @@ SPACE, WORD, SYMBOL = 0, 1, 2
 
 # An odd multiplier without a pattern in its bits: 2**64 divided by the golden ratio.
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_INVERSE = pow(_MULTIPLIER, -1, 2**64)
+# A power is the product of two from small tables, one for each part of its exponent.
+_LOW_EXPONENT_BITS = 10
 # No character above the first two Unicode planes has a case.
 _CASED_CODE_POINTS = 0x20000
 
@@ -58,12 +61,15 @@ class SubstringHashes:
     """The 64-bit polynomial hash of any stretch of an array, each in constant time."""
 
     def __init__(self, values: np.ndarray):
-        powers, self._inverse_powers = _powers(max(21, len(values).bit_length()))
-        self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(powers[: len(values)] * values, out=self._sums[1:])
+        high, low = _powers(_MULTIPLIER, len(values))
+        self._sums = np.outer(high, low).ravel()[: len(values) + 1]
+        self._sums[1:] *= values
+        np.cumsum(self._sums, out=self._sums)
+        self._high, self._low = _powers(_INVERSE, len(values))
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return scramble((self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts])
+        shift = self._high[starts >> _LOW_EXPONENT_BITS] * self._low[starts & (len(self._low) - 1)]
+        return scramble((self._sums[ends] - self._sums[starts]) * shift)
 
 
 def scramble(hashes: np.ndarray) -> np.ndarray:
@@ -97,10 +103,11 @@ def starts_window(bounds: np.ndarray, size: int) -> np.ndarray:
     return fits
 
 
-@lru_cache(maxsize=1)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    bases = _MULTIPLIER, pow(_MULTIPLIER, -1, 2**64)
-    return tuple(np.cumprod(np.full(2**bits, base, np.uint64)) for base in bases)
+def _powers(base: int, greatest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tables for the high and the low part of the exponents up to ``greatest``."""
+    step = 2**_LOW_EXPONENT_BITS
+    high = np.uint64(pow(base, step, 2**64)) ** np.arange(greatest // step + 1, dtype=np.uint64)
+    return high, np.uint64(base) ** np.arange(step, dtype=np.uint64)
 
 
 @cache
