@@ -60,7 +60,8 @@ class ToxicityModel:
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         tokens = _tokenize(texts)
-        marginals, _ = self.crf.marginals(tokens.chains)
+        # The last bits depend on a text's place in its batch, which must not show in its score.
+        marginals = self.crf.marginals(tokens.chains)[0].astype(np.float32).astype(np.float64)
         runs = find_runs(marginals >= 0.5, tokens.spans.bounds)
         lengths = runs.ends - runs.starts
         spans = struct_array(

@@ -113,6 +113,11 @@ def test_odd_rows_are_all_scored_and_keep_their_columns(spark, model):
     assert values(drop_toxic(docs, model)) == values(docs)
 
 
+def test_copies_of_a_text_get_exactly_the_same_score(spark, model):
+    rows = [row[:2] for row in labelled_texts(30, seed=5)] * 7
+    assert score_toxicity(docs_of(spark, rows).coalesce(1), model).distinct().count() == 30
+
+
 def test_scoring_runs_once_and_without_a_shuffle(spark, model):
     plan = plan_of(score_toxicity(docs_of(spark, [(1, "a")]), model).where("score > 0.5"))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
