@@ -131,8 +131,9 @@ def _tiled(copies: DataFrame, grids: DataFrame) -> DataFrame:
         .when(copy < rows, place(copy * columns + column, F.lit(False)))
         .otherwise(place(row * columns + copy - rows, F.lit(True)))
     )
+    loads = grids.withColumn("count", rows * columns)
     return (
-        join_lookup(copies, grids, ["anchor"], "left")
+        join_lookup(copies, grids, ["anchor"], "left", key_counts=loads)
         .withColumn("copy", F.explode_outer(F.sequence(F.lit(0), last)))
         .select(placed["group"].alias("group"), placed["resident"].alias("resident"), "fingerprint")
     )
