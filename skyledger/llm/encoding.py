@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from skyledger.llm.pretokens import MAX_KEY_BYTES, PretokenCutter, PretokenTable, table_keys
 from skyledger.llm.ragged import Ragged, bounds_of
@@ -18,6 +19,8 @@ from skyledger.llm.tasks import slices
 CACHE_ENTRIES = 2**21
 _IDS_PER_ENTRY = 8
 _LIBRARY_CALL_BYTES = 2**11
+# A space in the alphabet of byte-level tokenizers.
+_SPELLED_SPACE = "Ġ"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,6 +68,12 @@ class Encoder:
     def _cache(self) -> "_IdCache":
         return _IdCache(self._cache_entries, self.id_type)
 
+    @cached_property
+    def _word_lead(self) -> str:
+        """What the pre-tokenizer leaves of the space before a word."""
+        [(example, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")
+        return example.removesuffix("a")
+
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         pretokens, bounds = self.cutter.cut(texts)
@@ -77,14 +86,26 @@ class Encoder:
         keys = table_keys(pretokens)
         is_cached, cached = self._cache.get(keys)
         missing = pretokens.filter(~is_cached)
-        fresh = self._ask_library(missing)
+        is_plain = self.cutter.is_plain_word(missing)
+        plain, others = missing.filter(is_plain), missing.filter(~is_plain)
+        fresh = _merged(is_plain, self._ask_model(plain), self._ask_library(others))
         short = np.flatnonzero(pc.binary_length(missing).to_numpy() <= MAX_KEY_BYTES)
         self._cache.put(keys[~is_cached][short], fresh.take(short))
-
-        lengths = np.concatenate([cached.lengths, fresh.lengths])
-        both = Ragged(np.concatenate([cached.values, fresh.values]), bounds_of(lengths))
-        numbers = np.where(is_cached, np.cumsum(is_cached), len(cached) + np.cumsum(~is_cached))
-        return both.take(numbers - 1)
+        return _merged(is_cached, cached, fresh)
+
+    def _ask_model(self, words: pa.Array) -> Ragged:
+        """Plain words need no splitting, which is most of the library's work on them."""
+        tokenizer, speller = self.tokenizer, ByteLevel(add_prefix_space=False, use_regex=False)
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
+        tokenize, ids, lengths = tokenizer.model.tokenize, [], []
+        for part in slices(words, _LIBRARY_CALL_BYTES):
+            text = str(Ragged.from_arrow(part).values.data, "utf-8")
+            [(spelled, _)] = speller.pre_tokenize_str(normalize(text))
+            lead = self._word_lead
+            tokens = [tokenize(lead + word) for word in spelled.split(_SPELLED_SPACE)[1:]]
+            ids += [token.id for own in tokens for token in own]
+            lengths += map(len, tokens)
+        return Ragged(np.array(ids, self.id_type), bounds_of(np.array(lengths, np.int64)))
 
     def _ask_library(self, pretokens: pa.Array) -> Ragged:
         ids, lengths = [], [np.empty(0, np.int64)]
@@ -119,3 +140,10 @@ class _IdCache:
         self._table.add(keys)
         self._ids.values[bounds[0] : bounds[-1]] = ids.values
         self._ids.bounds[first : last + 1] = bounds
+
+
+def _merged(is_first: np.ndarray, first: Ragged, second: Ragged) -> Ragged:
+    """The rows of both in order, with those of ``first`` where the mask is true."""
+    lengths = np.concatenate([first.lengths, second.lengths])
+    both = Ragged(np.concatenate([first.values, second.values]), bounds_of(lengths))
+    return both.take(np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1)

@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from skyledger.llm.ragged import Ragged
 from skyledger.llm.texts import buckets, scramble
@@ -29,6 +30,8 @@ _KNOWN_WORD_SPLIT = {
 }
 # The first bytes of white space outside ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# A space and common Latin, Greek or Cyrillic letters, which every known normaliser keeps letters.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-įı-žά-ώА-я]+$"
 _CUT_BEFORE, _CUT_BETWEEN = 1, 2
 
 _KEY_WORDS = 3
@@ -54,6 +57,14 @@ class PretokenCutter:
                 for left, right in pairwise(token["content"].encode()):
                     rules[left, right] = 0
         self._rule_of_pair = rules.ravel()
+        self._knows_words = rules.any() and not any(
+            token["content"].isalpha() for token in config["added_tokens"]
+        )
+
+    def is_plain_word(self, pretokens: pa.Array) -> np.ndarray:
+        """True for a space and letters that are sure to be one pre-token of the tokenizer."""
+        matches = pc.match_substring_regex(pretokens.cast(pa.string()), _PLAIN_WORD)
+        return matches.to_numpy(zero_copy_only=False) & self._knows_words
 
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All pre-tokens in order, and the bounds of each text's among them."""

@@ -45,6 +45,14 @@ def test_ids_equal_the_library_s_while_a_small_cache_overflows(name):
     compare()
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_words_with_any_european_character_equal_the_library_s(name):
+    texts = [f" {chr(code)} a{chr(code)}B" for code in range(0x530)]
+    encoder = Encoder(tokenizer_file(name))
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert rows_of(encoder.encode(pa.array(texts))) == expected
+
+
 def test_plain_prose_is_cut_into_single_pretokens():
     pretokens, bounds = Encoder(tokenizer_file(BYTE_TOKENIZER)).cutter.cut(
         pa.array(["It's a café, été.", "", "Go!"])
