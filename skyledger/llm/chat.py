@@ -1,13 +1,15 @@
 """Formatting conversations as text segments with loss flags, and auditing the result."""
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, islice
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.llm.chat_template import (
     ESCAPE,
@@ -19,11 +21,25 @@ from skyledger.llm.chat_template import (
 from skyledger.llm.tasks import ship_package, whole_text
 
 _LAST_BLOCK = 2**63 - 1
-_AUDITS_PER_BATCH = 4_096
-_AUDIT = (
-    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-    "formatted_chars bigint, n_violations bigint"
-)
+_ROWS_PER_BATCH = 1_024
+# An audit holds at most this many segments while it finds out whether a conversation is whole.
+_HELD_SEGMENTS = 1_024
+_AUDIT = """
+    struct<n_turns: bigint, turns_sha256: string, loss_chars: bigint, loss_sha256: string,
+        formatted_chars: bigint, n_violations: bigint>
+"""
+
+
+class _Row(NamedTuple):
+    """A segment on its way through an audit, or the finished ``audit`` of its conversation."""
+
+    conv_id: object
+    segment_no: int | None = None
+    text: str | None = None
+    loss: bool | None = None
+    is_last: bool | None = None
+    is_violation: bool | None = None
+    audit: dict | None = None
 
 
 def format_conversations(
@@ -32,8 +48,8 @@ def format_conversations(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into three segments each.
 
     The segments are the turn's ``opening``, its escaped ``text`` and its ``closing``, as ``kind``
-    says. Each has ``conv_id``, ``segment_no`` (from 0), ``role``, ``text``, ``loss`` and its turn's
-    ``violation``. A conversation's formatted text is that of its segments in order.
+    says. Each has ``conv_id``, ``segment_no`` (from 0), ``role``, ``text``, ``loss``, ``is_last``
+    and its turn's ``violation``. A conversation's formatted text is that of its segments in order.
 
     ``violation`` is null, ``unknown_role``, ``out_of_order`` or ``unfinished``. Such turns are
     formatted too, and the machine goes on from their role; filter on the column to be strict. A
@@ -62,11 +78,12 @@ def format_conversations(
         segment("closing", setting("closing", F.lit(after_text)), setting("loss_on_closing", no)),
     ]
     number = F.col("position") * len(segments) + F.col("part")
+    is_last = (F.col("is_last") & (F.col("part") == len(segments) - 1)).alias("is_last")
     return (
         _in_order(turns, block_turns)
         .withColumn("violation", _violation(template))
         .select("*", F.posexplode(F.array(*segments)).alias("part", "segment"))
-        .select("conv_id", number.alias("segment_no"), "role", "segment.*", "violation")
+        .select("conv_id", number.alias("segment_no"), "role", "segment.*", is_last, "violation")
     )
 
 
@@ -80,32 +97,25 @@ def audit_conversations(
     - ``formatted_chars``: the length of the formatted text; lengths count code points;
     - ``n_violations``: the turns that the template's machine did not accept.
 
-    A digest is sequential, so a conversation streams through one task, a turn at a time.
+    A conversation that a task finds whole and in order is digested there, so its text is not
+    shuffled again. The others are brought together and streamed, as a digest is sequential.
     """
-    ship_package(segments.sparkSession)
-
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        id_types = []
 
-        def rows() -> Iterator[tuple]:
-            for batch in batches:
-                id_types[:] = [batch["conv_id"].type]
-                yield from zip(*batch.to_pydict().values())
+    def digest_whole_ones(rows: Iterator[_Row]) -> Iterable[_Row]:
+        held = list(islice(rows, _HELD_SEGMENTS))
+        if held[-1].is_last and [row.segment_no for row in held] == list(range(len(held))):
+            return chain([_audit(held, template)], rows)
+        return chain(held, rows)
 
-        audits = ((key, _audit(own, template)) for key, own in groupby(rows(), itemgetter(0)))
-        while part := list(islice(audits, _AUDITS_PER_BATCH)):
-            ids, digests = zip(*part)
-            batch = pa.RecordBatch.from_pylist(list(digests))
-            yield batch.add_column(0, "conv_id", pa.array(ids, id_types[0]))
+    def digest_the_rest(rows: Iterator[_Row]) -> Iterable[_Row]:
+        first = next(rows)
+        return [first if first.audit else _audit(chain([first], rows), template)]
 
     is_violation = (F.col("kind") == "opening") & F.col("violation").isNotNull()
-    id_type = segments.schema["conv_id"].dataType.simpleString()
-    return (
-        segments.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "segment_no")
-        .select("conv_id", "text", "loss", is_violation.alias("is_violation"))
-        .mapInArrow(audit, f"conv_id {id_type}, {_AUDIT}")
-    )
+    rows = segments.withColumns({"is_violation": is_violation, "audit": F.lit(None).cast(_AUDIT)})
+    begun = _per_conversation(rows.select(*_Row._fields), digest_whole_ones)
+    together = begun.repartition("conv_id").sortWithinPartitions("conv_id", "segment_no")
+    return _per_conversation(together, digest_the_rest).select("conv_id", "audit.*")
 
 
 def _in_order(turns: DataFrame, block_turns: int) -> DataFrame:
@@ -165,24 +175,34 @@ def _escaped(text: Column, template: ChatTemplate) -> Column:
     return F.regexp_replace(text, pattern, f"$0\\{ESCAPE}")
 
 
-def _audit(segments: Iterable[tuple], template: ChatTemplate) -> dict:
+def _per_conversation(
+    rows: DataFrame, work: Callable[[Iterator[_Row]], Iterable[_Row]]
+) -> DataFrame:
+    """Stream each run of consecutive rows of one conversation through ``work``."""
+    ship_package(rows.sparkSession)
+    schema = to_arrow_schema(rows.schema.toNullable())
+
+    def work_on_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in map(_Row, *batch.to_pydict().values()))
+        results = (row for _, run in groupby(given, attrgetter("conv_id")) for row in work(run))
+        while part := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*part)), schema)
+
+    return rows.mapInArrow(work_on_runs, rows.schema.toNullable())
+
+
+def _audit(segments: Iterable[_Row], template: ChatTemplate) -> _Row:
     reader, turns, learned = TurnReader(template), hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = n_violations = 0
-    for _, piece, has_loss, is_violation in segments:
-        formatted_chars += len(piece)
-        n_violations += is_violation
-        for role, text in reader.feed(piece):
-            n_turns += 1
+    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_violations"], 0)
+    for segment in segments:
+        counts["formatted_chars"] += len(segment.text)
+        counts["n_violations"] += segment.is_violation
+        for role, text in reader.feed(segment.text):
+            counts["n_turns"] += 1
             turns.update(f"{role}\n{text}\n".encode())
-        if has_loss:
-            original = unescape(piece)
-            loss_chars += len(original)
+        if segment.loss:
+            original = unescape(segment.text)
+            counts["loss_chars"] += len(original)
             learned.update(original.encode())
-    return {
-        "n_turns": n_turns,
-        "turns_sha256": turns.hexdigest(),
-        "loss_chars": loss_chars,
-        "loss_sha256": learned.hexdigest(),
-        "formatted_chars": formatted_chars,
-        "n_violations": n_violations,
-    }
+    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": learned.hexdigest()}
+    return _Row(segment.conv_id, audit=counts | digests)

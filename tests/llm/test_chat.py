@@ -109,6 +109,15 @@ def test_odd_rows_have_a_fixed_order_in_the_audit(spark):
     ]
 
 
+def test_the_audit_does_not_depend_on_where_the_segments_lie(spark):
+    roles = ("user", "assistant")
+    turns = [(n, t, roles[t % 2], f"{n} {t}") for n in (1, 5, 400) for t in range(n)]
+    segments = format_conversations(frame(spark, TURNS, turns))
+    audit = audit_conversations(segments)
+    assert values(audit, "conv_id", "n_turns") == [(1, 1), (5, 5), (400, 400)]
+    assert values(audit_conversations(segments.repartition(5))) == values(audit)
+
+
 def test_no_rows_give_no_conversations(spark):
     assert audit_conversations(format_conversations(frame(spark, TURNS, []))).isEmpty()
 
