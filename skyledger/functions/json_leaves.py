@@ -14,16 +14,23 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.sql_text import constant
+from skyledger.operators.columns import with_column_once
+
 # Sends this module along with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _STRING_OR_BRACKET = re.compile(_STRING + r"|[\[\]{}]")
 _KIND_OF_TYPE = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
-_KIND_OF_VARIANT = """
-    decode(left(schema_of_variant(tree), 3), 'STR', 'string', 'BOO', 'boolean',
-        'VOI', 'null', 'ARR', 'empty list', 'OBJ', NULL, 'number')
-"""
+# Kinds by the first letters of a variant's type. An object that is still left here is empty.
+_KIND_OF_VARIANT = {
+    "ST": "string",
+    "BO": "boolean",
+    "VO": "null",
+    "AR": "empty list",
+    **dict.fromkeys(["BI", "DE", "DO"], "number"),
+}
 _CHILDREN = """
     coalesce(
         map_entries(try_cast(tree AS map<string, variant>)),
@@ -62,9 +69,9 @@ def _unpacked(documents: DataFrame, keep: Sequence[str], levels: int) -> DataFra
             "coalesce(value, tree) AS tree",
             "if(value IS NULL, path, concat(path, array(key))) AS path",
         )
-    return nodes.selectExpr(*keep, "path", f"{_KIND_OF_VARIANT} AS kind").where(
-        "tree IS NOT NULL AND kind IS NOT NULL"
-    )
+    kinds = constant(_KIND_OF_VARIANT, "map<string, string>")
+    typed = with_column_once(nodes, "kind", kinds[F.schema_of_variant("tree").substr(1, 2)])
+    return typed.where(F.col("kind").isNotNull()).select(*keep, "path", "kind")
 
 
 def _scanned(documents: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from skyledger.functions.json_leaves import json_leaves
 from skyledger.functions.sql_text import constant, quoted, sql_list, sql_literal
 from skyledger.operators.columns import distinguishable, with_column_once
 from skyledger.operators.joins import join_lookup
-from skyledger.schemas import FLAG, INTEGER, NUMBER, TEXT
+from skyledger.schemas import FLAG, INTEGER, NUMBER, TEXT, columns
 from skyledger.warehouse import checkpoint
 
 _USUAL_DEPTH = 3
@@ -39,14 +39,18 @@ class Leaf(NamedTuple):
 
 
 def extract_records(documents: DataFrame, text: Column, path: str) -> DataFrame:
-    """Add the ``records`` at a JSON path of each document, and a hash of each one's shape."""
-    records = F.try_variant_get(F.try_parse_json(text), path, "array<variant>")
+    """Add the list of ``records`` at a JSON path of each document, as one variant.
+
+    ``shapes`` has a hash of each record's keys and kinds, and ``outline`` the distinct ones.
+    """
+    records = F.try_variant_get(F.try_parse_json(text), path, "variant")
     shape = r"xxhash64(regexp_replace(schema_of_variant(record), r'DECIMAL\(\d+,\d+\)', 'BIGINT'))"
-    extracted = with_column_once(documents, "records", records)
-    return extracted.withColumn("shapes", F.expr(f"transform(records, record -> {shape})"))
+    shapes = F.expr(f"transform(try_cast(records AS array<variant>), record -> {shape})")
+    extracted = with_column_once(with_column_once(documents, "records", records), "shapes", shapes)
+    return extracted.withColumn("outline", F.sort_array(F.array_distinct("shapes")))
 
 
-class RecordSurvey:
+class RecordLayout:
     """The leaves of all records of some documents, which should be cached or checkpointed.
 
     A leaf is named by its keys, joined with ``separator``; a list is a leaf and stays whole. The
@@ -59,12 +63,14 @@ class RecordSurvey:
         self._inherited = extracted.schema[parent].dataType
         self._sightings = checkpoint(_sightings(extracted, separator))
         self._leaves: dict[str, Leaf] = {}
-        for row in sorted(self._sightings.drop("shape").distinct().collect()):
+        for row in sorted(self._sightings.drop("outline").distinct().collect()):
             if row.name not in self._inherited.names:
                 leaf = self._leaves.setdefault(row.name, Leaf(tuple(row.path), set()))
                 if leaf.path != tuple(row.path):
                     raise ValueError(f"keys {leaf.path} and {row.path} both need column {row.name}")
                 leaf.forms.add(Form(row.kind, row.lists))
+        paths = [leaf.path for leaf in self._leaves.values()]
+        self._objects = {path[:depth] for path in paths for depth in range(1, len(path))}
 
     def columns(self, known: T.StructType) -> T.StructType:
         """A column for each leaf, then the parent's fields.
@@ -96,42 +102,53 @@ class RecordSurvey:
             return extracted.withColumn("objection", F.lit(None).cast("string"))
         sighting = F.concat_ws("/", "name", "kind", "lists")
         objection = constant(faults, "map<string, string>")[sighting]
-        of_shapes = self._sightings.groupBy("shape").agg(F.min(objection).alias("objection"))
-        outlined = extracted.withColumn("outline", F.sort_array(F.array_distinct("shapes")))
-        of_outlines = (
-            outlined.select("outline")
-            .distinct()
-            .withColumn("shape", F.explode("outline"))
-            .join(of_shapes.dropna().hint("merge"), "shape")
-            .groupBy("outline")
-            .agg(F.min("objection").alias("objection"))
+        objected = self._sightings.select("outline", objection.alias("objection")).dropna()
+        gravest = objected.groupBy("outline").agg(F.min("objection").alias("objection"))
+        return join_lookup(extracted, checkpoint(gravest), ["outline"], "left")
+
+    def flatten(self, extracted: DataFrame, schema: T.StructType, declared: str) -> DataFrame:
+        """One row per record, in the columns of ``schema``.
+
+        Column ``declared`` has the same records as structs of the leaves that were known before.
+        Casting variants is slow, so only the other leaves are taken from those.
+        """
+        declared_types = _leaf_types(extracted.schema[declared].dataType.elementType)
+        keys: dict[str, int] = {}
+        values = []
+        for field in schema:
+            if leaf := self._leaves.get(_leaf_name(field)):
+                (key, *below), column = leaf.path, field.dataType
+                is_pure = all(_holds(column, form) for form in leaf.forms)
+                is_pure &= leaf.path not in self._objects
+                if is_pure and declared_types.get(leaf.path) == column:
+                    value = ".".join(map(quoted, ["declared", *leaf.path]))
+                else:
+                    variant = _descended(f"other._{keys.setdefault(key, len(keys))}", below)
+                    value = _converted(variant if is_pure else _if_held(variant, column), column)
+                values.append(f"{value} AS {quoted(field.name)}")
+
+        # Spark confuses fields that differ only in case, so a second cast numbers them.
+        named, numbered = (
+            T.ArrayType(columns(**dict.fromkeys(names, T.VariantType())))
+            for names in (keys, (f"_{number}" for number in keys.values()))
         )
-        return join_lookup(outlined, checkpoint(of_outlines), ["outline"], "left").drop("outline")
-
-    def flatten(self, extracted: DataFrame, schema: T.StructType) -> DataFrame:
-        """One row per record, in the columns of ``schema``."""
-        values = [
-            f"{_value(leaf.path, field.dataType)} AS {quoted(field.name)}"
-            for field in schema
-            if (leaf := self._leaves.get(_leaf_name(field)))
-        ]
-        records = F.explode(F.col("records").cast(f"array<{_OBJECT}>")).alias("record")
+        others = F.col("records").try_cast(named).cast(numbered).alias("other")
+        records = F.inline(F.arrays_zip(F.col(declared).alias("declared"), others))
         rows = extracted.select(self._parent, records).selectExpr(*values, f"{self._parent}.*")
         return rows.to(schema)
 
 
 def _sightings(extracted: DataFrame, separator: str) -> DataFrame:
-    """Each ``shape`` with the ``name``, ``path`` and form of every leaf that it has."""
-    firsts = "transform(array_distinct(shapes), s -> (s, records[array_position(shapes, s) - 1]))"
+    """Each ``outline`` with the ``name``, ``path`` and form of every leaf that it has."""
+    one_each = extracted.select("outline", "shapes", "records").dropDuplicates(["outline"])
+    tree = "try_cast(records AS array<variant>)[array_position(shapes, shape) - 1] AS tree"
     examples = checkpoint(
-        extracted.selectExpr(f"inline({firsts}) AS (shape, tree)")
-        .groupBy("shape")
-        .agg(F.any_value("tree").alias("tree"))
+        one_each.withColumn("shape", F.explode("outline")).selectExpr("outline", tree)
     )
-    leaves = json_leaves(examples.withColumn("text", F.to_json("tree")), ["shape"], _USUAL_DEPTH)
+    leaves = json_leaves(examples.withColumn("text", F.to_json("tree")), ["outline"], _USUAL_DEPTH)
     keys = "int(array_position(concat(transform(path, key -> key IS NULL), array(true)), true) - 1)"
     return leaves.withColumn("keys", F.expr(keys)).selectExpr(
-        "shape",
+        "outline",
         f"array_join(slice(path, 1, keys), {sql_literal(separator)}) AS name",
         "slice(path, 1, keys) AS path",
         "if(kind = 'empty list', 'null', kind) AS kind",
@@ -139,6 +156,16 @@ def _sightings(extracted: DataFrame, separator: str) -> DataFrame:
     )
 
 
+def _leaf_types(shape: T.DataType) -> dict[tuple[str, ...], T.DataType]:
+    if not isinstance(shape, T.StructType):
+        return {(): shape}
+    return {
+        (field.name, *path): kind
+        for field in shape
+        for path, kind in _leaf_types(field.dataType).items()
+    }
+
+
 def _leaf_name(field: T.StructField) -> str:
     return field.metadata.get(_LEAF_NAME, field.name)
 
@@ -162,31 +189,29 @@ def _holds(column: T.DataType, form: Form) -> bool:
     return form.lists == 0 and _TYPE_OF_KIND[form.kind] == (NUMBER if column == INTEGER else column)
 
 
-def _value(path: tuple[str, ...], column: T.DataType) -> str:
-    """The SQL for a leaf of the map ``record``; null unless it is a value that the column holds."""
-    found = f"record[{sql_literal(path[0])}]"
-    if len(path) > _USUAL_DEPTH:
+def _descended(variant: str, keys: list[str]) -> str:
+    """The SQL for what lies under some keys of a variant."""
+    if len(keys) > _USUAL_DEPTH:
         step = f"(node, key) -> try_cast(node AS {_OBJECT})[key]"
-        return _converted(f"aggregate(array({sql_list(path[1:])}), {found}, {step})", column)
-    for key in path[1:]:
-        found = f"try_cast({found} AS {_OBJECT})[{sql_literal(key)}]"
-    return _converted(found, column)
+        return f"aggregate(array({sql_list(keys)}), {variant}, {step})"
+    for key in map(quoted, keys):
+        variant = f"try_cast({variant} AS struct<{key}: variant>).{key}"
+    return variant
 
 
-def _converted(variant: str, column: T.DataType) -> str:
-    """A cast alone would turn text into numbers and cut off fractions."""
-    cast = f"try_cast({variant} AS {column.simpleString()})"
+def _if_held(variant: str, column: T.DataType) -> str:
+    """The SQL that turns values of a foreign kind to null; a cast would read text as numbers."""
     if column == T.ArrayType(TEXT):
-        return cast
+        return variant
     if isinstance(column, T.ArrayType):
-        item = _converted("item", column.elementType)
+        item = _if_held("item", column.elementType)
         return f"transform(try_cast({variant} AS array<variant>), item -> {item})"
-    kind = f"schema_of_variant({variant})"
-    is_number = f"{kind} NOT IN ('STRING', 'BOOLEAN')"
-    fits = {
-        TEXT: f"{kind} NOT LIKE 'OBJECT%'",
-        FLAG: f"{kind} = 'BOOLEAN'",
-        NUMBER: is_number,
-        INTEGER: f"{is_number} AND try_cast({variant} AS double) % 1 = 0",
-    }
-    return f"if({fits[column]}, {cast}, NULL)"
+    tests = {TEXT: "NOT LIKE 'OBJECT%'", FLAG: "= 'BOOLEAN'"}
+    test = tests.get(column, "NOT IN ('STRING', 'BOOLEAN')")
+    return f"if(schema_of_variant({variant}) {test}, {variant}, NULL)"
+
+
+def _converted(value: str, column: T.DataType) -> str:
+    """The SQL for a value in a column's type. A fraction is not cut to an integer, but null."""
+    cast = f"try_cast({value} AS {column.simpleString()})"
+    return f"if(try_cast({value} AS double) % 1 = 0, {cast}, NULL)" if column == INTEGER else cast

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.sql_text import json_path
-from skyledger.operators.normalize import RecordSurvey, extract_records
+from skyledger.operators.normalize import RecordLayout, extract_records
 from skyledger.plans.history_load import responses_due
 from skyledger.plans.loaded_inputs import LoadedInputs
 from skyledger.plans.quarantine import quarantine_of, sorted_out
@@ -20,9 +20,9 @@ GENERIC_TABLE = "raw.weather_daily_all_keys"
 
 
 def check_history_records(responses: DataFrame) -> DataFrame:
-    """Add each response's ``verdict``, ``location`` and hourly ``records``."""
+    """Add each response's ``verdict``, ``location``, declared ``hours`` and whole ``records``."""
     is_ok = F.col("verdict") == OK
-    checked, body = check_history(responses).drop("hours"), F.when(is_ok, F.col("body"))
+    checked, body = check_history(responses), F.when(is_ok, F.col("body"))
     extracted = extract_records(checked, body, json_path(HOURS_SECTION.path))
     unreadable = is_ok & F.col("records").isNull()
     return extracted.withColumn(
@@ -43,9 +43,9 @@ def load_history_generic(
     stored = target.schema if target.exists() else None
     due, batch = responses_due(responses, target, as_of, once), uuid.uuid4().hex
     with sorted_out(check_history_records(due)) as (accepted, refused), writing_together():
-        survey = RecordSurvey(accepted, "location", separator)
-        schema = survey.columns(EXTENDED_HOURS) if stored is None else stored
-        marked = survey.with_objections(accepted, schema)
+        layout = RecordLayout(accepted, "location", separator)
+        schema = layout.columns(EXTENDED_HOURS) if stored is None else stored
+        marked = layout.with_objections(accepted, schema)
         objected = marked.where(F.col("objection").isNotNull()).withColumns(
             {"verdict": F.col("objection"), "body": F.to_json("records")}
         )
@@ -53,4 +53,4 @@ def load_history_generic(
 
         LoadedInputs(target).record(due, batch)
         quarantine_of(target, "responses").append(refused.union(objected.select(*refused.columns)))
-        target.append(survey.flatten(fitting, schema), batch)
+        target.append(layout.flatten(fitting, schema, declared="hours"), batch)

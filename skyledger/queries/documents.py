@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import epoch_to_wall_clock, known_zone, wall_clock
-from skyledger.operators.normalize import RecordSurvey
+from skyledger.operators.normalize import RecordLayout
 from skyledger.plans.generic_load import check_history_records
 from skyledger.plans.snapshot_load import WEATHER_TABLE, load_weather
 from skyledger.schemas import CONDITIONS, EXTENDED_HOURS
@@ -29,9 +29,9 @@ def unnest_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of every usable history response, with a column for each key ever sent."""
     checked = check_history_records(read_table(spark, data_dir, "history_responses"))
-    documents = checkpoint(usable(checked).select("location", "records", "shapes"))
-    survey = RecordSurvey(documents, parent="location")
-    return survey.flatten(documents, survey.columns(EXTENDED_HOURS))
+    documents = checkpoint(usable(checked).drop("body"))
+    layout = RecordLayout(documents, parent="location")
+    return layout.flatten(documents, layout.columns(EXTENDED_HOURS), declared="hours")
 
 
 def flatten_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,9 @@ class CsvFiles:
     """Files with the ``names`` in their headers, which may differ from file to file."""
 
     def __init__(self, records: DataFrame):
-        self._width = records.agg(F.max(_field_count("header"))).first()[0] or 0
-        names = F.slice(self._fields("header"), 1, _field_count("header"))
+        size = F.expr(_field_count("header"))
+        self._width = records.agg(F.max(size)).first()[0] or 0
+        names = F.slice(self._fields("header"), 1, size)
         self.rows = with_column_once(records, "names", F.transform(names, _or_empty))
 
     def headings(self) -> list[Heading]:
@@ -70,7 +71,7 @@ class CsvFiles:
         files = self.rows if wanted is None else self.rows.where(wanted)
         layout = {"size": F.size("names"), "at": F.transform(listed, position)}
         records = files.withColumns(layout).withColumn("record", F.explode("records"))
-        fields = F.when(_field_count("record") <= F.col("size"), self._fields("record"))
+        fields = F.when(F.expr(_field_count("record")) <= F.col("size"), self._fields("record"))
         picked = (f"get(fields, at[{index}])" for index in range(len(headings)))
         cells = ", ".join(f"if({cell} IN ({_NULLS}), NULL, {cell})" for cell in picked)
         return with_column_once(records, "fields", fields).selectExpr(
@@ -83,10 +84,12 @@ class CsvFiles:
     def _fields(self, record: str) -> Column:
         """A record's fields, padded with nulls to one more than the widest header has."""
         names = [f"field{number}" for number in range(self._width + 1)]
-        padded = F.concat(record, F.repeat(F.lit(","), len(names) - _field_count(record)))
-        options = {"escape": '"', "maxColumns": str(2 * len(names))}
-        parsed = F.from_csv(padded, ", ".join(f"{name} string" for name in names), options)
-        return F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
+        padded = f"concat({record}, repeat(',', {len(names)} - {_field_count(record)}))"
+        schema = ", ".join(f"{name} string" for name in names)
+        options = f"""map('escape', '"', 'maxColumns', '{2 * len(names)}')"""
+        parsed = f"from_csv({padded}, '{schema}', {options})"
+        listed = ", ".join(f"parsed.{name}" for name in names)
+        return F.expr(f"transform(array({parsed}), parsed -> array({listed}))[0]")
 
 
 def infer_types(cells: DataFrame, count: int) -> list[T.DataType]:
@@ -126,9 +129,9 @@ def refused_records(cells: DataFrame) -> DataFrame:
     return cells.where("reason IS NOT NULL").drop("cells")
 
 
-def _field_count(record: str) -> Column:
-    unquoted = F.regexp_replace(record, '"[^"]*+"', "")
-    return F.size(F.split(unquoted, ","))
+def _field_count(record: str) -> str:
+    """The SQL for one more than the commas outside quotes."""
+    return f"""size(split(regexp_replace({record}, '"[^"]*+"', ''), ','))"""
 
 
 def _or_empty(text: Column) -> Column:
