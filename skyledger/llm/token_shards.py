@@ -101,14 +101,15 @@ class TokenShards:
         return self._map(decode, "doc_id bigint, start bigint, n_tokens bigint, token_ids binary")
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
-        """The ``token_id`` at each ``position`` that the corpus has."""
+        """The ``token_id`` at each ``position`` that the corpus has. Other runs are not read."""
         wanted = np.unique(np.array(positions, np.int64))
+        runs = np.unique(np.searchsorted(self._run_starts.value, wanted, "right") - 1)
 
         def look_up(shard: Shard, start: int) -> Iterator[dict]:
             own = wanted[slice(*np.searchsorted(wanted, [start, start + shard.tokens.length]))]
             yield {"position": own, "token_id": shard.tokens.access(own - start)}
 
-        return self._map(look_up, "position bigint, token_id bigint")
+        return self._map(look_up, "position bigint, token_id bigint", runs.tolist())
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """The ``count`` of each ``token_id``, by rank, without decoding a shard."""
@@ -135,7 +136,9 @@ class TokenShards:
 
         return self._map(find, "position bigint, doc_id bigint, offset bigint")
 
-    def _map(self, work: Callable[[Shard, int], Iterator[dict]], schema: str) -> DataFrame:
+    def _map(
+        self, work: Callable[[Shard, int], Iterator[dict]], schema: str, runs: list | None = None
+    ) -> DataFrame:
         """The columns that ``work`` makes of each shard and the position where it starts."""
         run_starts = self._run_starts
 
@@ -145,7 +148,8 @@ class TokenShards:
                     start = int(run_starts.value[row["run"].as_py()]) + row["run_offset"].as_py()
                     yield from map(pa.record_batch, work(Shard.from_row(row), start))
 
-        return self._files.mapInArrow(work_on_files, schema)
+        files = self._files if runs is None else self._files.where(F.col("run").isin(runs))
+        return files.mapInArrow(work_on_files, schema)
 
 
 def _shard_row(block: Block) -> Iterator[pa.RecordBatch]:

@@ -38,7 +38,7 @@ _STEPS_PER_EPOCH = 64
 _SUREST = 0.99
 # A word is blamed if, on average, it is at least this strong beside its documents' strongest word.
 _LEAST_BLAME = 0.15
-_BLAME_ROUNDS = 3
+_BLAME_PASSES = 3
 _RESULT = "score double, spans array<struct<start: bigint, end: bigint, probability: double>>"
 
 
@@ -201,7 +201,7 @@ def _blamed_words(words: Ragged, sample: Sample) -> np.ndarray:
     suspected = is_toxic & ((toxic_texts >= 2) & (precision > 0.5))[word]
     text, word = text[suspected], word[suspected]
     strength = toxic_texts * precision
-    for _ in range(_BLAME_ROUNDS):
+    for _ in range(_BLAME_PASSES):
         shares = strength[word] / np.bincount(text, strength[word])[text]
         strength = precision * np.bincount(word, shares, size)
     strongest = np.zeros(len(words))
