@@ -23,12 +23,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _STRING_OR_BRACKET = re.compile(_STRING + r"|[\[\]{}]")
 _KIND_OF_TYPE = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
-# Kinds by the first letters of a variant's type. An object that is still left here is empty.
+# Kinds by the first letters of a variant's type. An object or list that is left is empty.
 _KIND_OF_VARIANT = {
     "ST": "string",
     "BO": "boolean",
     "VO": "null",
-    "AR": "empty list",
     **dict.fromkeys(["BI", "DE", "DO"], "number"),
 }
 _CHILDREN = """
@@ -44,8 +43,8 @@ def json_leaves(documents: DataFrame, keep: Sequence[str], levels: int) -> DataF
 
     ``documents`` have their JSON as ``text`` and as the variant ``tree``; those that are not
     well-formed give nothing. A path holds the keys from the top, with null for each list entered.
-    The kinds are string, number, boolean, null and empty list. ``levels`` should cover the usual
-    documents; it affects only the speed.
+    The kinds are string, number, boolean and null. ``levels`` should cover the usual documents; it
+    affects only the speed.
     """
     is_shallow = F.col("text").rlike(_nested_at_most(levels))
     leaves = _unpacked(documents.where(is_shallow), keep, levels)
@@ -117,7 +116,7 @@ def _leaves(document: object) -> Iterator[dict]:
         path, value = pending.pop()
         if isinstance(value, dict):
             pending += [((*path, key), child) for key, child in value.items()]
-        elif isinstance(value, list) and value:
+        elif isinstance(value, list):
             pending += [((*path, None), child) for child in value]
         else:
-            yield {"path": path, "kind": _KIND_OF_TYPE.get(type(value), "empty list")}
+            yield {"path": path, "kind": _KIND_OF_TYPE[type(value)]}

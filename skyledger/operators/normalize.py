@@ -1,7 +1,7 @@
 """Turning a list of JSON records into columns that are found in the data, not declared.
 
-Each document is parsed once, to variants. Documents are grouped by the shapes of their records,
-and only one example of each shape is taken apart to find the leaves.
+Spark states the type of each record's variant. Records of one feed have few distinct types, and the
+leaves are read off those.
 """
 
 from typing import NamedTuple
@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.json_leaves import json_leaves
-from skyledger.functions.sql_text import constant, quoted, sql_list, sql_literal
+from skyledger.functions.sql_text import constant, quoted, sql_list
+from skyledger.functions.variant_types import element_types, type_leaves
 from skyledger.operators.columns import distinguishable, with_column_once
-from skyledger.operators.joins import join_lookup
 from skyledger.schemas import FLAG, INTEGER, NUMBER, TEXT, columns
-from skyledger.warehouse import checkpoint
 
 _USUAL_DEPTH = 3
 _OBJECT = "map<string, variant>"
@@ -39,15 +37,10 @@ class Leaf(NamedTuple):
 
 
 def extract_records(documents: DataFrame, text: Column, path: str) -> DataFrame:
-    """Add the list of ``records`` at a JSON path of each document, as one variant.
-
-    ``shapes`` has a hash of each record's keys and kinds, and ``outline`` the distinct ones.
-    """
+    """Add the list of ``records`` at a JSON path, as one variant, and their distinct ``shapes``."""
     records = F.try_variant_get(F.try_parse_json(text), path, "variant")
-    shape = r"xxhash64(regexp_replace(schema_of_variant(record), r'DECIMAL\(\d+,\d+\)', 'BIGINT'))"
-    shapes = F.expr(f"transform(try_cast(records AS array<variant>), record -> {shape})")
-    extracted = with_column_once(with_column_once(documents, "records", records), "shapes", shapes)
-    return extracted.withColumn("outline", F.sort_array(F.array_distinct("shapes")))
+    shapes = element_types(F.col("records"), may_hold_null=text.contains("null"))
+    return with_column_once(with_column_once(documents, "records", records), "shapes", shapes)
 
 
 class RecordLayout:
@@ -61,9 +54,11 @@ class RecordLayout:
     def __init__(self, extracted: DataFrame, parent: str, separator: str = "_"):
         self._parent = parent
         self._inherited = extracted.schema[parent].dataType
-        self._sightings = checkpoint(_sightings(extracted, separator))
+        self._separator = separator
         self._leaves: dict[str, Leaf] = {}
-        for row in sorted(self._sightings.drop("outline").distinct().collect()):
+        shapes = extracted.select(F.explode("shapes").alias("shape")).distinct()
+        found = shapes.select(F.inline(self._sightings(F.col("shape")))).distinct()
+        for row in sorted(found.collect()):
             if row.name not in self._inherited.names:
                 leaf = self._leaves.setdefault(row.name, Leaf(tuple(row.path), set()))
                 if leaf.path != tuple(row.path):
@@ -100,11 +95,13 @@ class RecordLayout:
         }
         if not faults:
             return extracted.withColumn("objection", F.lit(None).cast("string"))
-        sighting = F.concat_ws("/", "name", "kind", "lists")
-        objection = constant(faults, "map<string, string>")[sighting]
-        objected = self._sightings.select("outline", objection.alias("objection")).dropna()
-        gravest = objected.groupBy("outline").agg(F.min("objection").alias("objection"))
-        return join_lookup(extracted, checkpoint(gravest), ["outline"], "left")
+        objection_to = constant(faults, "map<string, string>")
+
+        def objection(leaf: Column) -> Column:
+            return objection_to[F.concat_ws("/", leaf["name"], leaf["kind"], leaf["lists"])]
+
+        leaves = F.flatten(F.transform("shapes", self._sightings))
+        return with_column_once(extracted, "objection", F.array_min(F.transform(leaves, objection)))
 
     def flatten(self, extracted: DataFrame, schema: T.StructType, declared: str) -> DataFrame:
         """One row per record, in the columns of ``schema``.
@@ -137,23 +134,21 @@ class RecordLayout:
         rows = extracted.select(self._parent, records).selectExpr(*values, f"{self._parent}.*")
         return rows.to(schema)
 
-
-def _sightings(extracted: DataFrame, separator: str) -> DataFrame:
-    """Each ``outline`` with the ``name``, ``path`` and form of every leaf that it has."""
-    one_each = extracted.select("outline", "shapes", "records").dropDuplicates(["outline"])
-    tree = "try_cast(records AS array<variant>)[array_position(shapes, shape) - 1] AS tree"
-    examples = checkpoint(
-        one_each.withColumn("shape", F.explode("outline")).selectExpr("outline", tree)
-    )
-    leaves = json_leaves(examples.withColumn("text", F.to_json("tree")), ["outline"], _USUAL_DEPTH)
-    keys = "int(array_position(concat(transform(path, key -> key IS NULL), array(true)), true) - 1)"
-    return leaves.withColumn("keys", F.expr(keys)).selectExpr(
-        "outline",
-        f"array_join(slice(path, 1, keys), {sql_literal(separator)}) AS name",
-        "slice(path, 1, keys) AS path",
-        "if(kind = 'empty list', 'null', kind) AS kind",
-        "size(path) - keys + int(kind = 'empty list') AS lists",
-    )
+    def _sightings(self, shape: Column) -> Column:
+        """The column ``name``, the keys as ``path``, and the form of every leaf of a shape."""
+
+        def as_column(leaf: Column) -> Column:
+            is_list = F.array_append(F.transform(leaf["path"], F.isnull), True)
+            depth = F.array_position(is_list, True).cast("int") - 1
+            keys = F.slice(leaf["path"], 1, depth)
+            return F.struct(
+                F.array_join(keys, self._separator).alias("name"),
+                keys.alias("path"),
+                leaf["kind"].alias("kind"),
+                (F.size(leaf["path"]) - depth).alias("lists"),
+            )
+
+        return F.transform(type_leaves(shape), as_column)
 
 
 def _leaf_types(shape: T.DataType) -> dict[tuple[str, ...], T.DataType]:

@@ -50,7 +50,7 @@ def key_paths(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
     key_path = F.replace(F.array_join("path", ".", stand_in), F.lit(f".{stand_in}"), F.lit("[]"))
     is_in_an_object = F.get("path", 0).isNotNull()
     per_document = (
-        leaves.where(is_in_an_object & (F.col("kind") != "empty list"))
+        leaves.where(is_in_an_object)
         .groupBy(*call, key_path.alias("key_path"), F.col("kind").alias("json_kind"))
         .count()
     )

@@ -125,6 +125,14 @@ def test_keys_that_differ_only_in_case_get_a_column_each(fetched, target):
     assert values(target.read(), "uv", "UV_") == [(None, 1), (None, 3), (2, None), (4, None)]
 
 
+def test_keys_may_hold_any_character(fetched, target):
+    keys = ["a`b", "x: VOID>, y", "dot.ted", "é \n", "OBJECT", "7"]
+    body = history_body(hour(**dict.fromkeys(keys, 1), below=dict.fromkeys(keys, [True])))
+    load_history_generic(fetched(DAY, body), target, NEXT_DAY)
+    row = target.read().first()
+    assert [(row[key], row[f"below_{key}"]) for key in keys] == [(1, [True])] * len(keys)
+
+
 def test_thousands_of_keys_and_a_deep_one_all_get_columns(fetched, target):
     wide = hour(**{f"key{number}": number for number in range(2001)})
     deep = hour(deep=functools.reduce(lambda inner, _: {"er": inner}, range(300), "bottom"))
