@@ -31,10 +31,12 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
     def converted(field: T.StructField) -> str:
         value = quoted(field.name) if field.name in present else "NULL"
-        is_list = isinstance(present.get(field.name), T.ArrayType)
-        if is_list != isinstance(field.dataType, T.ArrayType):
+        stored, wants_list = present.get(field.name), isinstance(field.dataType, T.ArrayType)
+        if wants_list and stored == TEXT:
+            value = f"from_json({value}, '{field.dataType.simpleString()}')"
+        elif wants_list != isinstance(stored, T.ArrayType):
             value = "NULL"
-        if test := _LOSSLESS_IF.get((present.get(field.name), field.dataType)):
+        elif test := _LOSSLESS_IF.get((stored, field.dataType)):
             value = f"CASE WHEN {test(value)} THEN {value} END"
         return f"try_cast({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
 

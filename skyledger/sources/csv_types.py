@@ -22,6 +22,7 @@ NULL_FIELDS = ("", "NA")
 _TYPES = (INTEGER, NUMBER, TEXT)
 _SPELLS = {INTEGER: is_integer_sql, NUMBER: is_number_sql}
 _NULLS = sql_list(NULL_FIELDS)
+_QUOTED_FIELD = '(?<![^,])"(?:[^"]++|"")*+"'
 _HEADINGS = "array<struct<name: string, repeat: int>>"
 
 
@@ -130,8 +131,8 @@ def refused_records(cells: DataFrame) -> DataFrame:
 
 
 def _field_count(record: str) -> str:
-    """The SQL for one more than the commas outside quotes."""
-    return f"""size(split(regexp_replace({record}, '"[^"]*+"', ''), ','))"""
+    """The SQL for one more than the commas outside quoted fields."""
+    return f"size(split(regexp_replace({record}, '{_QUOTED_FIELD}', ''), ','))"
 
 
 def _or_empty(text: Column) -> Column:

@@ -93,6 +93,13 @@ def test_no_value_is_lost_to_names_that_repeat_are_empty_or_differ_in_case(wareh
     assert values(target.read()) == [(None, "B", 2, "x", "y", 3), ("A", None, 1, None, None, None)]
 
 
+def test_quotes_in_the_middle_of_a_field_are_plain_characters(warehouse, folder_of):
+    target = warehouse.table("raw.weather")
+    replace_from_csv(folder_of('a,b\n5" x,7"\nx"' + "," * 50 + '"\n'), target)
+    assert values(target.read()) == [('5" x', '7"')]
+    assert values(quarantine_of(target, "records").read(), "reason") == ["too_many_fields"]
+
+
 def test_a_failed_read_leaves_the_earlier_table(spark, warehouse, tmp_path):
     target = warehouse.table("raw.weather")
     target.replace(spark.range(3))

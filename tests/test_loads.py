@@ -118,6 +118,13 @@ def test_lists_are_kept_and_other_values_in_their_place_are_null(spark, tmp_path
     assert values(loaded, "flags") == shown
 
 
+def test_a_later_list_survives_a_first_run_that_saw_only_text(spark, tmp_path):
+    sent = {DAY: "plain", date(2024, 4, 15): ["a", "b"]}
+    rows = [response(day.day, day, history_body(hour(flags=flags))) for day, flags in sent.items()]
+    loaded = history_load_generic(spark, write_dataset(tmp_path, history_responses=rows))
+    assert values(loaded, "flags") == [None, ["a", "b"]]
+
+
 def test_keys_that_differ_only_in_case_get_a_column_each(fetched, target):
     for day, first in ((DAY, 1), (NEXT_DAY, 3)):
         bodies = history_body(hour(UV=first)), history_body(hour(uv=first + 1))
