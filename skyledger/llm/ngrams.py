@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from skyledger.llm.ragged import Ragged, row_numbers
 from skyledger.llm.texts import (
+    WORD,
     SubstringHashes,
     buckets,
     character_kinds,
@@ -19,6 +20,8 @@ from skyledger.llm.texts import (
 # A word equal to one of so many before it is read as the same marker, whichever word it is.
 _ECHO_REACH = 3
 _ECHO = 1
+# Added to each text's number of n-grams, so that a few words cannot weigh as much as a whole page.
+_SMOOTHING = 100
 
 
 @dataclass(frozen=True)
@@ -38,8 +41,8 @@ class NgramFeatures:
     """Which n-grams describe a text, and into how many buckets they are hashed.
 
     Words are runs of letters and digits, or of other visible characters, in their own case. A
-    bucket's value is the square root of its share of the text's n-grams, so every text has length
-    one, however long it is. An empty text has no features.
+    bucket's value is the square root of its share of the text's n-grams, so no vector is longer
+    than one, and those of very short texts are shorter. An empty text has no features.
     """
 
     word_orders: tuple[int, ...] = (1, 2)
@@ -59,17 +62,18 @@ class NgramFeatures:
 
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         bounds = np.searchsorted(cells, np.arange(len(texts) + 1) << self.bits)
-        shares = counts / np.repeat(Ragged(counts, bounds).sums(), np.diff(bounds))
+        shares = counts / np.repeat(Ragged(counts, bounds).sums() + _SMOOTHING, np.diff(bounds))
         indexes = (cells & (2**self.bits - 1)).astype(np.int32)
         return SparseRows(indexes, np.sqrt(shares, dtype=np.float32), bounds)
 
 
 def _word_hashes(characters: Ragged) -> Ragged:
-    words = find_runs(character_kinds(characters.values), characters.bounds)
+    kinds = character_kinds(characters.values)
+    words = find_runs(kinds, characters.bounds)
     hashes = SubstringHashes(characters.values).between(words.starts, words.ends)
     is_echo = np.zeros(len(hashes), bool)
     for back in range(1, _ECHO_REACH + 1):
         same_text = starts_window(words.bounds, back + 1)[:-back]
         is_echo[back:] |= same_text & (hashes[back:] == hashes[:-back])
-    hashes[is_echo] = _ECHO
+    hashes[is_echo & (kinds[words.starts] == WORD)] = _ECHO
     return Ragged(hashes, words.bounds)
