@@ -6,6 +6,7 @@ partitioning, so a task that runs again makes the same blocks.
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -58,8 +59,8 @@ def map_token_blocks(
 ) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and collect what ``work`` makes of each block.
 
-    Null ids come first, and documents with the same id follow each other in the order of their
-    encoded bytes.
+    Null ids come first, and documents with the same id follow each other in an order that their
+    tokens fix.
     """
     if not 0 <= end_id < encoder.vocabulary_size:
         raise ValueError(f"the end id {end_id} is not in the vocabulary")
@@ -86,12 +87,17 @@ def map_token_blocks(
 
 
 def _run_starts(ids: DataFrame, layout: StreamLayout) -> np.ndarray:
-    """The first id of each run but the first, from a few ids per run that are drawn by hash."""
+    """The first id of each run but the first, from a few ids per run that are drawn by hash.
+
+    An id that many rows share is drawn many times, and so starts several runs.
+    """
     run_documents = max(layout.run_documents, math.ceil(ids.count() / layout.max_runs))
     stride = math.ceil(run_documents / _IDS_DRAWN_PER_RUN)
-    drawn = ids.dropna().where(F.pmod(F.xxhash64("doc_id"), F.lit(stride)) == 0).distinct()
+    counts = ids.groupBy(F.coalesce("doc_id", F.lit(_NULL_ID_RANK)).alias("rank")).count()
+    draws = f"(count + pmod(xxhash64(rank), {stride})) DIV {stride} AS draws"
+    drawn = counts.selectExpr("rank", draws).where("draws > 0").toArrow().sort_by("rank")
     step = math.ceil(run_documents / stride)
-    return np.sort(drawn.toArrow()["doc_id"].to_numpy())[step::step]
+    return np.repeat(drawn["rank"].to_numpy(), drawn["draws"].to_numpy())[step::step]
 
 
 def _encoded(
@@ -99,10 +105,13 @@ def _encoded(
 ) -> pa.RecordBatch:
     ids = encoder.encode(docs["text"])
     values = np.insert(ids.values, ids.bounds[1:], end_id)
-    ended = Ragged(values, ids.bounds + np.arange(len(ids.bounds)))
+    ended = Ragged(values, ids.bounds + np.arange(len(ids.bounds))).to_arrow()
     ranks = docs["doc_id"].fill_null(_NULL_ID_RANK).to_numpy()
-    runs = np.searchsorted(run_starts, ranks, "right").astype(np.int32)
-    return pa.record_batch({"run": runs, "doc_id": docs["doc_id"], "ids": ended.to_arrow()})
+    runs = np.searchsorted(run_starts, ranks).astype(np.int32)
+    choices = np.searchsorted(run_starts, ranks, "right") - runs + 1
+    for row in np.flatnonzero(choices > 1):
+        runs[row] += zlib.crc32(ended[row].as_buffer()) % int(choices[row])
+    return pa.record_batch({"run": runs, "doc_id": docs["doc_id"], "ids": ended})
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], id_type: np.dtype, size: int) -> Iterator[Block]:

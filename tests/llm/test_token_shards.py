@@ -83,6 +83,16 @@ def test_each_file_is_a_bounded_shard_that_opens_by_itself(folder, stream):
     assert max(file.stat().st_size for file in files) < 2 * max(s.tokens.length for s in shards)
 
 
+@pytest.mark.parametrize("hot_id", [None, 150])
+def test_an_id_with_half_of_the_rows_is_split_over_runs(spark, tmp_path, hot_id):
+    docs = docs_of(spark, [(hot_id if n % 2 else n, f"text {n}") for n in range(600)])
+    path, layout = str(tmp_path / "shards"), StreamLayout(run_documents=32)
+    shards = write_token_shards(docs, path, tokenizer_file(WORD_TOKENIZER), 1, layout)
+    in_order = [doc_id for _, doc_id in values(shards.documents(), "start", "doc_id")]
+    assert in_order == values(docs, "doc_id")
+    assert max(values(spark.read.parquet(path).selectExpr("size(doc_ids)"))) < 80
+
+
 def test_no_rows_give_a_folder_without_tokens(spark, tmp_path):
     path = str(tmp_path / "shards")
     shards = write_token_shards(docs_of(spark, []), path, tokenizer_file(WORD_TOKENIZER), 1)
