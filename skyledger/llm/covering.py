@@ -12,6 +12,7 @@ length 31, with covering radius 1. Four bits then take 172 copies on average, no
 and about one pair in 400,000 of unrelated fingerprints is compared.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -34,6 +35,7 @@ _CHECK_BITS = 5
 CODE_LENGTH = 2**_CHECK_BITS - 1
 COVERING_RADIUS = 1
 _PAIRS_AT_ONCE = 2**20
+_FINGERPRINTS_PER_TASK = 2**17
 # An anchor's load is estimated from so many fingerprints for each full tile of residents.
 _DRAWN_PER_TILE = 16
 
@@ -52,13 +54,18 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile: TileSize) -
     ``fingerprints`` has a distinct bigint ``fingerprint`` per row and is read several times. Each
     task reduces its links to a forest, so a dense cluster gives about one edge per member.
     """
-    ship_package(fingerprints.sparkSession)
+    spark = fingerprints.sparkSession
+    ship_package(spark)
+    # Spark sizes tasks by what they read, which is a tiny part of the copies that these write.
+    full_tasks = math.ceil(fingerprints.count() / _FINGERPRINTS_PER_TASK)
+    tasks = max(full_tasks, spark.sparkContext.defaultParallelism)
+    copies = replicas(fingerprints.repartition(tasks, "fingerprint"), max_distance)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _forests(_close_pairs(batches, max_distance))
 
     return (
-        _tiled(replicas(fingerprints, max_distance), _grids(fingerprints, max_distance, tile))
+        _tiled(copies, _grids(fingerprints, max_distance, tile))
         .repartition("group")
         .sortWithinPartitions("group", F.desc("resident"))
         .mapInArrow(link, "source bigint, target bigint")
