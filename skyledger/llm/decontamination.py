@@ -7,7 +7,7 @@ without a shuffle.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -23,44 +23,57 @@ from skyledger.warehouse import checkpoint
 _LEAK_FIELDS = ("item_id", "item_start", "item_end", "edits", "doc_end")
 _LEAKS = f"array<struct<{', '.join(f'{name}: bigint' for name in _LEAK_FIELDS)}>>"
 _LEAKS_IN_ARROW = pa.list_(pa.struct([(name, pa.int64()) for name in _LEAK_FIELDS]))
+# By the offset of a window in its passage: the edits of its best copy, and where that ends.
+_Copies = dict[int, list[int]]
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """What counts as a leak, in normalised characters.
 
-    An item is covered by passages of ``passage_chars`` that overlap by half; a shorter item is one
-    passage. A document leaks if it holds a passage with at most ``max_edit_percent`` of it edited,
-    or fewer where a short passage would otherwise keep no q-gram. Items below ``min_chars`` would
-    match by chance, and never count. A broadcast holds at most ``block_passages``.
+    A document leaks if it holds a window of an item with at most ``max_edit_percent`` of it edited,
+    or fewer where a short window would otherwise keep no q-gram. A window has ``window_chars``, by
+    default about thirteen words; a shorter item is one window. Windows start so closely that an
+    unedited stretch of a window less its edit budget is found wherever in the item it begins.
+    Items below ``min_chars`` would match by chance, and never count.
+
+    Items are indexed as passages of up to ``passage_chars`` that overlap by a window. A broadcast
+    holds at most ``block_passages``.
     """
 
-    passage_chars: int = 96
+    window_chars: int = 78
     max_edit_percent: int = 10
     min_chars: int = 24
     q: int = 8
-    block_passages: int = 2**15
+    passage_chars: int = 400
+    block_passages: int = 2**13
+
+    def __post_init__(self) -> None:
+        if not self.q <= self.window_chars < self.passage_chars:
+            raise ValueError("a window must hold a q-gram and be shorter than a passage")
 
     def edit_budget(self, length: int) -> int:
-        return min(length * self.max_edit_percent // 100, length // self.q - 1)
+        """The edits allowed in each window of a passage of this length."""
+        window = min(length, self.window_chars)
+        return min(window * self.max_edit_percent // 100, window // self.q - 1)
 
 
 @dataclass(frozen=True)
 class Passage:
-    """Normalised characters, from ``start`` up to ``end`` of an item's text."""
+    """Normalised characters of an item, and the offset in its text that each came from."""
 
     item_id: int | None
-    start: int
-    end: int
     characters: np.ndarray
+    origins: np.ndarray
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Add ``contaminated`` and ``leaks``: the passages of ``benchmark`` in each whole ``text``.
 
-    ``benchmark`` has ``item_id`` and ``text``. A leak names the item, the passage's offsets there
-    (``item_start``, ``item_end``), the ``edits`` of its best copy and where that ends in the
-    document (``doc_end``; the first of equally good ones). Offsets count code points.
+    ``benchmark`` has ``item_id`` and ``text``. A leak names the item, the stretch from the first to
+    the last copied window of a passage (``item_start``, ``item_end``), the fewest ``edits`` of any
+    of them, and where the best copy of the last one ends in the document (``doc_end``; the first of
+    equally good ones). Offsets count code points.
 
     Null and empty texts match nothing on either side, nor does an empty benchmark. Repeated items
     count once, and a null ``item_id`` is reported as it is. Every document row is searched by
@@ -84,20 +97,21 @@ def item_passages(item_id: int | None, text: str, rules: LeakRules) -> Iterator[
     length = len(origins) - int(characters.values[-1:].tolist() == [ord(" ")])
     if length < max(rules.min_chars, rules.q):
         return
-    size = min(rules.passage_chars, length)
-    for first in [*range(0, length - size, size // 2), length - size]:
-        start, end = int(origins[first]), int(origins[first + size - 1]) + 1
-        yield Passage(item_id, start, end, characters.values[first : first + size])
+    step = rules.passage_chars - rules.window_chars
+    for first in range(0, max(length - rules.window_chars, 1), step):
+        own = slice(first, min(first + rules.passage_chars, length))
+        yield Passage(item_id, characters.values[own], origins[own].astype(np.int32))
 
 
 class _BlockSearch:
     """Searches texts for one block of passages."""
 
     def __init__(self, passages: list[Passage], rules: LeakRules):
-        self._sources = [(passage.item_id, passage.start, passage.end) for passage in passages]
+        self._sources = [(passage.item_id, passage.origins) for passage in passages]
+        self._window = rules.window_chars
         characters = [passage.characters for passage in passages]
         budgets = [rules.edit_budget(len(passage)) for passage in characters]
-        self._index = PassageIndex(characters, budgets, rules.q)
+        self._index = PassageIndex(characters, budgets, rules.q, rules.window_chars)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         original = code_points(texts)
@@ -106,16 +120,23 @@ class _BlockSearch:
         joined = np.insert(normal.values, np.repeat(normal.bounds[1:], gap), SEPARATOR)
         starts = normal.bounds[:-1] + gap * np.arange(len(normal))
 
-        best: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(normal))]
+        best: list[dict[int, _Copies]] = [{} for _ in range(len(normal))]
         for matches in self._index.search(joined):
             rows = np.searchsorted(starts, matches.ends) - 1
             lasts = np.minimum(matches.ends - gap * rows, normal.bounds[rows + 1]) - 1
             ends = origins[lasts] - original.bounds[rows] + 1
-            found = np.column_stack([rows, matches.passages, matches.edits, ends])
-            for row, passage, *copy in found.tolist():
-                best[row][passage] = min(best[row].get(passage, copy), copy)
-        leaks = [[(*self._sources[number], *copy) for number, copy in own.items()] for own in best]
-        return pa.array(leaks, _LEAKS_IN_ARROW)
+            found = np.column_stack([rows, matches.passages, matches.offsets, matches.edits, ends])
+            for row, passage, offset, *copy in found.tolist():
+                copies = best[row].setdefault(passage, {})
+                copies[offset] = min(copies.get(offset, copy), copy)
+        return pa.array([list(starmap(self._leak, own.items())) for own in best], _LEAKS_IN_ARROW)
+
+    def _leak(self, passage: int, copies: _Copies) -> tuple[int | None, ...]:
+        item_id, origins = self._sources[passage]
+        first, last = min(copies), max(copies)
+        copied = origins[first : last + self._window]
+        edits, doc_end = min(copies.values())[0], copies[last][1]
+        return item_id, int(copied[0]), int(copied[-1]) + 1, edits, doc_end
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules, name: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Finding passages in texts within an edit budget: a q-gram filter, then banded alignment.
 
-By the q-gram lemma, a copy of a passage of m characters with at most k edits keeps at least
+By the q-gram lemma, a copy of a window of m characters with at most k edits keeps at least
 ``m + 1 - q * (k + 1)`` of its q-grams, and they lie on at most ``k + 1`` neighbouring diagonals.
 Shared q-grams are counted in bands of diagonals that overlap by half, so one band holds all of
-them. Only bands that reach the bound are aligned, and no copy is missed (Rasmussen, Stoye and
-Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length", 2006).
+them: first along a whole passage, then within each of its windows. Only regions that reach the
+bound are aligned, and no copy is missed (Rasmussen, Stoye and Myers, "Efficient q-gram filters for
+finding all epsilon-matches over a given length", 2006).
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,14 +22,15 @@ _PAST_END = 1
 # An odd multiplier without a pattern in its bits: 2**32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 2**20
-_BANDS_AT_ONCE = 2**13
+_BANDS_AT_ONCE = 2**9
 
 
 @dataclass(frozen=True)
 class Matches:
-    """Passage numbers, the edits of their copies, and where in the text those end."""
+    """Windows by passage number and offset, the edits of their copies, and where those end."""
 
     passages: np.ndarray
+    offsets: np.ndarray
     edits: np.ndarray
     ends: np.ndarray
 
@@ -42,16 +44,22 @@ class _Postings:
     bounds: np.ndarray
     # Adding a text position gives the passage in the upper 32 bits and the diagonal in the lower.
     origins: np.ndarray
+    offsets: np.ndarray
 
 
 class PassageIndex:
-    """Passages as arrays of code points, each with its edit budget."""
+    """Passages as arrays of code points, each with the edit budget of its windows.
 
-    def __init__(self, passages: Sequence[np.ndarray], budgets: Sequence[int], q: int):
+    A window of ``window`` characters starts at every ``budget + 1``, and one ends with the passage.
+    A shorter passage is a single window. Each q-gram is indexed once, however many windows hold it.
+    """
+
+    def __init__(self, passages: Sequence[np.ndarray], budgets: Sequence[int], q: int, window: int):
         self._q = q
         self._lengths = np.array([len(passage) for passage in passages])
         self._budgets = np.array(budgets)
-        self._least_shared = self._lengths + 1 - q * (self._budgets + 1)
+        self._windows = np.minimum(self._lengths, window)
+        self._least_shared = self._windows + 1 - q * (self._budgets + 1)
         if (self._least_shared < 1).any():
             raise ValueError("a copy within the edit budget must keep at least one q-gram")
         self._characters = np.full((len(passages), self._lengths.max()), _PAST_END, np.uint32)
@@ -61,6 +69,7 @@ class PassageIndex:
         self._half_band_bits = int(self._budgets.max()).bit_length()
         self._band = 2 << self._half_band_bits
         self._diagonal_shift = int(self._lengths.max()) + self._band
+        self._offset_bits = int(self._lengths.max()).bit_length()
 
     @property
     def gap(self) -> int:
@@ -68,12 +77,15 @@ class PassageIndex:
         return 2 * self._band
 
     def search(self, text: np.ndarray) -> Iterator[Matches]:
-        """The best copy in each band that has one within its budget."""
-        for bands in self._promising_bands(text):
-            for first in range(0, len(bands), _BANDS_AT_ONCE):
-                origins = bands[first : first + _BANDS_AT_ONCE] << self._half_band_bits
-                diagonals = (origins & 0xFFFFFFFF) - self._diagonal_shift
-                yield self._align(text, origins >> 32, diagonals)
+        """The best copy of each window in each band that has one within its budget."""
+        for hits in self._hits(text):
+            promising = self._bands_over_bound(hits >> self._offset_bits)
+            for first in range(0, len(promising), _BANDS_AT_ONCE):
+                bands, offsets = self._windows_over_bound(hits, promising[first:][:_BANDS_AT_ONCE])
+                if len(bands):
+                    origins = bands << self._half_band_bits
+                    starts = (origins & 0xFFFFFFFF) - self._diagonal_shift + offsets
+                    yield self._align(text, origins >> 32, offsets, starts)
 
     @cached_property
     def _postings(self) -> _Postings:
@@ -85,11 +97,14 @@ class PassageIndex:
         buckets = every_bucket[passages * self._characters.shape[1] + offsets]
         sizes = np.bincount(buckets, minlength=2**bits)
         origins = (passages << 32) + self._diagonal_shift - offsets
-        bounds = bounds_of(sizes).astype(np.int32)
-        return _Postings(bits, sizes > 0, bounds, origins[np.argsort(buckets)])
+        bounds, order = bounds_of(sizes).astype(np.int32), np.argsort(buckets)
+        return _Postings(bits, sizes > 0, bounds, origins[order], offsets[order].astype(np.int32))
+
+    def _hits(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """A bounded number of hits at a time, over stretches that overlap by a whole copy.
 
-    def _promising_bands(self, text: np.ndarray) -> Iterator[np.ndarray]:
-        """Count a bounded number of hits at a time, over stretches that overlap by a whole copy."""
+        They are sorted numbers whose bits hold the passage, the half band and the q-gram's offset.
+        """
         postings = self._postings
         buckets = _gram_buckets(text, self._q, postings.bits)
         positions = np.flatnonzero(postings.is_used.take(buckets))
@@ -99,13 +114,13 @@ class PassageIndex:
         for part in portions(bounds_of(counts), _HITS_AT_ONCE):
             reach = positions[part.stop - 1] + self._diagonal_shift
             own = slice(part.start, np.searchsorted(positions, reach))
-            hits = postings.origins[ranges(firsts[own], counts[own])]
-            hits += np.repeat(positions[own], counts[own])
-            yield self._bands_over_bound(hits >> self._half_band_bits)
+            entries = ranges(firsts[own], counts[own])
+            diagonals = postings.origins[entries] + np.repeat(positions[own], counts[own])
+            half_bands = diagonals >> self._half_band_bits
+            yield np.sort(half_bands << self._offset_bits | postings.offsets[entries])
 
     def _bands_over_bound(self, half_bands: np.ndarray) -> np.ndarray:
         """Band ``b`` is made of the half bands ``b`` and ``b + 1``."""
-        half_bands.sort()
         # One half of a band that reaches its bound holds at least half of the lowest bound.
         run = (int(self._least_shared.min()) + 1) // 2
         later = half_bands[run - 1 :]
@@ -114,10 +129,30 @@ class PassageIndex:
         shared = np.searchsorted(half_bands, bands + 2) - np.searchsorted(half_bands, bands)
         return bands[shared >= self._least_shared[bands >> (32 - self._half_band_bits)]]
 
-    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> Matches:
-        """Edit distances of whole passages to any stretch within their bands, all side by side."""
-        lengths, wanted = self._lengths[passages], self._characters[passages].T
-        places = diagonals + np.arange(len(wanted) + self._band)[:, None]
+    def _windows_over_bound(
+        self, hits: np.ndarray, bands: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The band and offset of each window whose own q-grams reach the bound in a band."""
+        passages = bands >> (32 - self._half_band_bits)
+        last, step = self._lengths[passages] - self._windows[passages], self._budgets[passages] + 1
+        counts = (last + step - 1) // step + 1
+        bands, passages, last, step = np.repeat([bands, passages, last, step], counts, axis=1)
+        offsets = np.minimum(ranges(np.zeros_like(counts), counts) * step, last)
+
+        firsts = (np.array([bands, bands + 1]) << self._offset_bits) + offsets
+        ends = firsts + self._windows[passages] - self._q + 1
+        shared = (np.searchsorted(hits, ends) - np.searchsorted(hits, firsts)).sum(axis=0)
+        is_promising = shared >= self._least_shared[passages]
+        return bands[is_promising], offsets[is_promising]
+
+    def _align(
+        self, text: np.ndarray, passages: np.ndarray, offsets: np.ndarray, starts: np.ndarray
+    ) -> Matches:
+        """Edit distances of whole windows to any stretch within their bands, all side by side."""
+        lengths = self._windows[passages]
+        firsts = passages * self._characters.shape[1] + offsets
+        wanted = self._characters.take(firsts + np.arange(lengths.max())[:, None])
+        places = starts + np.arange(len(wanted) + self._band)[:, None]
         is_inside = (places >= 0) & (places < len(text))
         found = np.where(is_inside, text.take(places, mode="clip"), SEPARATOR)
 
@@ -130,9 +165,9 @@ class PassageIndex:
             costs = np.minimum.accumulate(best - steps, axis=0) + steps
             np.copyto(final, costs, where=lengths == row + 1)
 
-        edits, ends = final.min(axis=0), diagonals + final.argmin(axis=0) + lengths
+        edits, ends = final.min(axis=0), starts + final.argmin(axis=0) + lengths
         is_copy = edits <= self._budgets[passages]
-        return Matches(passages[is_copy], edits[is_copy], ends[is_copy])
+        return Matches(passages[is_copy], offsets[is_copy], edits[is_copy], ends[is_copy])
 
 
 def _gram_buckets(text: np.ndarray, q: int, bits: int) -> np.ndarray:

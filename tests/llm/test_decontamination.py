@@ -38,7 +38,8 @@ def least_edits(passage: np.ndarray, text: np.ndarray) -> int:
 def test_the_filter_and_bands_find_what_a_full_alignment_finds(seed, monkeypatch):
     monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", 2_000 if seed % 2 else 10**9)
     chance = random.Random(seed)
-    alphabet, rules = range(97, 97 + chance.choice([3, 4, 20])), LeakRules(q=chance.choice([5, 8]))
+    alphabet = range(97, 97 + chance.choice([3, 4, 20]))
+    rules = LeakRules(window_chars=96, q=chance.choice([5, 8]))
     passages = [chance.choices(alphabet, k=chance.randint(24, 96)) for _ in range(20)]
     budgets = [rules.edit_budget(len(passage)) for passage in passages]
     text = []
@@ -48,13 +49,51 @@ def test_the_filter_and_bands_find_what_a_full_alignment_finds(seed, monkeypatch
     text, passages = np.array(text, np.uint32), [np.array(p, np.uint32) for p in passages]
 
     found: dict[int, int] = {}
-    for matches in PassageIndex(passages, budgets, rules.q).search(text):
+    for matches in PassageIndex(passages, budgets, rules.q, rules.window_chars).search(text):
         for number, edits in zip(matches.passages.tolist(), matches.edits.tolist()):
             found[number] = min(edits, found.get(number, edits))
     distances = enumerate(least_edits(passage, text) for passage in passages)
     assert found == {number: edits for number, edits in distances if edits <= budgets[number]}
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_every_window_is_found_as_by_a_full_alignment(seed, monkeypatch):
+    monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", 200 if seed % 2 else 10**9)
+    monkeypatch.setattr(qgrams, "_BANDS_AT_ONCE", 7 if seed % 2 else 10**9)
+    chance, window, budget = random.Random(seed), 50, 5
+    alphabet = range(97, 97 + chance.choice([4, 20]))
+    passages = [chance.choices(alphabet, k=chance.randint(45, 260)) for _ in range(5)]
+    text = [c for passage in passages for c in edited(chance, passage, len(passage) // 8, alphabet)]
+    text, passages = np.array(text, np.uint32), [np.array(p, np.uint32) for p in passages]
+
+    found: dict[tuple[int, int], int] = {}
+    for matches in PassageIndex(passages, [budget] * len(passages), 6, window).search(text):
+        for key, edits in zip(zip(matches.passages, matches.offsets), matches.edits):
+            found[key] = min(edits, found.get(key, edits))
+    distances = {
+        (number, offset): least_edits(passage[offset : offset + window], text)
+        for number, passage in enumerate(passages)
+        for offset in [*range(0, len(passage) - window, budget + 1), max(len(passage) - window, 0)]
+    }
+    assert found and found == {key: edits for key, edits in distances.items() if edits <= budget}
+
+
+def test_a_short_quotation_leaks_wherever_in_the_item_it_begins(spark):
+    rules, item = LeakRules(), "".join(random.Random(1).choices("abcdefghijklmnop", k=900))
+    least = rules.window_chars - rules.edit_budget(len(item))
+    starts = range(len(item) - least + 1)
+    rows = [(n, f"xyz {item[at : at + n]} xyz") for n in (least, least - 1) for at in starts]
+    searched = find_leaks(docs_of(spark, rows), frame(spark, ITEMS, [(1, item)]))
+    assert values(searched.where("contaminated"), "doc_id") == [least] * len(starts)
+
+
+def test_the_windows_of_one_quotation_make_one_leak(spark):
+    item = "".join(random.Random(1).choices("abcdefghijklmnop", k=300))
+    docs = docs_of(spark, [(1, f"xyz {item[80:]} xyz")])
+    [row] = find_leaks(docs, frame(spark, ITEMS, [(7, item)])).collect()
+    assert list(map(tuple, row.leaks)) == [(7, 80, 300, 0, 224)]
+
+
 def test_exact_restyled_edited_and_partial_copies_leak_and_other_texts_do_not(spark):
     chance = random.Random(1)
     item = prose(chance, 80)
