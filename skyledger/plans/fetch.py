@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from skyledger.functions.sql_text import sql_list
 from skyledger.functions.times import TICK, floor_to, from_seconds, to_seconds
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.numbering import number_rows
 from skyledger.schemas import HISTORY_RESPONSES, POLLS
 from skyledger.sources.polls import distinct_polls
@@ -82,9 +83,16 @@ def ticks_of(rows: DataFrame, clock: str) -> DataFrame:
 
 
 def poll_requests(watch_list: DataFrame, ticks: DataFrame) -> DataFrame:
-    """One request for each polled search and tick, asking for air quality where it is wanted."""
+    """One request for each polled search and tick, asking for air quality where it is wanted.
+
+    A search is repeated for each day in the task that reads it, and then looks up that day's ticks,
+    so the watch list is never broadcast. A null tick makes no request.
+    """
+    dated = checkpoint(ticks.select("tick", F.col("tick").cast("date").alias("day")).dropna())
+    day = _each([row.day for row in dated.select("day").distinct().collect()], "date").alias("day")
     aqi = F.when(F.col("aqi"), "yes").otherwise("no").alias("aqi")
-    requests = watch_list.where("polled").select("location_id", "q", aqi).crossJoin(ticks)
+    searches = watch_list.where("polled").select("location_id", "q", aqi, day)
+    requests = join_lookup(searches, dated, ["day"]).drop("day")
     parameters = F.struct("q", "aqi")
     return requests.withColumns({"endpoint": F.lit("current.json"), "parameters": parameters})
 

@@ -84,6 +84,22 @@ def test_no_more_requests_are_in_flight_than_allowed(spark, warehouse, service,
     assert max(itertools.accumulate(step for _, step in sorted(changes))) <= 3
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_searches_meet_their_ticks_by_day(spark, setting, capsys, broadcast_limit):
+    moments = [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 23, 30), datetime(2024, 3, 12)]
+    with setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        requests = fetch.poll_requests(watching(spark, "a", "b"), fetch.ticks_at(spark, moments))
+        requests.explain()
+        assert values(requests, "q", "tick") == list(itertools.product("ab", moments))
+    plan = capsys.readouterr().out
+    assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_a_null_tick_makes_no_request(spark):
+    ticks = frame(spark, "tick timestamp_ntz", [(None,)])
+    assert fetch.poll_requests(watching(spark, "a"), ticks).isEmpty()
+
+
 def test_landed_polls_get_new_ids_and_reach_the_streams(spark, warehouse, service, calls):
     landing, watch_list = fetch.poll_landing(warehouse), watching(spark, "air", "plain")
     for minute in (0, 30):
