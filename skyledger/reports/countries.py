@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_plausible, plausible, sky
 from skyledger.functions.sql_text import constant
+from skyledger.functions.times import wall_clock
 from skyledger.operators.ranking import top_per_key
-from skyledger.operators.readings import placed_hours, readings
+from skyledger.operators.readings import has_place, readings
 from skyledger.operators.sketches import sketch_shard
-from skyledger.plans.star import locations
 from skyledger.schemas import PLACE
 
 QUANTILE_MEASURES = ("temp_c", "humidity", "pressure_mb", "wind_kph")
@@ -22,20 +22,20 @@ _SKETCH_SIZE = 2048
 def monthly_temperatures(raw: DataFrame) -> DataFrame:
     """The star's facts and their temperature by country and month, by country, and in total."""
     temp_c = plausible("temp_c")
-    place_months = (
-        placed_hours(raw)
-        .groupBy(*PLACE, F.trunc(F.col("time_recorded").cast("date"), "month").alias("month_start"))
-        .agg(
-            F.count("*").alias("facts"),
-            F.count(temp_c).alias("temperatures"),
-            F.sum(temp_c).alias("sum_temp_c"),
-            F.min(temp_c).alias("min_temp_c"),
-            F.max(temp_c).alias("max_temp_c"),
-        )
+    month_start = F.trunc(wall_clock("time").cast("date"), "month").alias("month_start")
+    figures = _per_district(
+        raw,
+        month_start,
+        F.count("*").alias("facts"),
+        F.count(temp_c).alias("temperatures"),
+        F.sum(temp_c).alias("sum_temp_c"),
+        F.min(temp_c).alias("min_temp_c"),
+        F.max(temp_c).alias("max_temp_c"),
     )
+    dated = figures.dropna(subset="month_start").withColumn("district_country", F.col("country"))
     # One row of nulls makes the rollup give its total even when there are no facts.
     nulls = raw.sparkSession.range(0, 1, 1, 1).select()
-    district_months = _per_district(place_months, raw).unionByName(nulls, allowMissingColumns=True)
+    district_months = dated.unionByName(nulls, allowMissingColumns=True)
     rollup = district_months.rollup("country", "month_start").agg(
         F.when(F.grouping("country") == 1, "total")
         .when(F.grouping("month_start") == 1, "country")
@@ -53,16 +53,15 @@ def monthly_temperatures(raw: DataFrame) -> DataFrame:
 
 def daily_heat_ranking(raw: DataFrame, top: int = 3) -> DataFrame:
     """Each country's hottest districts on each local day."""
+    day = wall_clock("time").cast("date").alias("dt")
     daily_highs = (
-        placed_hours(raw)
-        .where(is_plausible("temp_c"))
-        .groupBy(*PLACE, F.col("time_recorded").cast("date").alias("dt"))
-        .agg(F.max("temp_c").alias("max_temp_c"))
+        _per_district(raw, day, F.max(plausible("temp_c")).alias("max_temp_c"))
+        .dropna(subset=["dt", "max_temp_c"])
+        .groupBy(*PLACE, "country", "dt")
+        .agg(F.max("max_temp_c").alias("max_temp_c"))
     )
     hottest_first = [F.desc("max_temp_c"), *PLACE]
-    ranked = top_per_key(
-        _per_district(daily_highs, raw), ["country", "dt"], hottest_first, top, "heat_rank"
-    )
+    ranked = top_per_key(daily_highs, ["country", "dt"], hottest_first, top, "heat_rank")
     return ranked.selectExpr(
         "country", "dt", "heat_rank", "name AS district", "lat", "lon", "tz_id", "max_temp_c"
     )
@@ -131,7 +130,12 @@ def measure_quantiles(raw: DataFrame, percentiles: Sequence[int] = PERCENTILES)
     )
 
 
-def _per_district(per_place: DataFrame, raw: DataFrame) -> DataFrame:
-    """Repeat each place's figures for every country it was seen under, as the star does."""
-    districts = locations(raw).dropna()
-    return per_place.join(districts.withColumn("district_country", F.col("country")), list(PLACE))
+def _per_district(raw: DataFrame, period: Column, *figures: Column) -> DataFrame:
+    """Partial figures per place and period, for every country it was seen under, as in the star.
+
+    Rows without a period stay until the countries are known, so one scan finds both. The window
+    sees one row per period and country of a place, however many hours it has.
+    """
+    partial = raw.where(has_place()).groupBy(*PLACE, "country", period).agg(*figures)
+    countries = F.collect_set("country").over(Window.partitionBy(*PLACE))
+    return partial.withColumn("country", countries).withColumn("country", F.explode("country"))

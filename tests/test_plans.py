@@ -48,6 +48,12 @@ def test_a_ranking_is_cut_before_the_shuffle(plan_of):
     assert "row_number(), 3, Partial" in plan_of("hottest_districts")
 
 
+@pytest.mark.parametrize("name", ["country_month_rollup", "hottest_districts"])
+def test_district_reports_scan_the_raw_table_once(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("ReadSchema") == 1 and "Join" not in plan
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
