@@ -1,12 +1,15 @@
 """The pages here are made up for the test, the broken ones too."""
 
 import random
+import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from skyledger.llm.corpus import read_corpus_table
 from skyledger.llm.html_extraction import (
     UNKNOWN,
     best_subsequence,
@@ -86,6 +89,18 @@ def test_a_page_that_marks_nothing_is_read_by_its_words_and_tags(model):
     assert "Site" not in model.main_text(html) and model.main_text(LINKS) == ""
 
 
+def test_held_out_pages_are_read_without_their_telling_markup(spark, data_dir):
+    pages, held_out = read_corpus_table(spark, data_dir, "pages"), F.col("page_id") % 4 == 0
+    model = fit_extraction_model(pages.where(~held_out))
+    wanted = found = right = 0
+    for html in values(pages.where(held_out), "html"):
+        bare = re.sub(r"<(/?)(article|div|footer|nav)\b[^>]*>", r"<\1div>", html)
+        article, region = (Counter(model.main_text(each).split()) for each in (html, bare))
+        wanted, found = wanted + article.total(), found + region.total()
+        right += (article & region).total()
+    assert right > 0.99 * wanted and right > 0.9 * found
+
+
 def test_labelled_regions_teach_which_tags_end_the_content(spark):
     def labelled(content: str, other: str):
         html = f"<{content}>one two three</{content}>" * 4
