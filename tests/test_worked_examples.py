@@ -111,3 +111,28 @@ def test_the_grid_reaches_around_a_pole_and_across_longitude_180(spark):
     far = (6371 * math.radians(0.25)) ** -2
     [point] = values(grid.where("grid_lat = 0 AND grid_lon = -180"), "places", "mean_temp_c")
     assert point == pytest.approx((3, (20 + 10 + 30 * far) / (2 + far)))
+
+
+def test_a_place_counts_in_every_country_that_any_of_its_rows_names(spark, tmp_path):
+    raw = [
+        raw_row("2024-04-11 01:00", country="North", temp_c=10.0),
+        raw_row("2024-04-11 02:00", country=None, temp_c=20.0),
+        raw_row("2024-04-12 01:00", country="North", temp_c=60.1),
+        raw_row("no time", country="South", temp_c=50.0),
+        raw_row(name="Stateless", country=None, temp_c=40.0),
+        raw_row(name=None, country="West", temp_c=40.0),
+    ]
+    folder = write_dataset(tmp_path, weather_daily=raw)
+    hottest = reports.hottest_districts(spark, folder)
+    assert values(hottest, "country", "dt", "heat_rank", "max_temp_c") == [
+        ("North", DAY, 1, 20.0),
+        ("South", DAY, 1, 20.0),
+    ]
+    rollup = reports.country_month_rollup(spark, folder)
+    assert values(rollup, "grain", "country", "facts", "districts", "mean_temp_c") == [
+        ("country", "North", 3, 1, 15.0),
+        ("country", "South", 3, 1, 15.0),
+        ("month", "North", 3, 1, 15.0),
+        ("month", "South", 3, 1, 15.0),
+        ("total", None, 6, 2, 15.0),
+    ]
