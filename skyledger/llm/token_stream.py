@@ -3,18 +3,20 @@
 The ids are divided into runs of consecutive documents. Texts are encoded where they are read, and
 only their ids are shuffled, once. Runs and blocks follow from the data alone, not from its
 partitioning, so a task that runs again makes the same blocks.
+
+An id with very many rows spans several runs. Its identical rows are counted first and encoded once,
+and their number is dealt out evenly over those runs.
 """
 
 import math
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, repeat
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.encoding import Encoder
@@ -23,6 +25,7 @@ from skyledger.llm.tasks import SLICE_BYTES, share, whole_text
 
 _IDS_DRAWN_PER_RUN = 16
 _NULL_ID_RANK = -(2**63)
+_ENCODED = "doc_id bigint, ids binary, copies bigint, first_run bigint, last_run bigint"
 
 
 @dataclass(frozen=True)
@@ -79,13 +82,17 @@ def map_token_blocks(
             yield from work(block)
 
     return (
-        texts.mapInArrow(encode, "run int, doc_id bigint, ids binary")
+        _dealt_to_runs(_with_copies(texts, run_starts).mapInArrow(encode, _ENCODED))
         .repartitionById(len(run_starts) + 1, "run")
         .sortWithinPartitions("run", "doc_id", "ids")
         .mapInArrow(work_on_blocks, schema)
     )
 
 
+def _rank() -> Column:
+    return F.coalesce("doc_id", F.lit(_NULL_ID_RANK))
+
+
 def _run_starts(ids: DataFrame, layout: StreamLayout) -> np.ndarray:
     """The first id of each run but the first, from a few ids per run that are drawn by hash.
 
@@ -93,13 +100,23 @@ def _run_starts(ids: DataFrame, layout: StreamLayout) -> np.ndarray:
     """
     run_documents = max(layout.run_documents, math.ceil(ids.count() / layout.max_runs))
     stride = math.ceil(run_documents / _IDS_DRAWN_PER_RUN)
-    counts = ids.groupBy(F.coalesce("doc_id", F.lit(_NULL_ID_RANK)).alias("rank")).count()
+    counts = ids.groupBy(_rank().alias("rank")).count()
     draws = f"(count + pmod(xxhash64(rank), {stride})) DIV {stride} AS draws"
     drawn = counts.selectExpr("rank", draws).where("draws > 0").toArrow().sort_by("rank")
     step = math.ceil(run_documents / stride)
     return np.repeat(drawn["rank"].to_numpy(), drawn["draws"].to_numpy())[step::step]
 
 
+def _with_copies(texts: DataFrame, run_starts: np.ndarray) -> DataFrame:
+    """Add ``copies``. Identical rows become one where their id starts several runs."""
+    single = texts.withColumn("copies", F.lit(1).cast("bigint"))
+    ranks, runs_started = np.unique(run_starts, return_counts=True)
+    if hot := ranks[runs_started > 1].tolist():
+        is_hot = _rank().isin(hot)
+        return single.where(~is_hot).union(texts.where(is_hot).groupBy(*texts.columns).count())
+    return single
+
+
 def _encoded(
     docs: pa.RecordBatch, encoder: Encoder, run_starts: np.ndarray, end_id: int
 ) -> pa.RecordBatch:
@@ -107,11 +124,26 @@ def _encoded(
     values = np.insert(ids.values, ids.bounds[1:], end_id)
     ended = Ragged(values, ids.bounds + np.arange(len(ids.bounds))).to_arrow()
     ranks = docs["doc_id"].fill_null(_NULL_ID_RANK).to_numpy()
-    runs = np.searchsorted(run_starts, ranks).astype(np.int32)
-    choices = np.searchsorted(run_starts, ranks, "right") - runs + 1
-    for row in np.flatnonzero(choices > 1):
-        runs[row] += zlib.crc32(ended[row].as_buffer()) % int(choices[row])
-    return pa.record_batch({"run": runs, "doc_id": docs["doc_id"], "ids": ended})
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"],
+            "ids": ended,
+            "copies": docs["copies"],
+            "first_run": np.searchsorted(run_starts, ranks),
+            "last_run": np.searchsorted(run_starts, ranks, "right"),
+        }
+    )
+
+
+def _dealt_to_runs(encoded: DataFrame) -> DataFrame:
+    """Share each row's ``copies`` among the runs of its id, from one that its tokens choose."""
+    choices, turn = F.col("last_run") - F.col("first_run") + 1, F.col("turn")
+    turns = F.explode(F.sequence(F.lit(0), F.least("copies", choices) - 1))
+    run = F.col("first_run") + (F.crc32("ids") + turn) % choices
+    copies = F.call_function("div", F.col("copies") - turn - 1, choices) + 1
+    return encoded.withColumn("turn", turns).select(
+        run.cast("int").alias("run"), "doc_id", "ids", copies.alias("copies")
+    )
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], id_type: np.dtype, size: int) -> Iterator[Block]:
@@ -120,7 +152,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], id_type: np.dtype, size: int) ->
         tokens = Ragged.from_arrow(pa.array(ids, pa.large_binary()), id_type)
         return Block(run, offset, pa.array(doc_ids, pa.int64()), tokens)
 
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    counted = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    rows = (copy for *row, copies in counted for copy in repeat(row, copies))
     for run, documents in groupby(rows, itemgetter(0)):
         offset, held_tokens, held = 0, 0, []
         for _, doc_id, ids in documents:

@@ -71,6 +71,19 @@ def test_the_result_does_not_depend_on_the_partitioning(spark, plain_rows):
     assert values(packed(docs.coalesce(1), rules)) == values(packed(docs.repartition(7), rules))
 
 
+def test_a_row_with_many_copies_is_packed_by_many_tasks_however_it_is_read(spark):
+    rows = [(50, "One two.")] * 301 + [(50, "Three")] * 2 + [(n, "Four") for n in range(100)]
+    docs, path = docs_of(spark, rows, "copies", "turn"), tokenizer_file(BYTE_TOKENIZER)
+    together, apart = (
+        pack_documents(each, path, 1, layout=StreamLayout(run_documents=32))
+        for each in (docs.coalesce(1), docs.repartition(7))
+    )
+    assert values(together) == values(apart)
+    assert max(values(apart.selectExpr("size(pieces)"))) < 80
+    expected = sorted((doc_id, 4 if text == "One two." else 2) for doc_id, text in rows)
+    assert values(sequence_pieces(apart), "doc_id", "length") == expected
+
+
 def test_documents_are_cut_between_sentences_and_only_if_that_pays(spark, byte_tokenizer):
     docs = docs_of(spark, [(number, "One two. Three four.") for number in range(3)])
 

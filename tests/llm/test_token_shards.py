@@ -84,8 +84,9 @@ def test_each_file_is_a_bounded_shard_that_opens_by_itself(folder, stream):
 
 
 @pytest.mark.parametrize("hot_id", [None, 150])
-def test_an_id_with_half_of_the_rows_is_split_over_runs(spark, tmp_path, hot_id):
-    docs = docs_of(spark, [(hot_id if n % 2 else n, f"text {n}") for n in range(600)])
+@pytest.mark.parametrize("texts", [600, 14, 1])
+def test_an_id_with_half_of_the_rows_is_split_over_runs(spark, tmp_path, hot_id, texts):
+    docs = docs_of(spark, [(hot_id if n % 2 else n, f"text {n % texts}") for n in range(600)])
     path, layout = str(tmp_path / "shards"), StreamLayout(run_documents=32)
     shards = write_token_shards(docs, path, tokenizer_file(WORD_TOKENIZER), 1, layout)
     in_order = [doc_id for _, doc_id in values(shards.documents(), "start", "doc_id")]
