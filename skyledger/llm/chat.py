@@ -19,7 +19,11 @@ from skyledger.llm.chat_template import (
     unescape,
 )
 from skyledger.llm.tasks import ship_package, whole_text
+from skyledger.operators.joins import join_lookup
+from skyledger.operators.numbering import number_rows
+from skyledger.warehouse import checkpoint
 
+_TURN_ORDER = ("turn", "role", "text")
 _LAST_BLOCK = 2**63 - 1
 _ROWS_PER_BATCH = 1_024
 # An audit holds at most this many segments while it finds out whether a conversation is whole.
@@ -43,7 +47,10 @@ class _Row(NamedTuple):
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, block_turns: int = 256
+    turns: DataFrame,
+    template: ChatTemplate = INSTRUCTION_TEMPLATE,
+    block_turns: int = 256,
+    block_rows: int = 2**14,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into three segments each.
 
@@ -57,7 +64,8 @@ def format_conversations(
     one conversation. Rows with the same turn number, repeated ones too, are separate turns in the
     order of role and text. Other columns are ignored, and no rows give no segments.
 
-    A task orders ``block_turns`` consecutive turn numbers, so a conversation may have any length.
+    Turns are ordered in blocks of ``block_turns`` consecutive numbers and at most ``block_rows``
+    rows, so a conversation may have any length and any number of ties. Neither affects the result.
     """
     role, text = F.col("role"), F.col("text")
     before_role, before_text, after_text = template.unknown_markers
@@ -80,7 +88,7 @@ def format_conversations(
     number = F.col("position") * len(segments) + F.col("part")
     is_last = (F.col("is_last") & (F.col("part") == len(segments) - 1)).alias("is_last")
     return (
-        _in_order(turns, block_turns)
+        _in_order(_crowds_divided(_in_blocks(turns, block_turns), block_rows))
         .withColumn("violation", _violation(template))
         .select("*", F.posexplode(F.array(*segments)).alias("part", "segment"))
         .select("conv_id", number.alias("segment_no"), "role", "segment.*", is_last, "violation")
@@ -118,20 +126,38 @@ def audit_conversations(
     return _per_conversation(together, digest_the_rest).select("conv_id", "audit.*")
 
 
-def _in_order(turns: DataFrame, block_turns: int) -> DataFrame:
-    """Give each turn its ``position``, the machine's ``state`` before it, and ``is_last``.
-
-    Only each block's size and last role meet those of the conversation's other blocks.
-    """
+def _in_blocks(turns: DataFrame, block_turns: int) -> DataFrame:
+    """The turns under the ``key`` of their block. Keys ascend along a conversation."""
     turn = F.col("turn").cast("bigint")
     block = F.coalesce(F.call_function("div", turn, F.lit(block_turns)), F.lit(_LAST_BLOCK))
     # Inside a struct, a null id equals itself in the join.
     key = F.struct("conv_id", block.alias("block")).alias("key")
-    rows = turns.select(key, turn, whole_text("role").alias("role"), whole_text().alias("text"))
+    return turns.select(key, turn, whole_text("role").alias("role"), whole_text().alias("text"))
 
+
+def _crowds_divided(rows: DataFrame, block_rows: int) -> DataFrame:
+    """Cut each block that null or repeated turn numbers overfill into parts, in its order."""
+    crowded = checkpoint(rows.groupBy("key").count().where(F.col("count") > block_rows))
+    if crowded.isEmpty():
+        return rows
+    many, few = (join_lookup(rows, crowded, ["key"], how) for how in ("left_semi", "left_anti"))
+    numbered = number_rows(many, ["key", *_TURN_ORDER], "number")
+    part = F.call_function("div", F.col("number"), F.lit(block_rows))
+    return (
+        numbered.unionByName(few, allowMissingColumns=True)
+        .withColumn("key", F.col("key").withField("part", part))
+        .drop("number")
+    )
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Give each turn its ``position``, the machine's ``state`` before it, and ``is_last``.
+
+    Only each block's size and last role meet those of the conversation's other blocks.
+    """
     last_role = F.max(F.struct("turn", "role"))["role"]
     blocks = rows.groupBy("key").agg(F.count("*").alias("size"), last_role.alias("last_role"))
-    across = Window.partitionBy("key.conv_id").orderBy("key.block")
+    across = Window.partitionBy("key.conv_id").orderBy("key")
     entries = blocks.select(
         "key",
         "size",
@@ -140,7 +166,7 @@ def _in_order(turns: DataFrame, block_turns: int) -> DataFrame:
         F.lead("size").over(across).isNull().alias("is_last_block"),
     )
 
-    within = Window.partitionBy("key").orderBy("turn", "role", "text")
+    within = Window.partitionBy("key").orderBy(*_TURN_ORDER)
     number = F.row_number().over(within)
     return rows.join(entries.hint("merge"), "key").select(
         "key.conv_id",

@@ -8,6 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.llm import chat
 from skyledger.llm.chat import audit_conversations, format_conversations
 from skyledger.llm.chat_template import INSTRUCTION_TEMPLATE, ChatTemplate, Role, TurnReader
 from tests.builders import frame, values
@@ -109,6 +110,20 @@ def test_odd_rows_have_a_fixed_order_in_the_audit(spark):
     ]
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_crowds_under_one_turn_number_are_divided_in_order(spark, setting, broadcast_threshold):
+    roles = ("user", "assistant")
+    turns = [(None, None, roles[n % 2], f"text {n % 70}") for n in range(200)]
+    turns += [(1, 3, "user", "again")] * 200
+    turns += [(n % 3, 4 * n, roles[n % 2], f"text {n}") for n in range(200)]
+    rows = frame(spark, TURNS, turns).repartition(5)
+    with setting("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold):
+        divided = values(format_conversations(rows, block_rows=32))
+        blocks = chat._crowds_divided(chat._in_blocks(rows, 256), 32)
+        assert max(values(blocks.groupBy("key").count(), "count")) == 32
+    assert divided == values(format_conversations(rows)) and len(divided) == 3 * len(turns)
+
+
 def test_the_audit_does_not_depend_on_where_the_segments_lie(spark):
     roles = ("user", "assistant")
     turns = [(n, t, roles[t % 2], f"{n} {t}") for n in (1, 5, 400) for t in range(n)]
