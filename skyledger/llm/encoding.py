@@ -3,15 +3,21 @@
 import json
 import os
 from functools import cached_property
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from skyledger.llm.pretokens import MAX_KEY_BYTES, PretokenCutter, PretokenTable, table_keys
+from skyledger.llm.pretokens import (
+    MAX_KEY_BYTES,
+    PLAIN_LETTERS,
+    PretokenCutter,
+    PretokenTable,
+    table_keys,
+)
 from skyledger.llm.ragged import Ragged, bounds_of
 from skyledger.llm.tasks import slices
 
@@ -19,8 +25,6 @@ from skyledger.llm.tasks import slices
 CACHE_ENTRIES = 2**21
 _IDS_PER_ENTRY = 8
 _LIBRARY_CALL_BYTES = 2**11
-# A space in the alphabet of byte-level tokenizers.
-_SPELLED_SPACE = "Ġ"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -69,10 +73,17 @@ class Encoder:
         return _IdCache(self._cache_entries, self.id_type)
 
     @cached_property
-    def _word_lead(self) -> str:
-        """What the pre-tokenizer leaves of the space before a word."""
-        [(example, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")
-        return example.removesuffix("a")
+    def _spellings(self) -> dict[int, str]:
+        """What the normaliser and the pre-tokenizer make of each character of a plain word."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normalize = str if normalizer is None else normalizer.normalize_str
+
+        def spelled(word: str) -> str:
+            [(spelling, _)] = splitter.pre_tokenize_str(normalize(word))
+            return spelling
+
+        letters = {letter: spelled(letter) for letter in PLAIN_LETTERS}
+        return str.maketrans(letters | {" ": spelled(" a").removesuffix("a")})
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
@@ -95,17 +106,12 @@ class Encoder:
 
     def _ask_model(self, words: pa.Array) -> Ragged:
         """Plain words need no splitting, which is most of the library's work on them."""
-        tokenizer, speller = self.tokenizer, ByteLevel(add_prefix_space=False, use_regex=False)
-        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
-        tokenize, ids, lengths = tokenizer.model.tokenize, [], []
-        for part in slices(words, _LIBRARY_CALL_BYTES):
-            text = str(Ragged.from_arrow(part).values.data, "utf-8")
-            [(spelled, _)] = speller.pre_tokenize_str(normalize(text))
-            lead = self._word_lead
-            tokens = [tokenize(lead + word) for word in spelled.split(_SPELLED_SPACE)[1:]]
-            ids += [token.id for own in tokens for token in own]
-            lengths += map(len, tokens)
-        return Ragged(np.array(ids, self.id_type), bounds_of(np.array(lengths, np.int64)))
+        tokenize, id_of = self.tokenizer.model.tokenize, attrgetter("id")
+        ids, bounds = [], [0]
+        for word in words.cast(pa.string()).to_numpy(zero_copy_only=False):
+            ids += map(id_of, tokenize(word.translate(self._spellings)))
+            bounds.append(len(ids))
+        return Ragged(np.array(ids, self.id_type), np.array(bounds, np.int64))
 
     def _ask_library(self, pretokens: pa.Array) -> Ragged:
         ids, lengths = [], [np.empty(0, np.int64)]

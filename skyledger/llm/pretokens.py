@@ -30,8 +30,12 @@ _KNOWN_WORD_SPLIT = {
 }
 # The first bytes of white space outside ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-# A space and common Latin, Greek or Cyrillic letters, which every known normaliser keeps letters.
-_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-įı-žά-ώА-я]+$"
+# Common Latin, Greek and Cyrillic letters. Every known normaliser maps each by itself to a letter.
+_LETTER_RANGES = ("AZ", "az", "ÀÖ", "Øö", "øį", "ıž", "άώ", "Ая")
+PLAIN_LETTERS = "".join(
+    chr(point) for first, last in _LETTER_RANGES for point in range(ord(first), ord(last) + 1)
+)
+_PLAIN_WORD = f"^ ?[{PLAIN_LETTERS}]+$"
 _CUT_BEFORE, _CUT_BETWEEN = 1, 2
 
 _KEY_WORDS = 3
@@ -62,7 +66,7 @@ class PretokenCutter:
         )
 
     def is_plain_word(self, pretokens: pa.Array) -> np.ndarray:
-        """True for a space and letters that are sure to be one pre-token of the tokenizer."""
+        """True for letters, maybe after a space, that the tokenizer is sure not to split."""
         matches = pc.match_substring_regex(pretokens.cast(pa.string()), _PLAIN_WORD)
         return matches.to_numpy(zero_copy_only=False) & self._knows_words
 
