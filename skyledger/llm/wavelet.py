@@ -79,15 +79,19 @@ class WaveletMatrix:
         """Index fewer than 2**32 unsigned integers, with as many planes as the largest needs."""
         planes = []
         for shift in reversed(range(int(values.max(initial=1)).bit_length())):
+            values = _in_width(values, shift + 1)
             bits = (values & (1 << shift)) != 0
             planes.append(BitPlane.from_bits(bits))
-            values = _partitioned(values, bits)
+            if shift:
+                values = _partitioned(values, bits)
         return cls(planes, len(values))
 
     def values(self) -> np.ndarray:
         """The whole sequence, by undoing each plane's sort."""
-        values = np.zeros(self.length, np.min_scalar_type(2 ** len(self.planes) - 1))
-        for shift, plane in enumerate(reversed(self.planes)):
+        *higher, lowest = self.planes
+        values = lowest.bits(self.length)
+        for shift, plane in enumerate(reversed(higher), 1):
+            values = _in_width(values, shift + 1)
             zeros = self.length - plane.ones
             values[zeros:] |= 1 << shift
             values = _interleaved(values, zeros, plane.bits(self.length))
@@ -129,6 +133,11 @@ class WaveletMatrix:
         return np.where(bits, self.length - plane.ones + ones, places - ones)
 
 
+def _in_width(values: np.ndarray, bits: int) -> np.ndarray:
+    """The values in the narrowest type that keeps so many of their lowest bits."""
+    return values.astype(np.min_scalar_type(2**bits - 1), copy=False)
+
+
 def _partitioned(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """The values whose bit is unset, then the others."""
     steps = [slice(start, start + _STEP) for start in range(0, len(values) + 1, _STEP)]
