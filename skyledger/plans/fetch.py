@@ -18,7 +18,7 @@ from skyledger.sources.service import RecordedService, Service
 from skyledger.warehouse import DatedTable, Warehouse, checkpoint, writing_together
 
 MAX_CONCURRENT = 16
-# Answers land after so many requests, which is the most that a stop can lose.
+# A live service's answers land after so many requests, which is the most that a stop can lose.
 REQUESTS_PER_SLICE = 250_000
 
 
@@ -103,7 +103,7 @@ def land_history(
     """Send :func:`history_requests` and land each successful body under its day."""
     last_id = landing.responses.last_serial("response_id")
     names = {"request_id": "response_id", "answered_at": "fetched_at"}
-    for numbered in _in_slices(requests, ["dt", "location_id"], last_id):
+    for numbered in _in_slices(requests, ["dt", "location_id"], last_id, service):
         answers = _ask_twice(numbered, service, max_concurrent)
         _land(answers.withColumnsRenamed(names), landing, "response_id")
 
@@ -114,7 +114,7 @@ def land_polls(
     """Send :func:`poll_requests` and land each successful body."""
     last_id = landing.responses.last_serial("poll_id")
     names = {"request_id": "poll_id", "answered_at": "polled_at"}
-    for numbered in _in_slices(requests, ["tick", "location_id"], last_id):
+    for numbered in _in_slices(requests, ["tick", "location_id"], last_id, service):
         answers = _ask_twice(numbered, service, max_concurrent).withColumnsRenamed(names)
         _land(answers.withColumn("landed_at", from_seconds(F.unix_timestamp())), landing, "poll_id")
 
@@ -141,9 +141,18 @@ def _succeeded() -> Column:
     return F.col("http_status").eqNullSafe(200)
 
 
-def _in_slices(requests: DataFrame, order: list[str], last_id: int) -> Iterator[DataFrame]:
-    """Give the requests the next ids, and cut them into at least one slice."""
+def _in_slices(
+    requests: DataFrame, order: list[str], last_id: int, service: Service
+) -> Iterator[DataFrame]:
+    """Give the requests the next ids, and cut them into at least one slice.
+
+    A replay is one slice: a stop loses none of its answers, and every further slice would go
+    through the archive again.
+    """
     numbered = number_rows(requests, order, "request_id", after=last_id)
+    if not service.is_live:
+        yield numbered
+        return
     for before in range(last_id, last_id + max(numbered.count(), 1), REQUESTS_PER_SLICE):
         yield numbered.where(F.col("request_id").between(before + 1, before + REQUESTS_PER_SLICE))
 
