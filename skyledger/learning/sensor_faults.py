@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import plausible
 from skyledger.functions.sql_text import constant
-from skyledger.functions.times import HOUR, from_seconds
+from skyledger.functions.times import DAY, HOUR, from_seconds
 from skyledger.learning.fitting import load_figures, store_figures
 from skyledger.operators.lookback import Lookback
 from skyledger.operators.readings import readings, snapshots
@@ -29,60 +29,39 @@ SUSPECT_SCORE = 3
 _LEAST_SPREAD = {"stuck": 0.05, "spike": 1.0, "drift": 1.0}
 _SERIES = ("feed", *PLACE)
 _BASELINE_DAYS = 14
-_SHAPE = """
-    struct<measure: string, slot: struct<dt: date, hour: int>, readings: int,
-        value: double, stuck: int, spike: double>
-"""
 
 
 def daily_symptoms(raw: DataFrame, stored_polls: DataFrame) -> DataFrame:
-    """One row per feed, place, local day and measure, with its three symptoms."""
-    lookback = Lookback(_SERIES, 3 * HOUR)
-    in_a_row = F.col("seconds") - F.lag("seconds", 2).over(lookback.window) <= lookback.reach
-
-    slot = F.struct("dt", F.hour("clock").alias("hour"))
-
-    def shapes(name: str) -> Column:
-        value, middle, first = F.col(name), *(F.lag(name, n).over(lookback.window) for n in (1, 2))
-        up, down = middle - first, middle - value
-        spike = F.when(up * down > 0, F.least(F.abs(up), F.abs(down))).when(up * down <= 0, 0.0)
-        stuck = (F.abs(up) + F.abs(down) == 0).cast("int")
-        if name == "humidity":
-            # Saturated air does stay the same for hours.
-            stuck *= (value < 100).cast("int")
-        # A spike shows only with the reading after it, but belongs to the hour of the middle one.
-        own = (slot, F.lit(1), value, F.when(in_a_row, stuck), None)
-        before = (F.lag(slot).over(lookback.window), F.lit(0), None, None, F.when(in_a_row, spike))
-        rows = (F.struct(F.lit(name), *map(F.lit, row)).cast(_SHAPE) for row in (own, before))
-        return F.array(*rows)
-
-    series = lookback.spread(_both_feeds(raw, stored_polls), F.col("clock"))
-    shaped = lookback.gather(series.withColumn("shapes", F.concat(*map(shapes, MEASURES))))
+    """One row per feed, place, local day and measure, with its three symptoms.
+
+    The measures stay side by side until the days are summed up. One shuffle into blocks of days
+    serves the hours, their baselines and the days.
+    """
+    marked = _marked_readings(_both_feeds(raw, stored_polls))
+    # Spark would shuffle again for each step if the coordinates themselves divided the rows.
+    hashed = marked.withColumn("_series", F.xxhash64(*_SERIES))
+    lookback = Lookback(("_series", *_SERIES), _BASELINE_DAYS * DAY)
+    day = (*lookback.keys, "_block", "dt")
     hours = (
-        shaped.select(*_SERIES, F.inline("shapes"))
-        .where((F.col("readings") > 0) | F.col("spike").isNotNull())
-        .groupBy(*_SERIES, "measure", "slot.dt", "slot.hour")
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.avg("stuck").alias("stuck"),
-            F.max("spike").alias("spike"),
-            F.avg("value").alias("level"),
-        )
+        lookback.spread(hashed, F.col("dt").cast("timestamp_ntz"))
+        .repartition("_series", "_block")
+        .groupBy(*day, "seconds", "hour")
+        .agg(*_totals(), *(F.avg(name).alias(name) for name in MEASURES))
     )
-    same_hour = Window.partitionBy(*_SERIES, "measure", "hour").orderBy(F.unix_date("dt"))
-    baseline = F.avg("level").over(same_hour.rangeBetween(-_BASELINE_DAYS, -1))
+    same_hour = lookback.window_by(F.col("hour")).rangeBetween(-lookback.reach, -DAY)
+    offsets = {name: F.col(name) - F.avg(name).over(same_hour) for name in MEASURES}
     # The mean of a few hours strays further by chance than that of a whole day.
-    drift = F.abs(F.avg("offset")) * F.sqrt(F.count("offset") / 24)
-    return (
-        hours.withColumn("offset", F.col("level") - baseline)
-        .groupBy(*_SERIES, "dt", "measure")
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.avg("stuck").alias("stuck"),
-            F.max("spike").alias("spike"),
-            drift.alias("drift"),
-        )
+    drifts = (
+        (F.abs(F.avg(name)) * F.sqrt(F.count(name) / 24)).alias(f"{name}_drift")
+        for name in MEASURES
     )
+    days = hours.withColumns(offsets).where(lookback.is_own).groupBy(*day).agg(*_totals(), *drifts)
+
+    def symptoms_of(name: str) -> Column:
+        symptoms = (F.col(f"{name}_{symptom}").alias(symptom) for symptom in _LEAST_SPREAD)
+        return F.struct(F.lit(name).alias("measure"), "readings", *symptoms)
+
+    return days.select(*_SERIES, "dt", F.inline(F.array(*map(symptoms_of, MEASURES))))
 
 
 def train(symptoms: DataFrame, folder: str) -> None:
@@ -143,3 +122,46 @@ def _both_feeds(raw: DataFrame, stored_polls: DataFrame) -> DataFrame:
         *values,
     )
     return history.union(current).dropna(subset=["clock", "dt"])
+
+
+def _marked_readings(series: DataFrame) -> DataFrame:
+    """Each reading with its ``dt`` and ``hour``, and whether each measure is stuck or spikes.
+
+    The last reading of a block meets its successor only as a copy in the next block. Copies are
+    therefore kept for their spikes, and count for nothing else.
+    """
+    lookback = Lookback(_SERIES, 3 * HOUR)
+
+    def back(name: str, steps: int) -> Column:
+        return F.lag(name, steps).over(lookback.window)
+
+    def ahead(name: str) -> Column:
+        return F.lead(name).over(lookback.window)
+
+    is_third = lookback.is_own & (F.col("seconds") - back("seconds", 2) <= lookback.reach)
+    is_between = ahead("seconds") - back("seconds", 1) <= lookback.reach
+    marks = [lookback.is_own.cast("int").alias("readings")]
+    for name in MEASURES:
+        value = F.col(name)
+        up, down = value - back(name, 1), value - ahead(name)
+        spike = F.when(up * down > 0, F.least(F.abs(up), F.abs(down))).when(up * down <= 0, 0.0)
+        stuck = (F.abs(back(name, 1) - back(name, 2)) + F.abs(up) == 0).cast("int")
+        if name == "humidity":
+            # Saturated air does stay the same for hours.
+            stuck *= (value < 100).cast("int")
+        marks += [
+            F.when(lookback.is_own, value).alias(name),
+            F.when(is_third, stuck).alias(f"{name}_stuck"),
+            F.when(is_between, spike).alias(f"{name}_spike"),
+        ]
+    spread = lookback.spread(series, F.col("clock"))
+    return spread.select(*_SERIES, "dt", F.hour("clock").alias("hour"), *marks)
+
+
+def _totals() -> list[Column]:
+    """How the marks of readings add up to an hour's, and those of hours to a day's."""
+    return [
+        F.sum("readings").alias("readings"),
+        *(F.avg(f"{name}_stuck").alias(f"{name}_stuck") for name in MEASURES),
+        *(F.max(f"{name}_spike").alias(f"{name}_spike") for name in MEASURES),
+    ]

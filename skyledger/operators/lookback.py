@@ -29,6 +29,11 @@ class Lookback:
         """One key's rows of one block, in order of time."""
         return self.window_by()
 
+    @property
+    def is_own(self) -> Column:
+        """Whether a spread row lies in its own block, and so is no copy."""
+        return F.col("_block") == self._block(F.col("seconds"))
+
     def window_by(self, *more_keys: Column) -> WindowSpec:
         """The window over only those rows that also agree in ``more_keys``; no further shuffle."""
         return Window.partitionBy(*self.keys, "_block", *more_keys).orderBy("seconds")
@@ -41,7 +46,7 @@ class Lookback:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Keep each row only in its own block."""
-        return rows.where(F.col("_block") == self._block(F.col("seconds"))).drop("_block")
+        return rows.where(self.is_own).drop("_block")
 
     def earlier(self, value: Column | str, seconds: int) -> Column:
         """The value in the row exactly ``seconds`` earlier; null if there is none."""
