@@ -126,8 +126,11 @@ def recorded_history(responses: DataFrame) -> RecordedService:
 
 
 def recorded_polls(deliveries: DataFrame) -> RecordedService:
-    """A service that answers a tick's requests from the polls archived for that half hour."""
-    polls = distinct_polls(deliveries).withColumn("tick", tick_of(F.col("polled_at")))
+    """A service that answers a tick's requests from the polls archived for that half hour.
+
+    Repeated deliveries are dropped once, for all the attempts and runs that use the service.
+    """
+    polls = checkpoint(distinct_polls(deliveries)).withColumn("tick", tick_of(F.col("polled_at")))
     names = {"polled_at": "answered_at", "poll_id": "recording_id"}
     return RecordedService(polls.withColumnsRenamed(names), ["location_id", "tick"])
 

@@ -44,9 +44,10 @@ def watch_list_to_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     deliveries = read_table(spark, data_dir, "current_responses")
     watch_list = read_table(spark, data_dir, "watch_list")
+    service = fetch.recorded_polls(deliveries)
     target = Warehouse.scratch(spark).table(SNAPSHOT_TABLE)
     for ticks in in_deliveries(checkpoint(fetch.ticks_of(deliveries, "polled_at")), "tick", 2):
-        run_half_hourly_job(watch_list, fetch.recorded_polls(deliveries), target, ticks)
+        run_half_hourly_job(watch_list, service, target, ticks)
     return target.read()
 
 

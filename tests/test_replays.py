@@ -1,5 +1,7 @@
 """Fetching from an archive of answers, which must not be worked through again and again."""
 
+from pyspark.sql import functions as F
+
 from skyledger.plans import fetch
 from skyledger.schemas import POLLS, WATCH_LIST
 from skyledger.sources.service import RecordedService
@@ -29,3 +31,19 @@ def test_a_replay_takes_one_pass_per_attempt_however_many_requests(spark, wareho
     landed = values(landing.outcomes(), "poll_id", "body", "attempts")
     assert landed == [(1, "a", 1), (2, "b", 1), (3, "c", 2)]
     assert passes == [1, 2]
+
+
+def test_deliveries_are_read_once_for_all_attempts(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        reads.add(1)
+        return body
+
+    failed = poll(1, "busy", minutes=0, http_status=503)
+    deliveries = frame(spark, POLLS, [failed, failed, poll(2, "a", minutes=5)])
+    ticks = fetch.ticks_of(deliveries, "polled_at")
+    landing = replay_polls(spark, warehouse, deliveries.withColumn("body", counted("body")), ticks)
+    assert values(landing.outcomes(), "body", "attempts") == [("a", 2)]
+    assert reads.value == 3
