@@ -1,11 +1,14 @@
 """One row per observation from the two raw tables, which store each observation many times."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import wall_clock
 from skyledger.operators.columns import with_column_once
 from skyledger.operators.ranking import greatest_per_key
+from skyledger.operators.sizing import estimate_workload
 from skyledger.schemas import PLACE, RAW_HOURS, SNAPSHOT_PLACE
 
 READING_KEY = (*PLACE, "time_recorded")
@@ -16,6 +19,8 @@ _PRECEDENCE = (
     "localtime_epoch",
     *(name for name in RAW_HOURS.names if name not in (*PLACE, "localtime_epoch")),
 )
+# Rows that agree in these go to one task. With coordinates among them, Spark would shuffle twice.
+_DEALT_BY = ("_day", "name", "tz_id")
 
 
 def has_place() -> Column:
@@ -44,9 +49,15 @@ def readings(raw: DataFrame, *columns: str) -> DataFrame:
     return greatest_per_key(placed_hours(raw), READING_KEY, deciding).select(*READING_KEY, *columns)
 
 
-def whole_readings(hours: DataFrame) -> DataFrame:
-    """The latest of :func:`placed_hours` for each place and time, and its number of ``copies``."""
-    winners = greatest_per_key(hours, READING_KEY, _PRECEDENCE, count_as="copies")
+def whole_readings(hours: DataFrame, by_day: bool = False) -> DataFrame:
+    """The latest of :func:`placed_hours` for each place and time, and its number of ``copies``.
+
+    With ``by_day``, each partition of the result holds a range of days or a part of one day.
+    """
+    if by_day:
+        winners = _latest(hours, _PRECEDENCE, "copies", by_day)
+    else:
+        winners = greatest_per_key(hours, READING_KEY, _PRECEDENCE, count_as="copies")
     return winners.selectExpr(*RAW_HOURS.names, "time_recorded", "copies")
 
 
@@ -54,3 +65,25 @@ def snapshots(stored_polls: DataFrame, *columns: str) -> DataFrame:
     """The last stored version of each live reading, with its ``id`` and the named columns."""
     identified = stored_polls.dropna(subset=list(SNAPSHOT_KEY))
     return greatest_per_key(identified, SNAPSHOT_KEY, ["id", *columns])
+
+
+def _latest(
+    hours: DataFrame, order: Sequence[str], count_as: str | None = None, by_day: bool = False
+) -> DataFrame:
+    """:func:`greatest_per_key` for each place and time, in tasks of a bounded size.
+
+    To drop losers before the shuffle, a task sorts all the rows of its files, which take many times
+    their stored size. That pays only for hot keys. Other rows are first dealt out to as many tasks
+    as their number needs, and are sorted just there.
+    """
+    dated = hours.withColumn("_day", F.col("time_recorded").cast("date"))
+    workload = estimate_workload(dated, _DEALT_BY)
+    if workload.fits_one_task and not by_day:
+        return greatest_per_key(hours, READING_KEY, order, count_as)
+
+    def winners(rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, (*READING_KEY, "_day"), order, count_as).drop("_day")
+
+    hot, others = dated.where(workload.is_hot), dated.where(~workload.is_hot)
+    deal = others.repartitionByRange if by_day else others.repartition
+    return winners(deal(workload.tasks, *_DEALT_BY)).union(winners(hot))

@@ -45,9 +45,10 @@ def upsert_hours(raw: DataFrame, target: DatedTable, batch: str | None = None) -
     if target.exists():
         days = target.days_of(offered)
         offered = offered.unionByName(target.read(days).drop("copies"))
+    merged = whole_readings(offered, by_day=True).drop("copies")
     with writing_together():
         quarantine_of(target, "rows").append(unplaced_hours(raw), batch)
-        target.replace_days(whole_readings(offered).drop("copies"), days, batch)
+        target.without_shuffle().replace_days(merged, days, batch)
 
 
 def upsert_history(responses: DataFrame, target: DatedTable, batch: str | None = None) -> None:

@@ -285,10 +285,15 @@ class DatedTable(Table):
 
     _BATCHES = "day=*/batch=*"
 
-    def __init__(self, warehouse: Warehouse, name: str, day: str):
+    def __init__(self, warehouse: Warehouse, name: str, day: str, rebalance: bool = True):
         super().__init__(warehouse, name)
         self.day = day
         self._date = F.expr(f"CAST({day} AS date)")
+        self._rebalance = rebalance
+
+    def without_shuffle(self) -> DatedTable:
+        """The same table, for writing rows that are already partitioned into ranges of days."""
+        return DatedTable(self.warehouse, self.name, self.day, rebalance=False)
 
     def days_of(self, rows: DataFrame) -> list[date | None]:
         """The days that ``rows`` would be filed under. The calendar bounds their number."""
@@ -322,8 +327,10 @@ class DatedTable(Table):
     def _save(self, rows: DataFrame, folder: str, batch: str) -> None:
         if {"day", "batch"} & set(rows.columns):
             raise ValueError(f"table {self.name} cannot have a column named day or batch")
-        # Rebalancing gathers a small day in one file and spreads a large one over many tasks.
-        filed = rows.withColumn("day", self._date).hint("rebalance", "day")
+        filed = rows.withColumn("day", self._date)
+        if self._rebalance:
+            # This gathers a small day in one file and spreads a large one over many tasks.
+            filed = filed.hint("rebalance", "day")
         filed.withColumn("batch", F.lit(batch)).write.partitionBy("day", "batch").parquet(folder)
 
     def _update_catalog(self, added: list[str], dropped: list[str]) -> None:
