@@ -46,7 +46,7 @@ def readings(raw: DataFrame, *columns: str) -> DataFrame:
     Columns that rank after the last named one cannot change the result and are not read.
     """
     deciding = _PRECEDENCE[: max(_PRECEDENCE.index(name) for name in columns) + 1]
-    return greatest_per_key(placed_hours(raw), READING_KEY, deciding).select(*READING_KEY, *columns)
+    return _latest(placed_hours(raw), deciding).select(*READING_KEY, *columns)
 
 
 def whole_readings(hours: DataFrame, by_day: bool = False) -> DataFrame:
@@ -54,10 +54,7 @@ def whole_readings(hours: DataFrame, by_day: bool = False) -> DataFrame:
 
     With ``by_day``, each partition of the result holds a range of days or a part of one day.
     """
-    if by_day:
-        winners = _latest(hours, _PRECEDENCE, "copies", by_day)
-    else:
-        winners = greatest_per_key(hours, READING_KEY, _PRECEDENCE, count_as="copies")
+    winners = _latest(hours, _PRECEDENCE, "copies", by_day)
     return winners.selectExpr(*RAW_HOURS.names, "time_recorded", "copies")
 
 

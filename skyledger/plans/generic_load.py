@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.sql_text import json_path
 from skyledger.operators.normalize import RecordLayout, extract_records
-from skyledger.plans.history_load import responses_due
+from skyledger.plans.history_load import dealt_out, responses_due
 from skyledger.plans.loaded_inputs import LoadedInputs
 from skyledger.plans.quarantine import quarantine_of, sorted_out
 from skyledger.schemas import EXTENDED_HOURS
@@ -42,7 +42,8 @@ def load_history_generic(
     """
     stored = target.schema if target.exists() else None
     due, batch = responses_due(responses, target, as_of, once), uuid.uuid4().hex
-    with sorted_out(check_history_records(due)) as (accepted, refused), writing_together():
+    checked = check_history_records(dealt_out(due))
+    with sorted_out(checked) as (accepted, refused), writing_together():
         layout = RecordLayout(accepted, "location", separator)
         schema = layout.columns(EXTENDED_HOURS) if stored is None else stored
         marked = layout.with_objections(accepted, schema)

@@ -99,7 +99,7 @@ class RecordedService:
     keys: Sequence[str]
 
     def answer(self, requests: DataFrame, attempt: int, max_concurrent: int) -> DataFrame:
-        answers = self._in_turn().where(F.col("turn") == attempt)
+        answers = self._within_range_of(requests)._in_turn().where(F.col("turn") == attempt)
         answers = answers.select(*self.keys, "answered_at", "http_status", "body")
         # Bodies compress so well that their files' size would talk Spark into broadcasting them.
         return requests.join(answers.hint("merge"), list(self.keys), "left")
@@ -111,6 +111,16 @@ class RecordedService:
         unused = joined.where(F.col("turn") > F.coalesce("used", F.lit(0))).drop("turn", "used")
         return replace(self, recordings=unused)
 
+    def _within_range_of(self, requests: DataFrame) -> "RecordedService":
+        """Without the recordings whose keys lie beyond the requests', such as other days'."""
+        # As text, wall clocks pass through Python untouched by any zone.
+        ranges = (F.array(F.min(key), F.max(key)).cast("array<string>") for key in self.keys)
+        recordings = self.recordings
+        for key, ends in zip(self.keys, requests.agg(*ranges).first()):
+            low, high = (F.lit(end).cast(requests.schema[key].dataType) for end in ends)
+            recordings = recordings.where(F.col(key).between(low, high))
+        return replace(self, recordings=recordings)
+
     def _in_turn(self) -> DataFrame:
         in_order = Window.partitionBy(*self.keys).orderBy("answered_at", "recording_id")
         return self.recordings.withColumn("turn", F.row_number().over(in_order))

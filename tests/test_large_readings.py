@@ -4,7 +4,9 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from skyledger.learning import skies
 from skyledger.operators import sizing
 from skyledger.plans import corrections
 from skyledger.schemas import RAW_HOURS
@@ -48,3 +50,22 @@ def test_a_merge_shuffles_its_rows_once_and_writes_few_files(spark, warehouse, m
     assert capsys.readouterr().out.count("Exchange") == 1
     assert values(table.read(), "name", "time_recorded", "temp_c") == LATEST
     assert len(table.read().inputFiles()) <= max(12, spark.sparkContext.defaultParallelism) + 2
+
+
+@pytest.mark.parametrize("more_copies", [0, 1000])
+def test_the_hours_for_a_model_are_chosen_in_tasks_of_a_bounded_size(spark, capsys, more_copies):
+    hours = skies.prepare(answered_twice(spark, more_copies))
+    hours.explain()
+    assert values(hours, "name", "time_recorded", "temp_c") == LATEST
+    assert max(values(hours.groupBy(F.spark_partition_id()).count(), "count")) <= 250
+    drops_copies_early = "ENSURE_REQUIREMENTS" in capsys.readouterr().out
+    assert drops_copies_early == (more_copies > 0)
+
+
+@pytest.mark.parametrize("more_copies", [0, 1000])
+def test_compaction_counts_every_copy_in_tasks_of_a_bounded_size(spark, warehouse, more_copies):
+    table = warehouse.table(corrections.HOURLY_TABLE)
+    corrections.compact_hours(answered_twice(spark, more_copies), table)
+    stored = values(table.read(), "name", "time_recorded", "temp_c", "copies")
+    assert stored == [(*LATEST[0], 2 + more_copies), *((*row, 2) for row in LATEST[1:])]
+    assert max(values(table.read().groupBy("_metadata.file_name").count(), "count")) <= 250
