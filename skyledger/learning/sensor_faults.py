@@ -20,6 +20,7 @@ from skyledger.functions.times import DAY, HOUR, from_seconds
 from skyledger.learning.fitting import load_figures, store_figures
 from skyledger.operators.lookback import Lookback
 from skyledger.operators.readings import readings, snapshots
+from skyledger.operators.sizing import in_bounded_tasks
 from skyledger.schemas import PLACE, SNAPSHOT_PLACE
 
 MEASURES = ("temp_c", "pressure_mb", "humidity")
@@ -42,9 +43,9 @@ def daily_symptoms(raw: DataFrame, stored_polls: DataFrame) -> DataFrame:
     hashed = marked.withColumn("_series", F.xxhash64(*_SERIES))
     lookback = Lookback(("_series", *_SERIES), _BASELINE_DAYS * DAY)
     day = (*lookback.keys, "_block", "dt")
+    blocks = lookback.spread(hashed, F.col("dt").cast("timestamp_ntz"))
     hours = (
-        lookback.spread(hashed, F.col("dt").cast("timestamp_ntz"))
-        .repartition("_series", "_block")
+        in_bounded_tasks(blocks, ("_series", "_block"), raw.count() + stored_polls.count())
         .groupBy(*day, "seconds", "hour")
         .agg(*_totals(), *(F.avg(name).alias(name) for name in MEASURES))
     )

@@ -29,6 +29,16 @@ def estimate_workload(rows: DataFrame, keys: Sequence[str]) -> Workload:
     is_telling = F.col("key").isNull() | (F.col("count") >= _SAMPLED_PER_TASK / 2)
     counts = dict(sample.rollup("key").count().where(is_telling).collect())
     full_tasks = counts.pop(None, 0) / _SAMPLED_PER_TASK
+    return Workload(full_tasks <= 1, _task_count(rows, full_tasks), key.isin(list(counts)))
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle about ``count`` rows by ``keys``, into as many tasks as that number needs."""
+    if count <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    return rows.repartition(_task_count(rows, count / ROWS_PER_TASK), *keys)
+
+
+def _task_count(rows: DataFrame, full_tasks: float) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(max(full_tasks, min(cores, full_tasks * _MOST_CUTS), 1))
-    return Workload(full_tasks <= 1, tasks, key.isin(list(counts)))
+    return math.ceil(max(full_tasks, min(cores, full_tasks * _MOST_CUTS), 1))

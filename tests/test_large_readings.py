@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from skyledger.learning import skies
+from skyledger.learning import sensor_faults, skies
 from skyledger.operators import sizing
 from skyledger.plans import corrections
-from skyledger.schemas import RAW_HOURS
+from skyledger.schemas import RAW_HOURS, SNAPSHOTS
 from tests.builders import frame, raw_row, values
 
 HOURS = [
@@ -69,3 +69,12 @@ def test_compaction_counts_every_copy_in_tasks_of_a_bounded_size(spark, warehous
     stored = values(table.read(), "name", "time_recorded", "temp_c", "copies")
     assert stored == [(*LATEST[0], 2 + more_copies), *((*row, 2) for row in LATEST[1:])]
     assert max(values(table.read().groupBy("_metadata.file_name").count(), "count")) <= 250
+
+
+def test_daily_symptoms_are_worked_out_in_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    raw, no_polls = answered_twice(spark, 0), spark.createDataFrame([], SNAPSHOTS)
+    symptoms = sensor_faults.daily_symptoms(raw, no_polls)
+    assert symptoms.rdd.getNumPartitions() >= raw.count() / sizing.ROWS_PER_TASK > 1
+    in_many_tasks = sorted(symptoms.collect())
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 250_000)
+    assert in_many_tasks == sorted(sensor_faults.daily_symptoms(raw, no_polls).collect())
