@@ -70,8 +70,9 @@ def _latest(
     """:func:`greatest_per_key` for each place and time, in tasks of a bounded size.
 
     To drop losers before the shuffle, a task sorts all the rows of its files, which take many times
-    their stored size. That pays only for hot keys. Other rows are first dealt out to as many tasks
-    as their number needs, and are sorted just there.
+    their stored size. So rows are first dealt out to as many tasks as their number needs, and are
+    sorted just there. A hot day of a place is split by time and source, and only the winners of its
+    parts meet.
     """
     dated = hours.withColumn("_day", F.col("time_recorded").cast("date"))
     workload = estimate_workload(dated, _DEALT_BY)
@@ -83,4 +84,5 @@ def _latest(
 
     hot, others = dated.where(workload.is_hot), dated.where(~workload.is_hot)
     deal = others.repartitionByRange if by_day else others.repartition
-    return winners(deal(workload.tasks, *_DEALT_BY)).union(winners(hot))
+    parts = hot.repartition(workload.tasks, *READING_KEY, F.spark_partition_id())
+    return winners(deal(workload.tasks, *_DEALT_BY)).union(winners(parts))

@@ -1,6 +1,8 @@
 """Choosing the latest answers from more rows than one task should sort."""
 
+import re
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,8 +10,10 @@ from pyspark.sql import functions as F
 
 from skyledger.learning import sensor_faults, skies
 from skyledger.operators import sizing
+from skyledger.operators.readings import placed_hours, whole_readings
 from skyledger.plans import corrections
 from skyledger.schemas import RAW_HOURS, SNAPSHOTS
+from skyledger.warehouse import checkpoint
 from tests.builders import frame, raw_row, values
 
 HOURS = [
@@ -71,6 +75,29 @@ def test_compaction_counts_every_copy_in_tasks_of_a_bounded_size(spark, warehous
     assert max(values(table.read().groupBy("_metadata.file_name").count(), "count")) <= 250
 
 
+def hot_day(spark):
+    """A hundred different answers for every hour of one place and day."""
+    rows = [
+        raw_row(f"2024-04-11 {hour}:00", localtime_epoch=number // 2, temp_c=float(number))
+        for number in range(100)
+        for hour in range(24)
+    ]
+    return checkpoint(frame(spark, RAW_HOURS, rows))
+
+
+def steps_after_scans(rows, capsys) -> set[str]:
+    rows.explain()
+    steps = re.findall("Sort|Exchange|Scan", capsys.readouterr().out)
+    return {later for later, step in pairwise(steps) if step == "Scan"}
+
+
+def test_a_hot_day_is_dealt_out_before_it_is_compacted(spark, capsys):
+    latest = whole_readings(placed_hours(hot_day(spark)))
+    assert steps_after_scans(latest, capsys) == {"Exchange"}
+    expected = [(datetime(2024, 4, 11, hour), 99.0, 100) for hour in range(24)]
+    assert values(latest, "time_recorded", "temp_c", "copies") == expected
+
+
 def test_daily_symptoms_are_worked_out_in_as_many_tasks_as_the_rows_need(spark, monkeypatch):
     raw, no_polls = answered_twice(spark, 0), spark.createDataFrame([], SNAPSHOTS)
     symptoms = sensor_faults.daily_symptoms(raw, no_polls)
