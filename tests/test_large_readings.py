@@ -98,6 +98,13 @@ def test_a_hot_day_is_dealt_out_before_it_is_compacted(spark, capsys):
     assert values(latest, "time_recorded", "temp_c", "copies") == expected
 
 
+def test_a_hot_day_is_dealt_out_before_its_hours_are_chosen_for_a_model(spark, capsys):
+    hours = skies.prepare(hot_day(spark))
+    assert steps_after_scans(hours, capsys) == {"Exchange"}
+    expected = [(datetime(2024, 4, 11, hour), 99.0) for hour in range(24)]
+    assert values(hours, "time_recorded", "temp_c") == expected
+
+
 def test_daily_symptoms_are_worked_out_in_as_many_tasks_as_the_rows_need(spark, monkeypatch):
     raw, no_polls = answered_twice(spark, 0), spark.createDataFrame([], SNAPSHOTS)
     symptoms = sensor_faults.daily_symptoms(raw, no_polls)
