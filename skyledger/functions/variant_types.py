@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.sql_text import constant
+from skyledger.functions.sql_text import constant, quoted
 
 # A list of mixed kinds has the element type VARIANT, which only text can hold.
 _KIND_OF_TYPE = {
@@ -35,6 +35,12 @@ def element_types(items: Column, may_hold_null: Column) -> Column:
     return F.transform(F.array(F.when(~may_hold_null, plain(items))), of_list)[0]
 
 
+def leaf_spellings(key: str, kind: str, is_list: bool) -> list[str]:
+    """Texts of which a type holds at least one, if it has such a value under ``key``."""
+    names = ["ARRAY"] if is_list else [name for name, of in _KIND_OF_TYPE.items() if of == kind]
+    return [f"{spelled}: {name}" for spelled in (key, quoted(key)) if spelled for name in names]
+
+
 def type_leaves(object_type: Column) -> Column:
     """The ``path`` and ``kind`` of each leaf; a path has the keys, and null for each list."""
     kinds = constant(_KIND_OF_TYPE, "map<string, string>")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.sql_text import constant, quoted, sql_list
-from skyledger.functions.variant_types import element_types, type_leaves
+from skyledger.functions.variant_types import element_types, leaf_spellings, type_leaves
 from skyledger.operators.columns import distinguishable, with_column_once
 from skyledger.schemas import FLAG, INTEGER, NUMBER, TEXT, columns
 
@@ -87,12 +87,13 @@ class RecordLayout:
     def with_objections(self, extracted: DataFrame, schema: T.StructType) -> DataFrame:
         """Add each document's ``objection`` to a table: ``new_column``, ``unfit_value`` or null."""
         types = {_leaf_name(field): field.dataType for field in schema}
-        faults = {
-            f"{name}/{form.kind}/{form.lists}": "unfit_value" if name in types else "new_column"
-            for name, leaf in self._leaves.items()
-            for form in leaf.forms
-            if name not in types or not _holds(types[name], form)
-        }
+        faults, signs = {}, set()
+        for name, leaf in self._leaves.items():
+            for form in leaf.forms:
+                if name not in types or not _holds(types[name], form):
+                    fault = "unfit_value" if name in types else "new_column"
+                    faults[f"{name}/{form.kind}/{form.lists}"] = fault
+                    signs.update(leaf_spellings(leaf.path[-1], form.kind, form.lists > 0))
         if not faults:
             return extracted.withColumn("objection", F.lit(None).cast("string"))
         objection_to = constant(faults, "map<string, string>")
@@ -100,7 +101,12 @@ class RecordLayout:
         def objection(leaf: Column) -> Column:
             return objection_to[F.concat_ws("/", leaf["name"], leaf["kind"], leaf["lists"])]
 
-        leaves = F.flatten(F.transform("shapes", self._sightings))
+        def is_suspect(shape: Column) -> Column:
+            telling = constant(sorted(signs), "array<string>")
+            return F.exists(telling, lambda sign: F.contains(shape, sign))
+
+        # Reading the leaves off a shape costs far more than searching its text.
+        leaves = F.flatten(F.transform(F.filter("shapes", is_suspect), self._sightings))
         return with_column_once(extracted, "objection", F.array_min(F.transform(leaves, objection)))
 
     def flatten(self, extracted: DataFrame, schema: T.StructType, declared: str) -> DataFrame:

@@ -5,10 +5,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.functions.variant_types import type_leaves
+from skyledger.operators import normalize
+from skyledger.operators.normalize import RecordLayout
 from skyledger.plans import fetch
-from skyledger.plans.generic_load import load_history_generic
+from skyledger.plans.generic_load import check_history_records, load_history_generic
 from skyledger.plans.history_load import RAW_TABLE, load_history
-from skyledger.schemas import HISTORY_RESPONSES, WATCH_LIST
+from skyledger.schemas import EXTENDED_HOURS, HISTORY_RESPONSES, WATCH_LIST
 from skyledger.warehouse import checkpoint
 from tests.builders import frame, history_body, hour, response, values
 
@@ -24,6 +27,32 @@ def test_the_responses_of_one_partition_are_parsed_by_several_tasks(spark, wareh
     assert len(target.read().inputFiles()) == min(4, spark.sparkContext.defaultParallelism)
 
 
+def test_only_shapes_that_may_not_fit_are_searched_for_objections(spark, monkeypatch):
+    def documents(*changes):
+        rows = [response(n, DAY, history_body(hour(), hour(**c))) for n, c in enumerate(changes)]
+        return checkpoint(check_history_records(frame(spark, HISTORY_RESPONSES, rows)))
+
+    schema = RecordLayout(documents({"calm": 1, "level": 1}), "location").columns(EXTENDED_HOURS)
+    cases = [
+        ({"calm": 2.5, "level": None}, None),
+        ({"level": "high"}, "unfit_value"),
+        ({"level": [1]}, "unfit_value"),
+        ({"level": True, "pollen": None}, "new_column"),
+        ({"solar": {"odd `key`": 1e300}}, "new_column"),
+        ({"": 1.5}, "new_column"),
+        ({"alerts": [{"kind": "wind"}]}, "new_column"),
+    ]
+    later = documents(*(changes for changes, _ in cases))
+    layout = RecordLayout(later, "location")
+
+    def guarded(shape):
+        return type_leaves(F.when(shape.contains("calm"), F.raise_error("read")).otherwise(shape))
+
+    monkeypatch.setattr(normalize, "type_leaves", guarded)
+    found = values(layout.with_objections(later, schema), "response_id", "objection")
+    assert found == [(number, objection) for number, (_, objection) in enumerate(cases)]
+
+
 def test_a_replay_leaves_the_bodies_of_other_days_unread(spark):
     rows = [response(1, DAY, "asked"), response(2, NEXT_DAY, "other")]
     body = F.when(F.col("dt") == DAY, F.col("body")).otherwise(F.raise_error("read in vain"))
