@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.schemas import NUMBER
+
 
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
@@ -19,6 +21,23 @@ def greatest_per_key(
     return rows.groupBy(*keys).agg(*totals).select(*keys, "_winner.*", *counts)
 
 
+def greatest_per_gathered_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+) -> DataFrame:
+    """:func:`greatest_per_key` in one sort, where each key's rows already share a partition.
+
+    With doubles among the keys, an aggregate sorts its winners again while it still holds the rows.
+    """
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    grouped = {key: F.col(key) + 0.0 for key in keys if rows.schema[key].dataType == NUMBER}
+    greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    all_rows = greatest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = [F.count("*").over(all_rows).alias(count_as)] if count_as else []
+    rank = F.row_number().over(greatest_first).alias("_rank")
+    ranked = rows.withColumns(grouped).select(*keys, *order, *counts, rank)
+    return ranked.where("_rank = 1").drop("_rank")
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank_as: str
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import wall_clock
 from skyledger.operators.columns import with_column_once
-from skyledger.operators.ranking import greatest_per_key
+from skyledger.operators.ranking import greatest_per_gathered_key, greatest_per_key
 from skyledger.operators.sizing import estimate_workload
 from skyledger.schemas import PLACE, RAW_HOURS, SNAPSHOT_PLACE
 
@@ -71,18 +71,17 @@ def _latest(
 
     To drop losers before the shuffle, a task sorts all the rows of its files, which take many times
     their stored size. So rows are first dealt out to as many tasks as their number needs, and are
-    sorted just there. A hot day of a place is split by time and source, and only the winners of its
-    parts meet.
+    sorted just there, once. A hot day of a place is split by time and source, and only the winners
+    of its parts meet.
     """
     dated = hours.withColumn("_day", F.col("time_recorded").cast("date"))
     workload = estimate_workload(dated, _DEALT_BY)
     if workload.fits_one_task and not by_day:
         return greatest_per_key(hours, READING_KEY, order, count_as)
 
-    def winners(rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, (*READING_KEY, "_day"), order, count_as).drop("_day")
-
+    key = (*READING_KEY, "_day")
     hot, others = dated.where(workload.is_hot), dated.where(~workload.is_hot)
     deal = others.repartitionByRange if by_day else others.repartition
+    winners = greatest_per_gathered_key(deal(workload.tasks, *_DEALT_BY), key, order, count_as)
     parts = hot.repartition(workload.tasks, *READING_KEY, F.spark_partition_id())
-    return winners(deal(workload.tasks, *_DEALT_BY)).union(winners(parts))
+    return winners.union(greatest_per_key(parts, key, order, count_as)).drop("_day")

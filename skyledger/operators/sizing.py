@@ -25,7 +25,9 @@ class Workload(NamedTuple):
 def estimate_workload(rows: DataFrame, keys: Sequence[str]) -> Workload:
     """Size up rows from a sample of their keys. The estimate steers tasks, never results."""
     key = F.xxhash64(*keys)
-    sample = rows.select(key.alias("key")).sample(_SAMPLED_PER_TASK / ROWS_PER_TASK, seed=0)
+    share = _SAMPLED_PER_TASK / ROWS_PER_TASK
+    # PySpark ignores a named seed unless the fraction is named too.
+    sample = rows.select(key.alias("key")).sample(fraction=share, seed=0)
     is_telling = F.col("key").isNull() | (F.col("count") >= _SAMPLED_PER_TASK / 2)
     counts = dict(sample.rollup("key").count().where(is_telling).collect())
     full_tasks = counts.pop(None, 0) / _SAMPLED_PER_TASK

@@ -1,8 +1,9 @@
 """Choosing the latest answers from more rows than one task should sort."""
 
+import math
 import re
 from datetime import datetime
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -75,6 +76,38 @@ def test_compaction_counts_every_copy_in_tasks_of_a_bounded_size(spark, warehous
     assert max(values(table.read().groupBy("_metadata.file_name").count(), "count")) <= 250
 
 
+def compacted(raw):
+    return whole_readings(placed_hours(raw))
+
+
+@pytest.mark.parametrize("choose", [skies.prepare, compacted])
+def test_a_task_sorts_the_rows_dealt_to_it_only_once(spark, capsys, choose):
+    choose(answered_twice(spark)).explain()
+    assert re.findall(r"\b(?:Sort|Exchange)\b", capsys.readouterr().out) == ["Sort", "Exchange"]
+
+
+@pytest.mark.parametrize("choose", [skies.prepare, compacted])
+def test_many_tasks_choose_among_odd_values_as_one_does(spark, monkeypatch, choose):
+    answers = list(product([None, 1], [None, "", "Fog"], [None, -1.0, math.inf, math.nan]))
+    rows = [
+        raw_row(name=str(place), lat=lat, lon=math.nan, localtime_epoch=epoch)
+        | {"condition_text": text, "uv": uv}
+        for place, rivals in enumerate(product(answers, repeat=2))
+        for lat, (epoch, text, uv) in zip([-0.0, 0.0], rivals, strict=True)
+    ]
+    raw = frame(spark, RAW_HOURS, rows)
+    in_many_tasks = sorted(map(repr, choose(raw).collect()))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 250_000)
+    assert in_many_tasks == sorted(map(repr, choose(raw).collect()))
+    assert len(in_many_tasks) == len(answers) ** 2
+
+
+def test_the_same_rows_always_get_the_same_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    rows = spark.range(4_000_000).selectExpr("id % 2 AS key")
+    assert len({sizing.estimate_workload(rows, ["key"]).tasks for _ in range(4)}) == 1
+
+
 def hot_day(spark):
     """A hundred different answers for every hour of one place and day."""
     rows = [
